@@ -1,0 +1,73 @@
+"""Inverting a matrix that may be too large for one machine, by blocked Gauss-Jordan elimination.
+
+The matrix is cut into square tiles, one per row of a DataFrame. Each elimination step sends the
+pivot tiles to the tiles that need them, and no task ever works on more than four tiles at a time.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reachmart.session import materialize
+
+# 8 MB of doubles per tile.
+TILE_SIZE = 1_024
+
+_TILE_SCHEMA = "tile_row long, tile_column long, cells array<double>"
+
+
+def invert(entries: DataFrame, size: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Return the non-zero ``row, column, value`` entries of the inverse of a ``size``-square matrix.
+
+    Positions count from 0, and entries given for the same position add up. Rows are never swapped, so
+    the matrix must not need it. Diagonally dominant ones, such as an absorbing chain's I - Q, don't.
+    """
+    per_side = max(math.ceil(size / tile_size), 1)
+    side = max(math.ceil(size / per_side), 1)
+    padding = entries.sparkSession.range(size, per_side * side, numPartitions=1).select("id", "id", F.lit(1.0))
+    tiles = _to_tiles(entries.select("row", "column", "value").union(padding), side)
+    for pivot in range(per_side):
+        tiles = materialize(_eliminate(tiles, pivot, per_side, side))
+    cells = tiles.select("tile_row", "tile_column", F.posexplode("cells").alias("cell", "value"))
+    return cells.where(F.col("value") != 0).select(
+        (F.col("tile_row") * side + F.floor(F.col("cell") / side)).alias("row"),
+        (F.col("tile_column") * side + F.col("cell") % side).alias("column"),
+        "value",
+    )
+
+
+def _to_tiles(entries: DataFrame, side: int) -> DataFrame:
+    def fill(position: tuple[int, int], found: pd.DataFrame) -> pd.DataFrame:
+        cells = np.bincount(found["cell"], weights=found["value"], minlength=side * side)
+        return pd.DataFrame([(*position, cells)])
+
+    located = entries.select(
+        F.floor(F.col("row") / side).alias("tile_row"),
+        F.floor(F.col("column") / side).alias("tile_column"),
+        (F.col("row") % side * side + F.col("column") % side).alias("cell"),
+        "value",
+    )
+    return located.groupBy("tile_row", "tile_column").applyInPandas(fill, _TILE_SCHEMA)
+
+
+def _eliminate(tiles: DataFrame, pivot: int, per_side: int, side: int) -> DataFrame:
+    """One in-place elimination step. A missing tile is all zeros."""
+
+    def update(position: tuple[int, int], received: pd.DataFrame) -> pd.DataFrame:
+        row, column = position
+        found = {(tile.tile_row, tile.tile_column): tile.cells.reshape(side, side) for tile in received.itertuples()}
+        own, beside, above = (
+            found.get(wanted, np.zeros((side, side))) for wanted in (position, (row, pivot), (pivot, column))
+        )
+        if column == pivot:
+            own, above = np.zeros((side, side)), np.eye(side)
+        scaled = np.linalg.solve(found[pivot, pivot], above)
+        return pd.DataFrame([(row, column, (scaled if row == pivot else own - beside @ scaled).ravel())])
+
+    everywhere = F.sequence(F.lit(0), F.lit(per_side - 1))
+    for own, target in (("tile_row", "to_row"), ("tile_column", "to_column")):
+        tiles = tiles.withColumn(target, F.explode(F.when(F.col(own) == pivot, everywhere).otherwise(F.array(own))))
+    return tiles.groupBy("to_row", "to_column").applyInPandas(update, _TILE_SCHEMA)
