@@ -6,40 +6,28 @@ Text counts only if it is exactly one well-formed JSON object. Everything else p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
 
-def _parse_object(text: Column, schema: str) -> Column:
-    """Parse one whole object as ``schema``, which must be able to hold a string member ``seal``.
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one well-formed JSON object; false for null.
 
-    Spark's parsers stop at the end of the first value and ignore whatever trails it. So the text is
-    parsed as the first item of an array whose second item carries the text's own hash: that seal
-    comes out in second and last place only if the text was a single complete value.
+    Spark's parsers stop after the first value and ignore whatever trails it. So the text is put in an
+    array ahead of its own hash, which comes out as the second item only if the text was one whole value.
+    The variant parser is the fastest but refuses repeated member names, so its rejects get a second look.
     """
     seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(envelope, f"items array<{schema}>, unparsed string", _STRICT)
-
-    def is_whole(result: Column) -> Column:
-        items = result["items"]
-        return result["unparsed"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
-
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["items"][0]
-
-
-def is_json_object(text: Column) -> Column:
-    """Whether the text is one well-formed JSON object; false for null."""
-    return _parse_object(text, "struct<seal: string>").isNotNull()
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    quick_verdict = F.try_variant_get(F.try_parse_json(sealed), "$[1]", "string") == seal
+    is_strict = F.from_json(text, "unparsed string", _STRICT)["unparsed"].isNull()
+    second_look = (F.get_json_object(sealed, "$[1]") == seal) & is_strict
+    return F.when(text.rlike(r"^\s*\{"), F.coalesce(quick_verdict, second_look, F.lit(False))).otherwise(False)
 
 
 def json_members(text: Column, *names: str) -> Column:
     """A struct holding the named top-level members as variants, which keep their JSON types."""
-    return _parse_object(text, f"struct<{''.join(f'`{name}`: variant, ' for name in names)}seal: string>")
+    return F.from_json(F.when(is_json_object(text), text), ", ".join(f"`{name}` variant" for name in names))
 
 
 def json_number(member: Column, number_type: str) -> Column:
@@ -48,26 +36,21 @@ def json_number(member: Column, number_type: str) -> Column:
     return F.when(is_number, F.try_variant_get(member, "$", number_type))
 
 
-def json_member_types(text: Column) -> Column:
-    """An array of ``(property, json_type)`` with one entry per distinct top-level member name.
+def marked_members(text: Column) -> Column:
+    """All top-level members as a map, to be read with ``member_name`` and ``member_type``.
 
     Reading members as text drops the quotes that tell ``"5"`` from ``5``, so every JSON string is
-    given a leading ``s`` beforehand. A value's first character then reveals its type.
+    marked with a leading ``s`` beforehand. A value's first character then reveals its type.
     """
-    members = _parse_object(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "map<string, string>")
+    marked = F.regexp_replace(F.when(is_json_object(text), text), _JSON_STRING, '"s$1"')
+    return F.from_json(marked, "map<string, string>")
 
-    def describe(values: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(values)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("property"), _type_name(values[name]).alias("json_type")
-            ),
-        )
 
-    return F.transform(F.array(members), describe)[0]
+def member_name(marked_name: Column) -> Column:
+    return F.substr(marked_name, F.lit(2))
 
 
-def _type_name(marked_value: Column) -> Column:
+def member_type(marked_value: Column) -> Column:
     initial = F.substring(marked_value, 1, 1)
     return (
         F.when(initial.isNull(), "null")

@@ -32,11 +32,12 @@ def invert(entries: DataFrame, size: int, tile_size: int = TILE_SIZE) -> DataFra
     for pivot in range(per_side):
         tiles = materialize(_eliminate(tiles, pivot, per_side, side))
     cells = tiles.select("tile_row", "tile_column", F.posexplode("cells").alias("cell", "value"))
-    return cells.where(F.col("value") != 0).select(
+    inverse = cells.select(
         (F.col("tile_row") * side + F.floor(F.col("cell") / side)).alias("row"),
         (F.col("tile_column") * side + F.col("cell") % side).alias("column"),
         "value",
     )
+    return inverse.where((F.col("value") != 0) & (F.col("row") < size))
 
 
 def _to_tiles(entries: DataFrame, side: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.properties import json_member_types
+from reachmart.functions.properties import marked_members, member_name, member_type
 from reachmart.sources.feeds import BEHAVIORS, PURCHASES, Feed, Feeds, read_feeds, stack, union_all
 
 
@@ -33,9 +33,14 @@ def _text_cells(feed: Feed, rows: DataFrame) -> DataFrame:
 
 
 def profile_properties(feeds: Feeds) -> DataFrame:
-    """Count rows by top-level JSON member and type. A member listed twice has types that disagree."""
-    members = stack(feeds, "properties").select("feed", F.inline(json_member_types(F.col("properties"))))
-    return members.groupBy("feed", "property", "json_type").agg(F.count("*").alias("row_count"))
+    """Count rows by top-level JSON member and type. A member with several rows has types that disagree."""
+    name = F.col("name")
+    return (
+        stack(feeds, marked_members(F.col("properties")).alias("members"))
+        .withColumn("name", F.explode(F.array_distinct(F.map_keys("members"))))
+        .groupBy("feed", member_name(name).alias("property"), member_type(F.col("members")[name]).alias("json_type"))
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def feed_column_profile(spark: SparkSession, source: str) -> DataFrame:

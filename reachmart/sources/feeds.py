@@ -4,7 +4,6 @@ A *source* is either a folder holding ``<feed>.parquet`` for every feed, each a
 files, or ``catalog:<database>`` for feeds that are tables or views in the session's catalog.
 """
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from reachmart.session import in_parallel
+from reachmart.sources.files import escape_glob
 
 CATALOG_PREFIX = "catalog:"
 
@@ -80,7 +80,7 @@ def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """Read one feed with the schema it really has, so that a missing column is an error and not a null."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(source, feed))
-    return spark.read.parquet(f"{_literal(source)}/{feed.name}.parquet")
+    return spark.read.parquet(f"{escape_glob(source)}/{feed.name}.parquet")
 
 
 def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = ALL_FEEDS) -> Feeds:
@@ -96,7 +96,7 @@ def stream_feed(spark: SparkSession, source: str, feed: Feed, max_batch_bytes: i
     # By default Spark skips files whose modification time lags the newest by a week, as copied files' may.
     reader = reader.option("maxFileAge", "36500d").schema(feed.schema)
     # A plain path has to be a folder; as a one-choice pattern it may be a single file too.
-    return reader.parquet(f"{_literal(source)}/{{{feed.name}.parquet}}")
+    return reader.parquet(f"{escape_glob(source)}/{{{feed.name}.parquet}}")
 
 
 def require_columns(feed: Feed, rows: DataFrame, columns: Iterable[str]) -> None:
@@ -164,7 +164,3 @@ def rows_per_feed(feeds: Iterable[Feed]) -> list[Column]:
 
 def _catalog_name(source: str, feed: Feed) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{feed.name}"
-
-
-def _literal(folder: str) -> str:
-    return re.sub(r"([*?\[\]{}])", r"\\\1", folder.rstrip("/"))

@@ -1,10 +1,16 @@
 """The few file operations Spark's readers and writers don't offer, on any file system Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """Make a path match only itself where Spark would read it as a pattern."""
+    return re.sub(r"([*?,\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Paths given to its methods are relative to it."""
 
@@ -44,4 +50,4 @@ class Folder:
         return self._new_path(f"{self.location}/{path}")
 
     def _glob(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or []
+        return self._files.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}")) or []

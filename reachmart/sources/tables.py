@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachmart.sources.files import Folder
+from reachmart.sources.files import Folder, escape_glob
 
 
 class MissingTableError(LookupError):
@@ -97,7 +97,7 @@ class Table:
             raise MissingTableError(f"Nothing has been published at {self.location}")
         schema = StructType.fromJson(self._version.schema)
         paths = [
-            f"{self.location}/{folder}"
+            escape_glob(f"{self.location}/{folder}")
             for folder in self._version.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
@@ -137,11 +137,15 @@ class Table:
             raise ConcurrentWriteError(f"{self.location} changed while this job was writing it") from error
         self._version = version
         if self.view:
-            files = f"SELECT * FROM parquet.`{self.location}/{{{','.join(folders)}}}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {files if folders else _no_rows_sql(rows.schema)}")
+            self._point_view(rows.schema)
         return self
 
+    def _point_view(self, schema: StructType) -> None:
+        folders = ",".join(map(escape_glob, self._version.folders))
+        query = f"SELECT * FROM parquet.`{escape_glob(self.location)}/{{{folders}}}`" if folders else _no_rows_sql(schema)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write-{uuid.uuid4().hex}"
         if self.partitioning is None:

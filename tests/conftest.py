@@ -1,10 +1,13 @@
 import os
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from reachmart.session import build_session
+from reachmart.sources.files import Folder
 from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, open_environment
 from tests.support import awkward_rows, deliver
 
@@ -59,3 +62,43 @@ def warehouse(tmp_path) -> Warehouse:
 @pytest.fixture
 def environment(spark, warehouse) -> Environment:
     return open_environment(spark, LOCAL, warehouse)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which the job must die just before, or just after, it publishes the named table."""
+    create_text = Folder.create_text
+
+    @contextmanager
+    def stopping(table_name: str, after: bool = False) -> Iterator[None]:
+        def create_or_stop(folder: Folder, path: str, text: str) -> None:
+            is_doomed = folder.location.endswith(f"/{table_name}")
+            if after or not is_doomed:
+                create_text(folder, path, text)
+            if is_doomed:
+                raise RuntimeError("made-up stop")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting until the test ends."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: str) -> None:
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change
+
+
+@pytest.fixture
+def many_partitions(setting) -> None:
+    """Plan small data as large data would be: no broadcasts, and no merging of small partitions."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
