@@ -1,13 +1,12 @@
 """Rule-based attribution of purchases to the campaigns that their buyers met shortly before."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import WEEK
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.marts.campaigns import campaign_touches
-from reachmart.operators.scans import as_of_join
-from reachmart.session import materialize
+from reachmart.operators.as_of import as_of_join
 from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, Feeds, read_feeds, union_all
 
 
@@ -33,60 +32,65 @@ def share_credit(feeds: Feeds, lookback: int = WEEK) -> DataFrame:
     Purchases are never paired with campaigns. A sweep along each user's timeline counts the campaigns
     in play at every second and keeps running totals of purchases and of their shares. What a campaign
     earns in one stretch is the difference of those totals between the stretch's two ends.
+
+    Time is cut into periods as long as a touch lasts, and each is swept on its own. However hot the
+    user, a sweep sees at most one row per second and four per campaign.
     """
     matchable, others = _split_matchable(feeds[PURCHASES])
+    length = lookback + 1
+    period, bought = F.floor(F.col("time") / length).alias("period"), F.count("*").alias("bought")
     touches = campaign_touches(feeds, "time").where(known_and_timed("user_id"))
-    period_length = lookback + 1
-    edges = materialize(_stretch_edges(touches, period_length))
-    point = ["user_id", "period", "time"]
+    timeline = (
+        union_all([_touch_extremes(touches, length), matchable.groupBy("user_id", period, "time").agg(bought)])
+        .repartition("user_id", "period")
+        .select("user_id", "period", "campaign_id", "bought", F.inline(_moments(length)))
+        .where(F.isnotnull("time"))
+    )
 
-    bought = matchable.select("user_id", F.floor(F.col("time") / period_length).alias("period"), "time", F.lit(1).alias("bought"))
-    seconds = union_all([edges, bought]).groupBy(*point).agg(F.sum("change").alias("change"), F.count("bought").alias("bought"))
     in_order = Window.partitionBy("user_id", "period").orderBy("time")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     # Decimal shares subtract exactly, where doubles would lose small differences of large totals.
     share = F.try_divide("bought", "in_play").cast("decimal(32, 18)")
-    swept = materialize(
-        seconds.withColumn("in_play", F.zeroifnull(F.sum("change").over(in_order))).withColumns(
-            {"purchases": F.sum("bought").over(earlier), "credit": F.sum(share).over(earlier)}
-        )
+    swept = timeline.withColumn("in_play", F.sum("change").over(in_order)).withColumns(
+        {"purchases": F.sum("bought").over(earlier), "credit": F.sum(share).over(earlier)}
     )
 
-    is_end = F.col("change") < 0
-    signed = [F.when(is_end, F.col(total)).otherwise(-F.col(total)).alias(total) for total in ("purchases", "credit")]
-    earned = edges.join(swept.drop("change"), point).select("campaign_id", *signed)
-    unclaimed = union_all([swept.where(F.col("in_play") == 0).select("bought"), others.select(F.lit(1).alias("bought"))])
+    def earned(total: str) -> Column:
+        change, unclaimed = F.col("change"), F.when(F.col("in_play") == 0, F.col("bought"))
+        return F.sum(F.when(change < 0, F.col(total)).when(change > 0, -F.col(total)).otherwise(unclaimed))
+
     return (
-        union_all([earned, unclaimed.select(F.col("bought").alias("purchases"), F.col("bought").alias("credit"))])
+        union_all([swept, others.agg(bought, F.lit(0).alias("in_play"))])
         .groupBy("campaign_id")
-        .agg(F.sum("purchases").alias("purchases"), F.sum("credit").cast("double").alias("credit"))
+        .agg(earned("purchases").alias("purchases"), earned("credit").cast("double").alias("credit"))
         .where(F.col("purchases") > 0)
     )
 
 
-def _stretch_edges(touches: DataFrame, period_length: int) -> DataFrame:
-    """The seconds at which a campaign comes into play for a user (``change`` +1) and leaves it (-1).
-
-    Time is cut into periods as long as a touch lasts, and each period is swept on its own, which
-    splits a hot user. In a period a campaign is in play until the previous period's last touch
-    expires, and again from this period's first touch to its end. Two aggregates thus replace any
-    number of touches.
-    """
-    time, own_period = F.col("time"), F.floor(F.col("time") / period_length)
+def _touch_extremes(touches: DataFrame, length: int) -> DataFrame:
+    """Per user, campaign and period: its ``first_touch``, and the ``expiry`` of the previous period's last."""
+    time, own_period = F.col("time"), F.floor(F.col("time") / length)
     reached = touches.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-    extremes = reached.groupBy("user_id", "campaign_id", "period").agg(
+    return reached.groupBy("user_id", "campaign_id", "period").agg(
         F.min(F.when(F.col("period") == own_period, time)).alias("first_touch"),
-        F.max(F.when(F.col("period") > own_period, time + period_length)).alias("expiry"),
+        F.max(F.when(F.col("period") > own_period, time + length)).alias("expiry"),
     )
+
+
+def _moments(length: int) -> Column:
+    """A row's entries on the timeline: a purchase (0), or a campaign coming into play (+1) and leaving (-1).
+
+    Within a period a campaign is in play until the expiry, and again from its first touch to the end.
+    """
     inherited, renewed = F.isnotnull("expiry"), F.isnotnull("first_touch")
     changes = [
-        (F.when(inherited, F.col("period") * period_length), 1),
+        (F.col("time"), 0),
+        (F.when(inherited, F.col("period") * length), +1),
         (F.when(inherited, F.least("expiry", "first_touch")), -1),
-        (F.col("first_touch"), 1),
-        (F.when(renewed, (F.col("period") + 1) * period_length), -1),
+        (F.col("first_touch"), +1),
+        (F.when(renewed, (F.col("period") + 1) * length), -1),
     ]
-    edges = F.array(*(F.struct(second.alias("time"), F.lit(change).alias("change")) for second, change in changes))
-    return extremes.select("user_id", "campaign_id", "period", F.inline(edges)).where(F.isnotnull("time"))
+    return F.array(*(F.struct(second.alias("time"), F.lit(change).alias("change")) for second, change in changes))
 
 
 def last_click_attribution(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmart.analytics.activity import user_timeline
 from reachmart.functions.identifiers import known_and_timed
-from reachmart.operators.scans import with_previous
+from reachmart.operators.scans import distinct_with_previous
 from reachmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from reachmart.session import materialize
 from reachmart.sources.feeds import ACTIVITY_FEEDS, BEHAVIORS, Feeds, read_feed, read_feeds, rows_per_feed
@@ -18,10 +18,9 @@ def sessions(feeds: Feeds, gap: int = SESSION_GAP) -> DataFrame:
 
 def transitions(behaviors: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often and how fast each custom event directly follows another within a session."""
-    order = ["time", "event_id", "event_name"]
-    events = behaviors.where(known_and_timed("user_id", "event_name")).select("user_id", *order).distinct()
+    events = behaviors.where(known_and_timed("user_id", "event_name"))
     steps = materialize(
-        with_previous(events, ["user_id"], order)
+        distinct_with_previous(events, ["user_id"], ["time", "event_id", "event_name"])
         .withColumn("seconds", F.col("time") - F.col("previous.time"))
         .where(F.col("seconds") <= gap)
         .groupBy(F.col("previous.event_name").alias("from_event"), F.col("event_name").alias("to_event"))

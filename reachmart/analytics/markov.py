@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.operators.matrices import TILE_SIZE, invert
-from reachmart.operators.scans import with_previous, with_row_number
+from reachmart.operators.scans import distinct_with_previous, with_row_number
 from reachmart.session import materialize
 from reachmart.sources.feeds import CLICKS, PURCHASES, read_feeds, union_all
 
@@ -31,9 +31,9 @@ def journey_steps(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
             purchases.where(known_and_timed("user_id")).select("user_id", "time"),
         ]
     )
-    ordered = timeline.distinct().withColumn("is_purchase", F.isnull("campaign_id"))
+    ordered = timeline.withColumn("is_purchase", F.isnull("campaign_id"))
     return (
-        with_previous(ordered, ["user_id"], ["time", "is_purchase", "campaign_id"])
+        distinct_with_previous(ordered, ["user_id"], ["time", "is_purchase", "campaign_id"])
         .select(F.col("previous.campaign_id").alias("origin"), F.col("campaign_id").alias("target"))
         .where(~F.equal_null("origin", "target"))
         .groupBy("origin", "target")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reachmart.functions.clock import WEEK
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.marts.campaigns import campaign_touches
+from reachmart.operators.as_of import as_of_join
 from reachmart.operators.quantiles import cumulative_histogram, nearest_rank
-from reachmart.operators.scans import as_of_join
 from reachmart.operators.skew import salted_join
 from reachmart.session import materialize
 from reachmart.sources.feeds import (

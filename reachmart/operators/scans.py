@@ -1,4 +1,4 @@
-"""Ordered calculations per key that never hand a whole key to one task.
+"""Ordered calculations per key that never hand a hot key to one task.
 
 A window partitioned by user sorts all of a hot user's rows in a single task. These operators cut
 the integer sort column into bands instead. Windows run within one band of one key, and what earlier
@@ -12,79 +12,68 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reachmart.operators.skew import salted_join
+from reachmart.operators.skew import find_hot_keys
 from reachmart.session import materialize
 
 # A band spans 65,536 consecutive values: about 18 hours when the sort column is in seconds.
 BAND_BITS = 16
 
 
-def _with_carry(
-    rows: DataFrame, keys: Sequence[str], order: str, fold: Callable[[Column], Column], value: Column
-) -> DataFrame:
-    """Add ``_band``, and ``value`` folded over the key's earlier bands (``_carry``) and all of them (``_whole``)."""
-    banded = rows.withColumn("_band", F.shiftright(order, BAND_BITS)).repartition(*keys, "_band")
+def _within_band(keys: Sequence[str], *order: str) -> WindowSpec:
+    return Window.partitionBy(*keys, "_band").orderBy(*order)
+
+
+def _carries(banded: DataFrame, keys: Sequence[str], fold: Callable[[Column], Column], value: Column) -> DataFrame:
+    """Per key and band, ``value`` folded over the earlier bands (``_carry``) and over all (``_whole``)."""
     bands = Window.partitionBy(*keys).orderBy("_band")
     earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
     every = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    folded = fold(F.col("_own"))
     summary = banded.groupBy(*keys, "_band").agg(fold(value).alias("_own"))
-    carried = summary.withColumns(
-        {"_carry": fold(F.col("_own")).over(earlier), "_whole": fold(F.col("_own")).over(every)}
-    )
-    return banded.join(carried, [*keys, "_band"])
+    return summary.select(*keys, "_band", folded.over(earlier).alias("_carry"), folded.over(every).alias("_whole"))
 
 
-def _within_band(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_band").orderBy(*order)
+def _with_carries(
+    rows: DataFrame, keys: Sequence[str], order: str, fold: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    banded = materialize(rows).withColumn("_band", F.shiftright(order, BAND_BITS))
+    return banded.join(_carries(banded, keys, fold, value), [*keys, "_band"])
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
     """Add ``running_total``, the key's sum of ``amount`` up to this ``order`` value, and its ``grand_total``."""
-    so_far = F.coalesce("_carry", F.lit(0)) + F.sum(amount).over(_within_band(keys, [order]))
-    carried = _with_carry(rows, keys, order, F.sum, F.col(amount))
+    so_far = F.zeroifnull("_carry") + F.sum(amount).over(_within_band(keys, order))
+    carried = _with_carries(rows, keys, order, F.sum, F.col(amount))
     return carried.select(*rows.columns, so_far.alias("running_total"), F.col("_whole").alias("grand_total"))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the ``order`` columns of the key's preceding row, null on its first."""
-    position = F.struct(*order)
-    previous = F.coalesce(F.lag(position).over(_within_band(keys, order)), "_carry")
-    return _with_carry(rows, keys, order[0], F.max, position).select(*rows.columns, previous.alias("previous"))
+def running_max(rows: DataFrame, keys: Sequence[str], order: str, value: Column) -> DataFrame:
+    """Add ``running_max``, the key's greatest ``value`` up to this ``order`` value."""
+    so_far = F.greatest("_carry", F.max(value).over(_within_band(keys, order)))
+    return _with_carries(rows, keys, order, F.max, value).select(*rows.columns, so_far.alias("running_max"))
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number each key's rows from 1 by a distributed sort. ``order`` may have any types; ``keys`` may be empty."""
     ordered = rows.orderBy(*keys, *order).withColumns({"_id": F.monotonically_increasing_id(), "_one": F.lit(1)})
-    numbered = running_total(materialize(ordered), [*keys, "_one"], "_id", "_one")
+    numbered = running_total(ordered, [*keys, "_one"], "_id", "_one")
     return numbered.select(*rows.columns, F.col("running_total").alias(name))
 
 
-def as_of_join(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], within: int | None = None, forward: bool = False
-) -> DataFrame:
-    """Add to each probe its key's latest mark at or before its ``time``, as the struct ``match``.
+def distinct_with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` and ``order`` values, each with the key's preceding ones as the struct ``previous``.
 
-    ``match`` holds the mark's ``time`` and its other non-key columns, whose least values break ties.
-    It is null if there is no such mark ``within`` that many seconds. With ``forward`` the earliest
-    mark at or after the probe is taken. Both sides are reduced to one row per key and second first,
-    so the work is linear where a range join's would be quadratic.
+    Only hot keys are cut into bands, by the first ``order`` column, which keeps the summary tiny.
     """
-    sign = -1 if forward else 1
-    mark = F.struct("time", *(column for column in marks.columns if column not in (*keys, "time")))
-    seconds = (
-        marks.select(*keys, "time", mark.alias("match"))
-        .unionByName(probes.select(*keys, "time"), allowMissingColumns=True)
-        .groupBy(*keys, (F.col("time") * sign).alias("_at"))
-        .agg(F.min("match").alias("match"))
-    )
-    candidate = F.when(F.isnotnull("match"), F.struct("_at", "match"))
-    nearest = F.coalesce(F.max(candidate).over(_within_band(keys, ["_at"])), "_carry")
-    found = _with_carry(seconds, keys, "_at", F.max, candidate).select(
-        *keys, (F.col("_at") * sign).alias("time"), nearest["match"].alias("match")
+    hot, position = find_hot_keys(rows, keys), F.struct(*order)
+    band = F.when(hot.is_hot, F.shiftright(order[0], BAND_BITS)).otherwise(0)
+    banded = rows.select(*keys, *order, band.alias("_band"))
+    return (
+        banded.distinct()
+        .withColumn("previous", F.lag(position).over(_within_band(keys, *order)))
+        .join(_carries(banded.where(hot.is_hot), keys, F.max, position), [*keys, "_band"], "left")
+        .select(*keys, *order, F.coalesce("previous", "_carry").alias("previous"))
     )
-    distance = F.abs(F.col("time") - F.col("match.time"))
-    found = found.where(distance.isNotNull() if within is None else distance <= within)
-    return salted_join(probes, found, [*keys, "time"], "left").select(*probes.columns, "match")
 
 
 def sliding_total(rows: DataFrame, keys: Sequence[str], amount: str, first: int, last: int) -> DataFrame:
@@ -99,7 +88,7 @@ def sliding_total(rows: DataFrame, keys: Sequence[str], amount: str, first: int,
     reached = F.sequence(F.shiftright(time - max(last, 0), bits), F.shiftright(time - min(first, 0), bits))
 
     def sum_through(offset: int) -> Column:
-        frame = _within_band(keys, ["time"]).rangeBetween(Window.unboundedPreceding, offset)
+        frame = _within_band(keys, "time").rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum(amount).over(frame), F.lit(0))
 
     return (

@@ -1,52 +1,71 @@
-"""A lookup join that stays balanced when a few keys hold much of the data.
+"""Finding the keys that hold too many rows for one task, and joining in spite of them.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A lookup
 table that was just aggregated by the join key doesn't, so such joins are salted here instead.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
-PROBE_FRACTION = 0.01
+# The session setting for the number of rows above which a key is hot, and its default.
+HOT_KEY_SETTING = "spark.reachmart.hotKeyRows"
+HOT_KEY_ROWS = 20_000
 
-# Any key outside the heaviest thousand holds under 0.1% of the rows and is joined without salt.
-SALTED_KEYS = 1_000
+# Any key outside the heaviest thousand holds under 0.1% of the rows and is handled as a light one.
+_TRACKED_KEYS = 1_000
+_MAX_PIECES = 10_000
+_PROBES_PER_PIECE = 100
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, probe_fraction: float = PROBE_FRACTION
-) -> dict[int, int]:
-    """Map the hash of each hot key to the number of pieces it should be cut into.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of some key columns: by hash, the number of pieces to cut each one into."""
 
-    Key sizes are estimated from a sample. That decides only where rows are joined, never which.
-    """
-    probed = rows.select(F.xxhash64(*keys).alias("key")).sample(probe_fraction, seed=0)
-    threshold = rows_per_salt * probe_fraction
-    heaviest = probed.groupBy("key").count().where(F.col("count") > threshold).orderBy(F.desc("count"))
-    return {key: math.ceil(count / threshold) for key, count in heaviest.take(SALTED_KEYS)}
+    columns: Sequence[str]
+    pieces_by_hash: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces_by_hash)
+
+    @property
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash)) if self else F.lit(False)
+
+    @property
+    def pieces(self) -> Column:
+        hashes, counts = (F.lit(list(values)) for values in zip(*self.pieces_by_hash.items()))
+        by_hash = F.map_from_arrays(hashes.cast("array<long>"), counts)
+        return F.when(self.is_hot, by_hash[F.xxhash64(*self.columns)]).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Estimate key sizes from a sample. That decides only where rows are processed, never which."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    probes = min(_PROBES_PER_PIECE, hot_rows)
+    sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(probes / hot_rows, seed=0).groupBy("key").count()
+    heaviest = sizes.where(F.col("count") > probes).orderBy(F.desc("count")).take(_TRACKED_KEYS)
+    return HotKeys(keys, {key: min(math.ceil(count / probes), _MAX_PIECES) for key, count in heaviest})
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: dict[int, int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, as an inner, left, semi or anti join.
 
     Rows of a hot key are dealt out over several salts and its lookup rows are copied to each salt.
-    The keys must have the same types on both sides. Pass ``hot_keys`` where they can be found from
+    The keys must have the same types on both sides. Pass ``hot`` where the hot keys can be found from
     something cheaper to compute than ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's unmatched rows")
-    hot_keys = find_hot_keys(rows, keys) if hot_keys is None else hot_keys
-    if not hot_keys:
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    key = F.xxhash64(*keys)
-    pieces_by_key = F.map_from_arrays(F.lit(list(hot_keys)).cast("array<long>"), F.lit(list(hot_keys.values())))
-    pieces = F.when(key.isin(list(hot_keys)), pieces_by_key[key]).otherwise(1)
+    pieces = hot.pieces
     # The partition id separates exact copies, and unlike a random number it is the same on a retry.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -21,6 +21,9 @@ from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, open_envi
 ERASED_USERS = "erased_users"
 DELETION_EVENT = "account_deleted"
 
+# A list of erased ids up to this size, row overhead included, is broadcast and spares the tables a shuffle.
+BROADCAST_BYTES = 128 * 2**20
+
 
 def deleted_accounts(behaviors: DataFrame) -> DataFrame:
     """The ``user_id`` of every account deletion among the custom events."""
@@ -36,10 +39,15 @@ def erase_users(users: DataFrame, environment: Environment) -> None:
     register = processed.table(ERASED_USERS)
     everyone = register.read().unionByName(users) if register.exists else users
     erased = register.replace(everyone.distinct()).read()
+    is_small = erased.agg(F.zeroifnull(F.sum(F.octet_length("user_id") + 32))).first()[0] <= BROADCAST_BYTES
 
     def erase_from(table: Table) -> None:
         rows = table.read()
-        table.replace(salted_join(rows, erased, ["user_id"], "left_anti").select(*rows.columns), table.progress)
+        if is_small:
+            kept = rows.join(F.broadcast(erased), "user_id", "left_anti")
+        else:
+            kept = salted_join(rows, erased, ["user_id"], "left_anti")
+        table.replace(kept.select(*rows.columns), table.progress)
 
     landed = [raw.table(feed.raw_table) for feed in ALL_FEEDS]
     for table in landed:

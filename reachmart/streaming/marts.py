@@ -21,6 +21,17 @@ USER_BUCKETS = 16
 _DISTINCT_METRICS = {"user_id": "unique_user_count", "device_id": "unique_device_id"}
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a hot row to one task, whereas an aggregate collapses
+    them on the map side. A row is new while all its sightings carry the same batch's timestamp.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return sightings.where("_is_new").drop("_is_new")
+
+
 def add_user_counts(batch: MicroBatch) -> None:
     """Add a batch's counts to the mart, rewriting the hash buckets in which users changed."""
     if update := batch.update(USER_MART, Partitioning("bucket", F.pmod(F.xxhash64("user_id"), USER_BUCKETS))):
@@ -39,8 +50,7 @@ def add_campaign_reach(batch: MicroBatch) -> None:
 def profile_increments(sends: DataFrame) -> DataFrame:
     """A stream with one row, naming a ``metric``, for every send and every id not seen before."""
     ids = sends.select(*_DISTINCT_METRICS).toDF(*_DISTINCT_METRICS.values()).unpivot([], None, "metric", "id")
-    first_sightings = ids.dropna().dropDuplicates().select("metric")
-    return first_sightings.unionByName(sends.select(F.lit("row_count").alias("metric")))
+    return first_sightings(ids.dropna()).select("metric").unionByName(sends.select(F.lit("row_count").alias("metric")))
 
 
 def add_to_send_profile(batch: MicroBatch) -> None:
@@ -66,7 +76,7 @@ def stream_campaign_mart(
 ) -> DataFrame:
     """Keep the campaign mart current with exact reach, and return it. Unscalable scores stay null."""
     processed = open_environment(spark, environment, warehouse).processed
-    first_touches = campaign_touches(stream_feeds(spark, source, REACH_FEEDS, pace)).dropDuplicates()
+    first_touches = first_sightings(campaign_touches(stream_feeds(spark, source, REACH_FEEDS, pace)))
     run_streams([StreamJob(CAMPAIGN_MART, first_touches, add_campaign_reach)], processed, pace)
     return processed.read(CAMPAIGN_MART)
 

@@ -106,7 +106,8 @@ class StreamJob:
 
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         checkpoint = f"{namespace.location}/{self.name}/_checkpoints/{pace.generation}"
-        return self.rows.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def stream_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed], pace: Pace) -> Feeds:

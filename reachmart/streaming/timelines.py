@@ -5,12 +5,14 @@ jobs keep no state at all. Their tables are stored by event week, and a micro-ba
 weeks that its rows can affect.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import HOUR, week_of
 from reachmart.functions.identifiers import known_and_timed
-from reachmart.operators.scans import as_of_join
+from reachmart.operators.as_of import as_of_join
 from reachmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from reachmart.sources.feeds import BEHAVIORS, CARD_FEEDS, CLICKS, IMPRESSIONS, REACH_FEEDS, is_from, stack
 from reachmart.sources.tables import Partitioning
@@ -32,7 +34,7 @@ def _by_week(seconds: str) -> Partitioning:
 
 
 def _weeks_near(rows: DataFrame, before: int, after: int) -> set[str]:
-    """The weeks that hold any second from ``before`` ahead of a row's time to ``after`` behind it."""
+    """The weeks that lie within ``before`` seconds before, or ``after`` seconds after, some row's time."""
     ends = F.array(F.col("time") - before, F.col("time") + after)
     return _by_week("time").labels_of(rows.select(F.explode(ends).alias("time")))
 
@@ -54,29 +56,22 @@ def add_hourly_counts(batch: MicroBatch) -> None:
 def match_impressions(batch: MicroBatch) -> None:
     """Record the first click within an hour of each impression, whichever of the two arrives first.
 
-    Clicks are stored before the outcomes, so a stop between the two writes loses nothing. New
-    impressions are matched with all stored clicks nearby, and stored ones only with the new clicks.
+    Clicks are kept in a table of their own, written first. The weeks in which a batch brings or may
+    answer impressions are then matched afresh with the stored clicks of those and the next weeks.
     """
-    impression = ["event_id", *_CARD, "time"]
-    new_impressions = batch.rows.where(is_from(IMPRESSIONS)).select(*impression)
-    new_clicks = batch.rows.where(is_from(CLICKS)).select(*_CARD, "time")
+    impressions = batch.rows.where(is_from(IMPRESSIONS)).select("event_id", *_CARD, "time")
+    clicks = batch.rows.where(is_from(CLICKS)).select(*_CARD, "time")
     if update := batch.update(CLICK_TIMES, _by_week("time")):
-        update.append(new_clicks.distinct())
-    if not (update := batch.update(IMPRESSION_OUTCOMES, _by_week("time"))):
-        return
-
-    def answered(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-        matched = as_of_join(impressions, clicks, _CARD, CLICK_WITHIN, forward=True)
-        return matched.select(*impression, F.least("click_time", "match.time").alias("click_time"))
-
-    unanswered = new_impressions.withColumn("click_time", F.lit(None).cast("long"))
-    if update.is_first:
-        touched, outcomes = (), answered(unanswered, new_clicks)
-    else:
-        touched = _weeks_near(new_impressions, 0, 0) | _weeks_near(new_clicks, CLICK_WITHIN, 0)
-        clicks = batch.namespace.table(CLICK_TIMES).read(_weeks_near(new_impressions, 0, CLICK_WITHIN))
-        outcomes = answered(update.table.read(touched), new_clicks).unionByName(answered(unanswered, clicks))
-    update.replace_partitions(touched, outcomes.groupBy(*impression).agg(F.min("click_time").alias("click_time")))
+        update.append(clicks.distinct())
+    if update := batch.update(IMPRESSION_OUTCOMES, _by_week("time")):
+        touched = set()
+        if not update.is_first:
+            touched = _weeks_near(batch.rows, CLICK_WITHIN, 0)
+            following = {str(date.fromisoformat(week) + timedelta(weeks=1)) for week in touched}
+            clicks = batch.namespace.table(CLICK_TIMES).read(touched | following)
+        matched = as_of_join(update.with_stored(impressions, touched), clicks, _CARD, CLICK_WITHIN, forward=True)
+        outcomes = matched.select(*impressions.columns, F.col("match.time").alias("click_time"))
+        update.replace_partitions(touched, outcomes.distinct())
 
 
 def extend_sessions(batch: MicroBatch) -> None:

@@ -91,7 +91,10 @@ def setting(spark):
     with ExitStack() as undo:
 
         def change(name: str, value: str) -> None:
-            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            if (earlier := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, earlier)
             spark.conf.set(name, value)
 
         yield change

@@ -3,11 +3,24 @@
 import pytest
 
 from reachmart.jobs import JOBS
+from reachmart.operators.skew import HOT_KEY_SETTING
+from reachmart.plans import erasure
 from reachmart.plans.refresh import UnscalableScoresError
 from tests.exact_results import DEFINITIONS
 from tests.support import assert_matches_definition, rows_of
 
 NEEDS_SCORES = {"weekly_refresh", "campaign_mart_publish", "refresh_two_environments"}
+SPLITS_HOT_KEYS = [
+    "campaign_click_latency",
+    "campaign_funnel",
+    "custom_event_transitions",
+    "identity_clusters",
+    "last_click_attribution",
+    "orphan_card_events",
+    "send_cap_breaches",
+    "stream_impression_outcomes",
+    "user_erasure",
+]
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
@@ -20,6 +33,13 @@ def test_on_awkward_feeds(spark, awkward_source, job):
     assert_matches_definition(JOBS[job](spark, awkward_source), awkward_source, DEFINITIONS[job])
 
 
+@pytest.mark.parametrize("job", SPLITS_HOT_KEYS)
+def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_partitions, setting, monkeypatch, job):
+    setting(HOT_KEY_SETTING, "3")
+    monkeypatch.setattr(erasure, "BROADCAST_BYTES", 0)
+    assert_matches_definition(JOBS[job](spark, awkward_source), awkward_source, DEFINITIONS[job])
+
+
 @pytest.mark.parametrize("job", sorted(DEFINITIONS.keys() - NEEDS_SCORES - {"feed_column_profile"}))
 def test_on_empty_feeds(spark, empty_source, job):
     assert_matches_definition(JOBS[job](spark, empty_source), empty_source, DEFINITIONS[job])

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reachmart.operators.as_of import as_of_join
 from reachmart.operators.components import connected_components
 from reachmart.operators.matrices import invert
 from reachmart.operators.minhash import signatures
 from reachmart.operators.overlap import count_shared, sets_sharing_several, with_degree
-from reachmart.operators.scans import BAND_BITS, as_of_join, running_total, sliding_total, with_previous, with_row_number
+from reachmart.operators.scans import BAND_BITS, distinct_with_previous, running_total, sliding_total, with_row_number
 from reachmart.operators.sessions import merge_spans
-from reachmart.operators.skew import find_hot_keys, salted_join
+from reachmart.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join
 from tests.support import assert_same_rows, frame, rows_of
 
 BAND = 2**BAND_BITS
@@ -28,6 +29,11 @@ def points(seed: int, size: int = 150) -> list[tuple]:
     return sorted({(draw.choice("aaab"), draw.choice(times), draw.randrange(1, 5)) for _ in range(size)})
 
 
+@pytest.fixture(params=[1000, 70], ids=["no hot key", "one hot key"])
+def hot_key_rows(request, setting) -> None:
+    setting(HOT_KEY_SETTING, str(request.param))
+
+
 def test_running_total(spark):
     rows = points(1)
 
@@ -38,10 +44,10 @@ def test_running_total(spark):
     assert_same_rows(running_total(frame(spark, rows, POINTS), ["key"], "time", "amount"), expected)
 
 
-def test_with_previous(spark):
+def test_distinct_with_previous(spark, hot_key_rows):
     rows = points(2)
     expected = [(*row, earlier[1:] if earlier[0] == row[0] else None) for earlier, row in pairwise([(None,), *rows])]
-    assert_same_rows(with_previous(frame(spark, rows, POINTS), ["key"], ["time", "amount"]), expected)
+    assert_same_rows(distinct_with_previous(frame(spark, rows + rows[:9], POINTS), ["key"], ["time", "amount"]), expected)
 
 
 @pytest.mark.parametrize(("first", "last"), [(0, 59), (-60, -1), (-2, 2), (1, 61), (-3 * BAND, -1)])
@@ -53,7 +59,7 @@ def test_sliding_total(spark, first, last):
 
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("within", [None, 0, 60, 2 * BAND])
-def test_as_of_join(spark, within, forward):
+def test_as_of_join(spark, hot_key_rows, within, forward):
     probes, marks = [*points(4), *points(4, 20), ("c", 0, 1)], points(5, 40)
 
     def match(key: str, time: int) -> tuple | None:
@@ -78,13 +84,13 @@ def test_a_long_span_swallows_the_spans_inside_it(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_spreads_hot_keys_and_changes_no_result(spark, many_partitions, how):
+def test_salting_spreads_hot_keys_and_changes_no_result(spark, many_partitions, setting, how):
+    setting(HOT_KEY_SETTING, "50")
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 500)
     rows = spark.range(6000).withColumn("key", key)
     lookup = spark.range(0, 500, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    hot_keys = find_hot_keys(rows, ["key"], rows_per_salt=50, probe_fraction=0.5)
-    assert len(hot_keys) == 2
-    joined = salted_join(rows, lookup, ["key"], how, hot_keys)
+    assert len(find_hot_keys(rows, ["key"]).pieces_by_hash) == 2
+    joined = salted_join(rows, lookup, ["key"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 3

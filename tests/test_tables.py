@@ -78,7 +78,7 @@ def test_purging_the_superseded_folders_leaves_exactly_the_current_rows(spark, l
     for folder in table.superseded_folders():
         assert folder.startswith(location)
         shutil.rmtree(folder)
-    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("part-*.parquet")))
+    on_disk = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
     assert rows_of(table.read()) == rows_of(on_disk) == [("blue", 2), ("red", 3)]
 
 
