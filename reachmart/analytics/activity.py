@@ -40,7 +40,8 @@ def rolling_actives(timeline: DataFrame) -> DataFrame:
     longest = max(ACTIVITY_SPANS)
     active_days = timeline.select("user_id", day_of(F.col("time")).alias("day")).distinct()
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
-    stretches = active_days.select("day", F.least(until_next, F.lit(longest)).alias("length")).groupBy("day", "length").count()
+    length = F.least(until_next, F.lit(longest)).alias("length")
+    stretches = active_days.select("day", length).groupBy("day", "length").count()
     return (
         stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
         .groupBy(F.date_add("day", F.col("age")).alias("event_date"))

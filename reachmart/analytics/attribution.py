@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reachmart.analytics.revenue import amount_paid, with_price
 from reachmart.functions.clock import WEEK
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.as_of import as_of_join
+from reachmart.quality.redeliveries import first_deliveries
+from reachmart.session import materialize
 from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, Feeds, read_feeds, union_all
 
 
@@ -17,8 +20,8 @@ def _split_matchable(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def credit_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int = WEEK) -> DataFrame:
-    """Every purchase row with its buyer's latest campaign click in the ``lookback``, or nulls."""
-    matchable, others = _split_matchable(purchases.select("event_id", "user_id", "time"))
+    """Add to every purchase the ``campaign_id`` and ``click_time`` of its buyer's last click in the ``lookback``."""
+    matchable, others = _split_matchable(purchases)
     marks = clicks.where(known_and_timed("user_id", "campaign_id")).select("user_id", "time", "campaign_id")
     credited = as_of_join(matchable, marks, ["user_id"], lookback).select(
         *matchable.columns, "match.campaign_id", F.col("match.time").alias("click_time")
@@ -26,6 +29,21 @@ def credit_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int = W
     return union_all([credited, others])
 
 
+def revenue_by_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int = WEEK) -> DataFrame:
+    """Purchases, buyers and revenue net of refunds per last-clicked campaign. Redeliveries count once."""
+    events = with_price(first_deliveries(purchases, PURCHASES.raw_columns), "double")
+    amounts = materialize(events.select("user_id", "time", amount_paid().alias("amount")))
+    return (
+        credit_last_click(amounts, clicks, lookback)
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("purchases"),
+            F.count_distinct("user_id").alias("buyers"),
+            F.zeroifnull(F.sum("amount")).alias("net_revenue"),
+        )
+    )
+
+
 def share_credit(feeds: Feeds, lookback: int = WEEK) -> DataFrame:
     """Split each purchase equally among the campaigns its buyer saw or clicked in the ``lookback``.
 
@@ -96,7 +114,13 @@ def _moments(length: int) -> Column:
 def last_click_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Credit each purchase to the campaign that its buyer clicked last in the week before."""
     feeds = read_feeds(spark, source, (PURCHASES, CLICKS))
-    return credit_last_click(feeds[PURCHASES], feeds[CLICKS])
+    return credit_last_click(feeds[PURCHASES].select("event_id", "user_id", "time"), feeds[CLICKS])
+
+
+def campaign_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Put a money value on each campaign by last-click attribution; null takes the unclaimed purchases."""
+    feeds = read_feeds(spark, source, (PURCHASES, CLICKS))
+    return revenue_by_last_click(feeds[PURCHASES], feeds[CLICKS])
 
 
 def linear_attribution(spark: SparkSession, source: str) -> DataFrame:

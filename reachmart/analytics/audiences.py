@@ -39,14 +39,16 @@ def audience_overlap(clicks: DataFrame) -> DataFrame:
 
 def unmoved_viewers(feeds: Feeds, at_least: int = RETARGETING_IMPRESSIONS) -> DataFrame:
     """The users who saw a campaign ``at_least`` times, never clicked it, and haven't bought since first seeing it."""
-    touches = campaign_touches(feeds, "event_id", "time").where(known("user_id") & (F.col("clicked") | has_valid_time()))
+    usable = known("user_id") & (F.col("clicked") | has_valid_time())
+    touches = campaign_touches(feeds, "event_id", "time").where(usable)
     viewers = touches.groupBy("campaign_id", "user_id").agg(
         F.count_distinct("event_id").alias("impressions"),
         F.min("time").alias("first_seen"),
         F.max("time").alias("last_seen"),
         F.bool_or("clicked").alias("clicked"),
     )
-    buyers = feeds[PURCHASES].where(known_and_timed("user_id")).groupBy("user_id").agg(F.max("time").alias("last_purchase"))
+    purchases = feeds[PURCHASES].where(known_and_timed("user_id"))
+    buyers = purchases.groupBy("user_id").agg(F.max("time").alias("last_purchase"))
     return (
         viewers.where(~F.col("clicked") & (F.col("impressions") >= at_least))
         .join(buyers, "user_id", "left")

@@ -30,8 +30,8 @@ def linked_users(seen: DataFrame) -> DataFrame:
     """
     handle = ["kind", "handle"]
     usable = seen.where(known("handle"))
-    shared = usable.groupBy(*handle).agg(F.min("user_id").alias("b"), F.count("*").alias("users")).where(F.col("users") > 1)
-    edges = salted_join(usable, shared, handle).withColumnRenamed("user_id", "a")
+    hubs = usable.groupBy(*handle).agg(F.min("user_id").alias("hub"), F.count("*").alias("users"))
+    edges = salted_join(usable, hubs.where(F.col("users") > 1), handle).select("user_id", "hub").toDF("a", "b")
     return connected_components(edges).toDF("user_id", "identity")
 
 
@@ -44,7 +44,11 @@ def clusters(feeds: Feeds) -> DataFrame:
         seen.select("user_id")
         .distinct()
         .join(salted_join(linked, summary, ["identity"]), "user_id", "left")
-        .select("user_id", F.coalesce("least", "user_id").alias("cluster_id"), F.coalesce("users", F.lit(1)).alias("cluster_users"))
+        .select(
+            "user_id",
+            F.coalesce("least", "user_id").alias("cluster_id"),
+            F.coalesce("users", F.lit(1)).alias("cluster_users"),
+        )
     )
 
 

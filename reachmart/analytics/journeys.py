@@ -1,14 +1,18 @@
-"""What users do in one visit: sessions, and the steps from one custom event to the next."""
+"""What users do in one visit: sessions, the steps between custom events, and checkouts left unfinished."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.analytics.activity import user_timeline
+from reachmart.functions.clock import HOUR, WEEK, day_of
 from reachmart.functions.identifiers import known_and_timed
+from reachmart.operators.as_of import as_of_join
 from reachmart.operators.scans import distinct_with_previous
 from reachmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from reachmart.session import materialize
-from reachmart.sources.feeds import ACTIVITY_FEEDS, BEHAVIORS, Feeds, read_feed, read_feeds, rows_per_feed
+from reachmart.sources.feeds import ACTIVITY_FEEDS, BEHAVIORS, PURCHASES, Feeds, read_feed, read_feeds, rows_per_feed
+
+CHECKOUT_EVENT = "checkout_started"
 
 
 def sessions(feeds: Feeds, gap: int = SESSION_GAP) -> DataFrame:
@@ -31,6 +35,27 @@ def transitions(behaviors: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return steps.join(departures, "from_event").select(*steps.columns, share.alias("share"))
 
 
+def checkout_outcomes(
+    behaviors: DataFrame, purchases: DataFrame, completed_within: int = HOUR, recovered_within: int = WEEK
+) -> DataFrame:
+    """Per day, the distinct checkouts after which their user bought at once, later, or not in time."""
+    usable = known_and_timed("user_id")
+    checkouts = behaviors.where(usable & (F.col("event_name") == CHECKOUT_EVENT)).select("event_id", "user_id", "time")
+    bought = purchases.where(usable).select("user_id", "time")
+    wait = F.col("match.time") - F.col("time")
+    return (
+        as_of_join(checkouts, bought, ["user_id"], recovered_within, forward=True)
+        .distinct()
+        .groupBy(day_of(F.col("time")).alias("event_date"))
+        .agg(
+            F.count("*").alias("checkouts"),
+            F.count_if(wait <= completed_within).alias("completed"),
+            F.count_if(wait > completed_within).alias("recovered"),
+            F.count_if(wait.isNull()).alias("abandoned"),
+        )
+    )
+
+
 def user_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Cut each user's impressions, clicks, purchases and custom events into sessions."""
     return sessions(read_feeds(spark, source, ACTIVITY_FEEDS))
@@ -39,3 +64,9 @@ def user_sessions(spark: SparkSession, source: str) -> DataFrame:
 def custom_event_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Map the paths that users take through the app."""
     return transitions(read_feed(spark, source, BEHAVIORS))
+
+
+def checkout_abandonment(spark: SparkSession, source: str) -> DataFrame:
+    """Count each day's checkouts that led to a purchase within an hour, within a week, or not at all."""
+    feeds = read_feeds(spark, source, (BEHAVIORS, PURCHASES))
+    return checkout_outcomes(feeds[BEHAVIORS], feeds[PURCHASES])

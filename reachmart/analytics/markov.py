@@ -16,8 +16,10 @@ from reachmart.operators.scans import distinct_with_previous, with_row_number
 from reachmart.session import materialize
 from reachmart.sources.feeds import CLICKS, PURCHASES, read_feeds, union_all
 
+# Positions of the states in the matrix.
 _START = 0
 _CONVERSION = 1
+_FIRST_CAMPAIGN = 2
 
 
 def journey_steps(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -44,43 +46,50 @@ def journey_steps(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
 def removal_effects(steps: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each campaign's ``conversion_chance``, and the share of all conversions lost if it were removed."""
     steps = materialize(steps)
-    visited = steps.where(known("target")).groupBy("target").agg(F.sum("steps").alias("visits"))
-    numbered = with_row_number(visited, [], ["target"], "number")
-    states = materialize(numbered.select(F.col("target").alias("campaign_id"), "visits", (F.col("number") + _CONVERSION).alias("state")))
-    expected_visits = invert(_identity_minus_chances(steps, states), states.count() + 2, tile_size)
+    campaigns, journeys, conversions = steps.agg(
+        F.count_distinct("target"), _sum_where(F.isnull("origin"), "steps"), _sum_where(F.isnull("target"), "steps")
+    ).first()
+    states = materialize(_campaign_states(steps))
+    visits = invert(_identity_minus_chances(steps, states, journeys), _FIRST_CAMPAIGN + campaigns, tile_size)
 
     row, column = F.col("row"), F.col("column")
-
-    def entry(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("value")).otherwise(0.0))
-
     per_state = (
-        expected_visits.where((row == _START) | (row == column) | (column == _CONVERSION))
+        visits.where((row == _START) | (row == column) | (column == _CONVERSION))
         .groupBy(F.greatest(row, column).alias("state"))
-        .agg(entry(row == _START).alias("from_start"), entry(row == column).alias("from_itself"), entry(column == _CONVERSION).alias("conversion_chance"))
+        .agg(
+            (_sum_where(row == _START, "value") / _sum_where(row == column, "value")).alias("reach_chance"),
+            _sum_where(column == _CONVERSION, "value").alias("conversion_chance"),
+        )
     )
-    # The walk was fitted to the journeys, so it converts exactly as often as they did.
-    overall = steps.agg(F.sum(F.when(F.isnull("target"), F.col("steps"))) / _journeys()).scalar()
-    lost = F.col("from_start") / F.col("from_itself") * F.col("conversion_chance")
-    return states.join(per_state, "state").select("campaign_id", "conversion_chance", (lost / overall).alias("removal_effect"))
+    # The walk was fitted to the journeys, so from the start it converts exactly as often as they did.
+    overall_chance = conversions / journeys if conversions else None
+    effect = F.col("reach_chance") * F.col("conversion_chance") / F.lit(overall_chance)
+    return states.join(per_state, "state").select("campaign_id", "conversion_chance", effect.alias("removal_effect"))
+
+
+def _sum_where(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
 
-def _journeys() -> Column:
-    return F.sum(F.when(F.isnull("origin"), F.col("steps")))
+def _campaign_states(steps: DataFrame) -> DataFrame:
+    """``campaign_id, visits, state``, where ``state`` is the campaign's position in the matrix."""
+    visited = steps.where(known("target")).groupBy("target").sum("steps").toDF("campaign_id", "visits")
+    numbered = with_row_number(visited, [], ["campaign_id"], "state")
+    return numbered.withColumn("state", F.col("state") - 1 + _FIRST_CAMPAIGN)
 
 
-def _identity_minus_chances(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """The entries of I - Q, where states 0 and 1 are the start and conversion."""
+def _identity_minus_chances(steps: DataFrame, states: DataFrame, journeys: int) -> DataFrame:
+    """The entries of I - Q."""
     chances = (
         steps.join(states.toDF("origin", "visits", "row"), "origin", "left")
-        .join(states.select(F.col("campaign_id").alias("target"), F.col("state").alias("column")), "target", "left")
+        .join(states.drop("visits").toDF("target", "column"), "target", "left")
         .select(
             F.coalesce("row", F.lit(_START)).alias("row"),
             F.coalesce("column", F.lit(_CONVERSION)).alias("column"),
-            (-F.col("steps") / F.coalesce("visits", steps.agg(_journeys()).scalar())).alias("value"),
+            (-F.col("steps") / F.coalesce("visits", F.lit(journeys))).alias("value"),
         )
     )
-    diagonal = states.select("state").union(steps.sparkSession.range(_CONVERSION + 1, numPartitions=1))
+    diagonal = states.select("state").union(steps.sparkSession.range(_FIRST_CAMPAIGN, numPartitions=1))
     return chances.union(diagonal.select("state", "state", F.lit(1.0)))
 
 

@@ -57,7 +57,9 @@ def reach_cube(feeds: Feeds) -> DataFrame:
     flags = [F.bool_or(flag).alias(flag) for flag in ("viewed", "clicked")]
     per_user = (*CUBE_DIMENSIONS, "user_id")
     subsets = [
-        (*subset, "user_id") for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)
+        (*subset, "user_id")
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for subset in combinations(CUBE_DIMENSIONS, size)
     ]
     users = touches.groupBy(*per_user).agg(*flags).groupingSets(subsets, *per_user).agg(*flags)
     return users.groupBy(*CUBE_DIMENSIONS).agg(

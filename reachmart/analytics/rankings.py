@@ -11,9 +11,6 @@ from reachmart.sources.feeds import REACH_FEEDS, Feeds, read_feeds
 
 CHART_LENGTH = 10
 
-# Valid times span under 7,000 weeks, so charts this short stay below 700,000 rows in all.
-BROADCAST_CHART_LENGTH = 100
-
 
 def score_cards(feeds: Feeds) -> DataFrame:
     """Score every card like a campaign, but scale it against the other cards of its campaign."""
@@ -39,7 +36,7 @@ def weekly_chart(feeds: Feeds, length: int = CHART_LENGTH) -> DataFrame:
     returning = week_before.join(leaders, keys, "left_semi")
     previous_places = (
         week_before.select("week_start", F.col("standing").alias("rival"))
-        .join(F.broadcast(returning) if length <= BROADCAST_CHART_LENGTH else returning, "week_start")
+        .join(returning, "week_start")
         .groupBy(*keys)
         .agg(F.count_if(F.col("rival") <= F.col("standing")).cast("int").alias("previous_place"))
     )

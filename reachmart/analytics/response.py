@@ -32,11 +32,14 @@ def _timeline(card_events: DataFrame) -> DataFrame:
 def funnel(feeds: Feeds, purchase_within: int = WEEK) -> DataFrame:
     """Count each campaign's users who were sent it, then saw it, then clicked it, then bought something."""
 
+    def earliest(events: DataFrame) -> DataFrame:
+        return materialize(events.groupBy(*_PAIR).agg(F.min("time").alias("time")))
+
     def advance(reached: DataFrame, events: DataFrame) -> DataFrame:
-        following = salted_join(_timeline(events), reached.withColumnRenamed("time", "since"), _PAIR)
-        return materialize(following.where(F.col("time") >= F.col("since")).groupBy(*_PAIR).agg(F.min("time").alias("time")))
+        joined = salted_join(_timeline(events), reached.withColumnRenamed("time", "since"), _PAIR)
+        return earliest(joined.where(F.col("time") >= F.col("since")))
 
-    sent = materialize(_timeline(feeds[SENDS]).groupBy(*_PAIR).agg(F.min("time").alias("time")))
+    sent = earliest(_timeline(feeds[SENDS]))
     viewed = advance(sent, feeds[IMPRESSIONS])
     clicked = advance(viewed, feeds[CLICKS])
     purchases = feeds[PURCHASES].where(known_and_timed("user_id")).select("user_id", "time")
@@ -90,10 +93,14 @@ def compare_cards(feeds: Feeds) -> DataFrame:
         .where("viewed")
     )
     users = seen.groupBy(*_PAIR).agg(
-        F.count("*").alias("cards"), F.min("content_card_id").alias("content_card_id"), F.bool_or("clicked").alias("clicked")
+        F.count("*").alias("cards"),
+        F.min("content_card_id").alias("content_card_id"),
+        F.bool_or("clicked").alias("clicked"),
     )
     cards = materialize(_click_share(users.where(F.col("cards") == 1), "campaign_id", "content_card_id"))
-    campaigns = cards.groupBy("campaign_id").agg(F.sum("viewers").alias("all_viewers"), F.sum("clickers").alias("all_clickers"))
+    campaigns = cards.groupBy("campaign_id").agg(
+        F.sum("viewers").alias("all_viewers"), F.sum("clickers").alias("all_clickers")
+    )
 
     other_viewers = F.nullifzero(F.col("all_viewers") - F.col("viewers"))
     other_share = (F.col("all_clickers") - F.col("clickers")) / other_viewers

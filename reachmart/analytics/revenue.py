@@ -4,7 +4,7 @@ A purchase is priced if its top-level ``price`` is a JSON number; a negative pri
 ``discount`` applies only if it is a JSON number from 0 to 1.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known_and_timed
@@ -28,9 +28,14 @@ def with_price(purchases: DataFrame, number_type: str) -> DataFrame:
     )
 
 
+def amount_paid() -> Column:
+    """The price after its discount, on rows from ``with_price``."""
+    return F.col("price") * (1 - F.col("discount"))
+
+
 def revenue_by_product(purchases: DataFrame) -> DataFrame:
     """Rows, buyers, revenue and refunds per product, after discounts."""
-    amount = F.col("price") * (1 - F.col("discount"))
+    amount = amount_paid()
     return (
         with_price(purchases, "double")
         .groupBy("product_id")

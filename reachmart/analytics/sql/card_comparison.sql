@@ -20,5 +20,7 @@ WITH single_card_viewers AS (
     WINDOW campaign AS (PARTITION BY campaign_id)
 )
 SELECT campaign_id, content_card_id, viewers, clickers, p AS click_share,
-       CASE WHEN r NOT IN (0, 1) THEN (p - other_clickers / m) / sqrt(r * (1 - r) * (1 / viewers + 1 / m)) END AS z_score
+       CASE WHEN r NOT IN (0, 1)
+            THEN (p - other_clickers / m) / sqrt(r * (1 - r) * (1 / viewers + 1 / m))
+       END AS z_score
 FROM shares

@@ -5,13 +5,15 @@ WITH events AS (SELECT feed, user_id, campaign_id, time FROM ${timed_user_rows})
 ), viewed AS (
     SELECT *, (
         SELECT min(time) FROM events
-        WHERE feed = 'card_impressions' AND user_id = sent.user_id AND campaign_id = sent.campaign_id AND time >= sent_at
+        WHERE feed = 'card_impressions' AND time >= sent_at
+          AND user_id = sent.user_id AND campaign_id = sent.campaign_id
     ) AS viewed_at
     FROM sent
 ), clicked AS (
     SELECT *, (
         SELECT min(time) FROM events
-        WHERE feed = 'card_clicks' AND user_id = viewed.user_id AND campaign_id = viewed.campaign_id AND time >= viewed_at
+        WHERE feed = 'card_clicks' AND time >= viewed_at
+          AND user_id = viewed.user_id AND campaign_id = viewed.campaign_id
     ) AS clicked_at
     FROM viewed
 ), purchased AS (

@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
-    command.add_argument("source", help="a folder of <feed>.parquet, or catalog:<database>")
+    if "source" in parameters:
+        command.add_argument("source", help="a folder of <feed>.parquet, or catalog:<database>")
     command.add_argument("--output", help="a new folder for the result as Parquet (default: print its first rows)")
     for name, settings in _OPTIONS.items():
         if name in parameters:
@@ -55,12 +56,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    options = {name: value for name, value in vars(arguments).items() if name in ("source", *_OPTIONS)}
     if "warehouse" in arguments:
         options["warehouse"] = Warehouse(arguments.warehouse, arguments.catalog)
     if "every" in arguments:
         options["pace"] = Pace(interval=arguments.every, generation=arguments.generation)
-    result = JOBS[arguments.command](spark, arguments.source, **options)
+    result = JOBS[arguments.command](spark, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

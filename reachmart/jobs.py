@@ -1,10 +1,10 @@
-"""Every job by name. Each takes a session and a source, and returns its result as a DataFrame."""
+"""Every job by name. Each takes a session first, and returns its result as a DataFrame."""
 
 from reachmart.analytics.activity import cohort_retention, rolling_active_users, user_mart_coverage
-from reachmart.analytics.attribution import last_click_attribution, linear_attribution
+from reachmart.analytics.attribution import campaign_revenue, last_click_attribution, linear_attribution
 from reachmart.analytics.audiences import campaign_audience_overlap, retargeting_audience, send_cap_breaches
 from reachmart.analytics.identity import campaign_popularity_by_identity, identity_clusters
-from reachmart.analytics.journeys import custom_event_transitions, user_sessions
+from reachmart.analytics.journeys import checkout_abandonment, custom_event_transitions, user_sessions
 from reachmart.analytics.markov import markov_attribution
 from reachmart.analytics.performance import campaign_daily_performance, engagement_cube
 from reachmart.analytics.rankings import card_popularity, weekly_top_campaigns
@@ -22,8 +22,10 @@ from reachmart.models.propensity import purchase_propensity
 from reachmart.models.recommendations import campaign_recommendations
 from reachmart.models.segments import user_segments
 from reachmart.models.uplift import campaign_uplift
-from reachmart.plans.erasure import user_erasure
+from reachmart.plans.audit import audit_environment, diff_environments
+from reachmart.plans.erasure import erase_deleted_accounts, user_erasure
 from reachmart.plans.history import campaign_mart_backfill, run_metrics_history, user_mart_versions
+from reachmart.plans.incremental import incremental_refresh
 from reachmart.plans.landing import land_card_feeds, land_custom_events, land_purchases
 from reachmart.plans.refresh import campaign_mart_publish, user_mart_publish, user_mart_statistics, weekly_refresh
 from reachmart.plans.rehearsals import (
@@ -61,6 +63,7 @@ JOBS = {
         run_metrics_history,
         campaign_mart_backfill,
         user_mart_versions,
+        incremental_refresh,
         refresh_two_environments,
         raw_layer_incremental_load,
         user_mart_upsert,
@@ -93,9 +96,11 @@ JOBS = {
         cohort_retention,
         user_sessions,
         custom_event_transitions,
+        checkout_abandonment,
         product_revenue,
         buyer_value_scores,
         last_click_attribution,
+        campaign_revenue,
         linear_attribution,
         markov_attribution,
         identity_clusters,
@@ -120,5 +125,9 @@ JOBS = {
         user_segments,
         campaign_reach_forecast,
         campaign_uplift,
+        # These work on tables that a warehouse already holds.
+        audit_environment,
+        diff_environments,
+        erase_deleted_accounts,
     )
 }

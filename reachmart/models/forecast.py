@@ -19,7 +19,7 @@ CLOSING_DAYS = (7, 3, 1)
 
 
 def weekly_audiences(feeds: Feeds, cutoff: int) -> DataFrame:
-    """Distinct users per campaign and ``week`` as ``<audience>_<days>``. Week 0 starts at the cutoff and is the last."""
+    """Distinct users per campaign and ``week``, as ``<audience>_<days>``. The last week, 0, starts at the cutoff."""
     since_cutoff = F.col("time") - cutoff
     before_week_end = WEEK - F.pmod(since_cutoff, WEEK)
     users = (

@@ -34,8 +34,12 @@ _PAIR = ["user_id", "campaign_id"]
 
 
 def click_histories(clicks: DataFrame, cutoff: int) -> DataFrame:
-    """One row per user and campaign clicked before the cutoff, in order of the first click."""
-    first_clicks = clicks.where(known_and_timed(*_PAIR) & (F.col("time") < cutoff)).groupBy(*_PAIR).agg(F.min("time").alias("time"))
+    """One row per user and campaign clicked before the cutoff, in order of the first click.
+
+    Clicks are aggregated first, so even a hot user's window holds just one row per campaign.
+    """
+    earlier = clicks.where(known_and_timed(*_PAIR) & (F.col("time") < cutoff))
+    first_clicks = earlier.groupBy(*_PAIR).agg(F.min("time").alias("time"))
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("time"), "campaign_id")
     return first_clicks.withColumns(
         {

@@ -18,6 +18,9 @@ from reachmart.sources.feeds import USER_MART_FEEDS, read_feeds
 SEGMENTS = 5
 GRID_STEP = 0.1
 
+# Users who fill fewer cells than this are too alike for the grid, and their exact points are used.
+FEWEST_CELLS = 200
+
 # k-means finds only a local optimum, so the best of several starts is kept.
 STARTS = 4
 
@@ -27,17 +30,23 @@ def segment_users(user_mart: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     counts = [F.zeroifnull(feed.count_column).alias(feed.label) for feed in USER_MART_FEEDS]
     users = materialize(user_mart.where(known("user_id")).select("user_id", *counts))
     point = [F.log1p(feed.label) for feed in USER_MART_FEEDS]
-    centres = [np.zeros(len(point))] if users.isEmpty() else _fit_centres(users, point, segments)
+    centres = _fit_centres(users, point, segments)
     distances = F.array(*(sum((axis - float(at)) ** 2 for axis, at in zip(point, centre)) for centre in centres))
     return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _weighted_cells(users: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
+    centroid = array_to_vector(F.array(*map(F.avg, point)))
+    cells = users.groupBy(*cell).agg(centroid.alias("features"), F.count("*").alias("users"))
+    return materialize(cells.select("features", "users"))
+
+
 def _fit_centres(users: DataFrame, point: list[Column], segments: int) -> list[np.ndarray]:
-    cells = materialize(
-        users.groupBy(*(F.floor(axis / GRID_STEP) for axis in point))
-        .agg(array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("users"))
-        .select("features", "users")
-    )
+    cells = _weighted_cells(users, point, [F.floor(axis / GRID_STEP) for axis in point])
+    if not (filled := cells.count()):
+        return [np.zeros(len(point))]
+    if filled < FEWEST_CELLS:
+        cells = _weighted_cells(users, point, point)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="users", seed=seed, maxIter=100, tol=GRID_STEP / 10).fit(cells)

@@ -19,7 +19,8 @@ BINS_PER_BAND = 4
 def signatures(memberships: DataFrame, bins: int) -> DataFrame:
     """One ``signature`` per set. Two sets agree on a position with a chance equal to their similarity."""
     hashed = F.xxhash64("member")
-    minima = memberships.groupBy("set_id", F.pmod(hashed, bins).cast("int").alias("bin")).agg(F.min(hashed).alias("low"))
+    own_bin = F.pmod(hashed, bins).cast("int").alias("bin")
+    minima = memberships.groupBy("set_id", own_bin).agg(F.min(hashed).alias("low"))
     filled = minima.groupBy("set_id").agg(F.map_from_entries(F.collect_list(F.struct("bin", "low"))).alias("lows"))
 
     def value(position: Column) -> Column:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known
 from reachmart.marts.users import COUNT_COLUMNS, USER_MART, build_user_mart
 from reachmart.plans.landing import read_landed
-from reachmart.sources.feeds import USER_MART_FEEDS, Feed, Feeds
-from reachmart.sources.warehouse import Environment
+from reachmart.sources.feeds import USER_MART_FEEDS, Feed, Feeds, read_feeds
+from reachmart.sources.warehouse import LOCAL, PRODUCTION, Environment, Warehouse, open_environment
 
 
 def with_change(before: DataFrame, after: DataFrame, key: Column, values: Sequence[str]) -> DataFrame:
@@ -64,3 +64,14 @@ def reconcile(feeds: Feeds, environment: Environment) -> DataFrame:
         )
 
     return users.agg(F.array(*map(totals, USER_MART_FEEDS)).alias("feeds")).select(F.inline("feeds"))
+
+
+def audit_environment(spark: SparkSession, source: str, warehouse: Warehouse, environment: str = LOCAL) -> DataFrame:
+    """Reconcile an environment's published raw layer and user mart with the feeds."""
+    return reconcile(read_feeds(spark, source, USER_MART_FEEDS), open_environment(spark, environment, warehouse))
+
+
+def diff_environments(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """List the values on which the published user marts of production and local differ."""
+    production, local = (open_environment(spark, name, warehouse).processed for name in (PRODUCTION, LOCAL))
+    return diff_user_marts(production.read(USER_MART), local.read(USER_MART))

@@ -14,7 +14,7 @@ from reachmart.plans.history import USER_VERSIONS
 from reachmart.plans.incremental import CAMPAIGN_AUDIENCE, by_event_day
 from reachmart.plans.refresh import count_rows, publish_campaign_mart, read_tables, rebuild_tables
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, read_feeds
+from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, read_feed, read_feeds
 from reachmart.sources.tables import Table
 from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, open_environment
 
@@ -57,12 +57,23 @@ def erase_users(users: DataFrame, environment: Environment) -> None:
     publish_campaign_mart(raw, processed, must_scale=False)
 
 
+def erase_deleted_accounts(
+    spark: SparkSession, source: str, warehouse: Warehouse, environment: str = LOCAL
+) -> DataFrame:
+    """Erase the deleted accounts from an environment's published tables, and report what each table lost.
+
+    A full refresh lands whatever the feeds still hold, so schedule this after each one.
+    """
+    target = open_environment(spark, environment, warehouse)
+    before = count_rows(read_tables(target), "rows_before")
+    erase_users(deleted_accounts(read_feed(spark, source, BEHAVIORS)), target)
+    return before.join(count_rows(read_tables(target), "rows_after"), "table_name")
+
+
 def user_erasure(
     spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the seven tables, erase the deleted accounts from them, and report what each table lost."""
-    target, feeds = open_environment(spark, environment, warehouse), read_feeds(spark, source)
-    rebuild_tables(feeds, target, must_scale=False)
-    before = count_rows(read_tables(target), "rows_before")
-    erase_users(deleted_accounts(feeds[BEHAVIORS]), target)
-    return before.join(count_rows(read_tables(target), "rows_after"), "table_name")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    rebuild_tables(read_feeds(spark, source), open_environment(spark, environment, warehouse), must_scale=False)
+    return erase_deleted_accounts(spark, source, warehouse, environment)

@@ -8,16 +8,27 @@ keep delivering such rows, or that backdate their loads, are better served by th
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import event_day
 from reachmart.marts.campaigns import CAMPAIGN_MART, campaign_touches, count_reach, score
 from reachmart.marts.users import USER_MART, add_up, unit_counts
+from reachmart.plans.refresh import count_rows, read_tables
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import REACH_FEEDS, USER_MART_FEEDS, Feed, Feeds, narrow, pick, require_columns, stack
+from reachmart.sources.feeds import (
+    REACH_FEEDS,
+    USER_MART_FEEDS,
+    Feed,
+    Feeds,
+    narrow,
+    pick,
+    read_feeds,
+    require_columns,
+    stack,
+)
 from reachmart.sources.tables import Partitioning, Table
-from reachmart.sources.warehouse import Namespace
+from reachmart.sources.warehouse import LOCAL, Namespace, Warehouse, open_environment
 
 CAMPAIGN_AUDIENCE = "campaign_audience"
 
@@ -98,3 +109,13 @@ def merge_campaign_mart(feeds: Feeds, processed: Namespace) -> DataFrame:
     if mart.progress != audience.progress:
         mart.replace(score(count_reach(audience.read())), audience.progress)
     return mart.read()
+
+
+def incremental_refresh(
+    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Bring all seven tables up to date from the rows loaded since the last run, and return their sizes."""
+    target, feeds = open_environment(spark, environment, warehouse), read_feeds(spark, source)
+    load_new_rows(feeds, target.raw)
+    in_parallel(spark, lambda merge: merge(feeds, target.processed), (merge_user_mart, merge_campaign_mart))
+    return count_rows(read_tables(target))

@@ -62,9 +62,9 @@ def read_tables(environment: Environment) -> dict[str, DataFrame]:
 
 def count_rows(tables: Mapping[str, DataFrame], count_name: str = "row_count") -> DataFrame:
     """One row per ``table_name`` with its size, which Parquet answers without reading any column."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(count_name)) for name, rows in tables.items()
-    )
+    tagged = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
+    sizes = tagged.agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
+    return sizes.unpivot([], list(tables), "table_name", count_name)
 
 
 def refresh(feeds: Feeds, environment: Environment, run_id: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _text_cells(feed: Feed, rows: DataFrame) -> DataFrame:
     columns = [name for name, kind in rows.dtypes if kind == "string"]
     names = F.lit(columns).cast("array<string>")
     values = F.array(*(F.col("`" + name.replace("`", "``") + "`") for name in columns)).cast("array<string>")
-    cells = rows.select(F.explode(F.map_from_arrays(names, values)).alias("column_name", "value"), F.lit(1).alias("rows"))
+    cell = F.explode(F.map_from_arrays(names, values)).alias("column_name", "value")
+    cells = rows.select(cell, F.lit(1).alias("rows"))
     placeholders = rows.sparkSession.tvf.explode(names).toDF("column_name").withColumn("rows", F.lit(0))
     return union_all([cells, placeholders]).withColumn("feed", F.lit(feed.name))
 

@@ -21,7 +21,8 @@ def first_deliveries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     An aggregate and not a window, so that a flood of copies collapses before the shuffle.
     """
-    events = rows.groupBy("event_id").agg(F.min(delivery_order(columns)).alias("first"), F.count("*").alias("deliveries"))
+    first = F.min(delivery_order(columns)).alias("first")
+    events = rows.groupBy("event_id").agg(first, F.count("*").alias("deliveries"))
     return events.select("event_id", *(f"first.{column}" for column in (*columns, "loaded_at")), "deliveries")
 
 

@@ -41,7 +41,8 @@ def find_bursts(clicks: DataFrame, at_least: int = BURST_CLICKS, seconds: int =
     return (
         spans.groupBy("user_id")
         .agg(F.max(fullest_then_earliest).alias("peak"), F.sum("count").alias("total_clicks"))
-        .select("user_id", F.col("peak.sliding_total").alias("peak_clicks"), F.col("peak.time").alias("peak_start"), "total_clicks")
+        .select("user_id", "peak.sliding_total", "peak.time", "total_clicks")
+        .withColumnsRenamed({"sliding_total": "peak_clicks", "time": "peak_start"})
         .where(F.col("peak_clicks") >= at_least)
     )
 

@@ -16,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:

@@ -141,8 +141,9 @@ class Table:
         return self
 
     def _point_view(self, schema: StructType) -> None:
-        folders = ",".join(map(escape_glob, self._version.folders))
-        query = f"SELECT * FROM parquet.`{escape_glob(self.location)}/{{{folders}}}`" if folders else _no_rows_sql(schema)
+        choices = ",".join(map(escape_glob, self._version.folders))
+        pattern = f"{escape_glob(self.location)}/{{{choices}}}"
+        query = f"SELECT * FROM parquet.`{pattern}`" if choices else _no_rows_sql(schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
 

@@ -68,6 +68,6 @@ def open_environment(spark: SparkSession, name: str = LOCAL, warehouse: Warehous
     """Look up an environment's namespaces by its name, in a scratch warehouse if none is given."""
     if name not in NAMESPACE_PREFIXES:
         raise ValueError(f"Unknown environment {name!r}; choose from {', '.join(NAMESPACE_PREFIXES)}")
-    warehouse = warehouse or Warehouse.scratch(spark)
-    raw, processed = (warehouse.namespace(spark, f"{NAMESPACE_PREFIXES[name]}_{layer}") for layer in ("raw", "processed"))
+    warehouse, prefix = warehouse or Warehouse.scratch(spark), NAMESPACE_PREFIXES[name]
+    raw, processed = (warehouse.namespace(spark, f"{prefix}_{layer}") for layer in ("raw", "processed"))
     return Environment(name, raw, processed)

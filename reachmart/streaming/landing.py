@@ -42,7 +42,8 @@ def merge_purchases(batch: MicroBatch) -> None:
     lowest, highest = batch.rows.agg(F.min("event_id"), F.max("event_id")).first()
     holders = update.table.read().where(F.col("event_id").between(lowest, highest))
     holders = holders.select("event_id", order.alias("held"), by_load_week.label.alias("held_in"))
-    winners = materialize(arrivals.join(holders, "event_id", "left").where(F.isnull("held") | (order < F.col("held"))).drop("held"))
+    contests = arrivals.join(holders, "event_id", "left")
+    winners = materialize(contests.where(F.isnull("held") | (order < F.col("held"))).drop("held"))
     displaced = {week for (week,) in winners.select("held_in").dropna().distinct().collect()}
     survivors = update.table.read(displaced).join(winners, "event_id", "left_anti")
     update.replace_partitions(displaced, survivors.unionByName(winners.drop("held_in")))

@@ -108,7 +108,8 @@ def stream_impression_outcomes(
 ) -> DataFrame:
     """Keep for each impression the time of the click that followed within an hour, if any, and return them."""
     processed = open_environment(spark, environment, warehouse).processed
-    events = stack(stream_feeds(spark, source, REACH_FEEDS, pace), "event_id", *_CARD, "time").where(known_and_timed(*_CARD))
+    feeds = stream_feeds(spark, source, REACH_FEEDS, pace)
+    events = stack(feeds, "event_id", *_CARD, "time").where(known_and_timed(*_CARD))
     run_streams([StreamJob(IMPRESSION_OUTCOMES, events, match_impressions)], processed, pace)
     return processed.read(IMPRESSION_OUTCOMES)
 

@@ -15,6 +15,7 @@ DEFINITIONS = {
     "run_metrics_history": "metrics_by_run",
     "campaign_mart_backfill": "campaign_snapshots",
     "user_mart_versions": "user_versions",
+    "incremental_refresh": "table_sizes",
     "refresh_two_environments": "table_sizes_by_environment",
     "raw_layer_incremental_load": "raw_rows_by_event_day",
     "user_mart_upsert": "user_mart_changes",
@@ -46,9 +47,11 @@ DEFINITIONS = {
     "cohort_retention": "retention",
     "user_sessions": "sessions",
     "custom_event_transitions": "event_transitions",
+    "checkout_abandonment": "checkout_outcomes",
     "product_revenue": "revenue_by_product",
     "buyer_value_scores": "buyer_grades",
     "last_click_attribution": "last_click_credit",
+    "campaign_revenue": "revenue_by_last_click",
     "linear_attribution": "shared_credit",
     "identity_clusters": "identity_clusters",
     "campaign_popularity_by_identity": "popularity_by_identity",

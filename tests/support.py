@@ -60,6 +60,7 @@ def awkward_rows(seed: int, size: int = 260) -> Rows:
     draw = random.Random(seed)
     users = ["guest"] * 8 + ["ann", "Ann", "ann ", "", " ", "é", "é", "～", "\U0001f600", None]
     campaigns = ["always-on"] * 3 + ["spring", "Spring", "", "～", "\U0001f600", None]
+    event_names = ["app_opened", "checkout_started", "Account_Deleted", "", None]
     steps = [0, 0, 1, 59, 60, 1800, 1801, HOUR, HOUR + 1, DAY, 3 * DAY, WEEK - 1]
 
     def event(number: int) -> dict:
@@ -68,6 +69,7 @@ def awkward_rows(seed: int, size: int = 260) -> Rows:
         if number < 14:
             user, time = "script", START + 5 * number
         delay = draw.choice([0, 600, 600, -90, DAY, 3 * WEEK])
+        loaded_at = moment(time + delay).replace(microsecond=draw.choice([0, 7]))
         return {
             "event_id": draw.choice([number] * 9 + [number // 2]),
             "user_id": user,
@@ -75,13 +77,13 @@ def awkward_rows(seed: int, size: int = 260) -> Rows:
             "content_card_id": draw.choice(["a", "a", "b", "", None]),
             "campaign_id": draw.choice(campaigns) if draw.random() < 0.7 else f"niche-{draw.randrange(25)}",
             "product_id": draw.choice(["tea", "Tea", "  ", None]),
-            "event_name": draw.choice(["app_opened", "searched", "Account_Deleted", "", None] * 9 + ["account_deleted"]),
+            "event_name": draw.choice(event_names * 9 + ["account_deleted"]),
             "properties": draw.choice(PROPERTIES),
             "device_id": draw.choice([f"device-{user}"] * 60 + [None, "", "00-0 0"] * 9 + [f"id-{draw.randrange(9)}"]),
             "ad_id": draw.choice([None, "0000-0000", f"ad-{user}"] * 15 + [f"id-{draw.randrange(9)}"]),
             "platform": draw.choice(["phone", " Phone ", "tv", "unknown", "", None]),
             "country": draw.choice(["NA", "na ", "DE", None]),
-            "loaded_at": None if draw.random() < 0.05 else moment(time + delay).replace(microsecond=draw.choice([0, 7])),
+            "loaded_at": loaded_at if draw.random() < 0.95 else None,
         }
 
     feeds = {feed: [event(number) for number in range(size)] for feed in ALL_FEEDS}

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from reachmart.cli import build_parser, main
@@ -33,3 +35,18 @@ def test_a_replaced_table_leaves_one_superseded_folder(spark, awkward_source, wa
     main(["superseded", warehouse.location, *target])
     (folder,) = capsys.readouterr().out.splitlines()
     assert folder.startswith(f"{warehouse.location}/prod_raw/user_purchases/write-")
+
+
+def test_audits_read_the_published_tables_and_change_nothing(spark, awkward_source, warehouse, tmp_path):
+    def run(*argv: str):
+        main([*argv, "--warehouse", warehouse.location, "--output", str(tmp_path / argv[0])])
+        return spark.read.parquet(str(tmp_path / argv[0]))
+
+    run("user_mart_publish", awkward_source, "--environment", "production")
+    run("incremental_refresh", awkward_source)
+    files = set(Path(warehouse.location).rglob("*"))
+    assert run("diff_environments").isEmpty()
+    for audit in run("audit_environment", awkward_source).collect():
+        assert audit.source_rows == audit.landed_rows == audit.mart_total > 0
+        assert audit.users_missing == audit.users_behind == 0
+    assert set(Path(warehouse.location).rglob("*")) == files

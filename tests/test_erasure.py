@@ -17,7 +17,8 @@ def remaining_source(tmp_path) -> str:
     rows = awkward_rows(seed=1)
     erased = {row["user_id"] for row in rows[BEHAVIORS] if row["event_name"] == "account_deleted"} - {None}
     assert erased
-    return deliver(tmp_path / "remaining", {feed: [row for row in rows[feed] if row["user_id"] not in erased] for feed in rows})
+    remaining = {feed: [row for row in rows[feed] if row["user_id"] not in erased] for feed in rows}
+    return deliver(tmp_path / "remaining", remaining)
 
 
 def assert_rebuilt_from(environment, source):

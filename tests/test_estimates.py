@@ -41,7 +41,7 @@ def test_feed_profile(spark, source):
 def test_campaign_popularity(spark, source):
     estimated = rows_of(approx_campaign_popularity(spark, source))
     exact = rows_of(run_sql(source, definition("campaign_mart")))
-    assert [row[:3] for row in estimated] == [(name, about(clickers), about(viewers)) for name, clickers, viewers, *_ in exact]
+    assert [row[:3] for row in estimated] == [(row[0], about(row[1]), about(row[2])) for row in exact]
     scored = [row for row in estimated if None not in row[1:3]]
     scores = [row[3] for row in scored]
     for _, clickers, viewers, popularity, scaled in scored:
@@ -93,7 +93,10 @@ def test_similar_audiences(spark, source):
     audiences = defaultdict(set)
     for campaign, user in rows_of(run_sql(source, "SELECT campaign_id, user_id FROM card_sends").drop_null()):
         audiences[campaign].add(user)
-    exact = {(a, b): len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b]) for a, b in combinations(audiences, 2)}
+    exact = {
+        (a, b): len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b])
+        for a, b in combinations(audiences, 2)
+    }
     reported = {(a, b): similarity for a, b, similarity in approx_similar_audiences(spark, source).collect()}
     similar = [pair for pair, similarity in exact.items() if similarity >= 0.6]
     assert len(reported.keys() & similar) >= int(0.9 * len(similar))

@@ -1,5 +1,8 @@
 """Every job with an exact result against its SQL definition."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from reachmart.jobs import JOBS
@@ -10,6 +13,11 @@ from tests.exact_results import DEFINITIONS
 from tests.support import assert_matches_definition, rows_of
 
 NEEDS_SCORES = {"weekly_refresh", "campaign_mart_publish", "refresh_two_environments"}
+CASES = [
+    *product(["sample", "awkward"], DEFINITIONS),
+    # The jobs left out here have tests of their own for empty feeds below.
+    *product(["empty"], sorted(DEFINITIONS.keys() - NEEDS_SCORES - {"feed_column_profile"})),
+]
 SPLITS_HOT_KEYS = [
     "campaign_click_latency",
     "campaign_funnel",
@@ -23,14 +31,22 @@ SPLITS_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_sample_feeds(spark, sample_source, job):
-    assert_matches_definition(JOBS[job](spark, sample_source), sample_source, DEFINITIONS[job])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_source, awkward_source, empty_source) -> dict[tuple[str, str], Future]:
+    """The outcomes of the selected cases. A small job keeps few cores busy, so several run at a time."""
+    sources = {"sample": sample_source, "awkward": awkward_source, "empty": empty_source}
 
+    def compare(data: str, job: str) -> None:
+        assert_matches_definition(JOBS[job](spark, sources[data]), sources[data], DEFINITIONS[job])
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_on_awkward_feeds(spark, awkward_source, job):
-    assert_matches_definition(JOBS[job](spark, awkward_source), awkward_source, DEFINITIONS[job])
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_definition(comparisons, case):
+    comparisons[case].result()
 
 
 @pytest.mark.parametrize("job", SPLITS_HOT_KEYS)
@@ -40,11 +56,6 @@ def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_p
     assert_matches_definition(JOBS[job](spark, awkward_source), awkward_source, DEFINITIONS[job])
 
 
-@pytest.mark.parametrize("job", sorted(DEFINITIONS.keys() - NEEDS_SCORES - {"feed_column_profile"}))
-def test_on_empty_feeds(spark, empty_source, job):
-    assert_matches_definition(JOBS[job](spark, empty_source), empty_source, DEFINITIONS[job])
-
-
 @pytest.mark.parametrize("job", sorted(NEEDS_SCORES))
 def test_empty_feeds_publish_no_campaign_mart(spark, empty_source, job):
     with pytest.raises(UnscalableScoresError):

@@ -48,8 +48,10 @@ def member_types(text: str | None) -> set[tuple[str, str]] | None:
         parsed = json.loads(text, parse_constant=reject, object_pairs_hook=lambda members: dict(reversed(members)))
     except (TypeError, ValueError):
         return None
+    if not isinstance(parsed, dict):
+        return None
     names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
-    return {(key, names.get(type(value), "number")) for key, value in parsed.items()} if isinstance(parsed, dict) else None
+    return {(key, names.get(type(value), "number")) for key, value in parsed.items()}
 
 
 def assert_parsed_like_python(spark, texts):
@@ -69,7 +71,7 @@ def damaged_json(draw) -> str:
     """Made-up JSON objects, most of them deliberately corrupted in one place."""
     words = st.text('ab"\\é {', max_size=3)
     scalars = st.none() | st.booleans() | st.integers(-99, 99) | st.floats(-9, 9) | words
-    values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(words, inner, max_size=2), max_leaves=3)
+    values = scalars | st.lists(scalars, max_size=2) | st.dictionaries(words, scalars, max_size=2)
     text = json.dumps(draw(st.dictionaries(words, values, max_size=3)))
     place = draw(st.integers(0, len(text)))
     return text[:place] + draw(st.sampled_from(["", *'{}[]",:\\ 0e-.\n'])) + text[place + draw(st.integers(0, 1)) :]

@@ -63,7 +63,12 @@ def test_a_refresh_between_two_steps_doubles_nothing(feeds, awkward_source, envi
 @pytest.mark.parametrize("after", [False, True])
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(load_raw, "user_clicks"), (merge_users, USER_MART), (merge_campaigns, CAMPAIGN_AUDIENCE), (merge_campaigns, CAMPAIGN_MART)],
+    [
+        (load_raw, "user_clicks"),
+        (merge_users, USER_MART),
+        (merge_campaigns, CAMPAIGN_AUDIENCE),
+        (merge_campaigns, CAMPAIGN_MART),
+    ],
 )
 def test_a_stopped_run_is_completed_by_the_next(feeds, awkward_source, environment, stop_at, job, table, after):
     job(loaded_before(feeds, MIDWAY), environment)

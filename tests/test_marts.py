@@ -82,7 +82,8 @@ def test_weights_can_be_changed(spark):
     assert with_popularity(frame(spark, [("a", 2, 3)], REACH), 10, 2).first().popularity == 26
 
 
-some_events = st.lists(st.tuples(st.sampled_from(["a", "b", "", None]), st.sampled_from(["x", "y", "", None])), max_size=8)
+some_ids = st.sampled_from(["a", "b", "", None])
+some_events = st.lists(st.tuples(some_ids, some_ids), max_size=8)
 some_feeds = st.fixed_dictionaries({feed: some_events.map(lambda rows: events(*rows)) for feed in USER_MART_FEEDS})
 
 

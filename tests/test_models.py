@@ -59,6 +59,10 @@ def facts(source: str, sql: str) -> list[tuple]:
     return rows_of(run_sql(source, f"WITH events AS ({definition('timed_user_rows')}) {sql}"))
 
 
+def is_early(row: dict) -> bool:
+    return (row["time"] or 0) < CUTOFF
+
+
 def log_loss(outcomes: np.ndarray, chances) -> float:
     return -np.mean(np.log(np.where(outcomes, chances, 1 - chances)))
 
@@ -68,7 +72,9 @@ def area_under_curve(outcomes: np.ndarray, scores: np.ndarray) -> float:
     return (pd.Series(scores).rank()[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
-@pytest.mark.parametrize(("job", "sql"), [(purchase_propensity, BUYERS), (click_prediction, FIRST_VIEWS)], ids=["buy", "click"])
+@pytest.mark.parametrize(
+    ("job", "sql"), [(purchase_propensity, BUYERS), (click_prediction, FIRST_VIEWS)], ids=["purchase", "click"]
+)
 def test_chances_beat_a_constant_and_a_count_of_past_events(spark, source, large_source, job, sql):
     scored, expected = rows_of(job(spark, source)), facts(source, sql)
     assert [row[:-1] for row in scored] == [row[:-1] for row in expected]
@@ -130,13 +136,13 @@ def test_recommendations_equal_scoring_every_campaign_for_every_user(spark, samp
     [(purchase_propensity, "purchased"), (campaign_recommendations, ""), (campaign_reach_forecast, "actual_viewers")],
 )
 def test_rows_from_the_cutoff_on_change_no_score(spark, awkward_source, tmp_path, job, outcome):
-    earlier = {feed: [row for row in rows if (row["time"] or 0) < CUTOFF] for feed, rows in awkward_rows(seed=1).items()}
+    earlier = {feed: list(filter(is_early, rows)) for feed, rows in awkward_rows(seed=1).items()}
     assert_same_rows(job(spark, deliver(tmp_path, earlier)).drop(outcome), job(spark, awkward_source).drop(outcome))
 
 
 def test_later_clicks_and_other_users_views_change_no_click_score(spark, awkward_source, tmp_path):
     kept = {
-        feed: [row for row in rows if (row["time"] or 0) < CUTOFF or (feed == IMPRESSIONS and row["user_id"] == "guest")]
+        feed: [row for row in rows if is_early(row) or (feed == IMPRESSIONS and row["user_id"] == "guest")]
         for feed, rows in awkward_rows(seed=1).items()
     }
     alone = rows_of(click_prediction(spark, deliver(tmp_path, kept)).drop("clicked"))
@@ -162,7 +168,8 @@ def best_known_cost(points: np.ndarray) -> float:
 def test_segments_are_close_to_the_best_clustering(spark, source, large_source):
     users = rows_of(user_segments(spark, source))
     mart = rows_of(run_sql(source, definition("user_mart")))
-    assert [row[:-1] for row in users] == [(user, *(count or 0 for count in counts)) for user, *counts in mart if user is not None]
+    counted = [(user, *(count or 0 for count in counts)) for user, *counts in mart if user is not None]
+    assert [row[:-1] for row in users] == counted
     assert len({row[1:] for row in users}) == len({row[1:-1] for row in users})
     if source == large_source:
         points, segments = np.log1p([row[1:-1] for row in users]), np.array([row[-1] for row in users])

@@ -47,13 +47,17 @@ def test_running_total(spark):
 def test_distinct_with_previous(spark, hot_key_rows):
     rows = points(2)
     expected = [(*row, earlier[1:] if earlier[0] == row[0] else None) for earlier, row in pairwise([(None,), *rows])]
-    assert_same_rows(distinct_with_previous(frame(spark, rows + rows[:9], POINTS), ["key"], ["time", "amount"]), expected)
+    repeated = frame(spark, rows + rows[:9], POINTS)
+    assert_same_rows(distinct_with_previous(repeated, ["key"], ["time", "amount"]), expected)
 
 
 @pytest.mark.parametrize(("first", "last"), [(0, 59), (-60, -1), (-2, 2), (1, 61), (-3 * BAND, -1)])
 def test_sliding_total(spark, first, last):
     rows = points(3)
-    expected = [(*row, sum(amount for key, time, amount in rows if key == row[0] and first <= time - row[1] <= last)) for row in rows]
+    expected = [
+        (*row, sum(amount for key, time, amount in rows if key == row[0] and first <= time - row[1] <= last))
+        for row in rows
+    ]
     assert_same_rows(sliding_total(frame(spark, rows, POINTS), ["key"], "amount", first, last), expected)
 
 
@@ -78,7 +82,7 @@ def test_with_row_number_across_partitions(spark, many_partitions):
 
 
 def test_a_long_span_swallows_the_spans_inside_it(spark):
-    spans = [("a", 0, 9000, 1), ("a", 10, 20, 1), ("a", 5000, 5000, 1), ("a", 10_800, 10_800, 1), ("a", 12_601, 12_601, 1)]
+    spans = [("a", *span, 1) for span in [(0, 9000), (10, 20), (5000, 5000), (10_800, 10_800), (12_601, 12_601)]]
     merged = merge_spans(frame(spark, spans, "user_id string, session_start long, session_end long, events long"))
     assert rows_of(merged) == [("a", 0, 10_800, 4), ("a", 12_601, 12_601, 1)]
 
@@ -104,9 +108,10 @@ def test_salting_refuses_joins_that_it_would_change(spark):
 @pytest.mark.parametrize("tile_size", [3, 128])
 def test_shared_members(spark, tile_size):
     draw = random.Random(6)
-    sets = {f"set-{number}": {"everywhere", *map(str, draw.sample(range(60), draw.randrange(8)))} for number in range(40)}
+    sets = {f"set-{number}": {"everywhere", *map(str, draw.sample(range(60), number % 8))} for number in range(40)}
     sets |= {"twin": {"x", "y"}, "other twin": {"x", "y"}, "apart": set(map(str, range(20)))}
-    memberships = frame(spark, [(name, member) for name in sets for member in sets[name]], "set_id string, member string")
+    rows = [(name, member) for name in sets for member in sets[name]]
+    memberships = frame(spark, rows, "set_id string, member string")
     shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
     assert_same_rows(count_shared(with_degree(memberships), tile_size), [row for row in shared if row[2] >= 1])
     assert_same_rows(sets_sharing_several(memberships, tile_size), [row for row in shared if row[2] >= 2])
@@ -138,6 +143,7 @@ def test_invert(spark, tile_size):
     matrix = np.eye(14) - draw.random((14, 14)) * (draw.random((14, 14)) < 0.08) / 4
     entries = [(int(row), int(column), matrix[row, column]) for row, column in np.argwhere(matrix)]
     inverse = np.zeros_like(matrix)
-    for row, column, value in invert(frame(spark, entries, "row long, column long, value double"), 14, tile_size).collect():
+    found = invert(frame(spark, entries, "row long, column long, value double"), 14, tile_size)
+    for row, column, value in found.collect():
         inverse[row, column] = value
     np.testing.assert_allclose(inverse, np.linalg.inv(matrix), atol=1e-12)

@@ -9,7 +9,16 @@ from reachmart.marts.users import USER_MART
 from reachmart.plans.history import RUN_METRICS
 from reachmart.plans.landing import land
 from reachmart.plans.refresh import UnscalableScoresError, read_tables, refresh, user_mart_statistics, weekly_refresh
-from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, CLICKS, IMPRESSIONS, PURCHASES, SENDS, FeedSchemaError, read_feeds
+from reachmart.sources.feeds import (
+    ALL_FEEDS,
+    BEHAVIORS,
+    CLICKS,
+    IMPRESSIONS,
+    PURCHASES,
+    SENDS,
+    FeedSchemaError,
+    read_feeds,
+)
 from reachmart.sources.warehouse import LOCAL, PRODUCTION, Warehouse, open_environment
 from tests.support import as_feeds, assert_matches_definition, assert_same_rows, awkward_rows, deliver, rows_of
 
@@ -51,7 +60,8 @@ def test_the_default_environment_leaves_production_untouched(spark, awkward_sour
     before = production_files()
     weekly_refresh(spark, deliver(tmp_path / "other", awkward_rows(seed=2)), warehouse=warehouse)
     assert before and production_files() == before
-    assert contents(open_environment(spark, LOCAL, warehouse)) != contents(open_environment(spark, PRODUCTION, warehouse))
+    local, production = (open_environment(spark, name, warehouse) for name in (LOCAL, PRODUCTION))
+    assert contents(local) != contents(production)
 
     statistics = user_mart_statistics(spark, "a source that is not read", PRODUCTION, warehouse)
     assert_matches_definition(statistics, awkward_source, "user_mart_statistics")
@@ -80,7 +90,8 @@ def test_upper_case_catalog_views_with_only_the_needed_columns_refresh_catalog_t
     spark.sql("CREATE DATABASE IF NOT EXISTS platform")
     for feed in ALL_FEEDS:
         columns = ", ".join(f"{name} AS {name.upper()}" for name in (*feed.raw_columns, "device_id"))
-        spark.sql(f"CREATE VIEW platform.{feed.name} AS SELECT {columns} FROM parquet.`{awkward_source}/{feed.name}.parquet`")
+        files = f"parquet.`{awkward_source}/{feed.name}.parquet`"
+        spark.sql(f"CREATE VIEW platform.{feed.name} AS SELECT {columns} FROM {files}")
     weekly_refresh(spark, "catalog:platform", PRODUCTION, Warehouse(str(tmp_path), catalog="spark_catalog"))
     assert_matches_definition(spark.table("prod_raw.user_purchases"), awkward_source, "landed_purchases")
     assert_matches_definition(spark.table("prod_processed.agg_user_events"), awkward_source, "user_mart")

@@ -58,7 +58,8 @@ def test_feeds_that_have_no_files_at_first(spark, after_delivering, tmp_path, wa
 
 
 def ann(*times: int, **columns) -> list[dict]:
-    return [{"user_id": "ann", "time": time, "content_card_id": "a", "campaign_id": "spring"} | columns for time in times]
+    event = {"user_id": "ann", "content_card_id": "a", "campaign_id": "spring"} | columns
+    return [event | {"time": time} for time in times]
 
 
 def test_a_late_event_bridges_sessions_that_end_weeks_apart(after_delivering):

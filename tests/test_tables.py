@@ -30,9 +30,9 @@ def test_an_unpublished_table_cannot_be_read(spark, location):
 
 def test_a_failed_write_leaves_rows_and_progress_as_they_were(spark, location):
     Table(spark, location).replace(spark.range(3), {"step": 1})
+    doomed = spark.range(100).where(F.assert_true(F.col("id") < 99, "made-up failure").isNull())
     with pytest.raises(Exception, match="made-up failure"):
-        doomed = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("made-up failure")))
-        Table(spark, location).replace(doomed.toDF("id"), {"step": 2})
+        Table(spark, location).replace(doomed, {"step": 2})
     table = Table(spark, location)
     assert (rows_of(table.read()), table.progress) == ([(0,), (1,), (2,)], {"step": 1})
 

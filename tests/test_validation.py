@@ -8,7 +8,7 @@ from reachmart.sources.feeds import CLICKS, FeedSchemaError, read_feeds
 from tests.support import assert_same_rows
 
 
-def test_after_a_rerun_accepted_and_quarantined_rows_are_exactly_the_source(spark, sample_source, awkward_source, environment):
+def test_a_rerun_splits_exactly_the_new_source_in_two(spark, sample_source, awkward_source, environment):
     validate(read_feeds(spark, sample_source), environment.raw)
     feeds = read_feeds(spark, awkward_source)
     validate(feeds, environment.raw)
