@@ -18,6 +18,8 @@ PREVIEW_ROWS = 50
 # A job is offered the options that match its parameters.
 _OPTIONS = {
     "environment": {"choices": list(NAMESPACE_PREFIXES), "help": f"where to write (default: {LOCAL})"},
+    "raw": {"help": "the namespace for the landed feeds (default: the environment's)"},
+    "processed": {"help": "the namespace for the mart (default: the environment's)"},
     "run_id": {"help": "the name under which the run's metrics are kept (default: today)"},
     "runs": {"nargs": "+", "metavar": "SUNDAY", "help": "the runs to rebuild, as ISO dates (default: all)"},
     "last_refresh": {"type": datetime.fromisoformat, "help": "the UTC moment to start the rehearsal from"},
@@ -70,10 +72,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _list_superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     environment = open_environment(spark, arguments.environment, Warehouse(arguments.warehouse))
-    for namespace in (environment.raw, environment.processed):
-        for name in namespace.table_names():
-            for folder in namespace.table(name).superseded_folders():
-                print(folder)
+    for table in environment.raw.tables() + environment.processed.tables():
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.operators.skew import salted_join
-from reachmart.session import materialize
+from reachmart.session import materialize_as_table
 
 # A million edges at Spark's default Arrow batch size.
 BATCHES_PER_CHUNK = 100
@@ -26,16 +26,17 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
 
     A component is named after one of its vertices; which one is arbitrary. Loops are ignored.
     """
-    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    remaining = materialize_as_table(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     passes = []
     while not passes or not remaining.isEmpty():
-        passes.append(materialize(_pick_representatives(remaining, len(passes), batches_per_chunk)))
-        remaining = materialize(_contract(remaining, passes[-1]))
+        passes.append(materialize_as_table(_pick_representatives(remaining, len(passes), batches_per_chunk)))
+        remaining = materialize_as_table(_contract(remaining, passes[-1]))
     components = passes.pop()
     for earlier in reversed(passes):
         final = components.toDF("component", "final")
         followed = salted_join(earlier, final, ["component"], "left")
-        components = materialize(followed.select("vertex", F.coalesce("final", "component").alias("component")))
+        component = F.coalesce("final", "component").alias("component")
+        components = materialize_as_table(followed.select("vertex", component))
     return components
 
 

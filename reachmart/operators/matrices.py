@@ -60,13 +60,13 @@ def _eliminate(tiles: DataFrame, pivot: int, per_side: int, side: int) -> DataFr
     def update(position: tuple[int, int], received: pd.DataFrame) -> pd.DataFrame:
         row, column = position
         found = {(tile.tile_row, tile.tile_column): tile.cells.reshape(side, side) for tile in received.itertuples()}
-        own, beside, above = (
-            found.get(wanted, np.zeros((side, side))) for wanted in (position, (row, pivot), (pivot, column))
-        )
-        if column == pivot:
-            own, above = np.zeros((side, side)), np.eye(side)
-        scaled = np.linalg.solve(found[pivot, pivot], above)
-        return pd.DataFrame([(row, column, (scaled if row == pivot else own - beside @ scaled).ravel())])
+        # The pivot's row and column take the place of the identity matrix that is turning into the inverse.
+        beside = -np.eye(side) if row == pivot else found.get((row, pivot))
+        above = np.eye(side) if column == pivot else found.get((pivot, column))
+        cells = np.zeros((side, side)) if pivot in position or position not in found else found[position]
+        if beside is not None and above is not None:
+            cells = cells - beside @ np.linalg.solve(found[pivot, pivot], above)
+        return pd.DataFrame([(row, column, cells.ravel())] if cells.any() else [])
 
     everywhere = F.sequence(F.lit(0), F.lit(per_side - 1))
     for own, target in (("tile_row", "to_row"), ("tile_column", "to_column")):

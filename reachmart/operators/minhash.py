@@ -8,7 +8,7 @@ random order common to all sets (Shrivastava, ICML 2017).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachmart.operators.overlap import count_shared, with_degree
+from reachmart.operators.overlap import count_shared, with_both_sides, with_degree
 from reachmart.session import materialize
 
 # Sets of Jaccard similarity 0.6 become candidates with chance 0.999, those of 0.05 with chance 0.0003.
@@ -31,10 +31,21 @@ def signatures(memberships: DataFrame, bins: int) -> DataFrame:
 
 
 def similar_set_candidates(memberships: DataFrame, bands: int = BANDS, bins_per_band: int = BINS_PER_BAND) -> DataFrame:
-    """The pairs ``set_a < set_b`` whose signatures agree on a whole band, as those of equal sets always do."""
-    signed = materialize(signatures(memberships, bands * bins_per_band))
+    """The pairs ``set_a < set_b`` whose signatures agree on a whole band, as those of equal sets always do.
+
+    Sets with the same signature would meet again in every band, so they enter the banding as one family.
+    """
+    signed = materialize(signatures(memberships, bands * bins_per_band).withColumn("family", F.xxhash64("signature")))
     buckets = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda band: F.xxhash64(band, F.slice("signature", band * bins_per_band + 1, bins_per_band)),
     )
-    return count_shared(with_degree(signed.select("set_id", F.explode(buckets).alias("member")))).drop("shared")
+    related_families = _meeting(signed.select("family", F.explode(buckets)).distinct())
+    across = with_both_sides(related_families, signed.select("family", "set_id").toDF("set_id", "name"))
+    within = _meeting(signed.select("set_id", "family"))
+    return within.union(across.select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b")))
+
+
+def _meeting(placed: DataFrame) -> DataFrame:
+    """The pairs of things, in the first column, that share a bucket, in the second."""
+    return count_shared(with_degree(placed.toDF("set_id", "member"))).drop("shared")

@@ -57,11 +57,12 @@ def salted_join(
     """Join ``rows`` to a ``lookup`` that has few rows per key, as an inner, left, semi or anti join.
 
     Rows of a hot key are dealt out over several salts and its lookup rows are copied to each salt.
-    The keys must have the same types on both sides. Pass ``hot`` where the hot keys can be found from
-    something cheaper to compute than ``rows``.
+    Pass ``hot`` where the hot keys can be found from something cheaper to compute than ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup's unmatched rows")
+    if [kind for _, kind in rows.select(*keys).dtypes] != [kind for _, kind in lookup.select(*keys).dtypes]:
+        raise TypeError("Hot keys are recognised by their hash, so both sides need the same key types")
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)

@@ -1,28 +1,25 @@
-"""Erasing users who deleted their accounts from the raw layer and the marts.
+"""Erasing users who deleted their accounts from every table of an environment.
 
 Tables are replaced, not edited, so the erased rows stay on disk in superseded folders until those are
-purged. ``python -m reachmart superseded`` lists them.
+purged; ``python -m reachmart superseded`` lists them. The checkpoints of streams aren't changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known
-from reachmart.marts.users import USER_MART
 from reachmart.operators.skew import salted_join
-from reachmart.plans.history import USER_VERSIONS
-from reachmart.plans.incremental import CAMPAIGN_AUDIENCE, by_event_day
 from reachmart.plans.refresh import count_rows, publish_campaign_mart, read_tables, rebuild_tables
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, read_feed, read_feeds
-from reachmart.sources.tables import Table
+from reachmart.sources.feeds import BEHAVIORS, read_feed, read_feeds
 from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, open_environment
 
 ERASED_USERS = "erased_users"
 DELETION_EVENT = "account_deleted"
 
-# A list of erased ids up to this size, row overhead included, is broadcast and spares the tables a shuffle.
-BROADCAST_BYTES = 128 * 2**20
+# A list of erased ids up to this size is broadcast, which spares the tables a shuffle.
+BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD = 32
 
 
 def deleted_accounts(behaviors: DataFrame) -> DataFrame:
@@ -31,7 +28,7 @@ def deleted_accounts(behaviors: DataFrame) -> DataFrame:
 
 
 def erase_users(users: DataFrame, environment: Environment) -> None:
-    """Remove all rows of ``users``, and of those erased earlier, and bring both marts in line.
+    """Remove ``users``, and those erased earlier, from all tables with a ``user_id``, and rescore the campaigns.
 
     The list is stored first and every later step only removes rows, so a stopped run can be repeated.
     """
@@ -39,21 +36,16 @@ def erase_users(users: DataFrame, environment: Environment) -> None:
     register = processed.table(ERASED_USERS)
     everyone = register.read().unionByName(users) if register.exists else users
     erased = register.replace(everyone.distinct()).read()
-    is_small = erased.agg(F.zeroifnull(F.sum(F.octet_length("user_id") + 32))).first()[0] <= BROADCAST_BYTES
-
-    def erase_from(table: Table) -> None:
-        rows = table.read()
-        if is_small:
-            kept = rows.join(F.broadcast(erased), "user_id", "left_anti")
-        else:
-            kept = salted_join(rows, erased, ["user_id"], "left_anti")
-        table.replace(kept.select(*rows.columns), table.progress)
-
-    landed = [raw.table(feed.raw_table) for feed in ALL_FEEDS]
-    for table in landed:
-        table.partitioning = by_event_day() if table.partitions else None
-    derived = [processed.table(name) for name in (USER_MART, USER_VERSIONS, CAMPAIGN_AUDIENCE)]
-    in_parallel(environment.spark, erase_from, landed + [table for table in derived if table.exists])
+    (list_bytes,) = erased.agg(F.zeroifnull(F.sum(F.octet_length("user_id") + _ROW_OVERHEAD))).first()
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        if list_bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(erased), "user_id", "left_anti")
+        return salted_join(rows, erased, ["user_id"], "left_anti")
+
+    tables = [table for table in raw.tables() + processed.tables() if table.location != register.location]
+    personal = [table for table in tables if table.exists and "user_id" in map(str.lower, table.schema.names)]
+    in_parallel(environment.spark, lambda table: table.retain(survivors), personal)
     publish_campaign_mart(raw, processed, must_scale=False)
 
 

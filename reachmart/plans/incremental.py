@@ -35,11 +35,6 @@ CAMPAIGN_AUDIENCE = "campaign_audience"
 _MARKS = "loaded_through"
 
 
-def by_event_day() -> Partitioning:
-    """One folder per UTC day of ``time``, and one for the rows whose time isn't valid."""
-    return Partitioning("event_date", event_day())
-
-
 @dataclass(frozen=True)
 class Increment:
     """The rows that a table hasn't seen yet, and the progress to publish along with them."""
@@ -70,12 +65,13 @@ def load_new_rows(feeds: Feeds, raw: Namespace) -> Feeds:
     """Append newly loaded rows to raw tables stored by event day, and return the stored tables.
 
     A late row becomes a new file of its own day, so nothing that is already stored is rewritten.
+    Rows whose time isn't valid go to the day ``unknown``.
     """
     for feed, rows in feeds.items():
         require_columns(feed, rows, (*feed.raw_columns, "loaded_at"))
 
     def load(feed: Feed) -> DataFrame:
-        table = raw.table(feed.raw_table, by_event_day())
+        table = raw.table(feed.raw_table, Partitioning("event_date", event_day()))
         if increment := next_increment(pick(feeds, [feed]), table):
             write = table.replace if increment.is_first else table.append
             write(narrow(feed, increment.feeds[feed]), increment.progress)

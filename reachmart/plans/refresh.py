@@ -99,19 +99,29 @@ def weekly_refresh(
 
 
 def user_mart_publish(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: str,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    raw: str | None = None,
+    processed: str | None = None,
 ) -> DataFrame:
     """Land all five feeds, publish the user mart from the landed tables and return it."""
-    target = open_environment(spark, environment, warehouse)
+    target = open_environment(spark, environment, warehouse, raw, processed)
     land(read_feeds(spark, source), target.raw)
     return publish_user_mart(target.raw, target.processed)
 
 
 def campaign_mart_publish(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: str,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    raw: str | None = None,
+    processed: str | None = None,
 ) -> DataFrame:
     """Land impressions and clicks, publish the campaign mart from the landed tables and return it."""
-    target = open_environment(spark, environment, warehouse)
+    target = open_environment(spark, environment, warehouse, raw, processed)
     land(read_feeds(spark, source, REACH_FEEDS), target.raw)
     return publish_campaign_mart(target.raw, target.processed)
 

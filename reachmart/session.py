@@ -58,6 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, so that the optimizer learns the true size.
+
+    Loops of joins need this: a checkpoint keeps its plan's size estimate, which every join would square.
+    """
+    folder = new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``work`` on all items at once, so that one job's last tasks don't leave the cluster idle.
 

@@ -4,9 +4,9 @@ Spark's overwrite mode deletes the old files before it writes the new ones, so a
 destroy the table. Here each write goes to a new folder, and only then does a small numbered JSON
 file name the folders that make up the table::
 
-    agg_user_events/
+    user_clicks/
         _versions/0000000002.json
-        write-3f1c.../part-*.parquet
+        write=3f1c.../event_date=2025-03-02/part-*.parquet
 
 That file also records how far the writer had got in its input. As data and progress appear
 together, a retried job can tell exactly what is already in the table. Nothing is ever deleted.
@@ -14,8 +14,9 @@ together, a retried job can tell exactly what is already in the table. Nothing i
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +36,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
-    """Stores rows in folders ``<name>=<value>``. ``name`` must not be a column of the table.
+    """Stores rows in folders ``<name>=<value>``. ``name`` is not a column of the table.
 
     ``rebalance`` shuffles rows into well-sized files first, splitting large partitions over tasks.
     """
@@ -57,6 +58,7 @@ class Partitioning:
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partitioned_by: str | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
@@ -75,13 +77,20 @@ class Table:
         self.partitioning = partitioning
         self.view = view
         self._folder = Folder(spark, location)
-        newest = self._folder.last_name("_versions/*.json")
-        self._version = _Version(**json.loads(self._folder.read_text(f"_versions/{newest}"))) if newest else _Version()
+        self._version = _Version()
+        if newest := self._folder.last_name("_versions/*.json"):
+            self._version = _Version(**json.loads(self._folder.read_text(f"_versions/{newest}")))
 
     @property
     def exists(self) -> bool:
         return self._version.number > 0
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise MissingTableError(f"Nothing has been published at {self.location}")
+        return StructType.fromJson(self._version.schema)
+
     @property
     def progress(self) -> dict:
         """What the last writer recorded about its position in the input."""
@@ -93,72 +102,86 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes don't change the returned frame."""
-        if not self.exists:
-            raise MissingTableError(f"Nothing has been published at {self.location}")
-        schema = StructType.fromJson(self._version.schema)
-        paths = [
-            escape_glob(f"{self.location}/{folder}")
-            for folder in self._version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        schema, paths = self.schema, self._paths(partitions)
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def replace(self, rows: DataFrame, progress: dict | None = None) -> "Table":
+    def replace(self, rows: DataFrame, progress: dict | None = None) -> Self:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, [], progress)
+        return self._publish(rows, self.partitioning, [], progress)
 
-    def append(self, rows: DataFrame, progress: dict | None = None) -> "Table":
+    def append(self, rows: DataFrame, progress: dict | None = None) -> Self:
         """Add ``rows`` without touching stored files."""
         return self.replace_partitions((), rows, progress)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, progress: dict | None = None) -> "Table":
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, progress: dict | None = None) -> Self:
         """Drop the named partitions and add ``rows``, in one step."""
         kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
-        if kept and rows.schema.simpleString() != StructType.fromJson(self._version.schema).simpleString():
-            raise ValueError(f"Rows of {rows.schema.simpleString()} don't fit the table at {self.location}")
-        return self._publish(rows, kept, progress)
+        return self._publish(rows, self.partitioning, kept, progress)
+
+    def retain(self, survivors: Callable[[DataFrame], DataFrame]) -> Self:
+        """Keep only the rows that ``survivors`` lets through, in their partitions and with the same progress."""
+        rows, partitioning = self.read(), None
+        if not self._version.folders:
+            return self
+        if name := self._version.partitioned_by:
+            reader = self.spark.read.option("basePath", self.location).schema(self.schema.add(name, "string"))
+            rows, partitioning = reader.parquet(*self._paths()).drop("write"), Partitioning(name, F.col(name), False)
+        return self._publish(survivors(rows).to(rows.schema), partitioning, [], self.progress)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which may be purged while no job is running."""
         live = set(self._version.folders)
         partly_live = {folder.partition("/")[0] for folder in live} - live
         stored = []
-        for write in self._folder.names("write-*"):
+        for write in self._folder.names("write=*"):
             parts = self._folder.names(f"{write}/*=*") if write in partly_live else []
             stored += [f"{write}/{part}" for part in parts] or [write]
         return [f"{self.location}/{folder}" for folder in stored if folder not in live]
 
-    def _publish(self, rows: DataFrame, kept: list[str], progress: dict | None) -> "Table":
-        folders = kept + self._write(rows)
-        version = _Version(self._version.number + 1, rows.schema.jsonValue(), folders, progress or {})
+    def _paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            escape_glob(f"{self.location}/{folder}")
+            for folder in self._version.folders
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+
+    def _publish(
+        self, rows: DataFrame, partitioning: Partitioning | None, kept: list[str], progress: dict | None
+    ) -> Self:
+        name = partitioning.name if partitioning else None
+        schema = StructType([column for column in rows.schema if column.name != name])
+        if kept and (schema.simpleString(), name) != (self.schema.simpleString(), self._version.partitioned_by):
+            raise ValueError(f"Rows of {schema.simpleString()}, partitioned by {name}, don't fit {self.location}")
+
+        folders = kept + self._write(rows, partitioning)
+        version = _Version(self._version.number + 1, schema.jsonValue(), name, folders, progress or {})
         try:
             self._folder.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} changed while this job was writing it") from error
         self._version = version
         if self.view:
-            self._point_view(rows.schema)
+            self._point_view()
         return self
 
-    def _point_view(self, schema: StructType) -> None:
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
+        write = f"write={uuid.uuid4().hex}"
+        if partitioning is None:
+            rows.write.parquet(f"{self.location}/{write}")
+            return [write]
+        labelled = rows.withColumn(partitioning.name, partitioning.label)
+        if partitioning.rebalance:
+            labelled = labelled.hint("rebalance", partitioning.name)
+        labelled.write.partitionBy(partitioning.name).parquet(f"{self.location}/{write}")
+        return [f"{write}/{part}" for part in self._folder.names(f"{write}/*=*")]
+
+    def _point_view(self) -> None:
         choices = ",".join(map(escape_glob, self._version.folders))
         pattern = f"{escape_glob(self.location)}/{{{choices}}}"
-        query = f"SELECT * FROM parquet.`{pattern}`" if choices else _no_rows_sql(schema)
+        query = f"SELECT * FROM parquet.`{pattern}`" if choices else _no_rows_sql(self.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write-{uuid.uuid4().hex}"
-        if self.partitioning is None:
-            rows.write.parquet(f"{self.location}/{write}")
-            return [write]
-        name = self.partitioning.name
-        labelled = rows.withColumn(name, self.partitioning.label)
-        if self.partitioning.rebalance:
-            labelled = labelled.hint("rebalance", name)
-        labelled.write.partitionBy(name).parquet(f"{self.location}/{write}")
-        return [f"{write}/{part}" for part in self._folder.names(f"{write}/{name}=*")]
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -171,4 +194,5 @@ def _no_rows_sql(schema: StructType) -> str:
 
 
 def _partition_of(folder: str) -> str | None:
-    return unquote(folder.partition("=")[2]) or None
+    _, _, subfolder = folder.partition("/")
+    return unquote(subfolder.partition("=")[2]) or None

@@ -30,8 +30,9 @@ class Namespace:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def table_names(self) -> list[str]:
-        return Folder(self.spark, self.location).names("*")
+    def tables(self) -> list[Table]:
+        """Every table that has a folder here, published or not."""
+        return [self.table(name) for name in Folder(self.spark, self.location).names("*")]
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,22 @@ class Warehouse:
         return Namespace(spark, f"{self.location.rstrip('/')}/{name}", database)
 
 
-def open_environment(spark: SparkSession, name: str = LOCAL, warehouse: Warehouse | None = None) -> Environment:
-    """Look up an environment's namespaces by its name, in a scratch warehouse if none is given."""
+def open_environment(
+    spark: SparkSession,
+    name: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    raw: str | None = None,
+    processed: str | None = None,
+) -> Environment:
+    """Look up an environment, in a scratch warehouse if none is given.
+
+    ``raw`` and ``processed`` name other namespaces to use in place of the environment's own.
+    """
     if name not in NAMESPACE_PREFIXES:
         raise ValueError(f"Unknown environment {name!r}; choose from {', '.join(NAMESPACE_PREFIXES)}")
     warehouse, prefix = warehouse or Warehouse.scratch(spark), NAMESPACE_PREFIXES[name]
-    raw, processed = (warehouse.namespace(spark, f"{prefix}_{layer}") for layer in ("raw", "processed"))
-    return Environment(name, raw, processed)
+    return Environment(
+        name,
+        warehouse.namespace(spark, raw or f"{prefix}_raw"),
+        warehouse.namespace(spark, processed or f"{prefix}_processed"),
+    )

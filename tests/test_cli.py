@@ -34,7 +34,7 @@ def test_a_replaced_table_leaves_one_superseded_folder(spark, awkward_source, wa
     assert "product_id" in capsys.readouterr().out
     main(["superseded", warehouse.location, *target])
     (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.startswith(f"{warehouse.location}/prod_raw/user_purchases/write-")
+    assert folder.startswith(f"{warehouse.location}/prod_raw/user_purchases/write=")
 
 
 def test_audits_read_the_published_tables_and_change_nothing(spark, awkward_source, warehouse, tmp_path):

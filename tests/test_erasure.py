@@ -2,13 +2,15 @@
 
 import pytest
 
+from reachmart.analytics.audiences import RETARGETING_EXPORT, retargeting_audience
 from reachmart.marts.campaigns import CAMPAIGN_MART
 from reachmart.marts.users import USER_MART
-from reachmart.plans.erasure import deleted_accounts, erase_users
+from reachmart.plans.erasure import deleted_accounts, erase_users, user_erasure
 from reachmart.plans.incremental import load_new_rows, merge_campaign_mart, merge_user_mart
 from reachmart.plans.landing import raw_rows, read_landed
 from reachmart.plans.refresh import rebuild_tables
 from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, read_feeds
+from reachmart.streaming.timelines import APP_SESSIONS, stream_user_sessions
 from tests.support import assert_matches_definition, awkward_rows, deliver
 
 
@@ -50,3 +52,11 @@ def test_later_merges_do_not_bring_erased_rows_back(spark, awkward_source, remai
     catch_up()
     assert_rebuilt_from(environment, remaining_source)
     assert "2025-03-02" in environment.raw.table("user_sends").partitions
+
+
+def test_other_jobs_tables_are_erased_from_too(spark, awkward_source, remaining_source, warehouse, environment):
+    stream_user_sessions(spark, awkward_source, warehouse=warehouse)
+    retargeting_audience(spark, awkward_source, warehouse=warehouse)
+    user_erasure(spark, awkward_source, warehouse=warehouse)
+    assert_matches_definition(environment.processed.read(APP_SESSIONS), remaining_source, "app_sessions")
+    assert_matches_definition(environment.processed.read(RETARGETING_EXPORT), remaining_source, "unmoved_viewers")

@@ -103,6 +103,8 @@ def test_salting_spreads_hot_keys_and_changes_no_result(spark, many_partitions,
 def test_salting_refuses_joins_that_it_would_change(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(TypeError, match="same key types"):
+        salted_join(spark.range(1), frame(spark, [(0,)], "id int"), ["id"])
 
 
 @pytest.mark.parametrize("tile_size", [3, 128])

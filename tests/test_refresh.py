@@ -8,7 +8,15 @@ from reachmart.marts.campaigns import CAMPAIGN_MART
 from reachmart.marts.users import USER_MART
 from reachmart.plans.history import RUN_METRICS
 from reachmart.plans.landing import land
-from reachmart.plans.refresh import UnscalableScoresError, read_tables, refresh, user_mart_statistics, weekly_refresh
+from reachmart.plans.refresh import (
+    UnscalableScoresError,
+    campaign_mart_publish,
+    read_tables,
+    refresh,
+    user_mart_publish,
+    user_mart_statistics,
+    weekly_refresh,
+)
 from reachmart.sources.feeds import (
     ALL_FEEDS,
     BEHAVIORS,
@@ -67,6 +75,14 @@ def test_the_default_environment_leaves_production_untouched(spark, awkward_sour
     assert_matches_definition(statistics, awkward_source, "user_mart_statistics")
 
 
+@pytest.mark.parametrize(("job", "mart"), [(user_mart_publish, USER_MART), (campaign_mart_publish, CAMPAIGN_MART)])
+def test_a_mart_can_be_published_in_namespaces_of_choice(spark, awkward_source, warehouse, job, mart):
+    job(spark, awkward_source, warehouse=warehouse, raw="landing", processed="reporting")
+    assert {path.name for path in Path(warehouse.location).iterdir()} == {"landing", "reporting"}
+    assert warehouse.namespace(spark, "landing").table("user_clicks").exists
+    assert warehouse.namespace(spark, "reporting").table(mart).exists
+
+
 def test_an_unknown_environment_is_rejected_before_writing(spark, awkward_source, warehouse):
     with pytest.raises(ValueError, match="staging"):
         weekly_refresh(spark, awkward_source, "staging", warehouse)

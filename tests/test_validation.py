@@ -22,4 +22,4 @@ def test_a_wrong_type_is_rejected_before_writing(spark, awkward_source, environm
     feeds = read_feeds(spark, awkward_source)
     with pytest.raises(FeedSchemaError, match="time is string, not bigint"):
         validate({**feeds, CLICKS: feeds[CLICKS].withColumn("time", F.col("time").cast("string"))}, environment.raw)
-    assert environment.raw.table_names() == []
+    assert environment.raw.tables() == []
