@@ -36,6 +36,7 @@ def rolling_actives(timeline: DataFrame) -> DataFrame:
 
     On any day a user is represented by their latest active day alone. That turns distinct counts into
     sums, so only daily totals, and never the users themselves, are copied to the following days.
+    A user's window holds one row per day, however many events they have.
     """
     longest = max(ACTIVITY_SPANS)
     active_days = timeline.select("user_id", day_of(F.col("time")).alias("day")).distinct()
@@ -52,7 +53,10 @@ def rolling_actives(timeline: DataFrame) -> DataFrame:
 
 
 def retention(timeline: DataFrame) -> DataFrame:
-    """For each cohort of users first active in the same week, the share active in every later week."""
+    """For each cohort of users first active in the same week, the share active in every later week.
+
+    Both windows hold at most one row per week.
+    """
     active_weeks = timeline.select("user_id", week_of(F.col("time")).alias("week")).distinct()
     cohorts = (
         active_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))

@@ -22,10 +22,13 @@ OUTCOME_WEEKS = 2
 _CELL = ["week", "stratum"]
 
 
-def _to_nearby_weeks(rows: DataFrame) -> DataFrame:
-    """Copy weekly rows to each week for which they are history (``age`` above 0) or outcome (the rest)."""
+def _to_nearby_weeks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Copy each key's weekly rows to every week for which they are history (``age`` above 0) or outcome.
+
+    The rows are brought together by key first, so that the copies can be grouped without a shuffle.
+    """
     ages = F.explode(F.sequence(F.lit(1 - OUTCOME_WEEKS), F.lit(HISTORY_WEEKS)))
-    return rows.withColumn("age", ages).withColumn("week", F.date_add("week", F.col("age") * 7))
+    return rows.repartition(*keys).withColumn("age", ages).withColumn("week", F.date_add("week", F.col("age") * 7))
 
 
 def user_panel(feeds: Feeds) -> DataFrame:
@@ -51,7 +54,7 @@ def user_panel(feeds: Feeds) -> DataFrame:
     )
     outcome = F.sum(F.when(is_history, 0).otherwise(F.col("purchases")))
     return (
-        _to_nearby_weeks(weekly)
+        _to_nearby_weeks(weekly, "user_id")
         .groupBy("user_id", "week")
         .agg(stratum.alias("stratum"), outcome.alias("outcome"))
         .where(F.isnotnull("stratum.buying"))
@@ -63,9 +66,9 @@ def exposures(sends: DataFrame) -> DataFrame:
 
     A user who gets the campaign again after more than the history's length starts anew.
     """
-    sent = sends.where(known_and_timed("user_id", "campaign_id"))
-    weekly = sent.select("campaign_id", "user_id", week_of(F.col("time")).alias("week"))
-    return _to_nearby_weeks(weekly).groupBy("campaign_id", "user_id", "week").agg((F.max("age") == 0).alias("is_start"))
+    pair = ("campaign_id", "user_id")
+    weekly = sends.where(known_and_timed(*pair)).select(*pair, week_of(F.col("time")).alias("week")).distinct()
+    return _to_nearby_weeks(weekly, *pair).groupBy(*pair, "week").agg((F.max("age") == 0).alias("is_start"))
 
 
 def _totals(condition: Column) -> Column:

@@ -15,6 +15,8 @@ from reachmart.session import materialize
 BANDS = 48
 BINS_PER_BAND = 4
 
+_TRIES = 8
+
 
 def signatures(memberships: DataFrame, bins: int) -> DataFrame:
     """One ``signature`` per set. Two sets agree on a position with a chance equal to their similarity."""
@@ -22,12 +24,17 @@ def signatures(memberships: DataFrame, bins: int) -> DataFrame:
     own_bin = F.pmod(hashed, bins).cast("int").alias("bin")
     minima = memberships.groupBy("set_id", own_bin).agg(F.min(hashed).alias("low"))
     filled = minima.groupBy("set_id").agg(F.map_from_entries(F.collect_list(F.struct("bin", "low"))).alias("lows"))
+    with_gaps = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda position: F.col("lows")[position])
 
-    def value(position: Column) -> Column:
+    def own_or_borrowed(own: Column, position: Column) -> Column:
+        """A few random tries usually hit a filled bin. Failing that there are few, and they draw lots."""
+        tries = [F.pmod(F.hash(position, F.lit(bins + attempt)), bins) for attempt in range(_TRIES)]
         lots = F.transform(F.map_keys("lows"), lambda donor: F.hash(position, donor).cast("long") * bins + donor)
-        return F.coalesce(F.col("lows")[position], F.col("lows")[F.pmod(F.array_min(lots), bins).cast("int")])
+        donors = [*tries, F.pmod(F.array_min(lots), bins)]
+        return F.coalesce(own, *(F.col("with_gaps")[donor] for donor in donors))
 
-    return filled.select("set_id", F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), value).alias("signature"))
+    signature = F.transform("with_gaps", own_or_borrowed)
+    return filled.withColumn("with_gaps", with_gaps).select("set_id", signature.alias("signature"))
 
 
 def similar_set_candidates(memberships: DataFrame, bands: int = BANDS, bins_per_band: int = BINS_PER_BAND) -> DataFrame:

@@ -59,16 +59,13 @@ def match_impressions(batch: MicroBatch) -> None:
     Clicks are kept in a table of their own, written first. The weeks in which a batch brings or may
     answer impressions are then matched afresh with the stored clicks of those and the next weeks.
     """
-    impressions = batch.rows.where(is_from(IMPRESSIONS)).select("event_id", *_CARD, "time")
-    clicks = batch.rows.where(is_from(CLICKS)).select(*_CARD, "time")
     if update := batch.update(CLICK_TIMES, _by_week("time")):
-        update.append(clicks.distinct())
+        update.append(batch.rows.where(is_from(CLICKS)).select(*_CARD, "time").distinct())
     if update := batch.update(IMPRESSION_OUTCOMES, _by_week("time")):
-        touched = set()
-        if not update.is_first:
-            touched = _weeks_near(batch.rows, CLICK_WITHIN, 0)
-            following = {str(date.fromisoformat(week) + timedelta(weeks=1)) for week in touched}
-            clicks = batch.namespace.table(CLICK_TIMES).read(touched | following)
+        touched = _weeks_near(batch.rows, CLICK_WITHIN, 0)
+        following = {str(date.fromisoformat(week) + timedelta(weeks=1)) for week in touched}
+        clicks = batch.namespace.table(CLICK_TIMES).read(touched | following)
+        impressions = batch.rows.where(is_from(IMPRESSIONS)).select("event_id", *_CARD, "time")
         matched = as_of_join(update.with_stored(impressions, touched), clicks, _CARD, CLICK_WITHIN, forward=True)
         outcomes = matched.select(*impressions.columns, F.col("match.time").alias("click_time"))
         update.replace_partitions(touched, outcomes.distinct())

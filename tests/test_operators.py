@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reachmart.operators.as_of import as_of_join
 from reachmart.operators.components import connected_components
 from reachmart.operators.matrices import invert
-from reachmart.operators.minhash import signatures
+from reachmart.operators.minhash import signatures, similar_set_candidates
 from reachmart.operators.overlap import count_shared, sets_sharing_several, with_degree
 from reachmart.operators.scans import BAND_BITS, distinct_with_previous, running_total, sliding_total, with_row_number
 from reachmart.operators.sessions import merge_spans
@@ -126,6 +126,19 @@ def test_signatures_agree_as_often_as_the_sets_are_similar(spark, size):
     assert np.mean(np.equal(first, second)) == pytest.approx(0.6, abs=0.08)
 
 
+@pytest.mark.parametrize("size", [4, 40, 400])
+def test_banding_finds_nearly_all_pairs_of_similarity_six_tenths_and_no_strangers(spark, size):
+    members = spark.range(300 * size).select(F.floor(F.col("id") / size).alias("couple"), F.col("id") % size)
+    both = members.toDF("couple", "number").withColumn("side", F.explode(F.lit([0, 1])))
+    memberships = both.select(
+        (F.col("couple") * 2 + F.col("side")).alias("set_id"),
+        F.concat_ws("-", "couple", F.col("number") + F.col("side") * (size // 4)).alias("member"),
+    )
+    found = rows_of(similar_set_candidates(memberships))
+    assert len(found) == len(set(found)) >= 294
+    assert all(a % 2 == 0 and b == a + 1 for a, b in found)
+
+
 def test_components_of_a_chain_a_star_and_a_ring_that_no_task_sees_whole(spark, many_partitions, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     names = list(map(str, range(700)))
