@@ -16,7 +16,8 @@ from reachmart.session import materialize
 # 2025-03-16 00:00 UTC. By default models learn from the rows before it and are judged on those after.
 CUTOFF = 1_742_083_200
 
-_RIDGE = 1e-4
+# The ridge penalty is spread over the examples, so it restrains a small fit and fades in a large one.
+_RIDGE = 20.0
 _MAX_LOG_ODDS = 20.0
 
 
@@ -26,8 +27,8 @@ def fit_chance(examples: DataFrame, features: Sequence[Column], outcome: Column)
     One made-up example of each outcome is added, so that a fit exists for empty or one-sided data.
     """
     prior = [([0.0] * len(features), label) for label in (0.0, 1.0)]
-    learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="weight")
-    model = learner.fit(materialize(_training_rows(examples, features, outcome, F.lit(1.0), prior)))
+    rows = materialize(_training_rows(examples, features, outcome, F.lit(1.0), prior))
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE / rows.count()).fit(rows)
     log_odds = F.least(F.greatest(_linear(model, features), F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
     return 1 / (1 + F.exp(-log_odds))
 

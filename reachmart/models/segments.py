@@ -30,7 +30,7 @@ def segment_users(user_mart: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     counts = [F.zeroifnull(feed.count_column).alias(feed.label) for feed in USER_MART_FEEDS]
     users = materialize(user_mart.where(known("user_id")).select("user_id", *counts))
     point = [F.log1p(feed.label) for feed in USER_MART_FEEDS]
-    centres = _fit_centres(users, point, segments)
+    centres = sorted(_fit_centres(users, point, segments), key=np.sum)
     distances = F.array(*(sum((axis - float(at)) ** 2 for axis, at in zip(point, centre)) for centre in centres))
     return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
@@ -43,16 +43,16 @@ def _weighted_cells(users: DataFrame, point: list[Column], cell: list[Column]) -
 
 def _fit_centres(users: DataFrame, point: list[Column], segments: int) -> list[np.ndarray]:
     cells = _weighted_cells(users, point, [F.floor(axis / GRID_STEP) for axis in point])
-    if not (filled := cells.count()):
-        return [np.zeros(len(point))]
-    if filled < FEWEST_CELLS:
+    if cells.count() < FEWEST_CELLS:
         cells = _weighted_cells(users, point, point)
+        if len(few := cells.take(segments + 1)) <= segments:
+            return [cell.features.toArray() for cell in few] or [np.zeros(len(point))]
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="users", seed=seed, maxIter=100, tol=GRID_STEP / 10).fit(cells)
 
     best = min(in_parallel(users.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
-    return sorted(best.clusterCenters(), key=np.sum)
+    return best.clusterCenters()
 
 
 def user_segments(spark: SparkSession, source: str) -> DataFrame:

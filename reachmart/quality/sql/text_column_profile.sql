@@ -1,22 +1,21 @@
--- Nulls, blanks, distinct values, skew and length of every text column of the feeds that have rows.
-WITH cells AS (
-    SELECT 'card_sends' AS feed, column_name, value FROM card_sends
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (event_id, time, loaded_at))))
-    UNION ALL SELECT 'card_impressions', column_name, value FROM card_impressions
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (event_id, time, loaded_at))))
-    UNION ALL SELECT 'card_clicks', column_name, value FROM card_clicks
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (event_id, time, loaded_at))))
-    UNION ALL SELECT 'purchase_events', column_name, value FROM purchase_events
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (event_id, time, loaded_at))))
-    UNION ALL SELECT 'custom_events', column_name, value FROM custom_events
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (event_id, time, loaded_at))))
+-- Nulls, blanks, distinct values, skew and length of every text column of the feeds.
+WITH text_columns AS (
+    SELECT table_name AS feed, column_name
+    FROM information_schema.columns
+    WHERE data_type = 'VARCHAR'
+      AND table_name IN ('card_sends', 'card_impressions', 'card_clicks', 'purchase_events', 'custom_events')
+), cells AS (
+    SELECT feed, column_name, event_id, value, count(value) OVER (PARTITION BY feed, column_name, value) AS copies
+    FROM ${feed_rows} UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+        user_id, content_card_id, campaign_id, product_id, event_name, properties, ad_id, device_id, platform, country
+    ))
 )
 SELECT feed, column_name,
-       count(*) AS row_count,
-       count(*) - count(value) AS null_count,
+       count(event_id) AS row_count,
+       count(event_id) - count(value) AS null_count,
        count(*) FILTER (value = '') AS empty_count,
        count(DISTINCT value) AS distinct_count,
        nullif(max(copies), 0) AS top_count,
        max(length(value))::INTEGER AS max_length
-FROM (SELECT *, count(value) OVER (PARTITION BY feed, column_name, value) AS copies FROM cells)
+FROM text_columns LEFT JOIN cells USING (feed, column_name)
 GROUP BY feed, column_name

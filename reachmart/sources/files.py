@@ -19,6 +19,11 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_location(self) -> str:
+        """The location with its file system and from the root, so that it means the same to any session."""
+        return self._files.makeQualified(self._new_path(self.location)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob pattern, in sorted order."""
         return [match.getPath().getName() for match in self._glob(pattern)]

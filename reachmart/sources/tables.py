@@ -61,12 +61,13 @@ class _Version:
     partitioned_by: str | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
+    view: str | None = None
 
 
 class Table:
     """A table as it stood when this handle was opened, plus the writes made through the handle.
 
-    If ``view`` is given, every write also points the catalog view of that name at the new files.
+    Once a table has been written with a ``view``, every write points that catalog view at the new files.
     """
 
     def __init__(
@@ -75,11 +76,11 @@ class Table:
         self.spark = spark
         self.location = location
         self.partitioning = partitioning
-        self.view = view
         self._folder = Folder(spark, location)
         self._version = _Version()
         if newest := self._folder.last_name("_versions/*.json"):
             self._version = _Version(**json.loads(self._folder.read_text(f"_versions/{newest}")))
+        self.view = view or self._version.view
 
     @property
     def exists(self) -> bool:
@@ -154,7 +155,7 @@ class Table:
             raise ValueError(f"Rows of {schema.simpleString()}, partitioned by {name}, don't fit {self.location}")
 
         folders = kept + self._write(rows, partitioning)
-        version = _Version(self._version.number + 1, schema.jsonValue(), name, folders, progress or {})
+        version = _Version(self._version.number + 1, schema.jsonValue(), name, folders, progress or {}, self.view)
         try:
             self._folder.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
         except FileExistsError as error:
@@ -176,9 +177,10 @@ class Table:
         return [f"{write}/{part}" for part in self._folder.names(f"{write}/*=*")]
 
     def _point_view(self) -> None:
-        choices = ",".join(map(escape_glob, self._version.folders))
-        pattern = f"{escape_glob(self.location)}/{{{choices}}}"
-        query = f"SELECT * FROM parquet.`{pattern}`" if choices else _no_rows_sql(self.schema)
+        folders = [escape_glob(folder) for folder in self._version.folders]
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        files = f"parquet.`{escape_glob(self._folder.absolute_location)}/{pattern}`"
+        query = f"SELECT * FROM {files}" if folders else _no_rows_sql(self.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
 

@@ -34,7 +34,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 def add_user_counts(batch: MicroBatch) -> None:
     """Add a batch's counts to the mart, rewriting the hash buckets in which users changed."""
-    if update := batch.update(USER_MART, Partitioning("bucket", F.pmod(F.xxhash64("user_id"), USER_BUCKETS))):
+    # Buckets use the shuffle's own hash function, so the summed rows already lie grouped by bucket.
+    by_bucket = Partitioning("bucket", F.pmod(F.hash("user_id"), USER_BUCKETS), rebalance=False)
+    if update := batch.update(USER_MART, by_bucket):
         update.merge(batch.rows, add_up)
 
 

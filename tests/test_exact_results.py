@@ -10,14 +10,10 @@ from reachmart.operators.skew import HOT_KEY_SETTING
 from reachmart.plans import erasure
 from reachmart.plans.refresh import UnscalableScoresError
 from tests.exact_results import DEFINITIONS
-from tests.support import assert_matches_definition, rows_of
+from tests.support import assert_matches_definition
 
 NEEDS_SCORES = {"weekly_refresh", "campaign_mart_publish", "refresh_two_environments"}
-CASES = [
-    *product(["sample", "awkward"], DEFINITIONS),
-    # The jobs left out here have tests of their own for empty feeds below.
-    *product(["empty"], sorted(DEFINITIONS.keys() - NEEDS_SCORES - {"feed_column_profile"})),
-]
+CASES = [*product(["sample", "awkward"], DEFINITIONS), *product(["empty"], sorted(DEFINITIONS.keys() - NEEDS_SCORES))]
 SPLITS_HOT_KEYS = [
     "campaign_click_latency",
     "campaign_funnel",
@@ -60,9 +56,3 @@ def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_p
 def test_empty_feeds_publish_no_campaign_mart(spark, empty_source, job):
     with pytest.raises(UnscalableScoresError):
         JOBS[job](spark, empty_source)
-
-
-def test_empty_feeds_still_have_their_columns_profiled(spark, empty_source):
-    profile = rows_of(JOBS["feed_column_profile"](spark, empty_source))
-    assert len(profile) == 31
-    assert {row[2:] for row in profile} == {(0, 0, 0, 0, None, None)}

@@ -9,16 +9,17 @@ import pandas as pd
 import pytest
 
 from reachmart.functions.clock import DAY, WEEK
+from reachmart.marts.users import COUNT_COLUMNS
 from reachmart.models.clicks import click_prediction
 from reachmart.models.fitting import CUTOFF
 from reachmart.models.forecast import campaign_reach_forecast
 from reachmart.models.propensity import purchase_propensity
 from reachmart.models.recommendations import LATEST_CAMPAIGNS, campaign_recommendations, click_histories, ranked_lists
-from reachmart.models.segments import user_segments
+from reachmart.models.segments import segment_users, user_segments
 from reachmart.models.uplift import campaign_uplift, estimate_uplift
 from reachmart.sources.feeds import BEHAVIORS, CLICKS, IMPRESSIONS, PURCHASES, SENDS, read_feed
 from reachmart.specs import definition
-from tests.support import START, as_feeds, assert_same_rows, awkward_rows, deliver, rows_of, run_sql
+from tests.support import START, as_feeds, assert_same_rows, awkward_rows, deliver, frame, rows_of, run_sql
 
 BUYERS = f"""
     SELECT user_id,
@@ -179,6 +180,13 @@ def test_segments_are_close_to_the_best_clustering(spark, source, large_source):
         assert distances[np.arange(len(points)), segments].sum() <= 1.05 * best_known_cost(points)
 
 
+@pytest.mark.parametrize("sends", [[3], [100, 101, 102, 103, 104], [1, 100, 101, 102, 103, 10**9]])
+def test_few_different_users_still_fill_as_many_segments_as_they_can(spark, sends):
+    users = [(f"{count}-{copy}", count, None, None, None) for count in sends for copy in range(3)]
+    mart = frame(spark, users, "user_id string, " + ", ".join(f"{count} long" for count in COUNT_COLUMNS))
+    assert {user.segment for user in segment_users(mart).collect()} == set(range(min(len(sends), 5)))
+
+
 def test_uplift_finds_a_planted_effect_and_none_in_a_campaign_that_only_targets_buyers(spark):
     draw, launch = random.Random(9), START + 4 * WEEK
     rows, planted = defaultdict(list), 0

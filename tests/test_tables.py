@@ -86,5 +86,5 @@ def test_the_catalog_view_follows_every_write(spark, location):
     table = Table(spark, location, by_colour(), view="spark_catalog.paint.colours").replace(colours(spark))
     assert (spark.table("paint.colours").columns, spark.table("paint.colours").count()) == (["colour", "number"], 0)
     table.append(colours(spark, ("red", 1), ("blue, light", 2)))
-    table.replace_partitions(["red"], colours(spark, ("red", 3)))
+    Table(spark, location, by_colour()).replace_partitions(["red"], colours(spark, ("red", 3)))
     assert rows_of(spark.table("paint.colours")) == [("blue, light", 2), ("red", 3)]
