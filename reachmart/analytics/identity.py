@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.identifiers import is_placeholder, known
 from reachmart.marts.campaigns import campaign_touches, reach, score
 from reachmart.operators.components import connected_components
-from reachmart.operators.skew import salted_join
+from reachmart.operators.skew import with_group_aggregates
 from reachmart.session import materialize
 from reachmart.sources.feeds import Feed, Feeds, read_feeds, union_all
 
@@ -28,22 +28,20 @@ def linked_users(seen: DataFrame) -> DataFrame:
 
     The users of a handle are each tied to its least user, so the edges never outnumber the sightings.
     """
-    handle = ["kind", "handle"]
-    usable = seen.where(known("handle"))
-    hubs = usable.groupBy(*handle).agg(F.min("user_id").alias("hub"), F.count("*").alias("users"))
-    edges = salted_join(usable, hubs.where(F.col("users") > 1), handle).select("user_id", "hub").toDF("a", "b")
+    spokes = with_group_aggregates(seen.where(known("handle")), ["kind", "handle"], {"hub": F.min("user_id")})
+    edges = spokes.select("user_id", "hub").toDF("a", "b")
     return connected_components(edges).toDF("user_id", "identity")
 
 
 def clusters(feeds: Feeds) -> DataFrame:
     """Every known user with the least user id and the size of their cluster."""
     seen = sightings(feeds)
-    linked = linked_users(seen)
-    summary = linked.groupBy("identity").agg(F.min("user_id").alias("least"), F.count("*").alias("users"))
+    summary = {"least": F.min("user_id"), "users": F.count("*")}
+    linked = with_group_aggregates(linked_users(seen), ["identity"], summary)
     return (
         seen.select("user_id")
         .distinct()
-        .join(salted_join(linked, summary, ["identity"]), "user_id", "left")
+        .join(linked, "user_id", "left")
         .select(
             "user_id",
             F.coalesce("least", "user_id").alias("cluster_id"),

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import WEEK
+from reachmart.functions.clock import WEEK, first_time
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.as_of import as_of_join
 from reachmart.operators.quantiles import cumulative_histogram, nearest_rank
-from reachmart.operators.skew import salted_join
+from reachmart.operators.skew import with_group_aggregates
 from reachmart.session import materialize
 from reachmart.sources.feeds import (
+    CARD_FEEDS,
     CLICKS,
     IMPRESSIONS,
     PURCHASES,
@@ -18,41 +19,45 @@ from reachmart.sources.feeds import (
     SENDS,
     USER_MART_FEEDS,
     Feeds,
+    is_from,
+    pick,
     read_feeds,
+    stack,
     union_all,
 )
 
 _PAIR = ["user_id", "campaign_id"]
 
 
-def _timeline(card_events: DataFrame) -> DataFrame:
-    return card_events.where(known_and_timed(*_PAIR)).select(*_PAIR, "time")
-
-
 def funnel(feeds: Feeds, purchase_within: int = WEEK) -> DataFrame:
     """Count each campaign's users who were sent it, then saw it, then clicked it, then bought something."""
-
-    def earliest(events: DataFrame) -> DataFrame:
-        return materialize(events.groupBy(*_PAIR).agg(F.min("time").alias("time")))
-
-    def advance(reached: DataFrame, events: DataFrame) -> DataFrame:
-        joined = salted_join(_timeline(events), reached.withColumnRenamed("time", "since"), _PAIR)
-        return earliest(joined.where(F.col("time") >= F.col("since")))
-
-    sent = earliest(_timeline(feeds[SENDS]))
-    viewed = advance(sent, feeds[IMPRESSIONS])
-    clicked = advance(viewed, feeds[CLICKS])
+    cards = stack(pick(feeds, CARD_FEEDS), *_PAIR, "time").where(known_and_timed(*_PAIR))
+    sent = {"sent_at": first_time(is_from(SENDS))}
+    viewed = {"viewed_at": first_time(is_from(IMPRESSIONS) & (F.col("time") >= F.col("sent_at")))}
+    recipients = materialize(
+        with_group_aggregates(cards, _PAIR, sent, viewed)
+        .where(known("sent_at"))
+        .groupBy(*_PAIR, "viewed_at")
+        .agg(first_time(is_from(CLICKS) & (F.col("time") >= F.col("viewed_at"))).alias("time"))
+    )
     purchases = feeds[PURCHASES].where(known_and_timed("user_id")).select("user_id", "time")
-    purchased = as_of_join(clicked, purchases, ["user_id"], purchase_within, forward=True).where(known("match"))
-
-    stages = {"sent_users": sent, "viewed_users": viewed, "clicked_users": clicked, "purchased_users": purchased}
-    reached = union_all(users.select("campaign_id", F.lit(True).alias(stage)) for stage, users in stages.items())
-    return reached.groupBy("campaign_id").agg(*(F.count(stage).alias(stage) for stage in stages))
+    clickers = as_of_join(recipients.where(known("time")), purchases, ["user_id"], purchase_within, forward=True)
+    return (
+        union_all([clickers, recipients.where(F.isnull("time"))])
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("sent_users"),
+            F.count("viewed_at").alias("viewed_users"),
+            F.count("time").alias("clicked_users"),
+            F.count("match").alias("purchased_users"),
+        )
+    )
 
 
 def click_latency(sends: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per campaign, the exact median, 90th percentile and mean of the seconds from latest send to click."""
-    matched = as_of_join(_timeline(clicks), _timeline(sends), _PAIR).where(known("match"))
+    sends, clicks = (events.where(known_and_timed(*_PAIR)).select(*_PAIR, "time") for events in (sends, clicks))
+    matched = as_of_join(clicks, sends, _PAIR).where(known("match"))
     delays = matched.select("campaign_id", (F.col("time") - F.col("match.time")).alias("delay"))
     return (
         cumulative_histogram(delays, ["campaign_id"], "delay")

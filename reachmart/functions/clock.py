@@ -21,6 +21,11 @@ def has_valid_time() -> Column:
     return F.col("time").between(1, LAST_VALID_TIME)
 
 
+def first_time(condition: Column) -> Column:
+    """Aggregate to the earliest ``time`` of the rows that meet the condition."""
+    return F.min(F.when(condition, F.col("time")))
+
+
 def day_of(seconds: Column) -> Column:
     """The UTC date of an epoch second."""
     return F.date_from_unix_date(F.floor(seconds / DAY).try_cast("int"))

@@ -7,12 +7,13 @@ training, an example's rates come from the other folds, so that its own outcome
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import DAY
+from reachmart.functions.clock import DAY, first_time
 from reachmart.functions.identifiers import known_and_timed
+from reachmart.marts.campaigns import campaign_touches
 from reachmart.models.fitting import CUTOFF, fit_chance
-from reachmart.operators.skew import find_hot_keys, salted_join
+from reachmart.operators.skew import find_hot_keys, salted_join, with_group_aggregates
 from reachmart.session import in_parallel, materialize
-from reachmart.sources.feeds import CLICKS, IMPRESSIONS, REACH_FEEDS, read_feeds
+from reachmart.sources.feeds import REACH_FEEDS, Feeds, read_feeds
 
 CLICK_WITHIN = DAY
 TRAITS = ("user_id", "campaign_id", "content_card_id", "platform")
@@ -24,15 +25,20 @@ SMOOTHING = 8
 _PAIR = ["user_id", "campaign_id"]
 
 
-def first_views(impressions: DataFrame, clicks: DataFrame, within: int = CLICK_WITHIN) -> DataFrame:
+def first_views(feeds: Feeds, within: int = CLICK_WITHIN) -> DataFrame:
     """Each user's first impression of each campaign, and whether they ``clicked`` it ``within`` seconds."""
-    details = F.struct("time", "content_card_id", F.lower(F.trim("platform")).alias("platform"))
-    views = impressions.where(known_and_timed(*_PAIR)).groupBy(*_PAIR).agg(F.min(details).alias("first"))
-    views = materialize(views.select(*_PAIR, "first.*"))
-    clicks = clicks.where(known_and_timed(*_PAIR)).select(*_PAIR, F.col("time").alias("click_time"))
-    prompt = salted_join(clicks, views, _PAIR).where((F.col("click_time") - F.col("time")).between(0, within))
-    clicked = prompt.select(*_PAIR).distinct().withColumn("clicked", F.lit(True))
-    return views.join(clicked, _PAIR, "left").fillna({"clicked": False})
+    touches = campaign_touches(feeds, "time", "content_card_id", F.lower(F.trim("platform")).alias("platform"))
+    is_view, wait = ~F.col("clicked"), F.col("time") - F.col("seen_at")
+    return (
+        with_group_aggregates(touches.where(known_and_timed("user_id")), _PAIR, {"seen_at": first_time(is_view)})
+        .where(wait.between(0, within))
+        .groupBy(*_PAIR)
+        .agg(
+            F.min(F.when(is_view, F.struct("time", "content_card_id", "platform"))).alias("first"),
+            F.bool_or("clicked").alias("clicked"),
+        )
+        .select(*_PAIR, "first.*", "clicked")
+    )
 
 
 def score_first_views(views: DataFrame, cutoff: int = CUTOFF, within: int = CLICK_WITHIN) -> DataFrame:
@@ -46,10 +52,10 @@ def score_first_views(views: DataFrame, cutoff: int = CUTOFF, within: int = CLIC
     described = views
     hot_keys = in_parallel(views.sparkSession, lambda trait: find_hot_keys(views, [trait]), TRAITS)
     for trait, hot in zip(TRAITS, hot_keys):
-        described = salted_join(described, _tallies(history, trait), [trait], "left", hot)
-    features = {f"{trait}_odds": _log_odds(trait, overall) for trait in TRAITS}
-    features["experience"] = F.log1p(_out_of_fold("user_id_views"))
-    described = materialize(described.withColumns(features).select(*_PAIR, "time", "clicked", *features))
+        tallied = salted_join(described, _tallies(history, trait), [trait], "left", hot)
+        described = tallied.withColumns(_trait_features(trait, overall)).drop("views", "clicks")
+    features = [*(f"{trait}_odds" for trait in TRAITS), "user_id_experience"]
+    described = materialize(described.select(*_PAIR, "time", "clicked", *features))
 
     chance = fit_chance(described.where(is_settled), list(map(F.col, features)), F.col("clicked"))
     return described.where(is_new).select(*_PAIR, "clicked", chance.alias("score"))
@@ -59,21 +65,22 @@ def _tallies(history: DataFrame, trait: str) -> DataFrame:
     """Per value of a trait, its views and clicks as arrays with one count per fold."""
     folds = [F.col("fold") == fold for fold in range(FOLDS)]
     return history.groupBy(trait).agg(
-        F.array(*(F.count_if(in_fold) for in_fold in folds)).alias(f"{trait}_views"),
-        F.array(*(F.count_if(in_fold & F.col("clicked")) for in_fold in folds)).alias(f"{trait}_clicks"),
+        F.array(*(F.count_if(in_fold) for in_fold in folds)).alias("views"),
+        F.array(*(F.count_if(in_fold & F.col("clicked")) for in_fold in folds)).alias("clicks"),
     )
 
 
-def _out_of_fold(tally: str) -> Column:
-    return F.zeroifnull(sum(F.col(tally)[fold] for fold in range(FOLDS))) - F.zeroifnull(F.get(tally, "fold"))
-
-
-def _log_odds(trait: str, overall: float) -> Column:
-    views, clicks = _out_of_fold(f"{trait}_views"), _out_of_fold(f"{trait}_clicks")
-    return F.log((clicks + SMOOTHING * overall) / (views - clicks + SMOOTHING * (1 - overall)))
+def _trait_features(trait: str, overall: float) -> dict[str, Column]:
+    """The smoothed log odds of a click and the log of the views behind them, leaving out the row's own fold."""
+    views, clicks = (
+        F.zeroifnull(F.aggregate(tally, F.lit(0.0), lambda total, count: total + count))
+        - F.zeroifnull(F.get(tally, "fold"))
+        for tally in ("views", "clicks")
+    )
+    odds = (clicks + SMOOTHING * overall) / (views - clicks + SMOOTHING * (1 - overall))
+    return {f"{trait}_odds": F.log(odds), f"{trait}_experience": F.log1p(views)}
 
 
 def click_prediction(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
     """Learn how likely a user is to click a campaign within a day of first seeing it."""
-    feeds = read_feeds(spark, source, REACH_FEEDS)
-    return score_first_views(first_views(feeds[IMPRESSIONS], feeds[CLICKS]), cutoff)
+    return score_first_views(first_views(read_feeds(spark, source, REACH_FEEDS)), cutoff)

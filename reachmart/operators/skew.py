@@ -1,16 +1,18 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+"""Finding the keys that hold too many rows for one task, and joining or windowing in spite of them.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A lookup
-table that was just aggregated by the join key doesn't, so such joins are salted here instead.
+Adaptive execution never splits a window, and splits a skewed join only when both sides come straight
+from a shuffle, which a lookup table that was just aggregated by the join key doesn't.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachmart.session import materialize
+
 # The session setting for the number of rows above which a key is hot, and its default.
 HOT_KEY_SETTING = "spark.reachmart.hotKeyRows"
 HOT_KEY_ROWS = 20_000
@@ -71,3 +73,19 @@ def salted_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column]) -> DataFrame:
+    """Add named aggregates of its whole group to every row. Each step may use the columns of earlier ones.
+
+    Light groups take a single shuffle and a window. The rows of hot groups aren't shuffled at all: their
+    aggregates, one row for each of at most a thousand keys, are broadcast to them. Keys must not be null.
+    """
+    hot = find_hot_keys(rows, keys)
+    light, heavy = rows.where(~hot.is_hot), rows.where(hot.is_hot)
+    for step in steps:
+        light = light.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in step.items()})
+        if hot:
+            values = materialize(heavy.groupBy(*keys).agg(*(value.alias(name) for name, value in step.items())))
+            heavy = heavy.join(F.broadcast(values), list(keys))
+    return light.unionByName(heavy) if hot else light

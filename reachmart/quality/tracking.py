@@ -1,15 +1,24 @@
 """Card events that can't be right: effects without a cause, and clicks too fast for a person."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import MINUTE
+from reachmart.functions.clock import MINUTE, first_time
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.scans import sliding_total
-from reachmart.operators.skew import salted_join
-from reachmart.sources.feeds import CARD_FEEDS, CLICKS, Feeds, read_feed, read_feeds, stack
+from reachmart.operators.skew import with_group_aggregates
+from reachmart.sources.feeds import (
+    CARD_FEEDS,
+    CLICKS,
+    IMPRESSIONS,
+    SENDS,
+    Feeds,
+    is_from,
+    pick,
+    read_feed,
+    read_feeds,
+    stack,
+)
 
 BURST_CLICKS = 10
 
@@ -19,15 +28,14 @@ def count_orphans(feeds: Feeds) -> DataFrame:
 
     An event is an orphan exactly if the first cause for its user and card is missing or later.
     """
-    keys = ["feed", "user_id", "content_card_id"]
-    steps = list(pairwise(CARD_FEEDS))
-    usable = known_and_timed("user_id", "content_card_id")
-    causes = stack({effect: feeds[cause].where(usable) for cause, effect in steps}, *keys[1:], "time")
-    effects = stack({effect: feeds[effect].where(usable) for _, effect in steps}, *keys[1:], "time", "campaign_id")
-    first_causes = causes.groupBy(*keys).agg(F.min("time").alias("first_cause"))
-    is_orphan = F.isnull("first_cause") | (F.col("first_cause") > F.col("time"))
+    keys = ["user_id", "content_card_id"]
+    events = stack(pick(feeds, CARD_FEEDS), *keys, "time", "campaign_id").where(known_and_timed(*keys))
+    firsts = {"first_send": first_time(is_from(SENDS)), "first_impression": first_time(is_from(IMPRESSIONS))}
+    cause = F.when(is_from(CLICKS), F.col("first_impression")).otherwise(F.col("first_send"))
+    is_orphan = cause.isNull() | (cause > F.col("time"))
     return (
-        salted_join(effects, first_causes, keys, "left")
+        with_group_aggregates(events, keys, firsts)
+        .where(~is_from(SENDS))
         .groupBy("feed", "campaign_id")
         .agg(F.count("*").alias("row_count"), F.count_if(is_orphan).alias("orphan_rows"))
     )

@@ -15,7 +15,7 @@ from reachmart.operators.minhash import signatures, similar_set_candidates
 from reachmart.operators.overlap import count_shared, sets_sharing_several, with_degree
 from reachmart.operators.scans import BAND_BITS, distinct_with_previous, running_total, sliding_total, with_row_number
 from reachmart.operators.sessions import merge_spans
-from reachmart.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join
+from reachmart.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join, with_group_aggregates
 from tests.support import assert_same_rows, frame, rows_of
 
 BAND = 2**BAND_BITS
@@ -75,6 +75,15 @@ def test_as_of_join(spark, hot_key_rows, within, forward):
     assert_same_rows(matched, [(*probe, match(*probe[:2])) for probe in probes])
 
 
+def test_with_group_aggregates(spark, hot_key_rows):
+    rows = points(9)
+    first = {key: min(time for other, time, _ in rows if other == key) for key in "ab"}
+    later = {key: sum(other == key and time > first[key] for other, time, _ in rows) for key in "ab"}
+    steps = {"first": F.min("time")}, {"later": F.count_if(F.col("time") > F.col("first"))}
+    found = with_group_aggregates(frame(spark, rows, POINTS), ["key"], *steps)
+    assert_same_rows(found, [(*row, first[row[0]], later[row[0]]) for row in rows])
+
+
 def test_with_row_number_across_partitions(spark, many_partitions):
     rows = spark.range(3 * BAND).withColumn("key", F.col("id") % 2)
     numbered = with_row_number(rows, ["key"], [F.desc("id")], "number")
