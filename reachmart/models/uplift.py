@@ -5,7 +5,8 @@ engaged and were sent. Those who first get a campaign that week are compared wit
 stratum who don't get it around then, on purchases in that week and the next.
 
 A campaign's controls are never listed: their totals are the stratum's totals less its recipients'.
-The estimate is observational. It removes targeting on past activity, not on anything unrecorded.
+The estimate is observational. It removes targeting on past activity, not on anything unrecorded,
+and campaigns that run together may each be credited with the same purchases.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

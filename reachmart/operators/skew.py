@@ -7,6 +7,7 @@ from a shuffle, which a lookup table that was just aggregated by the join key do
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,15 +34,20 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
 
-    @property
+    # These are written as SQL text because a thousand literals would each cost a call into the JVM.
+    @cached_property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash)) if self else F.lit(False)
+        hashes = ", ".join(f"{key}L" for key in self.pieces_by_hash)
+        return F.expr(f"{self._hash} IN ({hashes})" if self else "false")
 
-    @property
+    @cached_property
     def pieces(self) -> Column:
-        hashes, counts = (F.lit(list(values)) for values in zip(*self.pieces_by_hash.items()))
-        by_hash = F.map_from_arrays(hashes.cast("array<long>"), counts)
-        return F.when(self.is_hot, by_hash[F.xxhash64(*self.columns)]).otherwise(1)
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
+        return F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(f'`{column}`' for column in self.columns)})"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -68,10 +74,9 @@ def salted_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    pieces = hot.pieces
     # The partition id separates exact copies, and unlike a random number it is the same on a retry.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -130,6 +130,8 @@ def test_recommendations_equal_scoring_every_campaign_for_every_user(spark, samp
         ranking = sorted((-max(model.get((seed, campaign), 0) for seed in seeds), campaign) for campaign in unseen)
         expected += [(user, place, campaign, -score) for place, (score, campaign) in enumerate(ranking[:5], 1)]
     assert_same_rows(campaign_recommendations(spark, sample_source), expected)
+    personal = [score > model[None, campaign] for _, _, campaign, score in expected]
+    assert np.mean(personal) > 0.25
 
 
 @pytest.mark.parametrize(
