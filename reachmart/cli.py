@@ -29,6 +29,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="reachmart", description="Engagement analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -78,6 +79,7 @@ def _list_superseded(spark: SparkSession, arguments: argparse.Namespace) -> None
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reachmart").setLevel(logging.INFO)

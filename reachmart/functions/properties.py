@@ -47,10 +47,12 @@ def marked_members(text: Column) -> Column:
 
 
 def member_name(marked_name: Column) -> Column:
+    """A key of ``marked_members`` without its mark."""
     return F.substr(marked_name, F.lit(2))
 
 
 def member_type(marked_value: Column) -> Column:
+    """The JSON type of a value of ``marked_members``."""
     initial = F.substring(marked_value, 1, 1)
     return (
         F.when(initial.isNull(), "null")

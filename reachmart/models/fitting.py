@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reachmart.session import materialize
 
-# 2025-03-16 00:00 UTC. By default models learn from the rows before it and are judged on those after.
+# 2025-03-16 00:00 UTC. By default models learn from the rows before it and are checked on those after.
 CUTOFF = 1_742_083_200
 
 # The ridge penalty is spread over the examples, so it restrains a small fit and fades in a large one.

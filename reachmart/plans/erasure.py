@@ -37,15 +37,16 @@ def erase_users(users: DataFrame, environment: Environment) -> None:
     everyone = register.read().unionByName(users) if register.exists else users
     erased = register.replace(everyone.distinct()).read()
     (list_bytes,) = erased.agg(F.zeroifnull(F.sum(F.octet_length("user_id") + _ROW_OVERHEAD))).first()
+    is_small = list_bytes <= BROADCAST_BYTES
 
     def survivors(rows: DataFrame) -> DataFrame:
-        if list_bytes <= BROADCAST_BYTES:
+        if is_small:
             return rows.join(F.broadcast(erased), "user_id", "left_anti")
         return salted_join(rows, erased, ["user_id"], "left_anti")
 
     tables = [table for table in raw.tables() + processed.tables() if table.location != register.location]
     personal = [table for table in tables if table.exists and "user_id" in map(str.lower, table.schema.names)]
-    in_parallel(environment.spark, lambda table: table.retain(survivors), personal)
+    in_parallel(environment.spark, lambda table: table.retain(survivors, rebalance=not is_small), personal)
     publish_campaign_mart(raw, processed, must_scale=False)
 
 

@@ -13,6 +13,7 @@ together, a retried job can tell exactly what is already in the table. Nothing i
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from reachmart.sources.files import Folder, escape_glob
 
+logger = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """The table has never been published."""
@@ -119,14 +122,18 @@ class Table:
         kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
         return self._publish(rows, self.partitioning, kept, progress)
 
-    def retain(self, survivors: Callable[[DataFrame], DataFrame]) -> Self:
-        """Keep only the rows that ``survivors`` lets through, in their partitions and with the same progress."""
+    def retain(self, survivors: Callable[[DataFrame], DataFrame], rebalance: bool = False) -> Self:
+        """Keep only the rows that ``survivors`` lets through, in their partitions and with the same progress.
+
+        Ask to ``rebalance`` if ``survivors`` shuffles, or every task would write a file to every partition.
+        """
         rows, partitioning = self.read(), None
         if not self._version.folders:
             return self
         if name := self._version.partitioned_by:
             reader = self.spark.read.option("basePath", self.location).schema(self.schema.add(name, "string"))
-            rows, partitioning = reader.parquet(*self._paths()).drop("write"), Partitioning(name, F.col(name), False)
+            rows = reader.parquet(*self._paths()).drop("write")
+            partitioning = Partitioning(name, F.col(name), rebalance)
         return self._publish(survivors(rows).to(rows.schema), partitioning, [], self.progress)
 
     def superseded_folders(self) -> list[str]:
@@ -163,6 +170,7 @@ class Table:
         self._version = version
         if self.view:
             self._point_view()
+        logger.info("Published version %d of %s", version.number, self.location)
         return self
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:

@@ -71,7 +71,7 @@ class Update:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger, and the way to apply them to tables."""
+    """The rows of one trigger, and the way to apply them to tables. Spark numbers its batches from 0."""
 
     rows: DataFrame
     namespace: Namespace
@@ -100,6 +100,8 @@ class StreamJob:
     apply: Callable[[MicroBatch], None]
 
     def start(self, namespace: Namespace, pace: Pace) -> StreamingQuery:
+        """Start the stream, or resume it from the checkpoint that is kept beside its table."""
+
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply(MicroBatch(rows, namespace, stream_id, number))
@@ -129,4 +131,4 @@ def run_streams(jobs: Sequence[StreamJob], namespace: Namespace, pace: Pace) ->
     for job, query in zip(jobs, queries):
         # Feeds that have no files yet trigger no batch, but readers should still find their table.
         if not namespace.table(job.name).exists:
-            job.apply(MicroBatch(no_rows(namespace.spark, job.rows.schema), namespace, query.id, -1))
+            job.apply(MicroBatch(no_rows(namespace.spark, job.rows.schema), namespace, query.id, number=-1))

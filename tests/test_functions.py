@@ -79,7 +79,7 @@ def damaged_json(draw) -> str:
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(damaged_json(), min_size=40, max_size=40))
-def test_damaged_json_is_judged_like_python_does(spark, texts):
+def test_damaged_json_is_parsed_like_python_does(spark, texts):
     assert_parsed_like_python(spark, texts)
 
 
