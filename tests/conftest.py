@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
@@ -9,7 +11,28 @@ from pyspark.sql import SparkSession
 from reachmart.session import build_session
 from reachmart.sources.files import Folder
 from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, open_environment
-from tests.support import awkward_rows, deliver
+from tests.support import awkward_rows, deliver, new_warehouse
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all cases of a test marked ``side_by_side`` at once, as a small Spark job keeps few cores busy.
+
+    The cases share the fixtures of the first one, and each is still reported on its own.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -56,9 +79,14 @@ def empty_source(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def sources(sample_source, large_source, awkward_source, empty_source) -> dict[str, str]:
+    return {"sample": sample_source, "large": large_source, "awkward": awkward_source, "empty": empty_source}
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> Warehouse:
-    return Warehouse(str(tmp_path / "warehouse"))
+    return new_warehouse(tmp_path)
 
 
 @pytest.fixture
@@ -68,22 +96,25 @@ def environment(spark, warehouse) -> Environment:
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """A context in which the job must die just before, or just after, it publishes the named table."""
-    create_text = Folder.create_text
+    """A context in which the job must die just before, or just after, it publishes a warehouse's table."""
+    create_text, stops = Folder.create_text, {}
+
+    def create_or_stop(folder: Folder, path: str, text: str) -> None:
+        table = Path(folder.location)
+        moment = stops.get((str(table.parents[1]), table.name))
+        if moment != "before":
+            create_text(folder, path, text)
+        if moment:
+            raise RuntimeError("made-up stop")
 
     @contextmanager
-    def stopping(table_name: str, after: bool = False) -> Iterator[None]:
-        def create_or_stop(folder: Folder, path: str, text: str) -> None:
-            is_doomed = folder.location.endswith(f"/{table_name}")
-            if after or not is_doomed:
-                create_text(folder, path, text)
-            if is_doomed:
-                raise RuntimeError("made-up stop")
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-            patch.setattr(Folder, "create_text", create_or_stop)
+    def stopping(warehouse: Warehouse, table_name: str, moment: str = "before") -> Iterator[None]:
+        stops[warehouse.location, table_name] = moment
+        with pytest.raises(Exception, match="made-up stop"):
             yield
+        del stops[warehouse.location, table_name]
 
+    monkeypatch.setattr(Folder, "create_text", create_or_stop)
     return stopping
 
 

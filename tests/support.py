@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from reachmart.functions.clock import DAY, HOUR, LAST_VALID_TIME, WEEK
 from reachmart.sources.feeds import ALL_FEEDS, Feed, Feeds
+from reachmart.sources.warehouse import Warehouse
 from reachmart.specs import definition
 
 Rows = Mapping[Feed, list[dict]]
@@ -108,6 +109,10 @@ def deliver(folder: Path, rows: Rows) -> str:
     return str(folder)
 
 
+def new_warehouse(folder: Path) -> Warehouse:
+    return Warehouse(str(folder / f"warehouse-{uuid.uuid4().hex}"))
+
+
 def as_feeds(spark: SparkSession, rows: Rows) -> Feeds:
     """All five feeds as frames; those that ``rows`` leaves out are empty."""
     return {feed: spark.createDataFrame(_as_arrow(feed, rows.get(feed, [])), feed.schema) for feed in ALL_FEEDS}

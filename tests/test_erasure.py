@@ -29,10 +29,10 @@ def assert_rebuilt_from(environment, source):
     assert_matches_definition(environment.processed.read(CAMPAIGN_MART), source, "campaign_mart")
 
 
-def test_a_stopped_and_a_repeated_erasure(spark, awkward_source, remaining_source, environment, stop_at):
+def test_a_stopped_and_a_repeated_erasure(spark, awkward_source, remaining_source, warehouse, environment, stop_at):
     feeds = read_feeds(spark, awkward_source)
     rebuild_tables(feeds, environment)
-    with stop_at("user_impressions"):
+    with stop_at(warehouse, "user_impressions"):
         erase_users(deleted_accounts(feeds[BEHAVIORS]), environment)
     for _ in range(2):
         erase_users(deleted_accounts(feeds[BEHAVIORS]), environment)

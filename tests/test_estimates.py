@@ -18,17 +18,17 @@ from reachmart.sources.feeds import ALL_FEEDS, CARD_FEEDS
 from reachmart.specs import definition
 from tests.support import rows_of, run_sql
 
-
-@pytest.fixture(params=["large_source", "awkward_source", "empty_source"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
+DATA = ["large", "awkward", "empty"]
 
 
 def about(count: int | None):
     return pytest.approx(count, rel=0.05, abs=2) if count else count
 
 
-def test_feed_profile(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_feed_profile(spark, sources, data):
+    source = sources[data]
     sql = f"""
         SELECT coalesce(feed, 'all'), count(*), count(DISTINCT user_id), count(DISTINCT device_id)
         FROM ({definition("feed_rows")}) GROUP BY ROLLUP (feed)
@@ -38,7 +38,10 @@ def test_feed_profile(spark, source):
     assert rows_of(approx_feed_profile(spark, source)) == expected
 
 
-def test_campaign_popularity(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_campaign_popularity(spark, sources, data):
+    source = sources[data]
     estimated = rows_of(approx_campaign_popularity(spark, source))
     exact = rows_of(run_sql(source, definition("campaign_mart")))
     assert [row[:3] for row in estimated] == [(row[0], about(row[1]), about(row[2])) for row in exact]
@@ -49,7 +52,10 @@ def test_campaign_popularity(spark, source):
         assert scaled == 1 + (popularity - min(scores)) * (99 / (max(scores) - min(scores)))
 
 
-def test_reach_rollup(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_reach_rollup(spark, sources, data):
+    source = sources[data]
     sql = f"""
         SELECT campaign_id, grain, period_start, count(*), count(DISTINCT user_id)
         FROM (
@@ -63,7 +69,10 @@ def test_reach_rollup(spark, source):
     assert rows_of(approx_reach_rollup(spark, source)) == expected
 
 
-def test_engagement_quantiles(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_engagement_quantiles(spark, sources, data):
+    source = sources[data]
     users = [user for user in run_sql(source, definition("user_mart")).to_pylist() if user["user_id"] is not None]
     estimated = rows_of(approx_engagement_quantiles(spark, source))
     assert len(estimated) == 20
@@ -75,7 +84,10 @@ def test_engagement_quantiles(spark, source):
         assert value in (allowed or [None])
 
 
-def test_heavy_keys(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_heavy_keys(spark, sources, data):
+    source = sources[data]
     reported = {row[:3]: row[3] for row in rows_of(approx_heavy_keys(spark, source))}
     for feed in CARD_FEEDS:
         rows = run_sql(source, f"FROM {feed.name}")
@@ -89,7 +101,10 @@ def test_heavy_keys(spark, source):
     assert not reported
 
 
-def test_similar_audiences(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_similar_audiences(spark, sources, data):
+    source = sources[data]
     audiences = defaultdict(set)
     for campaign, user in rows_of(run_sql(source, "SELECT campaign_id, user_id FROM card_sends").drop_null()):
         audiences[campaign].add(user)

@@ -1,6 +1,5 @@
 """Every job with an exact result against its SQL definition."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import product
 
 import pytest
@@ -27,24 +26,13 @@ SPLITS_HOT_KEYS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_source, awkward_source, empty_source) -> dict[tuple[str, str], Future]:
-    """The outcomes of the selected cases. A small job keeps few cores busy, so several run at a time."""
-    sources = {"sample": sample_source, "awkward": awkward_source, "empty": empty_source}
-
-    def compare(data: str, job: str) -> None:
-        assert_matches_definition(JOBS[job](spark, sources[data]), sources[data], DEFINITIONS[job])
-
-    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(compare, *case) for case in selected}
-
-
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_job_matches_its_definition(comparisons, case):
-    comparisons[case].result()
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("data", "job"), CASES)
+def test_job_matches_its_definition(spark, sources, data, job):
+    assert_matches_definition(JOBS[job](spark, sources[data]), sources[data], DEFINITIONS[job])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", SPLITS_HOT_KEYS)
 def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_partitions, setting, monkeypatch, job):
     setting(HOT_KEY_SETTING, "3")
@@ -52,6 +40,7 @@ def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_p
     assert_matches_definition(JOBS[job](spark, awkward_source), awkward_source, DEFINITIONS[job])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", sorted(NEEDS_SCORES))
 def test_empty_feeds_publish_no_campaign_mart(spark, empty_source, job):
     with pytest.raises(UnscalableScoresError):

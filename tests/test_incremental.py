@@ -11,7 +11,8 @@ from reachmart.plans.incremental import CAMPAIGN_AUDIENCE, load_new_rows, merge_
 from reachmart.plans.landing import raw_rows
 from reachmart.plans.refresh import rebuild_tables
 from reachmart.sources.feeds import CLICKS, loaded_before, read_feeds
-from tests.support import assert_matches_definition, rows_of
+from reachmart.sources.warehouse import open_environment
+from tests.support import assert_matches_definition, new_warehouse, rows_of
 
 MIDWAY = datetime(2025, 3, 16)
 
@@ -36,8 +37,10 @@ def feeds(spark, awkward_source):
     return read_feeds(spark, awkward_source)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_steps_with_a_lagging_feed_and_a_retry_equal_a_rebuild(feeds, awkward_source, environment, job):
+def test_steps_with_a_lagging_feed_and_a_retry_equal_a_rebuild(spark, feeds, awkward_source, tmp_path, job):
+    environment = open_environment(spark, warehouse=new_warehouse(tmp_path))
     job(loaded_before(feeds, datetime(2020, 1, 1)), environment)
     job({**feeds, CLICKS: loaded_before(feeds, MIDWAY)[CLICKS]}, environment)
     files = job(feeds, environment).inputFiles()
@@ -46,21 +49,26 @@ def test_steps_with_a_lagging_feed_and_a_retry_equal_a_rebuild(feeds, awkward_so
     assert_matches_definition(retried, awkward_source, DEFINITIONS[job])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_old_events_are_not_needed_again(feeds, awkward_source, environment, job):
+def test_old_events_are_not_needed_again(spark, feeds, awkward_source, tmp_path, job):
+    environment = open_environment(spark, warehouse=new_warehouse(tmp_path))
     job(loaded_before(feeds, MIDWAY), environment)
     recent = {feed: rows.where(f"loaded_at >= timestamp_ntz'{MIDWAY}'") for feed, rows in feeds.items()}
     assert_matches_definition(job(recent, environment), awkward_source, DEFINITIONS[job])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_a_refresh_between_two_steps_doubles_nothing(feeds, awkward_source, environment, job):
+def test_a_refresh_between_two_steps_doubles_nothing(spark, feeds, awkward_source, tmp_path, job):
+    environment = open_environment(spark, warehouse=new_warehouse(tmp_path))
     job(loaded_before(feeds, MIDWAY), environment)
     rebuild_tables(loaded_before(feeds, datetime(2025, 3, 30)), environment)
     assert_matches_definition(job(feeds, environment), awkward_source, DEFINITIONS[job])
 
 
-@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("moment", ["before", "after"])
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -70,16 +78,18 @@ def test_a_refresh_between_two_steps_doubles_nothing(feeds, awkward_source, envi
         (merge_campaigns, CAMPAIGN_MART),
     ],
 )
-def test_a_stopped_run_is_completed_by_the_next(feeds, awkward_source, environment, stop_at, job, table, after):
+def test_a_stopped_run_is_completed_by_the_next(spark, feeds, awkward_source, tmp_path, stop_at, job, table, moment):
+    warehouse = new_warehouse(tmp_path)
+    environment = open_environment(spark, warehouse=warehouse)
     job(loaded_before(feeds, MIDWAY), environment)
-    with stop_at(table, after):
+    with stop_at(warehouse, table, moment):
         job(feeds, environment)
     assert_matches_definition(job(feeds, environment), awkward_source, DEFINITIONS[job])
 
 
-def test_a_failed_merge_leaves_the_earlier_mart_readable(feeds, environment, stop_at):
+def test_a_failed_merge_leaves_the_earlier_mart_readable(feeds, warehouse, environment, stop_at):
     earlier = rows_of(merge_users(loaded_before(feeds, MIDWAY), environment))
-    with stop_at(USER_MART):
+    with stop_at(warehouse, USER_MART):
         merge_users(feeds, environment)
     assert rows_of(environment.processed.read(USER_MART)) == earlier
 

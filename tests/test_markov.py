@@ -53,6 +53,7 @@ def test_on_sample_feeds(spark, sample_source):
     assert_same_rows(markov_attribution(spark, sample_source), brute_force(sample_source))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tile_size", [12, 1024])
 def test_on_awkward_feeds(spark, awkward_source, tile_size):
     feeds = read_feeds(spark, awkward_source)

@@ -50,10 +50,7 @@ CLICKERS = f"""
     WHERE feed = 'card_clicks' AND campaign_id IS NOT NULL
 """
 
-
-@pytest.fixture(params=["large_source", "awkward_source", "empty_source"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
+DATA = ["large", "awkward", "empty"]
 
 
 def facts(source: str, sql: str) -> list[tuple]:
@@ -73,29 +70,38 @@ def area_under_curve(outcomes: np.ndarray, scores: np.ndarray) -> float:
     return (pd.Series(scores).rank()[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "sql"), [(purchase_propensity, BUYERS), (click_prediction, FIRST_VIEWS)], ids=["purchase", "click"]
 )
-def test_chances_beat_a_constant_and_a_count_of_past_events(spark, source, large_source, job, sql):
+@pytest.mark.parametrize("data", DATA)
+def test_chances_beat_a_constant_and_a_count_of_past_events(spark, sources, data, job, sql):
+    source = sources[data]
     scored, expected = rows_of(job(spark, source)), facts(source, sql)
     assert [row[:-1] for row in scored] == [row[:-1] for row in expected]
     assert all(0 < row[-1] < 1 for row in scored)
-    if source == large_source:
+    if data == "large":
         outcomes, chances = np.array([row[-2] for row in scored]), np.array([row[-1] for row in scored])
         assert log_loss(outcomes, chances) < 0.95 * log_loss(outcomes, outcomes.mean())
         assert area_under_curve(outcomes, chances) > area_under_curve(outcomes, [row[-1] for row in expected]) + 0.03
 
 
-def test_forecast_beats_repeating_last_week(spark, source, large_source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_forecast_beats_repeating_last_week(spark, sources, data):
+    source = sources[data]
     forecasts = rows_of(campaign_reach_forecast(spark, source))
     assert [row[:-1] for row in forecasts] == facts(source, VIEWERS)
     assert all(0 <= row[-1] < math.inf for row in forecasts)
-    if source == large_source:
+    if data == "large":
         last_week, actual, forecast = np.array([row[1:] for row in forecasts]).T
         assert np.abs(forecast - actual).sum() < 0.6 * np.abs(last_week - actual).sum()
 
 
-def test_recommendations_are_new_to_the_user_and_beat_the_most_clicked(spark, source, large_source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_recommendations_are_new_to_the_user_and_beat_the_most_clicked(spark, sources, data):
+    source = sources[data]
     earlier, later = defaultdict(set), defaultdict(set)
     for user, campaign, is_later in facts(source, CLICKERS):
         (later if is_later else earlier)[user].add(campaign)
@@ -114,7 +120,7 @@ def test_recommendations_are_new_to_the_user_and_beat_the_most_clicked(spark, so
         assert offered <= set(eligible) and len(offered) == len(offers[user]) == min(5, len(eligible))
         hits += len(offered & later[user])
         baseline_hits += len(set(eligible[:5]) & later[user])
-    if source == large_source:
+    if data == "large":
         assert hits > 1.5 * baseline_hits
 
 
@@ -134,13 +140,15 @@ def test_recommendations_equal_scoring_every_campaign_for_every_user(spark, samp
     assert np.mean(personal) > 0.25
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "outcome"),
     [(purchase_propensity, "purchased"), (campaign_recommendations, ""), (campaign_reach_forecast, "actual_viewers")],
 )
 def test_rows_from_the_cutoff_on_change_no_score(spark, awkward_source, tmp_path, job, outcome):
     earlier = {feed: list(filter(is_early, rows)) for feed, rows in awkward_rows(seed=1).items()}
-    assert_same_rows(job(spark, deliver(tmp_path, earlier)).drop(outcome), job(spark, awkward_source).drop(outcome))
+    cut_short = deliver(tmp_path / job.__name__, earlier)
+    assert_same_rows(job(spark, cut_short).drop(outcome), job(spark, awkward_source).drop(outcome))
 
 
 def test_later_clicks_and_other_users_views_change_no_click_score(spark, awkward_source, tmp_path):
@@ -168,13 +176,16 @@ def best_known_cost(points: np.ndarray) -> float:
     return min(costs)
 
 
-def test_segments_are_close_to_the_best_clustering(spark, source, large_source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_segments_are_close_to_the_best_clustering(spark, sources, data):
+    source = sources[data]
     users = rows_of(user_segments(spark, source))
     mart = rows_of(run_sql(source, definition("user_mart")))
     counted = [(user, *(count or 0 for count in counts)) for user, *counts in mart if user is not None]
     assert [row[:-1] for row in users] == counted
     assert len({row[1:] for row in users}) == len({row[1:-1] for row in users})
-    if source == large_source:
+    if data == "large":
         points, segments = np.log1p([row[1:-1] for row in users]), np.array([row[-1] for row in users])
         assert set(segments) == set(range(5))
         distances = squared_distances(points, [points[segments == segment].mean(axis=0) for segment in range(5)])
@@ -182,6 +193,7 @@ def test_segments_are_close_to_the_best_clustering(spark, source, large_source):
         assert distances[np.arange(len(points)), segments].sum() <= 1.05 * best_known_cost(points)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("sends", [[3], [100, 101, 102, 103, 104], [1, 100, 101, 102, 103, 10**9]])
 def test_few_different_users_still_fill_as_many_segments_as_they_can(spark, sends):
     users = [(f"{count}-{copy}", count, None, None, None) for count in sends for copy in range(3)]
@@ -212,7 +224,10 @@ def test_uplift_finds_a_planted_effect_and_none_in_a_campaign_that_only_targets_
     assert tuple(welcome) == ("welcome", 1, 0, None, None, None, None)
 
 
-def test_uplift_reports_every_sent_campaign(spark, source):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_uplift_reports_every_sent_campaign(spark, sources, data):
+    source = sources[data]
     sql = "SELECT DISTINCT campaign_id FROM events WHERE feed = 'card_sends' AND campaign_id IS NOT NULL"
     estimates = sorted(campaign_uplift(spark, source).collect())
     assert [(row.campaign_id,) for row in estimates] == facts(source, sql)

@@ -51,6 +51,7 @@ def test_distinct_with_previous(spark, hot_key_rows):
     assert_same_rows(distinct_with_previous(repeated, ["key"], ["time", "amount"]), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("first", "last"), [(0, 59), (-60, -1), (-2, 2), (1, 61), (-3 * BAND, -1)])
 def test_sliding_total(spark, first, last):
     rows = points(3)
@@ -96,6 +97,7 @@ def test_a_long_span_swallows_the_spans_inside_it(spark):
     assert rows_of(merged) == [("a", 0, 10_800, 4), ("a", 12_601, 12_601, 1)]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_spreads_hot_keys_and_changes_no_result(spark, many_partitions, setting, how):
     setting(HOT_KEY_SETTING, "50")
@@ -116,6 +118,7 @@ def test_salting_refuses_joins_that_it_would_change(spark):
         salted_join(spark.range(1), frame(spark, [(0,)], "id int"), ["id"])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tile_size", [3, 128])
 def test_shared_members(spark, tile_size):
     draw = random.Random(6)
@@ -135,6 +138,7 @@ def test_signatures_agree_as_often_as_the_sets_are_similar(spark, size):
     assert np.mean(np.equal(first, second)) == pytest.approx(0.6, abs=0.08)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("size", [4, 40, 400])
 def test_banding_finds_nearly_all_pairs_of_similarity_six_tenths_and_no_strangers(spark, size):
     members = spark.range(300 * size).select(F.floor(F.col("id") / size).alias("couple"), F.col("id") % size)
@@ -161,6 +165,7 @@ def test_components_of_a_chain_a_star_and_a_ring_that_no_task_sees_whole(spark,
     assert all(component in members for component, members in found.items())
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tile_size", [4, 64])
 def test_invert(spark, tile_size):
     draw = np.random.default_rng(8)

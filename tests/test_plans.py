@@ -25,6 +25,7 @@ BUDGETS = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", BUDGETS)
 def test_scans_and_shuffles(spark, sample_source, many_partitions, job):
     plan = final_plan(JOBS[job](spark, sample_source))

@@ -38,7 +38,7 @@ def contents(environment) -> dict[str, list[tuple]]:
 def test_a_rerun_after_a_stop_gives_the_same_tables_and_metrics(spark, awkward_source, warehouse, environment, stop_at):
     metrics = rows_of(weekly_refresh(spark, awkward_source, warehouse=warehouse, run_id="first"))
     tables = contents(environment)
-    with stop_at("user_clicks"):
+    with stop_at(warehouse, "user_clicks"):
         weekly_refresh(spark, awkward_source, warehouse=warehouse, run_id="first")
     assert rows_of(weekly_refresh(spark, awkward_source, warehouse=warehouse, run_id="first")) == metrics
     assert contents(environment) == tables

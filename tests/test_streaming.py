@@ -2,6 +2,7 @@
 
 import threading
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from reachmart.streaming.marts import SEND_PROFILE, stream_send_profile, stream_
 from reachmart.streaming.runner import Pace
 from reachmart.streaming.timelines import stream_campaign_hourly, stream_impression_outcomes, stream_user_sessions
 from tests.exact_results import DEFINITIONS
-from tests.support import START, assert_matches_definition, awkward_rows, deliver, moment, rows_of
+from tests.support import START, assert_matches_definition, awkward_rows, deliver, moment, new_warehouse, rows_of
 
 TABLES = {
     "stream_land_feeds": "user_clicks",
@@ -35,26 +36,30 @@ def after_delivering(spark, tmp_path, warehouse):
     return lambda job, rows, **options: job(spark, deliver(tmp_path / "feeds", rows), warehouse=warehouse, **options)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", TABLES)
-def test_shuffled_deliveries_with_stops_before_and_after_publishing(after_delivering, stop_at, tmp_path, name):
-    rows = awkward_rows(seed=3)
+def test_shuffled_deliveries_with_stops_before_and_after_publishing(spark, stop_at, tmp_path, name):
+    rows, folder, warehouse = awkward_rows(seed=3), tmp_path / name, new_warehouse(tmp_path)
     parts = [{feed: rows[feed][number::4] for feed in rows} for number in range(4)]
-    after_delivering(JOBS[name], parts[0])
-    with stop_at(TABLES[name]):
-        after_delivering(JOBS[name], parts[1])
-    with stop_at(TABLES[name], after=True):
-        after_delivering(JOBS[name], parts[2])
-    after_delivering(JOBS[name], parts[3], pace=Pace(max_batch_bytes=1))
-    assert_matches_definition(after_delivering(JOBS[name], {}), str(tmp_path / "feeds"), DEFINITIONS[name])
+    catch_up = partial(JOBS[name], spark, warehouse=warehouse)
+    catch_up(deliver(folder, parts[0]))
+    with stop_at(warehouse, TABLES[name], "before"):
+        catch_up(deliver(folder, parts[1]))
+    with stop_at(warehouse, TABLES[name], "after"):
+        catch_up(deliver(folder, parts[2]))
+    catch_up(deliver(folder, parts[3]), pace=Pace(max_batch_bytes=1))
+    assert_matches_definition(catch_up(deliver(folder, {})), str(folder), DEFINITIONS[name])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", TABLES)
-def test_feeds_that_have_no_files_at_first(spark, after_delivering, tmp_path, warehouse, empty_source, name):
+def test_feeds_that_have_no_files_at_first(spark, tmp_path, empty_source, name):
+    folder = tmp_path / name
     for feed in ALL_FEEDS:
-        (tmp_path / "feeds" / f"{feed.name}.parquet").mkdir(parents=True)
-    source = str(tmp_path / "feeds")
-    assert_matches_definition(JOBS[name](spark, source, warehouse=warehouse), empty_source, DEFINITIONS[name])
-    assert_matches_definition(after_delivering(JOBS[name], awkward_rows(seed=4, size=40)), source, DEFINITIONS[name])
+        (folder / f"{feed.name}.parquet").mkdir(parents=True)
+    catch_up = partial(JOBS[name], spark, warehouse=new_warehouse(tmp_path))
+    assert_matches_definition(catch_up(str(folder)), empty_source, DEFINITIONS[name])
+    assert_matches_definition(catch_up(deliver(folder, awkward_rows(seed=4, size=40))), str(folder), DEFINITIONS[name])
 
 
 def ann(*times: int, **columns) -> list[dict]:
