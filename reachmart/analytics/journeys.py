@@ -9,6 +9,7 @@ from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.as_of import as_of_join
 from reachmart.operators.scans import distinct_with_previous
 from reachmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from reachmart.operators.skew import with_group_aggregates
 from reachmart.session import materialize
 from reachmart.sources.feeds import ACTIVITY_FEEDS, BEHAVIORS, PURCHASES, Feeds, read_feed, read_feeds, rows_per_feed
 
@@ -30,9 +31,8 @@ def transitions(behaviors: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         .groupBy(F.col("previous.event_name").alias("from_event"), F.col("event_name").alias("to_event"))
         .agg(F.count("*").alias("transitions"), F.avg("seconds").alias("mean_seconds"))
     )
-    departures = steps.groupBy("from_event").agg(F.sum("transitions").alias("departures"))
-    share = F.col("transitions") / F.col("departures")
-    return steps.join(departures, "from_event").select(*steps.columns, share.alias("share"))
+    totalled = with_group_aggregates(steps, ["from_event"], {"departures": F.sum("transitions")})
+    return totalled.select(*steps.columns, (F.col("transitions") / F.col("departures")).alias("share"))
 
 
 def checkout_outcomes(

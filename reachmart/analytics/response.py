@@ -103,16 +103,14 @@ def compare_cards(feeds: Feeds) -> DataFrame:
         F.bool_or("clicked").alias("clicked"),
     )
     cards = materialize(_click_share(users.where(F.col("cards") == 1), "campaign_id", "content_card_id"))
-    campaigns = cards.groupBy("campaign_id").agg(
-        F.sum("viewers").alias("all_viewers"), F.sum("clickers").alias("all_clickers")
-    )
+    totals = {"all_viewers": F.sum("viewers"), "all_clickers": F.sum("clickers")}
 
     other_viewers = F.nullifzero(F.col("all_viewers") - F.col("viewers"))
     other_share = (F.col("all_clickers") - F.col("clickers")) / other_viewers
     pooled = F.col("all_clickers") / F.col("all_viewers")
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("viewers") + 1 / other_viewers))
     z_score = F.try_divide(F.col("click_share") - other_share, standard_error)
-    return cards.join(campaigns, "campaign_id").select(*cards.columns, z_score.alias("z_score"))
+    return with_group_aggregates(cards, ["campaign_id"], totals).select(*cards.columns, z_score.alias("z_score"))
 
 
 def campaign_funnel(spark: SparkSession, source: str) -> DataFrame:
