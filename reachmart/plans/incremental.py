@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.clock import event_day
 from reachmart.marts.campaigns import CAMPAIGN_MART, campaign_touches, count_reach, score
 from reachmart.marts.users import USER_MART, add_up, unit_counts
-from reachmart.plans.refresh import count_rows, read_tables
+from reachmart.plans.refresh import count_rows
 from reachmart.session import in_parallel
 from reachmart.sources.feeds import (
     REACH_FEEDS,
@@ -112,6 +112,6 @@ def incremental_refresh(
 ) -> DataFrame:
     """Bring all seven tables up to date from the rows loaded since the last run, and return their sizes."""
     target, feeds = open_environment(spark, environment, warehouse), read_feeds(spark, source)
-    load_new_rows(feeds, target.raw)
-    in_parallel(spark, lambda merge: merge(feeds, target.processed), (merge_user_mart, merge_campaign_mart))
-    return count_rows(read_tables(target))
+    tables = {feed.raw_table: rows for feed, rows in load_new_rows(feeds, target.raw).items()}
+    marts = in_parallel(spark, lambda merge: merge(feeds, target.processed), (merge_user_mart, merge_campaign_mart))
+    return count_rows(tables | dict(zip((USER_MART, CAMPAIGN_MART), marts)))
