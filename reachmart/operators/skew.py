@@ -4,7 +4,7 @@ Adaptive execution never splits a window, and splits a skewed join only when bot
 from a shuffle, which a lookup table that was just aggregated by the join key doesn't.
 """
 
-import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,16 +12,20 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachmart.functions.names import quoted, unused_name
 from reachmart.session import materialize
 
-# The session setting for the number of rows above which a key is hot, and its default.
+# A key is hot if it has more rows than an average shuffle partition, and more than this. So there are
+# fewer hot keys than partitions. The session setting puts a fixed number of rows in place of that rule.
+MIN_HOT_KEY_ROWS = 20_000
 HOT_KEY_SETTING = "spark.reachmart.hotKeyRows"
-HOT_KEY_ROWS = 20_000
 
-# Any key outside the heaviest thousand holds under 0.1% of the rows and is handled as a light one.
-_TRACKED_KEYS = 1_000
-_MAX_PIECES = 10_000
+# The measured size up to which a lookup is broadcast, and the session setting that changes it.
+BROADCAST_BYTES = 16 * 2**20
+BROADCAST_SETTING = "spark.reachmart.broadcastBytes"
+
 _PROBES_PER_PIECE = 100
+_BYTES_PER_VALUE = 16
 
 
 @dataclass(frozen=True)
@@ -52,11 +56,17 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate key sizes from a sample. That decides only where rows are processed, never which."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    fixed_rows = settings.get(HOT_KEY_SETTING, None)
+    hot_rows = int(fixed_rows or MIN_HOT_KEY_ROWS)
     probes = min(_PROBES_PER_PIECE, hot_rows)
     sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(probes / hot_rows, seed=0).groupBy("key").count()
-    heaviest = sizes.where(F.col("count") > probes).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-    return HotKeys(keys, {key: min(math.ceil(count / probes), _MAX_PIECES) for key, count in heaviest})
+    per_piece = F.lit(probes)
+    if fixed_rows is None:
+        per_partition = sizes.agg(F.sum("count")).scalar() / int(settings.get("spark.sql.shuffle.partitions"))
+        per_piece = F.greatest(per_piece, per_partition)
+    pieces = sizes.select("key", F.ceil(F.col("count") / per_piece).alias("pieces"))
+    return HotKeys(keys, dict(pieces.where(F.col("pieces") > 1).collect()))
 
 
 def salted_join(
@@ -75,16 +85,32 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The partition id separates exact copies, and unlike a random number it is the same on a retry.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    hashable = (quoted(name) for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    salt = unused_name(rows, "_salt")
+    dealt = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.pieces))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure whether ``lookup``, which should be a stored table, is small enough to send to every executor."""
+    texts = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) for name in lookup.columns)
+    (size,) = lookup.agg(F.sum(sum(text + _BYTES_PER_VALUE for text in texts))).first()
+    return (size or 0) <= int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``salted_join``, but ``rows`` aren't shuffled at all if the lookup proves small."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column]) -> DataFrame:
     """Add named aggregates of its whole group to every row. Each step may use the columns of earlier ones.
 
     Light groups take a single shuffle and a window. The rows of hot groups aren't shuffled at all: their
-    aggregates, one row for each of at most a thousand keys, are broadcast to them. Keys must not be null.
+    aggregates, one row for each hot key, are broadcast to them. Keys must not be null.
     """
     hot = find_hot_keys(rows, keys)
     light, heavy = rows.where(~hot.is_hot), rows.where(hot.is_hot)
