@@ -208,7 +208,8 @@ def longest_matches(
 
     best = F.min(F.struct(-F.col("match_words"), "id", "doc_word", "item_word", "match_words")).alias("best")
     per_item = _scan_blocks(benchmark, block_bytes, scan).groupBy("item_id").agg(best)
-    return per_item.select("item_id", "best.match_words", F.col("best.id").alias(key), "best.doc_word", "best.item_word")
+    place = F.col("best.id").alias(key), "best.doc_word", "best.item_word"
+    return per_item.select("item_id", "best.match_words", *place)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:

@@ -172,7 +172,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _most_frequent(rated: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows of the highest ``log_frequency``, cut at a threshold from a histogram and not by a sort."""
+    """At most ``limit`` rows of the highest ``log_frequency``, found from a histogram and not by a sort."""
     step = F.floor(F.col("log_frequency") * 16)
     for lowest_step, count in sorted(rated.groupBy(step).count().collect(), reverse=True):
         if (limit := limit - count) < 0:

@@ -16,8 +16,8 @@ _NOTICES = (
     ("mit", "licensed under the {MIT License}"),
     (
         "mit",
-        "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software {without restriction}',
+        "Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software {without restriction}',
     ),
     ("apache-2.0", "Licensed under the {Apache License}, Version {2.0}"),
     ("apache-2.0", "{Apache License} Version {2.0}, January 2004"),

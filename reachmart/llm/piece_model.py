@@ -99,7 +99,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
     unsupported = {
         "a type other than BPE or unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
         "normalization rules": bool(normalizer.precompiled_charsmap) or not normalizer.escape_whitespaces,
-        "user-defined or unused pieces": any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces),
+        "user-defined or unused pieces": any(one.type in (kinds.USER_DEFINED, kinds.UNUSED) for one in model.pieces),
         "pieces that span words": trainer.treat_whitespace_as_suffix or any(re.search("[^ ] ", text) for text in texts),
         "characters that are no piece of their own": not set("".join(texts)) <= set(texts),
     }

@@ -28,7 +28,8 @@ _LOOSE_PATTERNS = {
     "email": (
         ("@", "at]", "at)"),
         re.compile(
-            r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|[\[(]at[\])]) ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}){1,8}"
+            r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|[\[(]at[\])]) ?"
+            r"[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}){1,8}"
         ),
     ),
     "ip": ((":",), re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")),

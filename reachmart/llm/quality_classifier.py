@@ -155,8 +155,8 @@ def _descend(start: np.ndarray, training: Training, round_number: int, shard: pa
     texts, labels = shard["text"].combine_chunks(), shard["label"].to_pylist()
     examples = [one for chunk in text_chunks(texts) for one in _Subwords.of(texts[chunk], len(embeddings)).sparse()]
 
-    random = np.random.default_rng(round_number)
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(math.ceil(training.min_steps / len(labels)))])
+    random, passes = np.random.default_rng(round_number), math.ceil(training.min_steps / len(labels))
+    order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
     for step, example in enumerate(order):
         rate = training.learning_rate * (1 - (round_number + step / len(order)) / training.rounds)
         rows, shares = examples[example]

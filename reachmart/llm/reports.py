@@ -169,10 +169,10 @@ def _joined(spans: str | Column, *fields: str) -> Column:
 def _span_report(found: DataFrame, spans: str, strict_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the strict spans, which no added rule or retrained model changes, then all spans."""
     strict = F.filter(spans, lambda span: span["strict"])
-    kinds = strict["kind"]
+    counts = {kind: F.size(strict) - F.size(F.array_remove(strict["kind"], kind)) for kind in strict_kinds}
     return found.select(
         "doc_id",
-        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in strict_kinds),
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(_joined(strict, "kind", "start", "end"), 256).alias("base_sha256"),
         _joined(spans, "kind", "start", "end").alias("spans"),
     )

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +87,8 @@ class SecretScanner:
 
     def redacted(self, text: str) -> str | None:
         """The text with the secrets themselves replaced, or None if it has none."""
-        found = [Span("secret", *match.span(value), rule.score, rule.strict) for rule, match, value in self._matches(text)]
+        matches = self._matches(text)
+        found = [Span("secret", *match.span(value), rule.score, rule.strict) for rule, match, value in matches]
         return redact(text, found) if found else None
 
     @cached_property
