@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import WEEK, first_time
+from reachmart.functions.clock import WEEK
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.as_of import as_of_join
 from reachmart.operators.quantiles import cumulative_histogram, nearest_rank
-from reachmart.operators.skew import with_group_aggregates
+from reachmart.operators.skew import splittable_join, with_group_aggregates
 from reachmart.session import materialize
 from reachmart.sources.feeds import (
-    CARD_FEEDS,
     CLICKS,
     IMPRESSIONS,
     PURCHASES,
@@ -19,10 +18,7 @@ from reachmart.sources.feeds import (
     SENDS,
     USER_MART_FEEDS,
     Feeds,
-    is_from,
-    pick,
     read_feeds,
-    stack,
     union_all,
 )
 
@@ -31,27 +27,19 @@ _PAIR = ["user_id", "campaign_id"]
 
 def funnel(feeds: Feeds, purchase_within: int = WEEK) -> DataFrame:
     """Count each campaign's users who were sent it, then saw it, then clicked it, then bought something."""
-    cards = stack(pick(feeds, CARD_FEEDS), *_PAIR, "time").where(known_and_timed(*_PAIR))
-    sent = {"sent_at": first_time(is_from(SENDS))}
-    viewed = {"viewed_at": first_time(is_from(IMPRESSIONS) & (F.col("time") >= F.col("sent_at")))}
-    recipients = materialize(
-        with_group_aggregates(cards, _PAIR, sent, viewed)
-        .where(known("sent_at"))
-        .groupBy(*_PAIR, "viewed_at")
-        .agg(first_time(is_from(CLICKS) & (F.col("time") >= F.col("viewed_at"))).alias("time"))
-    )
+    reached = {}
+    for stage, feed in (("sent_users", SENDS), ("viewed_users", IMPRESSIONS), ("clicked_users", CLICKS)):
+        events = feeds[feed].where(known_and_timed(*_PAIR)).select(*_PAIR, "time")
+        if reached:
+            earlier = list(reached.values())[-1].withColumnRenamed("time", "since")
+            events = splittable_join(events, earlier, _PAIR).where(F.col("time") >= F.col("since"))
+        reached[stage] = materialize(events.groupBy(*_PAIR).agg(F.min("time").alias("time")))
+
     purchases = feeds[PURCHASES].where(known_and_timed("user_id")).select("user_id", "time")
-    clickers = as_of_join(recipients.where(known("time")), purchases, ["user_id"], purchase_within, forward=True)
-    return (
-        union_all([clickers, recipients.where(F.isnull("time"))])
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("sent_users"),
-            F.count("viewed_at").alias("viewed_users"),
-            F.count("time").alias("clicked_users"),
-            F.count("match").alias("purchased_users"),
-        )
-    )
+    clickers = as_of_join(reached["clicked_users"], purchases, ["user_id"], purchase_within, forward=True)
+    reached["purchased_users"] = clickers.where(known("match"))
+    users = union_all(pairs.select("campaign_id", F.lit(stage).alias("stage")) for stage, pairs in reached.items())
+    return users.groupBy("campaign_id").agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in reached))
 
 
 def click_latency(sends: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.operators.scans import running_max
-from reachmart.operators.skew import find_hot_keys, salted_join
+from reachmart.operators.skew import find_hot_keys, splittable_join
+from reachmart.session import materialize
 
 
 def as_of_join(
@@ -22,31 +23,27 @@ def as_of_join(
     marks = marks.select(*keys, "time", F.struct("time", *details).alias("match"))
     position = -F.col("time") if forward else F.col("time")
 
-    hot = find_hot_keys(marks.select(*keys).union(probes.select(*keys)), keys)
-    matched = _match_light_keys(probes.where(~hot.is_hot), marks.where(~hot.is_hot), keys, position)
+    timeline = probes.unionByName(marks, allowMissingColumns=True)
+    hot = find_hot_keys(timeline, keys)
+    matched = _match_light_keys(timeline.where(~hot.is_hot), keys, position)
     if hot:
-        matched = matched.union(_match_hot_keys(probes.where(hot.is_hot), marks.where(hot.is_hot), keys, position))
+        matched = matched.unionByName(_match_hot_keys(materialize(timeline.where(hot.is_hot)), keys, position))
     if within is None:
         return matched
     return matched.withColumn("match", F.when(F.abs(F.col("time") - F.col("match.time")) <= within, F.col("match")))
 
 
-def _match_light_keys(probes: DataFrame, marks: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def _match_light_keys(timeline: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """One shuffle: both sides are sorted together, and each probe takes the last mark ahead of it."""
     in_order = Window.partitionBy(*keys).orderBy(position, F.desc_nulls_last("match"))
     nearest = F.last("match", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    timeline = probes.unionByName(marks, allowMissingColumns=True).withColumn("_nearest", nearest)
-    return timeline.where(F.isnull("match")).select(*probes.columns, F.col("_nearest").alias("match"))
+    probes = timeline.withColumn("_nearest", nearest).where(F.isnull("match"))
+    return probes.drop("match").withColumnRenamed("_nearest", "match")
 
 
-def _match_hot_keys(probes: DataFrame, marks: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def _match_hot_keys(timeline: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """Both sides shrink to one row per key and second, which is answered band by band and joined back."""
-    seconds = (
-        marks.unionByName(probes.select(*keys, "time"), allowMissingColumns=True)
-        .groupBy(*keys, "time")
-        .agg(F.min("match").alias("match"))
-        .withColumn("_position", position)
-    )
+    seconds = timeline.groupBy(*keys, "time").agg(F.min("match").alias("match")).withColumn("_position", position)
     answers = running_max(seconds, keys, "_position", F.when(F.isnotnull("match"), F.struct("_position", "match")))
     answers = answers.select(*keys, "time", "running_max.match")
-    return salted_join(probes, answers, [*keys, "time"], "left").select(*probes.columns, "match")
+    return splittable_join(timeline.where(F.isnull("match")).drop("match"), answers, [*keys, "time"])

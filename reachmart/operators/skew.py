@@ -92,6 +92,16 @@ def salted_join(
     return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split hot keys, which spares the scan that finds them for salting.
+
+    Joining on one struct of the keys gives both sides a shuffle of their own, however they were grouped
+    before and are grouped after. A null key matches a null key.
+    """
+    key = F.struct(*keys)
+    return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure whether ``lookup``, which should be a stored table, is small enough to send to every executor."""
     texts = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) for name in lookup.columns)

@@ -3,22 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import MINUTE, first_time
+from reachmart.functions.clock import MINUTE
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.scans import sliding_total
-from reachmart.operators.skew import with_group_aggregates
-from reachmart.sources.feeds import (
-    CARD_FEEDS,
-    CLICKS,
-    IMPRESSIONS,
-    SENDS,
-    Feeds,
-    is_from,
-    pick,
-    read_feed,
-    read_feeds,
-    stack,
-)
+from reachmart.operators.skew import splittable_join
+from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, read_feed, read_feeds, stack
 
 BURST_CLICKS = 10
 
@@ -29,13 +18,13 @@ def count_orphans(feeds: Feeds) -> DataFrame:
     An event is an orphan exactly if the first cause for its user and card is missing or later.
     """
     keys = ["user_id", "content_card_id"]
-    events = stack(pick(feeds, CARD_FEEDS), *keys, "time", "campaign_id").where(known_and_timed(*keys))
-    firsts = {"first_send": first_time(is_from(SENDS)), "first_impression": first_time(is_from(IMPRESSIONS))}
-    cause = F.when(is_from(CLICKS), F.col("first_impression")).otherwise(F.col("first_send"))
-    is_orphan = cause.isNull() | (cause > F.col("time"))
+    effects = stack({IMPRESSIONS: feeds[IMPRESSIONS], CLICKS: feeds[CLICKS]}, *keys, "time", "campaign_id")
+    # Causes are filed under the feed of their effects.
+    causes = stack({IMPRESSIONS: feeds[SENDS], CLICKS: feeds[IMPRESSIONS]}, *keys, "time")
+    firsts = causes.where(known_and_timed(*keys)).groupBy("feed", *keys).agg(F.min("time").alias("cause"))
+    is_orphan = F.isnull("cause") | (F.col("cause") > F.col("time"))
     return (
-        with_group_aggregates(events, keys, firsts)
-        .where(~is_from(SENDS))
+        splittable_join(effects.where(known_and_timed(*keys)), firsts, ["feed", *keys], "left")
         .groupBy("feed", "campaign_id")
         .agg(F.count("*").alias("row_count"), F.count_if(is_orphan).alias("orphan_rows"))
     )
