@@ -1,6 +1,6 @@
 """Exact profiles of what the feeds contain: their text columns and their JSON members."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.properties import marked_members, member_name, member_type
@@ -35,15 +35,22 @@ def _text_cells(feed: Feed, rows: DataFrame) -> DataFrame:
 
 def profile_properties(feeds: Feeds) -> DataFrame:
     """Count rows by top-level JSON member and type. A member with several rows has types that disagree."""
-    name = F.col("name")
     return (
         stack(feeds, marked_members(F.col("properties")).alias("members"))
-        .withColumn("name", F.explode(F.array_distinct(F.map_keys("members"))))
-        .groupBy("feed", member_name(name).alias("property"), member_type(F.col("members")[name]).alias("json_type"))
+        .select("feed", F.inline(_one_entry_per_name(F.col("members"))))
+        .groupBy("feed", member_name(F.col("key")).alias("property"), member_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("row_count"))
     )
 
 
+def _one_entry_per_name(members: Column) -> Column:
+    """A map's entries. In the rare object that repeats a name, sorting brings the repeats together."""
+    entries, names = F.map_entries(members), F.map_keys(members)
+    following = F.slice(F.sort_array(names), 2, F.size(names))
+    last = F.zip_with(F.sort_array(entries), following, lambda entry, name: F.when(~name.eqNullSafe(entry.key), entry))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.array_compact(last)).otherwise(entries)
+
+
 def feed_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every text column of all five feeds."""
     return profile_text_columns(read_feeds(spark, source))
