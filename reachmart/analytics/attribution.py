@@ -3,20 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachmart.analytics.revenue import amount_paid, with_price
+from reachmart.analytics.revenue import priced_events
 from reachmart.functions.clock import WEEK
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.as_of import as_of_join
-from reachmart.quality.redeliveries import first_deliveries
 from reachmart.session import materialize
 from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, Feeds, read_feeds, union_all
 
 
-def _split_matchable(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The purchases that have a known buyer and a valid time, and the others."""
-    matchable = F.coalesce(known_and_timed("user_id"), F.lit(False))
-    return purchases.where(known_and_timed("user_id")), purchases.where(~matchable)
+def _split_matchable(purchases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The purchases that have a known buyer, a valid time and any further ``columns``, and the others."""
+    matchable = known_and_timed("user_id", *columns)
+    return purchases.where(matchable), purchases.where(~F.coalesce(matchable, F.lit(False)))
 
 
 def credit_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int = WEEK) -> DataFrame:
@@ -30,15 +29,23 @@ def credit_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int = W
 
 
 def revenue_by_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int = WEEK) -> DataFrame:
-    """Purchases, buyers and revenue net of refunds per last-clicked campaign. Redeliveries count once."""
-    events = with_price(first_deliveries(purchases, PURCHASES.raw_columns), "double")
-    amounts = materialize(events.select("user_id", "time", amount_paid().alias("amount")))
+    """Purchases, buyers and revenue net of refunds per last-clicked campaign. Redeliveries count once.
+
+    A refund is no purchase. It is charged to the campaign of its user's latest purchase of that product up
+    to then, and to no campaign if there is none.
+    """
+    events = materialize(priced_events(purchases))
+    bought, product = events.where(~F.col("is_refund")), ["user_id", "product_id"]
+    refunds, untraceable = _split_matchable(events.where("is_refund"), "product_id")
+    traced = as_of_join(refunds, bought.where(known_and_timed(*product)).select(*product, "time"), product)
+    # With the time of its purchase, a refund finds the same click.
+    backdated = materialize(traced.withColumn("time", F.col("match.time")).drop("match"))
     return (
-        credit_last_click(amounts, clicks, lookback)
+        credit_last_click(union_all([bought, backdated, untraceable.drop("time")]), clicks, lookback)
         .groupBy("campaign_id")
         .agg(
-            F.count("*").alias("purchases"),
-            F.count_distinct("user_id").alias("buyers"),
+            F.count_if(~F.col("is_refund")).alias("purchases"),
+            F.count_distinct(F.when(~F.col("is_refund"), F.col("user_id"))).alias("buyers"),
             F.zeroifnull(F.sum("amount")).alias("net_revenue"),
         )
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.analytics.activity import user_timeline
-from reachmart.functions.clock import HOUR, WEEK, day_of
+from reachmart.analytics.revenue import sales
+from reachmart.functions.clock import HOUR, WEEK, day_of, load_second
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.as_of import as_of_join
 from reachmart.operators.scans import distinct_with_previous
@@ -38,10 +39,17 @@ def transitions(behaviors: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def checkout_outcomes(
     behaviors: DataFrame, purchases: DataFrame, completed_within: int = HOUR, recovered_within: int = WEEK
 ) -> DataFrame:
-    """Per day, the distinct checkouts after which their user bought at once, later, or not in time."""
+    """Per day, the distinct checkouts after which their user bought at once, later, or not in time.
+
+    A refund is no purchase. A checkout without one is ``pending`` while its time hasn't run out by the feeds'
+    last load, and ``abandoned`` after that.
+    """
     usable = known_and_timed("user_id")
     checkouts = behaviors.where(usable & (F.col("event_name") == CHECKOUT_EVENT)).select("event_id", "user_id", "time")
-    bought = purchases.where(usable).select("user_id", "time")
+    bought = sales(purchases).select("user_id", "time")
+    last_load = behaviors.select("loaded_at").union(purchases.select("loaded_at")).agg(F.max("loaded_at"))
+    (now,) = last_load.toDF("loaded_at").select(load_second()).first()
+    is_open = F.lit(False) if now is None else F.col("time") + recovered_within > now
     wait = F.col("match.time") - F.col("time")
     return (
         as_of_join(checkouts, bought, ["user_id"], recovered_within, forward=True)
@@ -51,7 +59,8 @@ def checkout_outcomes(
             F.count("*").alias("checkouts"),
             F.count_if(wait <= completed_within).alias("completed"),
             F.count_if(wait > completed_within).alias("recovered"),
-            F.count_if(wait.isNull()).alias("abandoned"),
+            F.count_if(wait.isNull() & ~is_open).alias("abandoned"),
+            F.count_if(wait.isNull() & is_open).alias("pending"),
         )
     )
 
@@ -67,6 +76,6 @@ def custom_event_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def checkout_abandonment(spark: SparkSession, source: str) -> DataFrame:
-    """Count each day's checkouts that led to a purchase within an hour, within a week, or not at all."""
+    """Count each day's checkouts that led to a purchase within an hour, within a week, not at all or not yet."""
     feeds = read_feeds(spark, source, (BEHAVIORS, PURCHASES))
     return checkout_outcomes(feeds[BEHAVIORS], feeds[PURCHASES])

@@ -4,26 +4,34 @@ A purchase is priced if its top-level ``price`` is a JSON number; a negative pri
 ``discount`` applies only if it is a JSON number from 0 to 1.
 """
 
+import json
+from decimal import ROUND_05UP, ROUND_HALF_UP, Context, Decimal, localcontext
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.functions.properties import json_members, json_number
 from reachmart.operators.quantiles import cumulative_histogram
+from reachmart.quality.redeliveries import first_deliveries
 from reachmart.session import materialize
 from reachmart.sources.feeds import PURCHASES, read_feed
 
 GRADES = 5
 GRADED_MEASURES = {"last_purchase": "recency_score", "purchases": "frequency_score", "spend_cents": "spend_score"}
 
+# A JSON number with an exponent or with over eight digits on either side of the point.
+_LONG_NUMBER = r":\s*-?(?:[0-9]{9}|[0-9]++\.[0-9]{9}|[0-9.]++[eE])"
+
 
 def with_price(purchases: DataFrame, number_type: str) -> DataFrame:
     """Add ``price``, null if unpriced, and ``discount``, 0 if there is no usable one."""
-    discount = json_number(F.col("_members.discount"), number_type)
+    discount, none = json_number(F.col("_members.discount"), number_type), F.lit(0).cast(number_type)
     return (
         purchases.withColumn("_members", json_members(F.col("properties"), "price", "discount"))
         .withColumns({"price": json_number(F.col("_members.price"), number_type), "discount": discount})
-        .withColumn("discount", F.when(F.col("discount").between(0, 1), F.col("discount")).otherwise(0))
+        .withColumn("discount", F.when(F.col("discount").between(0, 1), F.col("discount")).otherwise(none))
         .drop("_members")
     )
 
@@ -33,6 +41,18 @@ def amount_paid() -> Column:
     return F.col("price") * (1 - F.col("discount"))
 
 
+def priced_events(purchases: DataFrame) -> DataFrame:
+    """Each event's first delivery with its ``amount``, null if unpriced, and whether it ``is_refund``."""
+    is_refund = F.coalesce(F.col("price") < 0, F.lit(False)).alias("is_refund")
+    events = with_price(first_deliveries(purchases, PURCHASES.raw_columns), "double")
+    return events.select("user_id", "time", "product_id", amount_paid().alias("amount"), is_refund)
+
+
+def sales(purchases: DataFrame) -> DataFrame:
+    """The ``priced_events`` that aren't refunds and have a known buyer and a valid time, computed once."""
+    return materialize(priced_events(purchases)).where(known_and_timed("user_id") & ~F.col("is_refund"))
+
+
 def revenue_by_product(purchases: DataFrame) -> DataFrame:
     """Rows, buyers, revenue and refunds per product, after discounts."""
     amount = amount_paid()
@@ -51,20 +71,44 @@ def revenue_by_product(purchases: DataFrame) -> DataFrame:
 
 def buyer_totals(purchases: DataFrame) -> DataFrame:
     """Each buyer's last purchase, number of purchases, and net spend in cents rounded per purchase."""
-    # The narrowing casts keep the product within 38 digits without giving up its decimals.
-    list_cents = (F.col("price") * 100).try_cast("decimal(34, 15)")
-    cents = F.round(list_cents * (1 - F.col("discount").cast("decimal(18, 17)")))
+    usable = purchases.where(known_and_timed("user_id"))
+    is_long = F.coalesce(F.col("properties").rlike(_LONG_NUMBER), F.lit(False))
+    # Short numbers multiply exactly within Spark's 38 digits. Only the rare others leave the JVM.
+    cents = F.round(amount_paid() * 100).cast("decimal(28, 0)")
+    short = with_price(usable.where(~is_long), "decimal(16, 8)").select("user_id", "time", cents.alias("cents"))
+    exact_cents = F.arrow_udf(_exact_cents, "decimal(28, 0)")
     return (
-        with_price(purchases.where(known_and_timed("user_id")), "decimal(34, 17)")
+        short.union(usable.where(is_long).select("user_id", "time", exact_cents(F.make_valid_utf8("properties"))))
         .groupBy("user_id")
         .agg(
             F.max("time").alias("last_purchase"),
             F.count("*").alias("purchases"),
-            F.zeroifnull(F.sum(cents)).try_cast("long").alias("spend_cents"),
+            F.zeroifnull(F.sum("cents")).try_cast("long").alias("spend_cents"),
         )
     )
 
 
+def _exact_cents(properties: pa.Array) -> pa.Array:
+    """The rounded amounts of purchases whose numbers have any length; null if unpriced or beyond 28 digits."""
+
+    def cents(text: str) -> Decimal | None:
+        try:
+            members = json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+            price, discount = members.get("price"), members.get("discount")
+        except (ValueError, AttributeError, RecursionError):
+            return None
+        if not isinstance(price, Decimal):
+            return None
+        if isinstance(discount, Decimal) and 0 <= discount <= 1:
+            price = price.fma(discount.copy_negate(), price)
+        rounded = price.scaleb(2).quantize(1, ROUND_HALF_UP)
+        return rounded if abs(rounded) < 10**28 else None
+
+    # This rounding never turns an inexact result into a tie, so the final one is as from the exact value.
+    with localcontext(Context(prec=40, rounding=ROUND_05UP, traps=[])):
+        return pa.array(list(map(cents, properties.to_pylist())), pa.decimal128(28, 0))
+
+
 def grade_buyers(buyers: DataFrame, grades: int = GRADES) -> DataFrame:
     """Grade each measure from 1 to ``grades`` by the share of buyers strictly below it. Ties grade alike.
 

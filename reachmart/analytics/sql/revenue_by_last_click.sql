@@ -1,7 +1,11 @@
 -- Distinct purchases, buyers and net revenue by the campaign clicked last in the week before.
-WITH events AS (SELECT * FROM ${first_purchase_deliveries}), amounts AS (
-    WITH purchase_events AS (FROM events)
-    SELECT user_id, time, price::DOUBLE * (1 - discount::DOUBLE) AS amount FROM ${priced_purchases}
+-- A refund follows the latest purchase of its product by its user.
+WITH amounts AS (
+    SELECT user_id, amount, is_refund, CASE WHEN NOT is_refund THEN time ELSE (
+        SELECT max(time) FROM ${sales}
+        WHERE user_id = event.user_id AND product_id = event.product_id AND event.time BETWEEN time AND 4102444799
+    ) END AS time
+    FROM ${priced_events} AS event
 ), credited AS (
     SELECT *, (
         SELECT campaign_id FROM ${timed_user_rows}
@@ -12,6 +16,7 @@ WITH events AS (SELECT * FROM ${first_purchase_deliveries}), amounts AS (
     ) AS campaign_id
     FROM amounts
 )
-SELECT campaign_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers, coalesce(sum(amount), 0) AS net_revenue
+SELECT campaign_id, count(*) FILTER (NOT is_refund) AS purchases,
+       count(DISTINCT user_id) FILTER (NOT is_refund) AS buyers, coalesce(sum(amount), 0) AS net_revenue
 FROM credited
 GROUP BY campaign_id
