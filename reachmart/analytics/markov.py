@@ -3,24 +3,22 @@
 Journeys are read as a random walk from a start, through campaigns, to conversion or loss. With Q the
 step chances among the states other than loss, N = (I - Q)^-1 holds the expected visits from each
 state to each other. A walk reaches campaign c with chance N[start, c] / N[c, c] and converts from
-there with chance N[c, conversion]. Their product is what removing c would lose, so one inversion
-serves all campaigns.
+there with chance N[c, conversion]. Their product is what removing c would lose.
+
+The walk is fitted to the journeys, so N[start, c] is simply the visits to c per journey. The other two
+values come from ``operators.walks``, which never builds N.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known, known_and_timed
-from reachmart.operators.matrices import TILE_SIZE, invert
-from reachmart.operators.scans import distinct_with_previous, with_row_number
+from reachmart.operators.scans import distinct_with_previous
+from reachmart.operators.skew import splittable_join
+from reachmart.operators.walks import solve_walks
 from reachmart.session import materialize
 from reachmart.sources.feeds import CLICKS, PURCHASES, read_feeds, union_all
 
-# Positions of the states in the matrix.
-_START = 0
-_CONVERSION = 1
-_FIRST_CAMPAIGN = 2
-
 
 def journey_steps(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     """Count ``steps`` from ``origin`` to ``target``. A null origin is the start, a null target is conversion.
@@ -43,54 +41,29 @@ def journey_steps(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Each campaign's ``conversion_chance``, and the share of all conversions lost if it were removed."""
     steps = materialize(steps)
-    campaigns, journeys, conversions = steps.agg(
-        F.count_distinct("target"), _sum_where(F.isnull("origin"), "steps"), _sum_where(F.isnull("target"), "steps")
-    ).first()
-    states = materialize(_campaign_states(steps))
-    visits = invert(_identity_minus_chances(steps, states, journeys), _FIRST_CAMPAIGN + campaigns, tile_size)
-
-    row, column = F.col("row"), F.col("column")
-    per_state = (
-        visits.where((row == _START) | (row == column) | (column == _CONVERSION))
-        .groupBy(F.greatest(row, column).alias("state"))
-        .agg(
-            (_sum_where(row == _START, "value") / _sum_where(row == column, "value")).alias("reach_chance"),
-            _sum_where(column == _CONVERSION, "value").alias("conversion_chance"),
+    converts = F.isnull("target")
+    campaigns = materialize(
+        steps.groupBy(F.coalesce("target", "origin").alias("state")).agg(
+            _steps_where(~converts).alias("visits"), _steps_where(converts).alias("conversions")
         )
     )
-    # The walk was fitted to the journeys, so from the start it converts exactly as often as they did.
-    overall_chance = conversions / journeys if conversions else None
-    effect = F.col("reach_chance") * F.col("conversion_chance") / F.lit(overall_chance)
-    return states.join(per_state, "state").select("campaign_id", "conversion_chance", effect.alias("removal_effect"))
-
-
-def _sum_where(condition: Column, column: str) -> Column:
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-
-def _campaign_states(steps: DataFrame) -> DataFrame:
-    """``campaign_id, visits, state``, where ``state`` is the campaign's position in the matrix."""
-    visited = steps.where(known("target")).groupBy("target").sum("steps").toDF("campaign_id", "visits")
-    numbered = with_row_number(visited, [], ["campaign_id"], "state")
-    return numbered.withColumn("state", F.col("state") - 1 + _FIRST_CAMPAIGN)
+    (conversions,) = campaigns.agg(F.sum("conversions")).first()
+    departures = campaigns.select(F.col("state").alias("origin"), "visits")
+    moves = splittable_join(steps.where(known("origin", "target")), departures, ["origin"])
+    solved = solve_walks(
+        campaigns.select("state", (F.col("conversions") / F.col("visits")).alias("reward")),
+        moves.select("origin", "target", (F.col("steps") / F.col("visits")).alias("chance")),
+    )
+    effect = F.col("visits") / F.col("own_visits") * F.col("value") / F.lit(conversions or None)
+    columns = "campaign_id", "conversion_chance", "removal_effect"
+    return campaigns.join(solved, "state").select("state", "value", effect).toDF(*columns)
 
 
-def _identity_minus_chances(steps: DataFrame, states: DataFrame, journeys: int) -> DataFrame:
-    """The entries of I - Q."""
-    chances = (
-        steps.join(states.toDF("origin", "visits", "row"), "origin", "left")
-        .join(states.drop("visits").toDF("target", "column"), "target", "left")
-        .select(
-            F.coalesce("row", F.lit(_START)).alias("row"),
-            F.coalesce("column", F.lit(_CONVERSION)).alias("column"),
-            (-F.col("steps") / F.coalesce("visits", F.lit(journeys))).alias("value"),
-        )
-    )
-    diagonal = states.select("state").union(steps.sparkSession.range(_FIRST_CAMPAIGN, numPartitions=1))
-    return chances.union(diagonal.select("state", "state", F.lit(1.0)))
+def _steps_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("steps")).otherwise(0))
 
 
 def markov_attribution(spark: SparkSession, source: str) -> DataFrame:

@@ -6,10 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from reachmart.analytics.markov import journey_steps, markov_attribution, removal_effects
-from reachmart.sources.feeds import CLICKS, PURCHASES, read_feeds
+from reachmart.analytics.markov import markov_attribution, removal_effects
+from reachmart.operators.skew import HOT_KEY_SETTING
+from reachmart.sources.feeds import CLICKS, PURCHASES
 from reachmart.specs import definition
-from tests.support import START, assert_same_rows, deliver, rows_of, run_sql
+from tests.support import START, assert_same_rows, deliver, final_plan, frame, rows_of, run_sql
 
 BEGIN, CONVERSION, LOSS = range(3)
 
@@ -53,12 +54,19 @@ def test_on_sample_feeds(spark, sample_source):
     assert_same_rows(markov_attribution(spark, sample_source), brute_force(sample_source))
 
 
-@pytest.mark.side_by_side
-@pytest.mark.parametrize("tile_size", [12, 1024])
-def test_on_awkward_feeds(spark, awkward_source, tile_size):
-    feeds = read_feeds(spark, awkward_source)
-    effects = removal_effects(journey_steps(feeds[CLICKS], feeds[PURCHASES]), tile_size)
-    assert_same_rows(effects, brute_force(awkward_source))
+@pytest.mark.parametrize("hot_key_rows", ["1000", "3"])
+def test_on_awkward_feeds(spark, awkward_source, setting, hot_key_rows):
+    setting(HOT_KEY_SETTING, hot_key_rows)
+    assert_same_rows(markov_attribution(spark, awkward_source), brute_force(awkward_source))
+
+
+def test_twenty_thousand_campaigns_are_solved_in_several_tasks(spark):
+    # Each of 200 journeys passes through 100 campaigns of its own, and every other one converts.
+    paths = [[None, *(f"{number}-{step}" for step in range(100)), *[None] * (number % 2)] for number in range(200)]
+    steps = [(*step, 1) for path in paths for step in pairwise(path)]
+    effects = removal_effects(frame(spark, steps, "origin string, target string, steps long"))
+    assert_same_rows(effects.groupBy(*effects.columns[1:]).count(), [(0.0, 0.0, 10_000), (1.0, 0.01, 10_000)])
+    assert f"splits={spark.sparkContext.defaultParallelism}" in final_plan(effects)
 
 
 def test_without_conversions_there_is_nothing_to_lose(spark, tmp_path):

@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from reachmart.operators.as_of import as_of_join
 from reachmart.operators.components import connected_components
-from reachmart.operators.matrices import invert
 from reachmart.operators.minhash import signatures, similar_set_candidates
 from reachmart.operators.overlap import count_shared, sets_sharing_several, with_degree
 from reachmart.operators.scans import BAND_BITS, distinct_with_previous, running_total, sliding_total, with_row_number
 from reachmart.operators.sessions import merge_spans
-from reachmart.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join, with_group_aggregates
-from tests.support import assert_same_rows, frame, rows_of
+from reachmart.operators.skew import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    find_hot_keys,
+    join_lookup,
+    salted_join,
+    splittable_join,
+    with_group_aggregates,
+)
+from reachmart.operators.walks import solve_walks
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 BAND = 2**BAND_BITS
 POINTS = "key string, time long, amount long"
@@ -165,14 +173,35 @@ def test_components_of_a_chain_a_star_and_a_ring_that_no_task_sees_whole(spark,
     assert all(component in members for component, members in found.items())
 
 
-@pytest.mark.side_by_side
-@pytest.mark.parametrize("tile_size", [4, 64])
-def test_invert(spark, tile_size):
+@pytest.mark.parametrize(("broadcast_bytes", "chance"), [("100000", 0.2), ("0", 0.002)], ids=["in tasks", "by joins"])
+def test_walks_equal_the_inverted_matrix(spark, setting, broadcast_bytes, chance):
+    setting(BROADCAST_SETTING, broadcast_bytes)
     draw = np.random.default_rng(8)
-    matrix = np.eye(14) - draw.random((14, 14)) * (draw.random((14, 14)) < 0.08) / 4
-    entries = [(int(row), int(column), matrix[row, column]) for row, column in np.argwhere(matrix)]
-    inverse = np.zeros_like(matrix)
-    found = invert(frame(spark, entries, "row long, column long, value double"), 14, tile_size)
-    for row, column, value in found.collect():
-        inverse[row, column] = value
-    np.testing.assert_allclose(inverse, np.linalg.inv(matrix), atol=1e-12)
+    chances = draw.random((9, 9)) * (draw.random((9, 9)) < 0.3) * chance
+    rewards, visits = draw.random(9) * (1 - chances.sum(axis=1)), np.linalg.inv(np.eye(9) - chances)
+    states = frame(spark, zip(map(str, range(9)), rewards), "state string, reward double")
+    moves = [(str(origin), str(target), chances[origin, target]) for origin, target in np.argwhere(chances)]
+    solved = solve_walks(states, frame(spark, moves, "origin string, target string, chance double"))
+    assert_same_rows(solved, zip(map(str, range(9)), visits @ rewards, visits.diagonal()))
+
+
+def test_every_key_larger_than_a_shuffle_partition_is_hot_however_many_there_are(spark, setting):
+    rows = spark.range(1100 * 50_000).select((F.col("id") % 1100).alias("key"))
+    assert not find_hot_keys(rows, ["key"])
+    setting("spark.sql.shuffle.partitions", "3000")
+    assert len(find_hot_keys(rows, ["key"]).pieces_by_hash) == 1100
+
+
+def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, many_partitions, setting):
+    setting(BROADCAST_SETTING, "1000")
+    plans = [final_plan(join_lookup(spark.range(9), spark.range(size), ["id"])) for size in (10, 100)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
+def test_adaptive_execution_splits_a_join_between_two_groupings(spark, many_partitions, setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    rows = spark.range(50_000).select("id", F.least("id", F.lit(100)).alias("key"))
+    joined = splittable_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count")
+    assert "skew=true" in final_plan(joined)
