@@ -1,19 +1,19 @@
 """How likely a user is to click a campaign soon after first seeing it.
 
-A logistic regression blends the smoothed click rates of the user, campaign, card and platform. For
-training, an example's rates come from the other folds, so that its own outcome can't leak into them.
+A logistic regression blends the smoothed click rates of the user, campaign, card and platform with how
+many cards the user has been sent. For training, an example's rates come from the other folds, so that its
+own outcome can't leak into them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import DAY, first_time
-from reachmart.functions.identifiers import known_and_timed
-from reachmart.marts.campaigns import campaign_touches
+from reachmart.functions.clock import DAY
+from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.models.fitting import CUTOFF, fit_chance
-from reachmart.operators.skew import find_hot_keys, salted_join, with_group_aggregates
-from reachmart.session import in_parallel, materialize
-from reachmart.sources.feeds import REACH_FEEDS, Feeds, read_feeds
+from reachmart.operators.skew import splittable_join
+from reachmart.session import materialize
+from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, read_feeds
 
 CLICK_WITHIN = DAY
 TRAITS = ("user_id", "campaign_id", "content_card_id", "platform")
@@ -27,21 +27,17 @@ _PAIR = ["user_id", "campaign_id"]
 
 def first_views(feeds: Feeds, within: int = CLICK_WITHIN) -> DataFrame:
     """Each user's first impression of each campaign, and whether they ``clicked`` it ``within`` seconds."""
-    touches = campaign_touches(feeds, "time", "content_card_id", F.lower(F.trim("platform")).alias("platform"))
-    is_view, wait = ~F.col("clicked"), F.col("time") - F.col("seen_at")
-    return (
-        with_group_aggregates(touches.where(known_and_timed("user_id")), _PAIR, {"seen_at": first_time(is_view)})
-        .where(wait.between(0, within))
-        .groupBy(*_PAIR)
-        .agg(
-            F.min(F.when(is_view, F.struct("time", "content_card_id", "platform"))).alias("first"),
-            F.bool_or("clicked").alias("clicked"),
-        )
-        .select(*_PAIR, "first.*", "clicked")
-    )
+    usable = known_and_timed(*_PAIR)
+    view = F.struct("time", "content_card_id", F.lower(F.trim("platform")).alias("platform"))
+    firsts = materialize(feeds[IMPRESSIONS].where(usable).groupBy(*_PAIR).agg(F.min(view).alias("first")))
+    clicks = splittable_join(feeds[CLICKS].where(usable).select(*_PAIR, "time"), firsts, _PAIR)
+    answered = clicks.where((F.col("time") - F.col("first.time")).between(0, within)).groupBy(*_PAIR).count()
+    return firsts.join(answered, _PAIR, "left").select(*_PAIR, "first.*", F.isnotnull("count").alias("clicked"))
 
 
-def score_first_views(views: DataFrame, cutoff: int = CUTOFF, within: int = CLICK_WITHIN) -> DataFrame:
+def score_first_views(
+    views: DataFrame, sends: DataFrame, cutoff: int = CUTOFF, within: int = CLICK_WITHIN
+) -> DataFrame:
     """Score the first views from the cutoff on, learning from those whose outcome was settled before it."""
     is_settled, is_new = F.col("time") + within < cutoff, F.col("time") >= cutoff
     fold = F.when(is_settled, F.pmod(F.hash(*_PAIR), FOLDS))
@@ -49,12 +45,12 @@ def score_first_views(views: DataFrame, cutoff: int = CUTOFF, within: int = CLIC
     history = views.where(is_settled)
     (overall,) = history.agg((F.count_if("clicked") + 1) / (F.count("*") + 2)).first()
 
-    described = views
-    hot_keys = in_parallel(views.sparkSession, lambda trait: find_hot_keys(views, [trait]), TRAITS)
-    for trait, hot in zip(TRAITS, hot_keys):
-        tallied = salted_join(described, _tallies(history, trait), [trait], "left", hot)
+    sent = sends.where(known_and_timed(*_PAIR) & ~is_new).groupBy("user_id").agg(F.count("*").alias("sends"))
+    described = splittable_join(views, sent, ["user_id"], "left").withColumn("contact", F.log1p(F.zeroifnull("sends")))
+    for trait in TRAITS:
+        tallied = splittable_join(described, _tallies(history.where(known(trait)), trait), [trait], "left")
         described = tallied.withColumns(_trait_features(trait, overall)).drop("views", "clicks")
-    features = [*(f"{trait}_odds" for trait in TRAITS), "user_id_experience"]
+    features = [*(f"{trait}_odds" for trait in TRAITS), "user_id_experience", "contact"]
     described = materialize(described.select(*_PAIR, "time", "clicked", *features))
 
     chance = fit_chance(described.where(is_settled), list(map(F.col, features)), F.col("clicked"))
@@ -83,4 +79,5 @@ def _trait_features(trait: str, overall: float) -> dict[str, Column]:
 
 def click_prediction(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
     """Learn how likely a user is to click a campaign within a day of first seeing it."""
-    return score_first_views(first_views(read_feeds(spark, source, REACH_FEEDS)), cutoff)
+    feeds = read_feeds(spark, source, CARD_FEEDS)
+    return score_first_views(first_views(feeds), feeds[SENDS], cutoff)

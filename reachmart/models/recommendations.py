@@ -1,27 +1,27 @@
 """Which campaigns to offer each user next.
 
 A campaign's score is its *trend*, a count of its clickers that fades with age, times the best *lift*
-it gets from the user's latest campaigns. Lift says how much more often than by chance users took up
+it gets from any campaign the user has clicked. Lift says how much more often than by chance users took up
 two campaigns one after the other, so learning it is linear in the clicks.
 
-Each campaign, and the trend on its own, thus defines a ranked list. A user who has clicked k
-campaigns finds their best n new ones within the first k + n places of their lists. The result is
-the exact top n of the model, although no user is ever scored against all campaigns.
+Each campaign, and the trend on its own, thus defines a ranked list. A user's best n campaigns are among
+the first n of each of their lists that they haven't clicked. So the top of every list is read, and the rest
+only where that held too few. The result is the exact top n of the model, although no user is scored
+against all campaigns, and even one who has clicked everything costs no more than the lists are long.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import DAY
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.models.fitting import CUTOFF
 from reachmart.operators.scans import with_row_number
-from reachmart.operators.skew import salted_join
+from reachmart.operators.skew import splittable_join
 from reachmart.session import materialize
 from reachmart.sources.feeds import CLICKS, read_feed, union_all
 
 OFFERS = 5
-LATEST_CAMPAIGNS = 3
 TREND_HALF_LIFE = 5 * DAY
 
 # What a click still counts for once it has faded, so that dormant campaigns rank by their past reach.
@@ -76,20 +76,25 @@ def ranked_lists(histories: DataFrame, cutoff: int) -> DataFrame:
 def recommend(clicks: DataFrame, cutoff: int = CUTOFF, offers: int = OFFERS) -> DataFrame:
     """For each user who clicked before the cutoff, the best campaigns that only others have clicked."""
     histories = materialize(click_histories(clicks, cutoff))
-    seeds = union_all(
-        [
-            histories.where(F.col("recency") <= LATEST_CAMPAIGNS).withColumnRenamed("campaign_id", "seed"),
-            histories.where(F.col("recency") == 1),
-        ]
-    )
-    ranks = F.explode(F.sequence(F.lit(1), F.col("campaigns_clicked") + offers))
-    wanted = seeds.select("user_id", F.struct("seed").alias("seed"), ranks.alias("rank"))
+    lists = materialize(ranked_lists(histories, cutoff))
+    seeds = union_all([histories.withColumnRenamed("campaign_id", "seed"), histories.where(F.col("recency") == 1)])
+    seeds = seeds.select("user_id", F.struct("seed").alias("seed"), "campaigns_clicked")
+
+    def unclicked(wanted: DataFrame, first: int, last: Column) -> DataFrame:
+        places = wanted.select("user_id", "seed", F.explode(F.sequence(F.lit(first), last.cast("long"))).alias("rank"))
+        return splittable_join(places, lists, ["seed", "rank"]).join(histories, _PAIR, "left_anti")
+
+    depth = 2 * offers
+    tops = materialize(unclicked(seeds, 1, F.lit(depth)))
+    sufficient = tops.groupBy("user_id", "seed").count().where(F.col("count") >= offers)
+    longer = lists.groupBy("seed").agg(F.max("rank").alias("length")).where(F.col("length") > depth)
+    lacking = splittable_join(seeds.join(sufficient, ["user_id", "seed"], "left_anti"), longer, ["seed"])
+    rests = unclicked(lacking, depth + 1, F.least("length", F.col("campaigns_clicked") + offers))
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "campaign_id"))
     return (
-        salted_join(wanted, ranked_lists(histories, cutoff), ["seed", "rank"])
+        tops.unionByName(rests)
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
-        .join(histories, _PAIR, "left_anti")
         .select("user_id", place.alias("place"), "campaign_id", "score")
         .where(F.col("place") <= offers)
     )

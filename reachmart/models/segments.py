@@ -1,7 +1,7 @@
 """Behavioural segments: k-means on the logarithms of the user mart's counts.
 
-The users are first aggregated into the cells of a fine grid, so the many passes of k-means run over
-weighted cells, whose number hardly grows with the users. One last pass assigns every user.
+Users with equal counts are first aggregated, so the many passes of k-means run over the distinct points,
+each weighted by its users. One last pass assigns every user.
 """
 
 import numpy as np
@@ -16,10 +16,7 @@ from reachmart.session import in_parallel, materialize
 from reachmart.sources.feeds import USER_MART_FEEDS, read_feeds
 
 SEGMENTS = 5
-GRID_STEP = 0.1
-
-# Users who fill fewer cells than this are too alike for the grid, and their exact points are used.
-FEWEST_CELLS = 200
+TOLERANCE = 0.01
 
 # k-means finds only a local optimum, so the best of several starts is kept.
 STARTS = 4
@@ -35,21 +32,14 @@ def segment_users(user_mart: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
-def _weighted_cells(users: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    centroid = array_to_vector(F.array(*map(F.avg, point)))
-    cells = users.groupBy(*cell).agg(centroid.alias("features"), F.count("*").alias("users"))
-    return materialize(cells.select("features", "users"))
-
-
 def _fit_centres(users: DataFrame, point: list[Column], segments: int) -> list[np.ndarray]:
-    cells = _weighted_cells(users, point, [F.floor(axis / GRID_STEP) for axis in point])
-    if cells.count() < FEWEST_CELLS:
-        cells = _weighted_cells(users, point, point)
-        if len(few := cells.take(segments + 1)) <= segments:
-            return [cell.features.toArray() for cell in few] or [np.zeros(len(point))]
+    distinct = users.groupBy(*(feed.label for feed in USER_MART_FEEDS)).count()
+    points = materialize(distinct.select(array_to_vector(F.array(*point)).alias("features"), "count"))
+    if len(few := points.take(segments + 1)) <= segments:
+        return [row.features.toArray() for row in few] or [np.zeros(len(point))]
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="users", seed=seed, maxIter=100, tol=GRID_STEP / 10).fit(cells)
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=TOLERANCE).fit(points)
 
     best = min(in_parallel(users.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
     return best.clusterCenters()

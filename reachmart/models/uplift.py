@@ -1,46 +1,55 @@
 """How many purchases each campaign caused, by coarsened exact matching (Iacus, King and Porro, 2012).
 
-Each week, the users seen in the four weeks before it are put into strata by how much they bought,
-engaged and were sent. Those who first get a campaign that week are compared with the users of their
-stratum who don't get it around then, on purchases in that week and the next.
+Each week, all users are put into strata by how much they bought, engaged and were sent in the four weeks
+before; dormant and new users form strata of their own. A stratum is split further, day by day, by who has
+bought earlier that week. Those who first get a campaign are compared with the users of their stratum who
+don't get it around then, on purchases from the send to the end of the next week. Controls start at the
+same moment: of their purchases on that day, the share that matches the rest of the day counts.
 
 A campaign's controls are never listed: their totals are the stratum's totals less its recipients'.
 The estimate is observational. It removes targeting on past activity, not on anything unrecorded,
 and campaigns that run together may each be credited with the same purchases.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import week_of
+from reachmart.analytics.revenue import sales
+from reachmart.functions.clock import DAY, day_of, week_of
 from reachmart.functions.identifiers import known_and_timed
+from reachmart.operators.as_of import as_of_join
 from reachmart.session import materialize
-from reachmart.sources.feeds import PURCHASES, SENDS, Feeds, read_feeds, rows_per_feed, stack
+from reachmart.sources.feeds import PURCHASES, SENDS, Feeds, is_from, read_feeds, rows_per_feed, stack, union_all
 
 HISTORY_WEEKS = 4
 OUTCOME_WEEKS = 2
 
-_CELL = ["week", "stratum"]
+_PAIR = ["campaign_id", "user_id"]
+_CELL = ["week", "weekday", "stratum", "has_bought"]
+_WEEKDAYS = range(7)
 
 
-def _to_nearby_weeks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Copy each key's weekly rows to every week for which they are history (``age`` above 0) or outcome.
+def _weekday() -> Column:
+    return F.dayofweek(day_of(F.col("time"))) - 1
 
-    The rows are brought together by key first, so that the copies can be grouped without a shuffle.
-    """
+
+def _to_nearby_weeks(rows: DataFrame) -> DataFrame:
+    """Copy weekly rows to every week for which they are history (``age`` above 0) or outcome."""
     ages = F.explode(F.sequence(F.lit(1 - OUTCOME_WEEKS), F.lit(HISTORY_WEEKS)))
-    return rows.repartition(*keys).withColumn("age", ages).withColumn("week", F.date_add("week", F.col("age") * 7))
+    return rows.withColumn("age", ages).withColumn("week", F.date_add("week", F.col("age") * 7))
 
 
-def user_panel(feeds: Feeds) -> DataFrame:
-    """``user_id, week, stratum, outcome`` for every user and week with some history before it."""
-    purchases = feeds[PURCHASES].select("event_id", "user_id", "time").distinct()
-    weekly = (
-        stack({**feeds, PURCHASES: purchases}, "user_id", "time")
+def user_panel(feeds: Feeds, weeks: list[str]) -> DataFrame:
+    """For every user and each of the ``weeks``: their ``stratum``, ``outcome`` and ``daily`` purchases that week."""
+    on_weekdays = (F.count_if(is_from(PURCHASES) & (_weekday() == day)).alias(f"day_{day}") for day in _WEEKDAYS)
+    weekly = materialize(
+        stack(feeds, "user_id", "time")
         .where(known_and_timed("user_id"))
         .groupBy("user_id", week_of(F.col("time")).alias("week"))
-        .agg(*rows_per_feed(feeds))
+        .agg(*rows_per_feed(feeds), *on_weekdays)
     )
+    every_week = F.explode(F.lit(weeks).cast("array<date>"))
+    everyone = weekly.groupBy("user_id").agg(F.min("week").alias("first_week")).withColumn("week", every_week)
     is_history = F.col("age") > 0
     engagement = F.col("impressions") + F.col("clicks") + F.col("behaviors")
 
@@ -51,57 +60,98 @@ def user_panel(feeds: Feeds) -> DataFrame:
         level(F.col("purchases"), 1).alias("buying"),
         level(engagement, 2).alias("engagement"),
         level(F.col("sends"), 2).alias("contact"),
-        F.bool_or((F.col("age") == 1) & (engagement > 0)).alias("was_just_active"),
+        (F.count_if((F.col("age") == 1) & (engagement > 0)) > 0).alias("was_just_active"),
+        (F.min("first_week") >= F.col("week")).alias("is_new"),
     )
-    outcome = F.sum(F.when(is_history, 0).otherwise(F.col("purchases")))
+    outcome = F.zeroifnull(F.sum(F.when(~is_history, F.col("purchases"))))
+    daily = F.array(*(F.zeroifnull(F.sum(F.when(F.col("age") == 0, F.col(f"day_{day}")))) for day in _WEEKDAYS))
     return (
-        _to_nearby_weeks(weekly, "user_id")
+        union_all([_to_nearby_weeks(weekly), everyone])
         .groupBy("user_id", "week")
-        .agg(stratum.alias("stratum"), outcome.alias("outcome"))
-        .where(F.isnotnull("stratum.buying"))
+        .agg(stratum.alias("stratum"), outcome.alias("outcome"), daily.alias("daily"))
+        .where(F.isnotnull("stratum.is_new"))
     )
 
 
 def exposures(sends: DataFrame) -> DataFrame:
-    """The weeks in which a user can't be a campaign's control; ``is_start`` marks that of the first send.
+    """The weeks in which a user can't be a campaign's control; that of the first send has its ``time``.
 
     A user who gets the campaign again after more than the history's length starts anew.
     """
-    pair = ("campaign_id", "user_id")
-    weekly = sends.where(known_and_timed(*pair)).select(*pair, week_of(F.col("time")).alias("week")).distinct()
-    return _to_nearby_weeks(weekly, *pair).groupBy(*pair, "week").agg((F.max("age") == 0).alias("is_start"))
+    weekly = sends.where(known_and_timed(*_PAIR)).groupBy(*_PAIR, week_of(F.col("time")).alias("week"))
+    # The rows are brought together by pair first, so that their copies can be grouped without a shuffle.
+    nearby = _to_nearby_weeks(weekly.agg(F.min("time").alias("time")).repartition(*_PAIR))
+    return nearby.groupBy(*_PAIR, "week").agg(F.when(F.max("age") == 0, F.min("time")).alias("time"))
+
+
+def _days() -> Column:
+    """A panel row as seen from each weekday: whether the user ``has_bought``, and purchases ``today`` and ``later``."""
+    days, earlier = [], F.lit(0)
+    for day in _WEEKDAYS:
+        today = F.col("daily")[day]
+        later = F.col("outcome") - earlier - today
+        fields = {"weekday": F.lit(day), "has_bought": earlier > 0, "today": today, "later": later}
+        days.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        earlier += today
+    return F.array(*days)
+
+
+def _daily_totals(panel: DataFrame, name: str, *keys: str) -> DataFrame:
+    totals = F.struct(
+        F.count("*").alias("users"),
+        F.sum("today").alias("today"),
+        F.sum("later").alias("later"),
+        F.var_samp(F.col("today") + F.col("later")).alias("variance"),
+    )
+    return panel.select(*keys, "week", "stratum", F.inline(_days())).groupBy(*keys, *_CELL).agg(totals.alias(name))
 
 
-def _totals(condition: Column) -> Column:
-    return F.struct(F.count_if(condition).alias("users"), F.sum(F.when(condition, F.col("outcome"))).alias("total"))
+def _treated_cells(exposed: DataFrame, bought: DataFrame) -> DataFrame:
+    """Per campaign and cell: the ``treated``, their purchases since the send, and how much of its day was left."""
+    day = F.floor(F.col("time") / DAY).alias("day")
+    backwards = Window.partitionBy("user_id", "day").orderBy(F.desc("time"))
+    seconds = bought.groupBy("user_id", day, "time").count()
+    remaining = seconds.select("user_id", "day", "time", F.sum("count").over(backwards).alias("purchases"))
+    starts = exposed.where(F.isnotnull("time")).select("*", day, _days()[_weekday()].alias("start"))
+    return (
+        as_of_join(starts, remaining, ["user_id", "day"], forward=True)
+        .select("*", "start.*")
+        .groupBy("campaign_id", *_CELL)
+        .agg(
+            F.count("*").alias("treated"),
+            F.sum(F.zeroifnull("match.purchases") + F.col("later")).alias("observed"),
+            F.sum(1 - F.col("time") % DAY / DAY).alias("days_left"),
+        )
+    )
 
 
 def estimate_uplift(feeds: Feeds) -> DataFrame:
     """Per campaign: its matched recipients' purchases, what their controls suggest, and the difference.
 
-    Recipients are unmatched if they have no history or their stratum has no control left.
+    Recipients are unmatched only if their stratum has no control left. Refunds and redeliveries don't count.
     """
-    panel = materialize(user_panel(feeds))
-    strata = panel.groupBy(*_CELL).agg(_totals(F.lit(True)).alias("everyone"), F.var_samp("outcome").alias("variance"))
+    bought, sent = sales(feeds[PURCHASES]), feeds[SENDS].where(known_and_timed(*_PAIR))
+    weeks = [week for (week,) in sent.select(week_of(F.col("time")).cast("string")).distinct().collect()]
+    panel = materialize(user_panel({**feeds, PURCHASES: bought}, weeks))
+    exposed = materialize(exposures(sent).join(panel, ["user_id", "week"]))
     cells = (
-        exposures(feeds[SENDS])
-        .join(panel, ["user_id", "week"], "left")
-        .groupBy("campaign_id", *_CELL)
-        .agg(_totals(F.col("is_start")).alias("treated"), _totals(F.lit(True)).alias("exposed"))
-        .where(F.col("treated.users") > 0)
-        .join(strata, _CELL, "left")
+        _treated_cells(exposed, bought)
+        .join(_daily_totals(exposed, "exposed", "campaign_id"), ["campaign_id", *_CELL])
+        .join(_daily_totals(panel, "everyone"), _CELL)
+    )
+    controls, today, later = (
+        F.col(f"everyone.{name}") - F.col(f"exposed.{name}") for name in ("users", "today", "later")
     )
-    treated = F.col("treated.users")
-    controls = F.nullifzero(F.col("everyone.users") - F.col("exposed.users"))
-    control_mean = (F.col("everyone.total") - F.col("exposed.total")) / controls
-    observed, expected = F.sum(F.when(controls.isNotNull(), F.col("treated.total"))), F.sum(treated * control_mean)
+    treated, controls = F.col("treated"), F.nullifzero(controls)
+    observed = F.sum(F.when(controls.isNotNull(), F.col("observed")))
+    expected = F.sum((F.col("days_left") * today + treated * later) / controls)
     return cells.groupBy("campaign_id").agg(
         F.sum(treated).alias("recipients"),
         F.sum(F.when(controls.isNotNull(), treated).otherwise(0)).alias("matched_recipients"),
         observed.alias("observed_purchases"),
         expected.alias("expected_purchases"),
         (observed - expected).alias("incremental_purchases"),
-        F.sqrt(F.sum(treated * (1 + treated / controls) * F.col("variance"))).alias("standard_error"),
+        F.sqrt(F.sum(treated * (1 + treated / controls) * F.col("everyone.variance"))).alias("standard_error"),
     )
 
 
