@@ -84,8 +84,9 @@ def retargeting_audience(
     spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the export of users who saw a campaign repeatedly but neither clicked nor bought, and return it."""
-    export = open_environment(spark, environment, warehouse).processed.table(RETARGETING_EXPORT)
-    return export.replace(unmoved_viewers(read_feeds(spark, source, (*REACH_FEEDS, PURCHASES)))).read()
+    exports = open_environment(spark, environment, warehouse).exports
+    exports.replace({RETARGETING_EXPORT: unmoved_viewers(read_feeds(spark, source, (*REACH_FEEDS, PURCHASES)))})
+    return exports.read(RETARGETING_EXPORT)
 
 
 def send_cap_breaches(spark: SparkSession, source: str) -> DataFrame:

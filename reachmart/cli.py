@@ -9,8 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmart.jobs import JOBS
+from reachmart.plans.refresh import MART_FEEDS
 from reachmart.session import build_session
-from reachmart.sources.warehouse import LOCAL, NAMESPACE_PREFIXES, Warehouse, open_environment
+from reachmart.sources.feeds import ALL_FEEDS, feed_location
+from reachmart.sources.warehouse import LOCAL, NAMESPACE_PREFIXES, Warehouse, open_environment, superseded
 from reachmart.streaming.runner import Pace
 
 PREVIEW_ROWS = 50
@@ -20,6 +22,7 @@ _OPTIONS = {
     "environment": {"choices": list(NAMESPACE_PREFIXES), "help": f"where to write (default: {LOCAL})"},
     "raw": {"help": "the namespace for the landed feeds (default: the environment's)"},
     "processed": {"help": "the namespace for the mart (default: the environment's)"},
+    "marts": {"nargs": "+", "choices": list(MART_FEEDS), "help": "the marts to build (default: both)"},
     "run_id": {"help": "the name under which the run's metrics are kept (default: today)"},
     "runs": {"nargs": "+", "metavar": "SUNDAY", "help": "the runs to rebuild, as ISO dates (default: all)"},
     "last_refresh": {"type": datetime.fromisoformat, "help": "the UTC moment to start the rehearsal from"},
@@ -36,9 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_job_arguments(commands.add_parser(name, help=summary, description=description), job)
-    superseded = commands.add_parser("superseded", help="List the folders that no table of an environment uses.")
-    superseded.add_argument("warehouse", help="the folder that holds the environments")
-    superseded.add_argument("--environment", default=LOCAL, choices=list(NAMESPACE_PREFIXES))
+    listing = commands.add_parser("superseded", help="List the folders that no table of an environment uses.")
+    listing.add_argument("warehouse", help="the folder that holds the environments")
+    listing.add_argument("--environment", default=LOCAL, choices=list(NAMESPACE_PREFIXES))
     return parser
 
 
@@ -46,6 +49,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     parameters = inspect.signature(job).parameters
     if "source" in parameters:
         command.add_argument("source", help="a folder of <feed>.parquet, or catalog:<database>")
+        for feed in ALL_FEEDS:
+            where = "this feed's own Parquet location or catalog:<table> (default: in the source)"
+            command.add_argument(f"--{feed.name.replace('_', '-')}", metavar="LOCATION", help=where)
     command.add_argument("--output", help="a new folder for the result as Parquet (default: print its first rows)")
     for name, settings in _OPTIONS.items():
         if name in parameters:
@@ -60,6 +66,8 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in ("source", *_OPTIONS)}
+    if elsewhere := {feed.name: where for feed in ALL_FEEDS if (where := getattr(arguments, feed.name, None))}:
+        options["source"] = {feed.name: feed_location(arguments.source, feed) for feed in ALL_FEEDS} | elsewhere
     if "warehouse" in arguments:
         options["warehouse"] = Warehouse(arguments.warehouse, arguments.catalog)
     if "every" in arguments:
@@ -73,9 +81,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _list_superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     environment = open_environment(spark, arguments.environment, Warehouse(arguments.warehouse))
-    for table in environment.raw.tables() + environment.processed.tables():
-        for folder in table.superseded_folders():
-            print(folder)
+    for folder in superseded(environment.stores()):
+        print(folder)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -14,6 +14,7 @@ from reachmart.operators.scaling import min_max_scale
 from reachmart.sources.feeds import CLICKS, REACH_FEEDS, Feeds, is_from, pick, read_feeds, stack
 
 CAMPAIGN_MART = "campaign_popularity"
+CAMPAIGN_AUDIENCE = "campaign_audience"
 REACH_COLUMNS = ["num_clicks", "num_impressions"]
 
 # What one clicking and one viewing user add to the score, and the range it is published in.
@@ -43,6 +44,11 @@ def reach(touches: DataFrame, keys: Sequence[str] = ("campaign_id",)) -> DataFra
     return count_reach(touches.select(*keys, "user_id", "clicked").distinct(), keys)
 
 
+def add_reach(counts: DataFrame) -> DataFrame:
+    """Sum each campaign's reach counts, given that no user is in two of them."""
+    return counts.groupBy("campaign_id").agg(*(F.sum(column).alias(column) for column in REACH_COLUMNS))
+
+
 def with_popularity(
     counts: DataFrame, click_weight: int = CLICK_WEIGHT, impression_weight: int = IMPRESSION_WEIGHT
 ) -> DataFrame:

@@ -13,6 +13,12 @@ from reachmart.sources.feeds import USER_MART_FEEDS, Feeds, is_from, pick, read_
 USER_MART = "agg_user_events"
 COUNT_COLUMNS = [feed.count_column for feed in USER_MART_FEEDS]
 
+# What ``add_up`` does, as the query that a stored mart folds its appended counts with.
+ADD_UP_SQL = f"""
+    SELECT user_id, {", ".join(f"sum({column}) AS {column}" for column in COUNT_COLUMNS)} FROM {{rows}}
+    GROUP BY user_id, {", ".join(f"user_id IS NULL AND {column} IS NULL" for column in COUNT_COLUMNS)}
+"""
+
 
 def unit_counts(feeds: Feeds) -> DataFrame:
     """One mart-shaped row per event, with 1 in its own feed's column and null in the others."""

@@ -7,7 +7,7 @@ events the user has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import MINUTE
@@ -21,22 +21,25 @@ def activity_spans(events: DataFrame, counters: Sequence[Column], gap: int = SES
     return slots.agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"), *counters).drop("_slot")
 
 
-def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Join a user's spans that overlap or lie at most ``gap`` seconds apart, adding up their counters.
+def merge_spans_sql(counters: Sequence[str], gap: int = SESSION_GAP) -> str:
+    """A query over ``{rows}`` that joins a user's spans at most ``gap`` seconds apart and adds up their counters.
 
-    Sessions are spans themselves, so stored sessions can be merged with those of late events.
+    Sessions are spans themselves, so a stored table can fold those of late events into its own with it.
     """
-    counters = [column for column in spans.columns if column not in ("user_id", "session_start", "session_end")]
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
-    latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("_pause", F.col("session_start") - latest_end)
-        .withColumn("_session", F.count_if(F.col("_pause") > gap).over(in_order))
-        .groupBy("user_id", "_session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *(F.sum(counter).alias(counter) for counter in counters),
+    totals = "".join(f", sum({counter}) AS {counter}" for counter in counters)
+    in_order = "PARTITION BY user_id ORDER BY session_start"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"""
+        SELECT user_id, min(session_start) AS session_start, max(session_end) AS session_end{totals}
+        FROM (
+            SELECT *, count_if(pause > {gap}) OVER ({in_order}) AS session
+            FROM (SELECT *, session_start - max(session_end) OVER ({in_order} {earlier}) AS pause FROM {{rows}})
         )
-        .drop("_session")
-    )
+        GROUP BY user_id, session
+    """
+
+
+def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Turn spans into sessions; see ``merge_spans_sql``."""
+    counters = [column for column in spans.columns if column not in ("user_id", "session_start", "session_end")]
+    return spans.sparkSession.sql(merge_spans_sql(counters, gap), rows=spans)

@@ -1,25 +1,29 @@
 """Erasing users who deleted their accounts from every table of an environment.
 
-Tables are replaced, not edited, so the erased rows stay on disk in superseded folders until those are
-purged; ``python -m reachmart superseded`` lists them. The checkpoints of streams aren't changed.
+Their ids go into a register that every later write to the environment consults, so no refresh, merge,
+stream or export brings them back. The tables are then replaced without them. Superseded folders that this
+run wrote are removed; those of earlier runs are reported, and the erasure is complete once the operator
+has purged them (``python -m reachmart superseded``). The checkpoints of streams aren't changed.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachmart.functions.identifiers import known
-from reachmart.operators.skew import salted_join
-from reachmart.plans.refresh import count_rows, publish_campaign_mart, read_tables, rebuild_tables
-from reachmart.session import in_parallel
+from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART, count_reach, score
+from reachmart.operators.skew import fits_broadcast
+from reachmart.plans.refresh import count_rows, publish_campaign_mart, rebuild_tables, refreshed_tables
+from reachmart.session import in_parallel, materialize
 from reachmart.sources.feeds import BEHAVIORS, read_feed, read_feeds
-from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, open_environment
+from reachmart.sources.tables import Table, no_rows
+from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, is_personal, open_environment, purge
 
-ERASED_USERS = "erased_users"
 DELETION_EVENT = "account_deleted"
 
-# A list of erased ids up to this size is broadcast, which spares the tables a shuffle.
-BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD = 32
+logger = logging.getLogger(__name__)
 
 
 def deleted_accounts(behaviors: DataFrame) -> DataFrame:
@@ -27,40 +31,47 @@ def deleted_accounts(behaviors: DataFrame) -> DataFrame:
     return behaviors.where((F.col("event_name") == DELETION_EVENT) & known("user_id")).select("user_id")
 
 
-def erase_users(users: DataFrame, environment: Environment) -> None:
-    """Remove ``users``, and those erased earlier, from all tables with a ``user_id``, and rescore the campaigns.
+def erase_users(users: DataFrame, environment: Environment) -> list[str]:
+    """Remove ``users``, and those erased earlier, from all tables and exports, and rescore the campaigns.
 
-    The list is stored first and every later step only removes rows, so a stopped run can be repeated.
+    Returns the superseded folders that are left to purge. The list of users is stored first and every later
+    step only removes rows, so a stopped run can be repeated. Streams and merges go on where they were.
     """
-    raw, processed = environment.raw, environment.processed
-    register = processed.table(ERASED_USERS)
+    spark, raw, processed, exports = environment.spark, environment.raw, environment.processed, environment.exports
+    register = Table(spark, processed.erased_users)
     everyone = register.read().unionByName(users) if register.exists else users
-    erased = register.replace(everyone.distinct()).read()
-    (list_bytes,) = erased.agg(F.zeroifnull(F.sum(F.octet_length("user_id") + _ROW_OVERHEAD))).first()
-    is_small = list_bytes <= BROADCAST_BYTES
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        if is_small:
-            return rows.join(F.broadcast(erased), "user_id", "left_anti")
-        return salted_join(rows, erased, ["user_id"], "left_anti")
+    shuffles = not fits_broadcast(register.replace(everyone.distinct()).read())
 
     tables = [table for table in raw.tables() + processed.tables() if table.location != register.location]
-    personal = [table for table in tables if table.exists and "user_id" in map(str.lower, table.schema.names)]
-    in_parallel(environment.spark, lambda table: table.retain(survivors, rebalance=not is_small), personal)
-    publish_campaign_mart(raw, processed, must_scale=False)
+    personal = [table for table in tables if table.exists and is_personal(table.schema.names)]
+    in_parallel(spark, lambda table: table.rewrite(processed.without_erased, rebalance=shuffles), personal)
+    exports.replace({name: rows for name in exports.names() if is_personal((rows := exports.read(name)).columns)})
+
+    mart, audience = processed.table(CAMPAIGN_MART), processed.table(CAMPAIGN_AUDIENCE)
+    if mart.progress:
+        mart.replace(score(count_reach(audience.read())), audience.progress)
+    elif mart.exists:
+        publish_campaign_mart(raw, processed, must_scale=False)
+
+    if left := purge(environment.stores()):
+        logger.warning("%d superseded folders of earlier runs may still hold erased users", len(left))
+    return left
 
 
 def erase_deleted_accounts(
     spark: SparkSession, source: str, warehouse: Warehouse, environment: str = LOCAL
 ) -> DataFrame:
-    """Erase the deleted accounts from an environment's published tables, and report what each table lost.
-
-    A full refresh lands whatever the feeds still hold, so schedule this after each one.
-    """
+    """Erase the deleted accounts from an environment for good, and report what its raw tables and marts lost."""
     target = open_environment(spark, environment, warehouse)
-    before = count_rows(read_tables(target), "rows_before")
+
+    def sizes(count_name: str) -> DataFrame:
+        if not (tables := {name: table.read() for name, table in refreshed_tables(target).items() if table.exists}):
+            return no_rows(spark, StructType.fromDDL(f"table_name string, {count_name} long"))
+        return count_rows(tables, count_name)
+
+    before = materialize(sizes("rows_before"))
     erase_users(deleted_accounts(read_feed(spark, source, BEHAVIORS)), target)
-    return before.join(count_rows(read_tables(target), "rows_after"), "table_name")
+    return before.join(sizes("rows_after"), "table_name")
 
 
 def user_erasure(

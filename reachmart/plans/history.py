@@ -33,6 +33,7 @@ from reachmart.sources.tables import Partitioning, Table
 from reachmart.sources.warehouse import LOCAL, Namespace, Warehouse, open_environment
 
 RUN_METRICS = "run_metrics"
+RUN_TABLE_SIZES = "run_table_sizes"
 CAMPAIGN_SNAPSHOTS = "campaign_popularity_snapshots"
 USER_VERSIONS = "agg_user_events_versions"
 
@@ -122,9 +123,9 @@ def metrics_by_run(feeds: Feeds, runs: Sequence[str]) -> DataFrame:
     return by_run.select(F.col("run").cast("string").alias("run_id"), F.inline(F.array(*named)))
 
 
-def record_metrics(metrics: DataFrame, run_ids: Sequence[str], processed: Namespace) -> Table:
+def record_metrics(metrics: DataFrame, run_ids: Sequence[str], processed: Namespace, table: str = RUN_METRICS) -> Table:
     """Store the metrics of some runs in place of their earlier ones, keeping those of all other runs."""
-    history = processed.table(RUN_METRICS, Partitioning("run", F.col("run_id")))
+    history = processed.table(table, Partitioning("run", F.col("run_id")))
     return history.replace_partitions(run_ids, metrics.select("run_id", "step", "metric", "value"))
 
 

@@ -1,117 +1,92 @@
-"""Incremental loads: bringing a stored table up to date from the rows loaded since its last run.
+"""Incremental loads: bringing stored tables up to date from the deliveries that they haven't had yet.
 
-A table records the newest ``loaded_at`` it holds of each feed, in the same step that publishes the
-rows. A retry therefore finds nothing new, and a failed run has changed nothing. A table without such
-marks is built from everything. Rows that have no ``loaded_at`` belong to that first build; feeds that
-keep delivering such rows, or that backdate their loads, are better served by the streaming jobs.
+All tables follow one ledger (see ``sources.arrivals``), so after a run they hold the same rows, whatever
+load times those carry. What is shuffled and written grows with the new rows and not with the history.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import event_day
-from reachmart.marts.campaigns import CAMPAIGN_MART, campaign_touches, count_reach, score
-from reachmart.marts.users import USER_MART, add_up, unit_counts
+from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART, add_reach, campaign_touches, count_reach, score
+from reachmart.marts.users import ADD_UP_SQL, USER_MART, build_user_mart
+from reachmart.operators.skew import join_lookup
 from reachmart.plans.refresh import count_rows
-from reachmart.session import in_parallel
-from reachmart.sources.feeds import (
-    REACH_FEEDS,
-    USER_MART_FEEDS,
-    Feed,
-    Feeds,
-    narrow,
-    pick,
-    read_feeds,
-    require_columns,
-    stack,
-)
-from reachmart.sources.tables import Partitioning, Table
+from reachmart.session import in_parallel, materialize
+from reachmart.sources.arrivals import Arrivals, register_arrivals
+from reachmart.sources.feeds import REACH_FEEDS, USER_MART_FEEDS, Feed, Feeds, Source, narrow, require_columns
+from reachmart.sources.tables import Partitioning
 from reachmart.sources.warehouse import LOCAL, Namespace, Warehouse, open_environment
 
-CAMPAIGN_AUDIENCE = "campaign_audience"
-
-_MARKS = "loaded_through"
-
-
-@dataclass(frozen=True)
-class Increment:
-    """The rows that a table hasn't seen yet, and the progress to publish along with them."""
-
-    feeds: Feeds
-    progress: dict
-    is_first: bool
-
-
-def next_increment(feeds: Feeds, table: Table) -> Increment | None:
-    """Find what ``table`` lacks; None if it is up to date. The filters on ``loaded_at`` reach the scan."""
-    marks = table.progress.get(_MARKS)
-    unseen = {feed: rows if marks is None else rows.where(_after(marks.get(feed.name))) for feed, rows in feeds.items()}
-    newest = dict(stack(unseen, "loaded_at").dropna().groupBy("feed").agg(F.max("loaded_at").cast("string")).collect())
-    if marks is not None and not newest:
-        return None
-    # Rows that arrive while the job runs are left to the next run.
-    settled = {feed: rows.where(~_after(newest.get(feed.name))) for feed, rows in unseen.items()}
-    return Increment(settled, {_MARKS: (marks or {}) | newest}, is_first=marks is None)
-
 
-def _after(mark: str | None) -> Column:
-    timed = F.isnotnull("loaded_at")
-    return timed if mark is None else timed & (F.col("loaded_at") > F.lit(mark).cast("timestamp_ntz"))
+def load_new_rows(arrivals: Arrivals, raw: Namespace) -> Feeds:
+    """Append new rows to raw tables stored by event day, and return the stored tables.
 
-
-def load_new_rows(feeds: Feeds, raw: Namespace) -> Feeds:
-    """Append newly loaded rows to raw tables stored by event day, and return the stored tables.
-
-    A late row becomes a new file of its own day, so nothing that is already stored is rewritten.
-    Rows whose time isn't valid go to the day ``unknown``.
+    A late row becomes a new file of its own day. Rows whose time isn't valid go to the day ``unknown``.
     """
-    for feed, rows in feeds.items():
-        require_columns(feed, rows, (*feed.raw_columns, "loaded_at"))
+    _require_raw_columns(arrivals.feeds)
 
     def load(feed: Feed) -> DataFrame:
         table = raw.table(feed.raw_table, Partitioning("event_date", event_day()))
-        if increment := next_increment(pick(feeds, [feed]), table):
-            write = table.replace if increment.is_first else table.append
-            write(narrow(feed, increment.feeds[feed]), increment.progress)
+        if update := arrivals.update(table):
+            update.append(narrow(feed, arrivals.lacking(update, [feed])[feed]))
         return table.read()
 
-    return dict(zip(feeds, in_parallel(raw.spark, load, feeds)))
+    return dict(zip(arrivals.feeds, in_parallel(raw.spark, load, arrivals.feeds)))
 
 
-def merge_user_mart(feeds: Feeds, processed: Namespace) -> DataFrame:
-    """Add the counts of newly loaded rows to the stored user mart, and return it."""
+def merge_user_mart(arrivals: Arrivals, processed: Namespace) -> DataFrame:
+    """Append the counts of new rows to the stored user mart, which adds them up, and return it."""
     mart = processed.table(USER_MART)
-    if increment := next_increment(pick(feeds, USER_MART_FEEDS), mart):
-        counts = unit_counts(increment.feeds)
-        mart.replace(add_up(counts if increment.is_first else mart.read().unionByName(counts)), increment.progress)
+    if update := arrivals.update(mart):
+        update.append(build_user_mart(arrivals.lacking(update, USER_MART_FEEDS)), ADD_UP_SQL)
     return mart.read()
 
 
-def merge_campaign_mart(feeds: Feeds, processed: Namespace) -> DataFrame:
+def merge_campaign_mart(arrivals: Arrivals, processed: Namespace) -> DataFrame:
     """Add newly reached users to the stored campaign mart, rescale every campaign, and return it.
 
-    Distinct counts can't be added up, so the users behind them are kept in ``campaign_audience``.
-    The mart is counted from that table, which also repairs a run that stopped between the two writes.
+    Distinct counts can't simply be added up, so the users behind them are kept in ``campaign_audience``.
+    A mart that is out of step with that table, as after a stop between the two writes, is counted from it.
     """
     audience, mart = processed.table(CAMPAIGN_AUDIENCE), processed.table(CAMPAIGN_MART)
-    if increment := next_increment(pick(feeds, REACH_FEEDS), audience):
-        touches = campaign_touches(increment.feeds).distinct()
-        if increment.is_first:
-            audience.replace(touches, increment.progress)
+    was_in_step = mart.progress == audience.progress
+    if update := arrivals.update(audience):
+        touches = campaign_touches(arrivals.lacking(update, REACH_FEEDS)).distinct()
+        if update.is_first:
+            update.replace(touches)
         else:
-            audience.append(touches.exceptAll(audience.read()), increment.progress)
-    if mart.progress != audience.progress:
-        mart.replace(score(count_reach(audience.read())), audience.progress)
+            newcomers = materialize(_not_in(processed.without_erased(touches), audience.read()))
+            update.append(newcomers)
+            if was_in_step:
+                rescoring = arrivals.update(mart)
+                rescoring.replace(score(add_reach(rescoring.with_stored(count_reach(newcomers)))))
+    if recount := arrivals.update(mart):
+        recount.replace(score(count_reach(audience.read())))
     return mart.read()
 
 
 def incremental_refresh(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring all seven tables up to date from the rows loaded since the last run, and return their sizes."""
-    target, feeds = open_environment(spark, environment, warehouse), read_feeds(spark, source)
-    tables = {feed.raw_table: rows for feed, rows in load_new_rows(feeds, target.raw).items()}
-    marts = in_parallel(spark, lambda merge: merge(feeds, target.processed), (merge_user_mart, merge_campaign_mart))
-    return count_rows(tables | dict(zip((USER_MART, CAMPAIGN_MART), marts)))
+    """Bring all seven tables up to date from what was delivered since the last run, and return their sizes."""
+    target = open_environment(spark, environment, warehouse)
+    arrivals = register_arrivals(spark, source, target.raw)
+    _require_raw_columns(arrivals.feeds)
+    steps = {load_new_rows: target.raw, merge_user_mart: target.processed, merge_campaign_mart: target.processed}
+    landed, users, campaigns = in_parallel(spark, lambda step: step(arrivals, steps[step]), steps)
+    tables = {feed.raw_table: rows for feed, rows in landed.items()}
+    return count_rows(tables | {USER_MART: users, CAMPAIGN_MART: campaigns})
+
+
+def _require_raw_columns(feeds: Feeds) -> None:
+    for feed, rows in feeds.items():
+        require_columns(feed, rows, feed.raw_columns)
+
+
+def _not_in(touches: DataFrame, audience: DataFrame) -> DataFrame:
+    """The touches that the audience lacks. It is first cut down to them, in its scan if they are few."""
+    whole = F.struct(*touches.columns).alias("touch")
+    arrived = materialize(touches.select(whole))
+    known = join_lookup(audience.select(whole), arrived, ["touch"], "left_semi")
+    return arrived.join(known, "touch", "left_anti").select("touch.*")

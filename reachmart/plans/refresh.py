@@ -4,7 +4,7 @@ Every table is replaced on its own and in one step, so a stopped refresh is simp
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from reachmart.marts.campaigns import CAMPAIGN_MART, campaign_touches, reach, score, score_bounds
 from reachmart.marts.profiles import SEND_PROFILE_STEP, USER_MART_STEP, as_metrics, profile_sends, profile_user_mart
 from reachmart.marts.users import USER_MART, build_user_mart
-from reachmart.plans.history import record_metrics
+from reachmart.plans.history import RUN_METRICS, RUN_TABLE_SIZES, record_metrics
 from reachmart.plans.landing import land, read_landed
 from reachmart.session import in_parallel, materialize
-from reachmart.sources.feeds import ALL_FEEDS, REACH_FEEDS, SENDS, USER_MART_FEEDS, Feeds, read_feeds, union_all
+from reachmart.sources.feeds import ALL_FEEDS, REACH_FEEDS, SENDS, USER_MART_FEEDS, Feeds, Source, read_feeds, union_all
+from reachmart.sources.tables import MissingTableError, Table
 from reachmart.sources.warehouse import LOCAL, Environment, Namespace, Warehouse, open_environment
 
 TABLE_ROWS_STEP = "table_rows"
+MART_FEEDS = {USER_MART: USER_MART_FEEDS, CAMPAIGN_MART: REACH_FEEDS}
 
 logger = logging.getLogger(__name__)
 
@@ -45,19 +47,41 @@ def publish_campaign_mart(raw: Namespace, processed: Namespace, must_scale: bool
     return processed.table(CAMPAIGN_MART).replace(score(counts)).read()
 
 
+def publish_marts(
+    raw: Namespace, processed: Namespace, marts: Sequence[str] = tuple(MART_FEEDS), must_scale: bool = True
+) -> dict[str, DataFrame]:
+    """Rebuild either mart or both from the raw layer alone. A missing raw table fails before any write."""
+    if unknown := set(marts) - MART_FEEDS.keys():
+        raise ValueError(f"Unknown marts {sorted(unknown)}; choose from {', '.join(MART_FEEDS)}")
+    needed = sorted({feed.raw_table for mart in marts for feed in MART_FEEDS[mart]})
+    if missing := [name for name in needed if not raw.table(name).exists]:
+        raise MissingTableError(f"{raw.location} lacks {', '.join(missing)}")
+
+    def publish(mart: str) -> DataFrame:
+        if mart == USER_MART:
+            return publish_user_mart(raw, processed)
+        return publish_campaign_mart(raw, processed, must_scale)
+
+    return dict(zip(marts, in_parallel(raw.spark, publish, marts)))
+
+
 def rebuild_tables(feeds: Feeds, environment: Environment, must_scale: bool = True) -> None:
     """Replace an environment's five raw tables, and then both marts from those."""
-    raw, processed = environment.raw, environment.processed
-    land(feeds, raw)
-    marts = (lambda: publish_user_mart(raw, processed), lambda: publish_campaign_mart(raw, processed, must_scale))
-    in_parallel(environment.spark, lambda publish: publish(), marts)
+    land(feeds, environment.raw)
+    publish_marts(environment.raw, environment.processed, must_scale=must_scale)
     logger.info("Rebuilt the raw layer and both marts in %s", environment.name)
 
 
-def read_tables(environment: Environment) -> dict[str, DataFrame]:
+def refreshed_tables(environment: Environment) -> dict[str, Table]:
     """The seven tables that a refresh writes, by name."""
-    landed = {feed.raw_table: rows for feed, rows in read_landed(environment.raw, ALL_FEEDS).items()}
-    return landed | {mart: environment.processed.read(mart) for mart in (USER_MART, CAMPAIGN_MART)}
+    landed = {feed.raw_table: environment.raw.table(feed.raw_table) for feed in ALL_FEEDS}
+    return landed | {mart: environment.processed.table(mart) for mart in MART_FEEDS}
+
+
+def read_tables(environment: Environment) -> dict[str, DataFrame]:
+    """The rows of ``refreshed_tables``."""
+    tables = refreshed_tables(environment)
+    return dict(zip(tables, in_parallel(environment.spark, Table.read, tables.values())))
 
 
 def count_rows(tables: Mapping[str, DataFrame], count_name: str = "row_count") -> DataFrame:
@@ -72,15 +96,17 @@ def refresh(feeds: Feeds, environment: Environment, run_id: str) -> DataFrame:
     send_profile = profile_sends(feeds[SENDS])
     rebuild_tables(feeds, environment)
     tables = read_tables(environment)
-    metrics = union_all(
-        [
-            as_metrics(SEND_PROFILE_STEP, send_profile),
-            as_metrics(USER_MART_STEP, profile_user_mart(tables[USER_MART])),
-            count_rows(tables).toDF("metric", "value").withColumn("step", F.lit(TABLE_ROWS_STEP)),
-        ]
-    )
-    history = record_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id], environment.processed)
-    return history.read([run_id]).drop("run_id")
+    user_profile = profile_user_mart(tables[USER_MART])
+    metrics = {
+        RUN_METRICS: as_metrics(SEND_PROFILE_STEP, send_profile).union(as_metrics(USER_MART_STEP, user_profile)),
+        RUN_TABLE_SIZES: count_rows(tables).toDF("metric", "value").withColumn("step", F.lit(TABLE_ROWS_STEP)),
+    }
+
+    def record(table: str) -> DataFrame:
+        rows = metrics[table].withColumn("run_id", F.lit(run_id))
+        return record_metrics(rows, [run_id], environment.processed, table).read([run_id]).drop("run_id")
+
+    return union_all(in_parallel(environment.spark, record, metrics))
 
 
 def weekly_refresh(
@@ -126,11 +152,41 @@ def campaign_mart_publish(
     return publish_campaign_mart(target.raw, target.processed)
 
 
+def rebuild_marts(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    environment: str = LOCAL,
+    raw: str | None = None,
+    processed: str | None = None,
+    marts: Sequence[str] = tuple(MART_FEEDS),
+) -> DataFrame:
+    """Rebuild the marts from the raw layer as it stands, whichever job filled it, and return them together."""
+    target = open_environment(spark, environment, warehouse, raw, processed)
+    published = publish_marts(target.raw, target.processed, marts)
+    return union_all(rows.select(F.lit(mart).alias("table_name"), "*") for mart, rows in published.items())
+
+
+def refresh_and_export(
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Rebuild the seven tables, export them as plain Parquet folders, and count them as an outside reader would.
+
+    Each lies at ``<warehouse>/<dev or prod>_exports/<table>``, and none changes unless the whole run succeeds.
+    """
+    target = open_environment(spark, environment, warehouse)
+    rebuild_tables(read_feeds(spark, source), target)
+    target.exports.replace(tables := read_tables(target))
+    return materialize(count_rows(dict(zip(tables, in_parallel(spark, target.exports.read, tables)))))
+
+
 def user_mart_statistics(
     spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Profile an environment's published user mart, publishing it from ``source`` first if it has none."""
+    """Profile an environment's published user mart, which is only read and must exist.
+
+    Without a warehouse, the mart is first built from ``source`` in a scratch one.
+    """
     mart = open_environment(spark, environment, warehouse).processed.table(USER_MART)
-    if not mart.exists:
+    if warehouse is None:
         mart.replace(build_user_mart(read_feeds(spark, source, USER_MART_FEEDS)))
     return profile_user_mart(mart.read())

@@ -17,7 +17,8 @@ from reachmart.plans.incremental import load_new_rows, merge_campaign_mart, merg
 from reachmart.plans.landing import land
 from reachmart.plans.refresh import count_rows, publish_user_mart, read_tables, rebuild_tables
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import REACH_FEEDS, USER_MART_FEEDS, loaded_before, read_feeds, stack, union_all
+from reachmart.sources.arrivals import register_load_times
+from reachmart.sources.feeds import REACH_FEEDS, USER_MART_FEEDS, Feeds, loaded_before, read_feeds, stack, union_all
 from reachmart.sources.warehouse import LOCAL, PRODUCTION, Warehouse, open_environment
 
 LAST_REFRESH = datetime(2025, 3, 23)
@@ -39,8 +40,11 @@ def raw_layer_incremental_load(spark: SparkSession, source: str, last_refresh: d
     """Add the rows loaded since ``last_refresh`` to the raw layer, and count each event day before and after."""
     raw, feeds = open_environment(spark).raw, read_feeds(spark, source)
     day = event_day().alias("event_date")
-    before = stack(load_new_rows(loaded_before(feeds, last_refresh), raw), day, F.lit(False).alias("is_after"))
-    after = stack(load_new_rows(feeds, raw), day, F.lit(True).alias("is_after"))
+
+    def load(seen: Feeds, is_after: bool) -> DataFrame:
+        return stack(load_new_rows(register_load_times(seen, raw), raw), day, F.lit(is_after).alias("is_after"))
+
+    before, after = load(loaded_before(feeds, last_refresh), False), load(feeds, True)
     return (
         before.unionByName(after)
         .groupBy("feed", "event_date")
@@ -50,17 +54,17 @@ def raw_layer_incremental_load(spark: SparkSession, source: str, last_refresh: d
 
 def user_mart_upsert(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Merge the rows loaded since ``last_refresh`` into the user mart, and mark what changed."""
-    processed, feeds = open_environment(spark).processed, read_feeds(spark, source, USER_MART_FEEDS)
-    before = merge_user_mart(loaded_before(feeds, last_refresh), processed)
-    after = merge_user_mart(feeds, processed)
+    target, feeds = open_environment(spark), read_feeds(spark, source, USER_MART_FEEDS)
+    before = merge_user_mart(register_load_times(loaded_before(feeds, last_refresh), target.raw), target.processed)
+    after = merge_user_mart(register_load_times(feeds, target.raw), target.processed)
     return with_change(before, after, F.struct("user_id", anonymous_key()), COUNT_COLUMNS)
 
 
 def campaign_mart_upsert(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Merge the rows loaded since ``last_refresh`` into the campaign mart, and mark whose reach changed."""
-    processed, feeds = open_environment(spark).processed, read_feeds(spark, source, REACH_FEEDS)
-    before = merge_campaign_mart(loaded_before(feeds, last_refresh), processed)
-    after = merge_campaign_mart(feeds, processed)
+    target, feeds = open_environment(spark), read_feeds(spark, source, REACH_FEEDS)
+    before = merge_campaign_mart(register_load_times(loaded_before(feeds, last_refresh), target.raw), target.processed)
+    after = merge_campaign_mart(register_load_times(feeds, target.raw), target.processed)
     return with_change(before, after, F.col("campaign_id"), REACH_COLUMNS)
 
 

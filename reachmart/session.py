@@ -1,7 +1,6 @@
 """Session settings, the cluster's shared scratch folder, and running Spark actions side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +9,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reachmart.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -49,8 +50,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """Name an unused folder inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/reachmart-{uuid.uuid4().hex}"
+    """Name an unused folder inside the shared folder. It is removed when the application ends."""
+    return Folder(spark, shared_folder(spark).rstrip("/")).temporary_subfolder("reachmart-") + "/scratch"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The five source feeds: what they hold and how they are read.
 
-A *source* is either a folder holding ``<feed>.parquet`` for every feed, each a file or a folder of
-files, or ``catalog:<database>`` for feeds that are tables or views in the session's catalog.
+A *source* is a folder holding ``<feed>.parquet`` for every feed, each a file or a folder of files, or
+``catalog:<database>`` for feeds that are tables or views in the session's catalog. Feeds under other
+names or in several places are given as a mapping from each feed's name to its Parquet location or to
+``catalog:<table>``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,6 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -74,29 +77,50 @@ REACH_FEEDS = (IMPRESSIONS, CLICKS)
 ACTIVITY_FEEDS = (IMPRESSIONS, CLICKS, PURCHASES, BEHAVIORS)
 
 Feeds = Mapping[Feed, DataFrame]
+Source = str | Mapping[str, str]
 
 
-def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
+def feed_location(source: Source, feed: Feed) -> str:
+    """Where one feed lies: a Parquet location, or ``catalog:<table>``."""
+    if isinstance(source, str):
+        return f"{source}.{feed.name}" if source.startswith(CATALOG_PREFIX) else f"{source}/{feed.name}.parquet"
+    if feed.name not in source:
+        raise ValueError(f"The source names no table or location for {feed.name}")
+    return source[feed.name]
+
+
+def read_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     """Read one feed with the schema it really has, so that a missing column is an error and not a null."""
-    if source.startswith(CATALOG_PREFIX):
-        return spark.table(_catalog_name(source, feed))
-    return spark.read.parquet(f"{escape_glob(source)}/{feed.name}.parquet")
+    if (location := feed_location(source, feed)).startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    return spark.read.parquet(escape_glob(location))
 
 
-def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = ALL_FEEDS) -> Feeds:
+def read_feeds(spark: SparkSession, source: Source, feeds: Sequence[Feed] = ALL_FEEDS) -> Feeds:
     """Read several feeds, listing their files side by side."""
     return dict(zip(feeds, in_parallel(spark, lambda feed: read_feed(spark, source, feed), feeds)))
 
 
-def stream_feed(spark: SparkSession, source: str, feed: Feed, max_batch_bytes: int) -> DataFrame:
-    """Read one feed as a stream of arriving files, under its declared schema."""
+def stream_feed(spark: SparkSession, source: Source, feed: Feed, max_batch_bytes: int) -> DataFrame:
+    """Read one feed as a stream of arriving files, under its declared schema.
+
+    Columns that the files so far don't have are left out, so that using one is an error and not a null.
+    """
     reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    if source.startswith(CATALOG_PREFIX):
-        return reader.table(_catalog_name(source, feed)).to(feed.schema)
+    if (location := feed_location(source, feed)).startswith(CATALOG_PREFIX):
+        rows = reader.table(location.removeprefix(CATALOG_PREFIX))
+        return rows.to(_declared(feed, rows.columns))
+    try:
+        schema = _declared(feed, read_feed(spark, source, feed).columns)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        schema = feed.schema
     # By default Spark skips files whose modification time lags the newest by a week, as copied files' may.
-    reader = reader.option("maxFileAge", "36500d").schema(feed.schema)
+    reader = reader.option("maxFileAge", "36500d").schema(schema)
     # A plain path has to be a folder; as a one-choice pattern it may be a single file too.
-    return reader.parquet(f"{escape_glob(source)}/{{{feed.name}.parquet}}")
+    folder, slash, name = escape_glob(location.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def require_columns(feed: Feed, rows: DataFrame, columns: Iterable[str]) -> None:
@@ -162,5 +186,6 @@ def rows_per_feed(feeds: Iterable[Feed]) -> list[Column]:
     return [F.count_if(is_from(feed)).alias(feed.label) for feed in feeds]
 
 
-def _catalog_name(source: str, feed: Feed) -> str:
-    return f"{source.removeprefix(CATALOG_PREFIX)}.{feed.name}"
+def _declared(feed: Feed, columns: Iterable[str]) -> StructType:
+    present = set(map(str.lower, columns))
+    return StructType([field for field in feed.schema if field.name in present])

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this run named and filled. They are the only ones it ever removes.
+_made_in_this_run: set[str] = set()
+
 
 def escape_glob(path: str) -> str:
     """Make a path match only itself where Spark would read it as a pattern."""
@@ -24,6 +27,31 @@ class Folder:
         """The location with its file system and from the root, so that it means the same to any session."""
         return self._files.makeQualified(self._new_path(self.location)).toString()
 
+    def new_name(self, prefix: str = "") -> str:
+        """An unused name for a subfolder, which this run may later ``remove_if_own``."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _made_in_this_run.add(f"{self.location}/{name}")
+        return name
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a subfolder from ``new_name``, or a part of one. Anything else stays, and gives False."""
+        is_own = f"{self.location}/{path.partition('/')[0]}" in _made_in_this_run and ".." not in path.split("/")
+        return is_own and self._files.delete(self._path(path), True)
+
+    def temporary_subfolder(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its location."""
+        name = self.new_name(prefix)
+        self._files.mkdirs(self._path(name))
+        self._files.deleteOnExit(self._path(name))
+        return f"{self.location}/{name}"
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def rename(self, path: str, new_path: str) -> None:
+        if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(f"{self.location}/{new_path}")
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob pattern, in sorted order."""
         return [match.getPath().getName() for match in self._glob(pattern)]
@@ -42,14 +70,13 @@ class Folder:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise ``FileExistsError`` if it is already there."""
-        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
-        stream = self._files.create(draft)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.location}/{path}")
+        self.rename(draft, path)
 
     def _path(self, path: str):
         return self._new_path(f"{self.location}/{path}")

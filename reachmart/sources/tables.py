@@ -6,16 +6,20 @@ file name the folders that make up the table::
 
     user_clicks/
         _versions/0000000002.json
-        write=3f1c.../event_date=2025-03-02/part-*.parquet
+        _data/write=0-3f1c.../event_date=2025-03-02/part-*.parquet
 
 That file also records how far the writer had got in its input. As data and progress appear
-together, a retried job can tell exactly what is already in the table. Nothing is ever deleted.
+together, a retried job can tell exactly what is already in the table. A table has one writer at a
+time; a second one is noticed unless both publish in the same instant.
+
+Parquet readers pass over names that start with an underscore, so a plain read of the table's folder
+fails instead of mixing versions. Other systems get a catalog view or an export (see ``exports``).
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from urllib.parse import unquote
@@ -26,6 +30,12 @@ from pyspark.sql.types import StructType
 
 from reachmart.sources.files import Folder, escape_glob
 
+# Appends merge this many folders of a partition into one of the next tier. So a row is written again, and a
+# partition's folders grow, only by the logarithm of the number of appends.
+FOLDERS_PER_TIER = 8
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
 logger = logging.getLogger(__name__)
 
 
@@ -65,20 +75,29 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
     view: str | None = None
+    fold: str | None = None
 
 
 class Table:
     """A table as it stood when this handle was opened, plus the writes made through the handle.
 
     Once a table has been written with a ``view``, every write points that catalog view at the new files.
+    All new rows pass through ``admit``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, partitioning: Partitioning | None = None, view: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        partitioning: Partitioning | None = None,
+        view: str | None = None,
+        admit: RowFilter = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.location = location
         self.partitioning = partitioning
+        self.data = Folder(spark, f"{location}/_data")
+        self._admit = admit
         self._folder = Folder(spark, location)
         self._version = _Version()
         if newest := self._folder.last_name("_versions/*.json"):
@@ -102,67 +121,111 @@ class Table:
 
     @property
     def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self._version.folders} - {None}
+        return set(map(_partition_of, self._version.folders)) - {None}
+
+    def folders(self, partitions: Collection[str | None] | None = None) -> list[str]:
+        """The folders within ``data`` that hold all rows, or those of some partitions."""
+        return [folder for folder in self._version.folders if partitions is None or _partition_of(folder) in partitions]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes don't change the returned frame."""
-        schema, paths = self.schema, self._paths(partitions)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self._folded(self.read_unfolded(partitions))
+
+    def read_unfolded(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are stored, with the changes of several appends still side by side."""
+        return self._scan(self.folders(partitions))
+
+    def files(self) -> DataFrame:
+        """The ``partition`` and ``bytes`` of every data file, from the listing alone."""
+        if not self._version.folders:
+            return no_rows(self.spark, StructType.fromDDL("partition string, bytes long"))
+        listing = self.spark.read.load(self._paths(self.folders()), "binaryFile", recursiveFileLookup=True)
+        label = F.regexp_extract("path", r"/_data/write=[^/]*/[^/=]*=([^/]*)/[^/]*$", 1)
+        partition = F.url_decode(F.replace(F.nullif(label, F.lit("")), F.lit("+"), F.lit("%2B")))
+        return listing.select(partition.alias("partition"), F.col("length").alias("bytes"))
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> Self:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, self.partitioning, [], progress)
+        return self._publish(self._admit(rows), self.partitioning, [], progress)
 
-    def append(self, rows: DataFrame, progress: dict | None = None) -> Self:
-        """Add ``rows`` without touching stored files."""
-        return self.replace_partitions((), rows, progress)
+    def append(self, rows: DataFrame, progress: dict | None = None, fold: str | None = None) -> Self:
+        """Add ``rows`` as new files, and merge the folders that have piled up.
+
+        With ``fold`` the rows are changes. It is a query over ``{rows}`` that combines changes into fewer
+        of the same kind, such as by adding them up. Reads and merges apply it; ``rows`` must not need it.
+        """
+        self._publish(self._admit(rows), self.partitioning, self.folders(), progress, fold)
+        while crowded := _crowded(self.folders()):
+            kept = [folder for folder in self.folders() if folder not in crowded]
+            merged, tier = self._folded(self._scan(sorted(crowded))), _tier_of(min(crowded)) + 1
+            self._publish(merged, self.partitioning, kept, progress, fold, tier)
+        return self
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, progress: dict | None = None) -> Self:
         """Drop the named partitions and add ``rows``, in one step."""
-        kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
-        return self._publish(rows, self.partitioning, kept, progress)
+        if not partitions:
+            return self.append(rows, progress)
+        kept = [folder for folder in self.folders() if _partition_of(folder) not in partitions]
+        return self._publish(self._admit(rows), self.partitioning, kept, progress)
 
-    def retain(self, survivors: Callable[[DataFrame], DataFrame], rebalance: bool = False) -> Self:
-        """Keep only the rows that ``survivors`` lets through, in their partitions and with the same progress.
+    def rewrite(
+        self, change: RowFilter, partitions: Collection[str | None] | None = None, rebalance: bool = False
+    ) -> Self:
+        """Pass all stored rows, or those of some partitions, through ``change``, keeping partitions and progress.
 
-        Ask to ``rebalance`` if ``survivors`` shuffles, or every task would write a file to every partition.
+        A partitioned table's rows come with their partition's label as a last column. Ask to ``rebalance``
+        if ``change`` shuffles by anything else, or every task would write a file to every partition.
         """
-        rows, partitioning = self.read(), None
-        if not self._version.folders:
+        if not (changed := set(self.folders(partitions))):
             return self
-        if name := self._version.partitioned_by:
-            reader = self.spark.read.option("basePath", self.location).schema(self.schema.add(name, "string"))
-            rows = reader.parquet(*self._paths()).drop("write")
-            partitioning = Partitioning(name, F.col(name), rebalance)
-        return self._publish(survivors(rows).to(rows.schema), partitioning, [], self.progress)
+        name = self._version.partitioned_by
+        reader = self.spark.read.schema(self.schema.add(name, "string") if name else self.schema)
+        rows = reader.option("basePath", self.data.location).parquet(*self._paths(sorted(changed))).drop("write")
+        partitioning = Partitioning(name, F.col(name), rebalance) if name else None
+        kept, tier = [folder for folder in self.folders() if folder not in changed], max(map(_tier_of, changed)) + 1
+        return self._publish(change(rows).to(rows.schema), partitioning, kept, self.progress, self._version.fold, tier)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, which may be purged while no job is running."""
+        """The folders within ``data`` that earlier versions and failed writes left behind."""
         live = set(self._version.folders)
-        partly_live = {folder.partition("/")[0] for folder in live} - live
+        partly_live = set(map(_write_of, live)) - live
         stored = []
-        for write in self._folder.names("write=*"):
-            parts = self._folder.names(f"{write}/*=*") if write in partly_live else []
+        for write in self.data.names("write=*"):
+            parts = self.data.names(f"{write}/*=*") if write in partly_live else []
             stored += [f"{write}/{part}" for part in parts] or [write]
-        return [f"{self.location}/{folder}" for folder in stored if folder not in live]
+        return [folder for folder in stored if folder not in live]
+
+    @property
+    def _pending_fold(self) -> str | None:
+        """The fold, unless all rows come from a single write and so need none."""
+        return self._version.fold if len(set(map(_write_of, self._version.folders))) > 1 else None
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.spark.sql(fold, rows=rows) if (fold := self._pending_fold) else rows
 
-    def _paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        return [
-            escape_glob(f"{self.location}/{folder}")
-            for folder in self._version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema
+        return self.spark.read.schema(schema).parquet(*self._paths(folders)) if folders else no_rows(self.spark, schema)
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [escape_glob(f"{self.data.location}/{folder}") for folder in folders]
 
     def _publish(
-        self, rows: DataFrame, partitioning: Partitioning | None, kept: list[str], progress: dict | None
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning | None,
+        kept: list[str],
+        progress: dict | None,
+        fold: str | None = None,
+        tier: int = 0,
     ) -> Self:
         name = partitioning.name if partitioning else None
         schema = StructType([column for column in rows.schema if column.name != name])
         if kept and (schema.simpleString(), name) != (self.schema.simpleString(), self._version.partitioned_by):
             raise ValueError(f"Rows of {schema.simpleString()}, partitioned by {name}, don't fit {self.location}")
 
-        folders = kept + self._write(rows, partitioning)
-        version = _Version(self._version.number + 1, schema.jsonValue(), name, folders, progress or {}, self.view)
+        folders = kept + self._write(rows, partitioning, tier)
+        version = _Version(self._version.number + 1, schema.jsonValue(), name, folders, progress or {}, self.view, fold)
         try:
             self._folder.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
         except FileExistsError as error:
@@ -173,26 +236,49 @@ class Table:
         logger.info("Published version %d of %s", version.number, self.location)
         return self
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
-        write = f"write={uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None, tier: int) -> list[str]:
+        write = self.data.new_name(f"write={tier}-")
         if partitioning is None:
-            rows.write.parquet(f"{self.location}/{write}")
+            rows.write.parquet(f"{self.data.location}/{write}")
             return [write]
         labelled = rows.withColumn(partitioning.name, partitioning.label)
         if partitioning.rebalance:
             labelled = labelled.hint("rebalance", partitioning.name)
-        labelled.write.partitionBy(partitioning.name).parquet(f"{self.location}/{write}")
-        return [f"{write}/{part}" for part in self._folder.names(f"{write}/*=*")]
+        labelled.write.partitionBy(partitioning.name).parquet(f"{self.data.location}/{write}")
+        return [f"{write}/{part}" for part in self.data.names(f"{write}/*=*")]
 
     def _point_view(self) -> None:
         folders = [escape_glob(folder) for folder in self._version.folders]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        files = f"parquet.`{escape_glob(self._folder.absolute_location)}/{pattern}`"
-        query = f"SELECT * FROM {files}" if folders else _no_rows_sql(self.schema)
+        files = f"parquet.`{escape_glob(self.data.absolute_location)}/{pattern}`"
+        template = self._pending_fold or "SELECT * FROM {rows}"
+        query = template.format(rows=files) if folders else _no_rows_sql(self.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
 
 
+@dataclass(frozen=True)
+class Update:
+    """One change to one table. A table's first one also drops whatever other jobs left in it."""
+
+    table: Table
+    progress: dict
+    is_first: bool
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with what earlier changes stored."""
+        return rows if self.is_first else self.table.read().select(*rows.columns).unionByName(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.table.replace(rows, self.progress)
+
+    def append(self, rows: DataFrame, fold: str | None = None) -> None:
+        if self.is_first:
+            self.replace(rows)
+        else:
+            self.table.append(rows, self.progress, fold)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(_no_rows_sql(schema))
@@ -206,3 +292,19 @@ def _no_rows_sql(schema: StructType) -> str:
 def _partition_of(folder: str) -> str | None:
     _, _, subfolder = folder.partition("/")
     return unquote(subfolder.partition("=")[2]) or None
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _tier_of(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])
+
+
+def _crowded(folders: Sequence[str]) -> set[str]:
+    """The folders that fill a tier of their partition, in the lowest tier that has any."""
+    places = {folder: (_tier_of(folder), _partition_of(folder)) for folder in folders}
+    full = {place for place, count in Counter(places.values()).items() if count >= FOLDERS_PER_TIER}
+    lowest = min((tier for tier, _ in full), default=None)
+    return {folder for folder, place in places.items() if place in full and place[0] == lowest}

@@ -1,10 +1,14 @@
 """Environments and their namespaces. All environments read the same sources and share no table."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachmart.functions.names import quoted
+from reachmart.operators.skew import join_lookup
 from reachmart.session import new_scratch_folder
+from reachmart.sources.exports import Exports
 from reachmart.sources.files import Folder
 from reachmart.sources.tables import Partitioning, Table
 
@@ -14,18 +18,29 @@ PRODUCTION = "production"
 # The prefix of each environment's namespaces, as in dev_raw and prod_processed.
 NAMESPACE_PREFIXES = {LOCAL: "dev", PRODUCTION: "prod"}
 
+ERASED_USERS = "erased_users"
+
+
+def is_personal(columns: Iterable[str]) -> bool:
+    """Whether rows of these columns say which user they are about."""
+    return "user_id" in map(str.lower, columns)
+
 
 @dataclass(frozen=True)
 class Namespace:
-    """A folder of tables. With ``database`` they can also be queried as ``<database>.<table>``."""
+    """A folder of tables. With ``database`` they can also be queried as ``<database>.<table>``.
+
+    No table here takes in a row of a user whom the table at ``erased_users`` lists.
+    """
 
     spark: SparkSession
     location: str
     database: str | None = None
+    erased_users: str | None = None
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         view = f"{self.database}.{name}" if self.database else None
-        return Table(self.spark, f"{self.location}/{name}", partitioning, view)
+        return Table(self.spark, f"{self.location}/{name}", partitioning, view, self.without_erased)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -34,19 +49,45 @@ class Namespace:
         """Every table that has a folder here, published or not."""
         return [self.table(name) for name in Folder(self.spark, self.location).names("*")]
 
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` less those of the users who have been erased by now."""
+        register = self.erased_users and Table(self.spark, self.erased_users)
+        if register and register.exists and is_personal(rows.columns):
+            return join_lookup(rows, register.read(), ["user_id"], "left_anti").select(*map(quoted, rows.columns))
+        return rows
+
 
 @dataclass(frozen=True)
 class Environment:
-    """One deployment: landed feeds in ``raw``, and everything derived from them in ``processed``."""
+    """One deployment: landed feeds in ``raw``, what is derived from them in ``processed``, and its ``exports``."""
 
     name: str
     raw: Namespace
     processed: Namespace
+    exports: Exports
 
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
 
+    def stores(self) -> list[Table | Exports]:
+        """Everything in the environment that holds files."""
+        return [*self.raw.tables(), *self.processed.tables(), self.exports]
+
+
+def superseded(stores: Iterable[Table | Exports]) -> list[str]:
+    """The locations of the folders that the tables and exports no longer use."""
+    return [f"{store.data.location}/{folder}" for store in stores for folder in store.superseded_folders()]
+
+
+def purge(stores: Iterable[Table | Exports]) -> list[str]:
+    """Remove the superseded folders that this run wrote, and return the locations of those that others did.
+
+    Frames that were read from an earlier version stop working.
+    """
+    folders = ((store.data, folder) for store in stores for folder in store.superseded_folders())
+    return [f"{data.location}/{folder}" for data, folder in folders if not data.remove_if_own(folder)]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -60,9 +101,12 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for trial runs."""
         return cls(new_scratch_folder(spark))
 
-    def namespace(self, spark: SparkSession, name: str) -> Namespace:
+    def folder(self, name: str) -> str:
+        return f"{self.location.rstrip('/')}/{name}"
+
+    def namespace(self, spark: SparkSession, name: str, erased_users: str | None = None) -> Namespace:
         database = f"{self.catalog}.{name}" if self.catalog else None
-        return Namespace(spark, f"{self.location.rstrip('/')}/{name}", database)
+        return Namespace(spark, self.folder(name), database, erased_users)
 
 
 def open_environment(
@@ -79,8 +123,8 @@ def open_environment(
     if name not in NAMESPACE_PREFIXES:
         raise ValueError(f"Unknown environment {name!r}; choose from {', '.join(NAMESPACE_PREFIXES)}")
     warehouse, prefix = warehouse or Warehouse.scratch(spark), NAMESPACE_PREFIXES[name]
-    return Environment(
-        name,
-        warehouse.namespace(spark, raw or f"{prefix}_raw"),
-        warehouse.namespace(spark, processed or f"{prefix}_processed"),
-    )
+    erased_users = warehouse.folder(f"{prefix}_processed/{ERASED_USERS}")
+    landed = warehouse.namespace(spark, raw or f"{prefix}_raw", erased_users)
+    derived = warehouse.namespace(spark, processed or f"{prefix}_processed", erased_users)
+    exports = Exports(spark, warehouse.folder(f"{prefix}_exports"), derived.without_erased)
+    return Environment(name, landed, derived, exports)

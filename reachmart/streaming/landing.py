@@ -46,7 +46,7 @@ def merge_purchases(batch: MicroBatch) -> None:
     winners = materialize(contests.where(F.isnull("held") | (order < F.col("held"))).drop("held"))
     displaced = {week for (week,) in winners.select("held_in").dropna().distinct().collect()}
     survivors = update.table.read(displaced).join(winners, "event_id", "left_anti")
-    update.replace_partitions(displaced, survivors.unionByName(winners.drop("held_in")))
+    update.table.replace_partitions(displaced, survivors.unionByName(winners.drop("held_in")), update.progress)
 
 
 def stream_land_feeds(

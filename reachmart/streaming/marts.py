@@ -7,16 +7,14 @@ lets each id through only once, so a micro-batch never reads earlier events.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.marts.campaigns import CAMPAIGN_MART, REACH_COLUMNS, campaign_touches, count_reach, score
-from reachmart.marts.users import USER_MART, add_up, unit_counts
+from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART, add_reach, campaign_touches, count_reach, score
+from reachmart.marts.users import ADD_UP_SQL, USER_MART, add_up, unit_counts
 from reachmart.session import materialize
-from reachmart.sources.feeds import REACH_FEEDS, SENDS, USER_MART_FEEDS
-from reachmart.sources.tables import Partitioning
+from reachmart.sources.feeds import REACH_FEEDS, SENDS, USER_MART_FEEDS, require_columns
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, run_streams, stream_feeds
 
 SEND_PROFILE = "send_profile"
-USER_BUCKETS = 16
 
 _DISTINCT_METRICS = {"user_id": "unique_user_count", "device_id": "unique_device_id"}
 
@@ -33,24 +31,27 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def add_user_counts(batch: MicroBatch) -> None:
-    """Add a batch's counts to the mart, rewriting the hash buckets in which users changed."""
-    # Buckets use the shuffle's own hash function, so the summed rows already lie grouped by bucket.
-    by_bucket = Partitioning("bucket", F.pmod(F.hash("user_id"), USER_BUCKETS), rebalance=False)
-    if update := batch.update(USER_MART, by_bucket):
-        update.merge(batch.rows, add_up)
+    """Append one row of counts for each user of the batch; the mart adds them to that user's earlier ones."""
+    if update := batch.update(USER_MART):
+        update.append(add_up(batch.rows), ADD_UP_SQL)
 
 
 def add_campaign_reach(batch: MicroBatch) -> None:
-    """Add newly reached users to the mart and rescale all campaigns, as one user can move the bounds."""
+    """Add newly reached users to the mart and rescale all campaigns, as one user can move the bounds.
+
+    The users are also kept in ``campaign_audience``, from which an erasure counts the mart anew.
+    """
     # Spark saves a batch's state only when the batch is computed, so a replayed one is computed too.
-    gained = materialize(count_reach(batch.rows))
+    newcomers = materialize(batch.namespace.without_erased(batch.rows))
+    if update := batch.update(CAMPAIGN_AUDIENCE):
+        update.append(newcomers)
     if update := batch.update(CAMPAIGN_MART):
-        totals = [F.sum(column).alias(column) for column in REACH_COLUMNS]
-        update.replace(score(update.with_stored(gained).groupBy("campaign_id").agg(*totals)))
+        update.replace(score(add_reach(update.with_stored(count_reach(newcomers)))))
 
 
 def profile_increments(sends: DataFrame) -> DataFrame:
     """A stream with one row, naming a ``metric``, for every send and every id not seen before."""
+    require_columns(SENDS, sends, _DISTINCT_METRICS)
     ids = sends.select(*_DISTINCT_METRICS).toDF(*_DISTINCT_METRICS.values()).unpivot([], None, "metric", "id")
     return first_sightings(ids.dropna()).select("metric").unionByName(sends.select(F.lit("row_count").alias("metric")))
 

@@ -6,14 +6,15 @@ wrote it, in the same step that publishes the rows, and a replayed batch is skip
 No stream sets a watermark: the results must equal the batch jobs' however late a row arrives.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reachmart.session import in_parallel
 from reachmart.sources.feeds import Feed, Feeds, stream_feed
-from reachmart.sources.tables import Partitioning, Table, no_rows
+from reachmart.sources.tables import Partitioning, Update, no_rows
 from reachmart.sources.warehouse import Namespace
 
 
@@ -33,42 +34,6 @@ class Pace:
     generation: str = "main"
 
 
-@dataclass(frozen=True)
-class Update:
-    """One micro-batch's change to one table."""
-
-    table: Table
-    progress: dict
-    is_first: bool
-
-    @property
-    def partitions(self) -> set[str]:
-        """The partitions that earlier batches filled."""
-        return set() if self.is_first else self.table.partitions
-
-    def with_stored(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """``rows`` together with what earlier batches stored, in all partitions or in some."""
-        return rows if self.is_first else self.table.read(partitions).select(*rows.columns).unionByName(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        self.table.replace(rows, self.progress)
-
-    def append(self, rows: DataFrame) -> None:
-        self.replace_partitions((), rows)
-
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """As on a table, except that a stream's first batch also drops whatever was there before it."""
-        if self.is_first:
-            self.replace(rows)
-        else:
-            self.table.replace_partitions(partitions, rows, self.progress)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Combine ``changes`` with the stored rows of the partitions they fall in, and rewrite only those."""
-        touched = () if self.is_first else self.table.partitioning.labels_of(changes)
-        self.replace_partitions(touched, combine(self.with_stored(changes, touched)))
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger, and the way to apply them to tables. Spark numbers its batches from 0."""
@@ -114,7 +79,8 @@ class StreamJob:
 
 def stream_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed], pace: Pace) -> Feeds:
     """Open several feeds as streams."""
-    return {feed: stream_feed(spark, source, feed, pace.max_batch_bytes) for feed in feeds}
+    streams = in_parallel(spark, lambda feed: stream_feed(spark, source, feed, pace.max_batch_bytes), feeds)
+    return dict(zip(feeds, streams))
 
 
 def run_streams(jobs: Sequence[StreamJob], namespace: Namespace, pace: Pace) -> None:

@@ -1,23 +1,23 @@
 """Live event-time tables that late rows can correct: hourly counts, impression outcomes and sessions.
 
 Spark's windowed operators either drop rows behind a watermark or keep all history in state. These
-jobs keep no state at all. Their tables are stored by event week, and a micro-batch reopens only the
-weeks that its rows can affect.
+jobs keep no state at all. A micro-batch appends a row for each hour, impression or session that it
+changes, and the table folds those into its earlier rows when it is read and when it merges its folders.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import HOUR, week_of
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.as_of import as_of_join
-from reachmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from reachmart.sources.feeds import BEHAVIORS, CARD_FEEDS, CLICKS, IMPRESSIONS, REACH_FEEDS, is_from, stack
-from reachmart.sources.tables import Partitioning
+from reachmart.operators.sessions import activity_spans, merge_spans, merge_spans_sql
+from reachmart.operators.skew import join_lookup
+from reachmart.session import materialize
+from reachmart.sources.feeds import BEHAVIORS, CARD_FEEDS, CLICKS, IMPRESSIONS, REACH_FEEDS, is_from, stack, union_all
+from reachmart.sources.tables import Partitioning, Table
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
-from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, Update, run_streams, stream_feeds
+from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, run_streams, stream_feeds
 
 CAMPAIGN_HOURLY = "campaign_hourly"
 IMPRESSION_OUTCOMES = "impression_outcomes"
@@ -28,15 +28,28 @@ CLICK_WITHIN = HOUR
 
 _CARD = ["user_id", "content_card_id"]
 
+_ADD_HOURS_SQL = """
+    SELECT campaign_id, hour_start, sum(sends) AS sends, sum(impressions) AS impressions, sum(clicks) AS clicks
+    FROM {rows} GROUP BY campaign_id, hour_start
+"""
+_FIRST_CLICKS_SQL = """
+    SELECT event_id, user_id, content_card_id, time, min(click_time) AS click_time
+    FROM {rows} GROUP BY event_id, user_id, content_card_id, time
+"""
+
 
 def _by_week(seconds: str) -> Partitioning:
     return Partitioning("week", week_of(F.col(seconds)))
 
 
-def _weeks_near(rows: DataFrame, before: int, after: int) -> set[str]:
-    """The weeks that lie within ``before`` seconds before, or ``after`` seconds after, some row's time."""
-    ends = F.array(F.col("time") - before, F.col("time") + after)
-    return _by_week("time").labels_of(rows.select(F.explode(ends).alias("time")))
+def _stored_near(table: Table, events: DataFrame, before: int, after: int) -> DataFrame:
+    """A table's rows for the user and card of some event, in the hours within ``before`` and ``after`` of it."""
+    time = F.col("time")
+    hours = F.sequence(F.floor((time - before) / HOUR), F.floor((time + after) / HOUR))
+    wanted = materialize(events.select(*_CARD, F.explode(hours).alias("hour")).distinct())
+    weeks = _by_week("time").labels_of(wanted.select((F.col("hour") * HOUR).alias("time")))
+    stored = table.read_unfolded(weeks).withColumn("hour", F.floor(time / HOUR))
+    return join_lookup(stored, wanted, [*_CARD, "hour"], "left_semi").drop("hour")
 
 
 def hourly_units(events: DataFrame) -> DataFrame:
@@ -49,45 +62,40 @@ def hourly_units(events: DataFrame) -> DataFrame:
 def add_hourly_counts(batch: MicroBatch) -> None:
     """Add a batch's events to the hours in which they happened."""
     if update := batch.update(CAMPAIGN_HOURLY, _by_week("hour_start")):
-        totals = [F.sum(feed.label).alias(feed.label) for feed in CARD_FEEDS]
-        update.merge(batch.rows, lambda rows: rows.groupBy("campaign_id", "hour_start").agg(*totals))
+        update.append(batch.rows.sparkSession.sql(_ADD_HOURS_SQL, rows=batch.rows), _ADD_HOURS_SQL)
 
 
 def match_impressions(batch: MicroBatch) -> None:
     """Record the first click within an hour of each impression, whichever of the two arrives first.
 
-    Clicks are kept in a table of their own, written first. The weeks in which a batch brings or may
-    answer impressions are then matched afresh with the stored clicks of those and the next weeks.
+    Clicks are kept in a table of their own. The batch's events are matched with each other and with the
+    stored ones near them, and only new impressions and those that get an earlier click are written.
     """
+    events = materialize(batch.rows)
+    clicks = events.where(is_from(CLICKS)).select(*_CARD, "time")
+    impressions = events.where(is_from(IMPRESSIONS)).withColumn("click_time", F.lit(None).cast("long"))
     if update := batch.update(CLICK_TIMES, _by_week("time")):
-        update.append(batch.rows.where(is_from(CLICKS)).select(*_CARD, "time").distinct())
+        update.append(clicks.distinct())
     if update := batch.update(IMPRESSION_OUTCOMES, _by_week("time")):
-        touched = _weeks_near(batch.rows, CLICK_WITHIN, 0)
-        following = {str(date.fromisoformat(week) + timedelta(weeks=1)) for week in touched}
-        clicks = batch.namespace.table(CLICK_TIMES).read(touched | following)
-        impressions = batch.rows.where(is_from(IMPRESSIONS)).select("event_id", *_CARD, "time")
-        matched = as_of_join(update.with_stored(impressions, touched), clicks, _CARD, CLICK_WITHIN, forward=True)
-        outcomes = matched.select(*impressions.columns, F.col("match.time").alias("click_time"))
-        update.replace_partitions(touched, outcomes.distinct())
+        if not update.is_first:
+            stored_clicks = _stored_near(batch.namespace.table(CLICK_TIMES), impressions, 0, CLICK_WITHIN)
+            impressions = union_all([impressions, materialize(_stored_near(update.table, clicks, CLICK_WITHIN, 0))])
+            clicks = clicks.unionByName(materialize(stored_clicks))
+        first_click = F.least("click_time", "match.time")
+        outcomes = (
+            as_of_join(impressions, clicks, _CARD, CLICK_WITHIN, forward=True)
+            .where(is_from(IMPRESSIONS) | ~first_click.eqNullSafe(F.col("click_time")))
+            .groupBy("event_id", *_CARD, "time")
+            .agg(F.min(first_click).alias("click_time"))
+        )
+        update.append(outcomes, _FIRST_CLICKS_SQL)
 
 
 def extend_sessions(batch: MicroBatch) -> None:
-    """Merge a batch's events into the stored sessions, which they may extend or bridge."""
+    """Append the sessions of a batch's events, which extend or bridge the stored ones that they touch."""
     if update := batch.update(APP_SESSIONS, _by_week("session_end")):
-        touched = _weeks_with_nearby_sessions(update, batch.rows) if update.partitions else ()
         spans = activity_spans(batch.rows, [F.count("*").alias("event_rows")])
-        update.replace_partitions(touched, merge_spans(update.with_stored(spans, touched)))
-
-
-def _weeks_with_nearby_sessions(update: Update, events: DataFrame) -> set[str]:
-    """Sessions are filed under their last week, so a long one may be stored far from an event it spans."""
-    weeks = _weeks_near(events, SESSION_GAP, SESSION_GAP)
-    later = {week for week in update.partitions - weeks if weeks and week > min(weeks)}
-    if not later:
-        return weeks
-    first, last = week_of(F.col("session_start")), week_of(F.col("session_end"))
-    reaches_back = F.exists(F.lit(sorted(weeks)).cast("array<date>"), lambda week: week.between(first, last))
-    return weeks | update.table.partitioning.labels_of(update.table.read(later).where(reaches_back))
+        update.append(merge_spans(spans), merge_spans_sql(["event_rows"]))
 
 
 def stream_campaign_hourly(

@@ -15,8 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachmart.functions.clock import DAY, HOUR, LAST_VALID_TIME, WEEK
+from reachmart.marts.campaigns import CAMPAIGN_MART
+from reachmart.marts.users import USER_MART
+from reachmart.plans.landing import raw_rows, read_landed
 from reachmart.sources.feeds import ALL_FEEDS, Feed, Feeds
-from reachmart.sources.warehouse import Warehouse
+from reachmart.sources.warehouse import Environment, Warehouse
 from reachmart.specs import definition
 
 Rows = Mapping[Feed, list[dict]]
@@ -165,6 +168,13 @@ def assert_matches_definition(result: DataFrame, source: str, name: str) -> None
     assert_same_rows(result, expected)
 
 
+def assert_rebuilt_from(environment: Environment, source: str) -> None:
+    """Compare an environment's seven tables with what a full refresh from ``source`` would give."""
+    assert_matches_definition(raw_rows(read_landed(environment.raw, ALL_FEEDS)), source, "raw_layer")
+    assert_matches_definition(environment.processed.read(USER_MART), source, "user_mart")
+    assert_matches_definition(environment.processed.read(CAMPAIGN_MART), source, "campaign_mart")
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that ran, without the initial plans that adaptive execution replaced."""
     result.collect()

@@ -1,5 +1,6 @@
 """The command line."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -34,7 +35,7 @@ def test_a_replaced_table_leaves_one_superseded_folder(spark, awkward_source, wa
     assert "product_id" in capsys.readouterr().out
     main(["superseded", warehouse.location, *target])
     (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.startswith(f"{warehouse.location}/prod_raw/user_purchases/write=")
+    assert folder.startswith(f"{warehouse.location}/prod_raw/user_purchases/_data/write=")
 
 
 def test_audits_read_the_published_tables_and_change_nothing(spark, awkward_source, warehouse, tmp_path):
@@ -50,3 +51,9 @@ def test_audits_read_the_published_tables_and_change_nothing(spark, awkward_sour
         assert audit.source_rows == audit.landed_rows == audit.mart_total > 0
         assert audit.users_missing == audit.users_behind == 0
     assert set(Path(warehouse.location).rglob("*")) == files
+
+
+def test_a_feed_can_lie_elsewhere_under_another_name(spark, awkward_source, empty_source, tmp_path):
+    elsewhere = shutil.copytree(f"{awkward_source}/card_sends.parquet", tmp_path / "outbox")
+    main(["send_profile", empty_source, "--card-sends", str(elsewhere), "--output", str(tmp_path / "report")])
+    assert_matches_definition(spark.read.parquet(str(tmp_path / "report")), awkward_source, "send_profile")

@@ -1,17 +1,20 @@
 """After an erasure every table equals a rebuild from the remaining rows."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from reachmart.analytics.audiences import RETARGETING_EXPORT, retargeting_audience
-from reachmart.marts.campaigns import CAMPAIGN_MART
-from reachmart.marts.users import USER_MART
-from reachmart.plans.erasure import deleted_accounts, erase_users, user_erasure
-from reachmart.plans.incremental import load_new_rows, merge_campaign_mart, merge_user_mart
-from reachmart.plans.landing import raw_rows, read_landed
-from reachmart.plans.refresh import rebuild_tables
-from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, read_feeds
+from reachmart.plans.erasure import deleted_accounts, erase_deleted_accounts, erase_users, user_erasure
+from reachmart.plans.incremental import incremental_refresh
+from reachmart.plans.refresh import rebuild_tables, refresh_and_export
+from reachmart.sources.feeds import BEHAVIORS, read_feeds
+from reachmart.sources.warehouse import ERASED_USERS, open_environment
+from reachmart.streaming.landing import stream_land_feeds
+from reachmart.streaming.marts import stream_campaign_mart, stream_user_mart
 from reachmart.streaming.timelines import APP_SESSIONS, stream_user_sessions
-from tests.support import assert_matches_definition, awkward_rows, deliver
+from tests.support import assert_matches_definition, assert_rebuilt_from, awkward_rows, deliver, new_warehouse
 
 
 @pytest.fixture
@@ -23,12 +26,6 @@ def remaining_source(tmp_path) -> str:
     return deliver(tmp_path / "remaining", remaining)
 
 
-def assert_rebuilt_from(environment, source):
-    assert_matches_definition(raw_rows(read_landed(environment.raw, ALL_FEEDS)), source, "raw_layer")
-    assert_matches_definition(environment.processed.read(USER_MART), source, "user_mart")
-    assert_matches_definition(environment.processed.read(CAMPAIGN_MART), source, "campaign_mart")
-
-
 def test_a_stopped_and_a_repeated_erasure(spark, awkward_source, remaining_source, warehouse, environment, stop_at):
     feeds = read_feeds(spark, awkward_source)
     rebuild_tables(feeds, environment)
@@ -39,17 +36,10 @@ def test_a_stopped_and_a_repeated_erasure(spark, awkward_source, remaining_sourc
         assert_rebuilt_from(environment, remaining_source)
 
 
-def test_later_merges_do_not_bring_erased_rows_back(spark, awkward_source, remaining_source, environment):
-    feeds = read_feeds(spark, awkward_source)
-
-    def catch_up():
-        load_new_rows(feeds, environment.raw)
-        merge_user_mart(feeds, environment.processed)
-        merge_campaign_mart(feeds, environment.processed)
-
-    catch_up()
-    erase_users(deleted_accounts(feeds[BEHAVIORS]), environment)
-    catch_up()
+def test_later_merges_do_not_bring_erased_rows_back(spark, awkward_source, remaining_source, warehouse, environment):
+    incremental_refresh(spark, awkward_source, warehouse=warehouse)
+    erase_deleted_accounts(spark, awkward_source, warehouse)
+    incremental_refresh(spark, awkward_source, warehouse=warehouse)
     assert_rebuilt_from(environment, remaining_source)
     assert "2025-03-02" in environment.raw.table("user_sends").partitions
 
@@ -59,4 +49,36 @@ def test_other_jobs_tables_are_erased_from_too(spark, awkward_source, remaining_
     retargeting_audience(spark, awkward_source, warehouse=warehouse)
     user_erasure(spark, awkward_source, warehouse=warehouse)
     assert_matches_definition(environment.processed.read(APP_SESSIONS), remaining_source, "app_sessions")
-    assert_matches_definition(environment.processed.read(RETARGETING_EXPORT), remaining_source, "unmoved_viewers")
+    assert_matches_definition(environment.exports.read(RETARGETING_EXPORT), remaining_source, "unmoved_viewers")
+
+
+def all_streams(spark, source, warehouse):
+    for stream in (stream_land_feeds, stream_user_mart, stream_campaign_mart):
+        stream(spark, source, warehouse=warehouse)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [
+        (refresh_and_export, refresh_and_export),
+        (refresh_and_export, incremental_refresh),
+        (incremental_refresh, incremental_refresh),
+        (refresh_and_export, all_streams),
+        (all_streams, all_streams),
+    ],
+)
+def test_no_writer_brings_an_erased_user_back_and_no_file_keeps_them(spark, tmp_path_factory, before, after):
+    folder, deliveries = tmp_path_factory.mktemp("erasure"), [awkward_rows(seed, size=50) for seed in (2, 3)]
+    for rows in deliveries:
+        rows[BEHAVIORS] = [{"user_id": "guest", "event_name": "account_deleted"}]
+        others = {feed: [row for row in rows[feed] if row["user_id"] != "guest"] for feed in rows}
+        remaining = deliver(folder / "remaining", others)
+    warehouse, source = new_warehouse(folder), deliver(folder / "feeds", deliveries[0])
+    before(spark, source, warehouse=warehouse)
+    erase_deleted_accounts(spark, source, warehouse)
+    after(spark, deliver(folder / "feeds", deliveries[1]), warehouse=warehouse)
+
+    assert_rebuilt_from(open_environment(spark, warehouse=warehouse), remaining)
+    files = [file for file in Path(warehouse.location).rglob("*.parquet") if ERASED_USERS not in file.parts]
+    assert "guest" not in {row.get("user_id") for file in files for row in pq.ParquetFile(file).read().to_pylist()}

@@ -4,29 +4,41 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from reachmart.marts.campaigns import CAMPAIGN_MART
+from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART
 from reachmart.marts.users import USER_MART
-from reachmart.plans.incremental import CAMPAIGN_AUDIENCE, load_new_rows, merge_campaign_mart, merge_user_mart
+from reachmart.plans.compaction import compact, compact_raw_layer, partition_sizes
+from reachmart.plans.incremental import incremental_refresh, load_new_rows, merge_campaign_mart, merge_user_mart
 from reachmart.plans.landing import raw_rows
 from reachmart.plans.refresh import rebuild_tables
-from reachmart.sources.feeds import CLICKS, loaded_before, read_feeds
-from reachmart.sources.warehouse import open_environment
-from tests.support import assert_matches_definition, new_warehouse, rows_of
+from reachmart.sources.arrivals import register_arrivals, register_load_times
+from reachmart.sources.feeds import ALL_FEEDS, CLICKS, loaded_before, pick, read_feeds
+from reachmart.sources.tables import Partitioning
+from reachmart.sources.warehouse import open_environment, superseded
+from tests.support import (
+    START,
+    assert_matches_definition,
+    assert_rebuilt_from,
+    awkward_rows,
+    deliver,
+    new_warehouse,
+    rows_of,
+)
 
 MIDWAY = datetime(2025, 3, 16)
 
 
 def load_raw(feeds, environment):
-    return raw_rows(load_new_rows(feeds, environment.raw))
+    return raw_rows(load_new_rows(register_load_times(feeds, environment.raw), environment.raw))
 
 
 def merge_users(feeds, environment):
-    return merge_user_mart(feeds, environment.processed)
+    return merge_user_mart(register_load_times(feeds, environment.raw), environment.processed)
 
 
 def merge_campaigns(feeds, environment):
-    return merge_campaign_mart(feeds, environment.processed)
+    return merge_campaign_mart(register_load_times(feeds, environment.raw), environment.processed)
 
 
 DEFINITIONS = {load_raw: "raw_layer", merge_users: "user_mart", merge_campaigns: "campaign_mart"}
@@ -95,10 +107,79 @@ def test_a_failed_merge_leaves_the_earlier_mart_readable(feeds, warehouse, envir
 
 
 def test_late_rows_join_their_own_day_without_rewriting_it(feeds, environment):
-    before = set(load_new_rows(loaded_before(feeds, MIDWAY), environment.raw)[CLICKS].inputFiles())
-    after = set(load_new_rows(feeds, environment.raw)[CLICKS].inputFiles())
+    before = set(load_raw(loaded_before(pick(feeds, [CLICKS]), MIDWAY), environment).inputFiles())
+    after = set(load_raw(pick(feeds, [CLICKS]), environment).inputFiles())
     assert before < after
     for files in (before, after - before):
         assert "event_date=2025-03-02" in {Path(file).parent.name for file in files}
     day = environment.raw.table(CLICKS.raw_table).read(["2025-03-02"])
     assert day.count() == feeds[CLICKS].where("time BETWEEN 1740873600 AND 1740959999").count()
+
+
+def event(number: int, loaded_at: datetime | None) -> dict:
+    row = {"user_id": f"user-{number % 3}", "campaign_id": f"campaign-{number % 2}", "time": START}
+    return {feed: [row | {"loaded_at": loaded_at}] for feed in ALL_FEEDS}
+
+
+def test_files_with_equal_earlier_and_null_load_times_all_arrive(spark, tmp_path, warehouse, environment):
+    folder = tmp_path / "my feeds, 100%"
+    deliver(folder, event(0, None))
+    incremental_refresh(spark, deliver(folder, event(0, MIDWAY)), warehouse=warehouse)
+    for number, loaded_at in enumerate([MIDWAY, datetime(2025, 3, 1), None, datetime(2025, 3, 17)]):
+        source = deliver(folder, event(number, loaded_at))
+    arrivals = register_arrivals(spark, source, environment.raw)
+    lacking = arrivals.lacking(arrivals.update(environment.processed.table(USER_MART)), [CLICKS])
+    assert len(lacking[CLICKS].inputFiles()) == 4
+    incremental_refresh(spark, source, warehouse=warehouse)
+    assert_rebuilt_from(environment, source)
+
+
+def test_a_source_file_that_is_written_anew_does_not_count_twice(spark, tmp_path, warehouse, environment):
+    source = deliver(tmp_path / "feeds", event(0, MIDWAY))
+    incremental_refresh(spark, source, warehouse=warehouse)
+    (file,) = Path(source, "card_clicks.parquet").iterdir()
+    file.rename(file.with_name("merged.parquet"))
+    incremental_refresh(spark, source, warehouse=warehouse)
+    assert_rebuilt_from(environment, source)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", DEFINITIONS)
+def test_earlier_null_and_equal_load_times_arrive_where_files_are_unknown(spark, tmp_path, job):
+    environment = open_environment(spark, warehouse=new_warehouse(tmp_path))
+    for number, load_times in enumerate([[MIDWAY], [datetime(2025, 3, 1), None], [MIDWAY]]):
+        for loaded_at in load_times:
+            source = deliver(tmp_path / job.__name__, event(number, loaded_at))
+        assert_matches_definition(job(read_feeds(spark, source), environment), source, DEFINITIONS[job])
+
+
+def test_compaction_survives_a_stop_and_lets_loads_go_on(spark, tmp_path, warehouse, environment, stop_at):
+    def load(seed: int) -> str:
+        source = deliver(tmp_path / "feeds", awkward_rows(seed, size=24))
+        load_new_rows(register_arrivals(spark, source, environment.raw), environment.raw)
+        return source
+
+    load(5)
+    load(6)
+    clicks = environment.raw.table(CLICKS.raw_table)
+    compact_already = {folders[0] for day in clicks.partitions if len(folders := clicks.folders([day])) == 1}
+    with stop_at(warehouse, CLICKS.raw_table):
+        compact_raw_layer(spark, warehouse)
+    days = compact_raw_layer(spark, warehouse).where("feed = 'card_clicks'").collect()
+    assert (sum(day.row_count for day in days), max(day.files_before for day in days)) == (52, 2)
+    assert {day.files_after for day in days} == {1} and superseded(environment.stores()) == []
+    assert compact_already and compact_already < set(environment.raw.table(CLICKS.raw_table).folders())
+
+    files = set(Path(warehouse.location).rglob("*"))
+    compact_raw_layer(spark, warehouse)
+    assert set(Path(warehouse.location).rglob("*")) == files
+    incremental_refresh(spark, source := load(7), warehouse=warehouse)
+    assert_rebuilt_from(environment, source)
+
+
+def test_a_large_day_is_compacted_into_several_files(spark, environment):
+    table = environment.raw.table("large", Partitioning("day", F.lit("one"), rebalance=False))
+    table.replace(spark.range(100_000, numPartitions=60).select(F.xxhash64("id").alias("noise")))
+    compact(table, min_file_bytes=40_000)
+    ((_, files, size),) = partition_sizes(table).collect()
+    assert 1 < files <= 1 + size // 40_000 and table.read().distinct().count() == 100_000

@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from reachmart.analytics.attribution import credit_last_click
+from reachmart.analytics.response import funnel
 from reachmart.jobs import JOBS
-from reachmart.plans.incremental import merge_user_mart, next_increment
+from reachmart.models.clicks import first_views
+from reachmart.operators.skew import HOT_KEY_SETTING
+from reachmart.plans.incremental import merge_user_mart
 from reachmart.plans.rehearsals import LAST_REFRESH
-from reachmart.sources.feeds import CLICKS, USER_MART_FEEDS, loaded_before, read_feeds
+from reachmart.quality.tracking import count_orphans
+from reachmart.sources.arrivals import register_load_times
+from reachmart.sources.feeds import CLICKS, PURCHASES, USER_MART_FEEDS, loaded_before, read_feeds
 from tests.support import final_plan
 
 # Per job: scans of a feed, and shuffles by key.
@@ -49,6 +55,30 @@ def test_the_campaign_mart_reads_two_columns_and_pushes_its_filter_down(spark, s
 
 def test_an_increment_pushes_its_load_time_down(spark, sample_source, environment):
     feeds = read_feeds(spark, sample_source, USER_MART_FEEDS)
-    merge_user_mart(loaded_before(feeds, LAST_REFRESH), environment.processed)
-    increment = next_increment(feeds, environment.processed.table("agg_user_events"))
-    assert re.search(r"PushedFilters: \[.*GreaterThan\(loaded_at", final_plan(increment.feeds[CLICKS]))
+    merge_user_mart(register_load_times(loaded_before(feeds, LAST_REFRESH), environment.raw), environment.processed)
+    arrivals = register_load_times(feeds, environment.raw)
+    lacking = arrivals.lacking(arrivals.update(environment.processed.table("agg_user_events")), [CLICKS])
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(loaded_at", final_plan(lacking[CLICKS]))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("job", "budget"),
+    [
+        (funnel, [1, 1, 1, 3]),
+        (count_orphans, [1, 2, 1, 0]),
+        (first_views, [0, 1, 1, 0]),
+        (lambda feeds: credit_last_click(feeds[PURCHASES], feeds[CLICKS]), [0, 0, 3, 4]),
+    ],
+    ids=["funnel", "orphans", "first views", "last click"],
+)
+def test_passes_over_each_feed_when_keys_are_hot(spark, awkward_source, many_partitions, setting, job, budget):
+    setting(HOT_KEY_SETTING, "3")
+    passes = {feed: spark.sparkContext.accumulator(0) for feed in USER_MART_FEEDS}
+
+    def counted(rows, counter):
+        return rows.mapInArrow(lambda batches: counter.add(1) or batches, rows.schema)
+
+    feeds = read_feeds(spark, awkward_source, USER_MART_FEEDS)
+    job({feed: counted(rows, passes[feed]) for feed, rows in feeds.items()}).collect()
+    assert [counter.value for counter in passes.values()] == budget

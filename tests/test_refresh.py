@@ -2,21 +2,26 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from reachmart.marts.campaigns import CAMPAIGN_MART
-from reachmart.marts.users import USER_MART
-from reachmart.plans.history import RUN_METRICS
+from reachmart.analytics.audiences import retargeting_audience
+from reachmart.marts.campaigns import CAMPAIGN_MART, build_campaign_mart
+from reachmart.marts.users import USER_MART, build_user_mart
+from reachmart.plans.history import RUN_METRICS, RUN_TABLE_SIZES, run_metrics_history
 from reachmart.plans.landing import land
 from reachmart.plans.refresh import (
     UnscalableScoresError,
     campaign_mart_publish,
     read_tables,
+    rebuild_marts,
     refresh,
+    refresh_and_export,
     user_mart_publish,
     user_mart_statistics,
     weekly_refresh,
 )
+from reachmart.plans.sampling import dev_user_sample, sample_users
 from reachmart.sources.feeds import (
     ALL_FEEDS,
     BEHAVIORS,
@@ -27,6 +32,7 @@ from reachmart.sources.feeds import (
     FeedSchemaError,
     read_feeds,
 )
+from reachmart.sources.tables import MissingTableError
 from reachmart.sources.warehouse import LOCAL, PRODUCTION, Warehouse, open_environment
 from tests.support import as_feeds, assert_matches_definition, assert_same_rows, awkward_rows, deliver, rows_of
 
@@ -44,7 +50,8 @@ def test_a_rerun_after_a_stop_gives_the_same_tables_and_metrics(spark, awkward_s
     assert contents(environment) == tables
 
     weekly_refresh(spark, awkward_source, warehouse=warehouse, run_id="second")
-    assert rows_of(environment.processed.read(RUN_METRICS).groupBy("run_id").count()) == [("first", 14), ("second", 14)]
+    for history in map(environment.processed.read, (RUN_METRICS, RUN_TABLE_SIZES)):
+        assert rows_of(history.groupBy("run_id").count()) == [("first", 7), ("second", 7)]
 
 
 def test_equal_scores_fail_the_run_and_keep_the_old_campaign_mart(spark, awkward_source, environment):
@@ -112,3 +119,61 @@ def test_upper_case_catalog_views_with_only_the_needed_columns_refresh_catalog_t
     assert_matches_definition(spark.table("prod_raw.user_purchases"), awkward_source, "landed_purchases")
     assert_matches_definition(spark.table("prod_processed.agg_user_events"), awkward_source, "user_mart")
     assert_matches_definition(spark.table("prod_processed.campaign_popularity"), awkward_source, "campaign_mart")
+
+
+def test_a_backfill_beside_a_refresh_gives_seven_rows_per_run_and_keeps_its_table_sizes(
+    spark, awkward_source, warehouse, environment
+):
+    weekly_refresh(spark, awkward_source, warehouse=warehouse, run_id="2025-03-23")
+    history = run_metrics_history(spark, awkward_source, warehouse=warehouse)
+    assert_matches_definition(history, awkward_source, "metrics_by_run")
+    assert environment.processed.read(RUN_TABLE_SIZES).count() == 7
+
+
+def test_a_profile_never_writes_to_a_given_warehouse(spark, awkward_source, warehouse):
+    with pytest.raises(MissingTableError):
+        user_mart_statistics(spark, awkward_source, PRODUCTION, warehouse)
+    assert not Path(warehouse.location).exists()
+
+
+def test_both_marts_are_built_from_a_sampled_raw_layer_as_it_stands(spark, sample_source, warehouse, environment):
+    dev_user_sample(spark, sample_source, warehouse)
+    raw_files = set(Path(environment.raw.location).rglob("*"))
+    rebuild_marts(spark, warehouse)
+    sampled = sample_users(read_feeds(spark, sample_source))
+    assert_same_rows(environment.processed.read(USER_MART), build_user_mart(sampled))
+    assert_same_rows(environment.processed.read(CAMPAIGN_MART), build_campaign_mart(sampled))
+    assert set(Path(environment.raw.location).rglob("*")) == raw_files
+
+
+def test_a_missing_raw_table_stops_all_marts_unless_the_chosen_one_can_do_without(
+    spark, awkward_source, warehouse, environment
+):
+    land(read_feeds(spark, awkward_source, (IMPRESSIONS, CLICKS)), environment.raw)
+    with pytest.raises(MissingTableError, match="user_purchases, user_sends"):
+        rebuild_marts(spark, warehouse)
+    assert not Path(environment.processed.location).exists()
+    alone = rebuild_marts(spark, warehouse, marts=[CAMPAIGN_MART])
+    assert_matches_definition(alone.drop("table_name"), awkward_source, "campaign_mart")
+
+
+def test_outside_readers_find_the_last_successful_run_and_nothing_else(
+    spark, awkward_source, empty_source, warehouse, environment, tmp_path
+):
+    refresh_and_export(spark, deliver(tmp_path / "other", awkward_rows(seed=2)), warehouse=warehouse)
+    sizes = refresh_and_export(spark, awkward_source, warehouse=warehouse)
+    assert_matches_definition(sizes, awkward_source, "table_sizes")
+    published = contents(environment)
+    with pytest.raises(UnscalableScoresError):
+        refresh_and_export(spark, empty_source, warehouse=warehouse)
+    doomed = spark.range(1).where("assert_true(id > 0, 'made-up failure') IS NULL")
+    with pytest.raises(Exception, match="made-up failure"):
+        environment.exports.replace({USER_MART: spark.range(1), CAMPAIGN_MART: doomed})
+    assert {name: rows_of(pq.read_table(f"{warehouse.location}/dev_exports/{name}")) for name in published} == published
+
+
+def test_a_second_audience_export_replaces_the_first(spark, sample_source, warehouse):
+    for _ in range(2):
+        retargeting_audience(spark, sample_source, warehouse=warehouse)
+    export = spark.read.parquet(f"{warehouse.location}/dev_exports/retargeting_export")
+    assert_matches_definition(export, sample_source, "unmoved_viewers")

@@ -5,12 +5,22 @@ import time
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from reachmart.functions.clock import HOUR, WEEK
 from reachmart.jobs import JOBS
 from reachmart.plans.refresh import user_mart_publish
-from reachmart.sources.feeds import ALL_FEEDS, BEHAVIORS, CLICKS, IMPRESSIONS, PURCHASES, SENDS
+from reachmart.sources.feeds import (
+    ALL_FEEDS,
+    BEHAVIORS,
+    CLICKS,
+    IMPRESSIONS,
+    PURCHASES,
+    SENDS,
+    FeedSchemaError,
+    feed_location,
+    read_feed,
+)
 from reachmart.streaming.landing import stream_deduplicate_purchases
 from reachmart.streaming.marts import SEND_PROFILE, stream_send_profile, stream_user_mart
 from reachmart.streaming.runner import Pace
@@ -131,3 +141,23 @@ def test_a_running_stream_picks_up_new_files_from_a_catalog_table(spark, tmp_pat
         for query in spark.streams.active:
             query.stop()
         job.join()
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "name", ["stream_user_mart", "stream_campaign_hourly", "stream_impression_outcomes", "stream_user_sessions"]
+)
+def test_a_batch_writes_only_the_keys_that_it_changes(spark, tmp_path, name):
+    catch_up = partial(JOBS[name], spark, warehouse=new_warehouse(tmp_path))
+    before = set(catch_up(deliver(tmp_path / name, awkward_rows(seed=3))).inputFiles())
+    late = {feed: ann(START + 5 * HOUR, user_id="guest") for feed in ALL_FEEDS}
+    after = set(catch_up(deliver(tmp_path / name, late)).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+
+
+@pytest.mark.parametrize(("job", "column"), [(stream_send_profile, "device_id"), (stream_user_mart, "user_id")])
+def test_a_missing_column_fails_a_stream(spark, awkward_source, tmp_path, job, column):
+    read_feed(spark, awkward_source, SENDS).drop(column).write.parquet(narrowed := str(tmp_path / "sends"))
+    source = {feed.name: feed_location(awkward_source, feed) for feed in ALL_FEEDS} | {SENDS.name: narrowed}
+    with pytest.raises((FeedSchemaError, AnalysisException), match=column):
+        job(spark, source)

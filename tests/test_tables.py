@@ -1,11 +1,14 @@
 """Publishing tables: failures, rival writers, partitions and catalog views."""
 
-import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reachmart.sources.tables import ConcurrentWriteError, MissingTableError, Partitioning, Table
+from reachmart.sources.files import escape_glob
+from reachmart.sources.tables import FOLDERS_PER_TIER, ConcurrentWriteError, MissingTableError, Partitioning, Table
+from reachmart.sources.warehouse import purge
 from tests.support import frame, rows_of
 
 
@@ -71,14 +74,12 @@ def test_rows_of_another_shape_cannot_be_appended(spark, location):
         table.append(colours(spark, ("red", 1)))
 
 
-def test_purging_the_superseded_folders_leaves_exactly_the_current_rows(spark, location, tmp_path):
+def test_purging_the_superseded_folders_leaves_exactly_the_current_rows(spark, location):
     table = Table(spark, location, by_colour()).replace(colours(spark, ("red", 0)))
     table.replace(colours(spark, ("red", 1), ("blue", 2)))
     table.replace_partitions(["red"], colours(spark, ("red", 3)))
-    for folder in table.superseded_folders():
-        assert folder.startswith(location)
-        shutil.rmtree(folder)
-    on_disk = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert purge([table]) == []
+    on_disk = spark.read.parquet(escape_glob(table.data.location), recursiveFileLookup=True)
     assert rows_of(table.read()) == rows_of(on_disk) == [("blue", 2), ("red", 3)]
 
 
@@ -88,3 +89,25 @@ def test_the_catalog_view_follows_every_write(spark, location):
     table.append(colours(spark, ("red", 1), ("blue, light", 2)))
     Table(spark, location, by_colour()).replace_partitions(["red"], colours(spark, ("red", 3)))
     assert rows_of(spark.table("paint.colours")) == [("blue, light", 2), ("red", 3)]
+
+
+def test_purging_only_reports_what_another_run_left(spark, location):
+    table = Table(spark, location).replace(spark.range(1))
+    (foreign := Path(table.data.location) / "write=0-earlier").mkdir()
+    assert purge([table]) == [str(foreign)] and foreign.exists()
+
+
+def test_a_plain_read_of_the_folder_fails_instead_of_mixing_versions(spark, location):
+    Table(spark, location).replace(spark.range(1)).replace(spark.range(2))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(escape_glob(location))
+
+
+def test_appended_changes_are_folded_for_every_reader_and_their_folders_stay_few(spark, location):
+    fold = "SELECT colour, sum(number) AS number FROM {rows} GROUP BY colour"
+    table = Table(spark, location, by_colour(), view="spark_catalog.paint.totals")
+    for step in range(2 * FOLDERS_PER_TIER + 1):
+        table.append(colours(spark, ("red", 1), *[("blue", 1)] * (step < 2)), {"step": step}, fold)
+    assert (len(table.folders(["red"])), len(table.folders(["blue"])), table.progress) == (3, 2, {"step": step})
+    totals = [("blue", 2), ("red", step + 1)]
+    assert rows_of(Table(spark, location).read()) == rows_of(spark.table("paint.totals")) == totals
