@@ -3,6 +3,7 @@
 from reachmart.analytics.activity import cohort_retention, rolling_active_users, user_mart_coverage
 from reachmart.analytics.attribution import campaign_revenue, last_click_attribution, linear_attribution
 from reachmart.analytics.audiences import campaign_audience_overlap, retargeting_audience, send_cap_breaches
+from reachmart.analytics.baskets import basket_rules
 from reachmart.analytics.identity import campaign_popularity_by_identity, identity_clusters
 from reachmart.analytics.journeys import checkout_abandonment, custom_event_transitions, user_sessions
 from reachmart.analytics.markov import markov_attribution
@@ -21,13 +22,22 @@ from reachmart.models.forecast import campaign_reach_forecast
 from reachmart.models.propensity import purchase_propensity
 from reachmart.models.recommendations import campaign_recommendations
 from reachmart.models.segments import user_segments
+from reachmart.models.send_hours import best_send_hour
 from reachmart.models.uplift import campaign_uplift
 from reachmart.plans.audit import audit_environment, diff_environments
+from reachmart.plans.compaction import compact_raw_layer
 from reachmart.plans.erasure import erase_deleted_accounts, user_erasure
 from reachmart.plans.history import campaign_mart_backfill, run_metrics_history, user_mart_versions
 from reachmart.plans.incremental import incremental_refresh
 from reachmart.plans.landing import land_card_feeds, land_custom_events, land_purchases
-from reachmart.plans.refresh import campaign_mart_publish, user_mart_publish, user_mart_statistics, weekly_refresh
+from reachmart.plans.refresh import (
+    campaign_mart_publish,
+    rebuild_marts,
+    refresh_and_export,
+    user_mart_publish,
+    user_mart_statistics,
+    weekly_refresh,
+)
 from reachmart.plans.rehearsals import (
     campaign_mart_upsert,
     mart_environment_diff,
@@ -37,6 +47,7 @@ from reachmart.plans.rehearsals import (
     user_mart_upsert,
 )
 from reachmart.plans.sampling import dev_user_sample
+from reachmart.plans.typed_events import custom_events_typed
 from reachmart.quality.deliveries import feed_volume_alerts, late_arrival_report
 from reachmart.quality.profiles import feed_column_profile, property_key_profile
 from reachmart.quality.redeliveries import card_events_deduplicate
@@ -125,9 +136,15 @@ JOBS = {
         user_segments,
         campaign_reach_forecast,
         campaign_uplift,
+        best_send_hour,
+        basket_rules,
+        custom_events_typed,
+        refresh_and_export,
         # These work on tables that a warehouse already holds.
         audit_environment,
         diff_environments,
         erase_deleted_accounts,
+        rebuild_marts,
+        compact_raw_layer,
     )
 }

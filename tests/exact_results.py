@@ -63,4 +63,6 @@ DEFINITIONS = {
     "stream_campaign_hourly": "campaign_hourly",
     "stream_impression_outcomes": "impression_outcomes",
     "stream_user_sessions": "app_sessions",
+    "basket_rules": "product_rules",
+    "custom_events_typed": "typed_events",
 }

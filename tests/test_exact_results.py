@@ -5,8 +5,7 @@ from itertools import product
 import pytest
 
 from reachmart.jobs import JOBS
-from reachmart.operators.skew import HOT_KEY_SETTING
-from reachmart.plans import erasure
+from reachmart.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from reachmart.plans.refresh import UnscalableScoresError
 from tests.exact_results import DEFINITIONS
 from tests.support import assert_matches_definition
@@ -16,6 +15,11 @@ CASES = [*product(["sample", "awkward"], DEFINITIONS), *product(["empty"], sorte
 SPLITS_HOT_KEYS = [
     "campaign_click_latency",
     "campaign_funnel",
+    "campaign_mart_upsert",
+    "campaign_popularity_by_identity",
+    "campaign_revenue",
+    "card_click_test",
+    "checkout_abandonment",
     "custom_event_transitions",
     "identity_clusters",
     "last_click_attribution",
@@ -34,9 +38,9 @@ def test_job_matches_its_definition(spark, sources, data, job):
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("job", SPLITS_HOT_KEYS)
-def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_partitions, setting, monkeypatch, job):
+def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_source, many_partitions, setting, job):
     setting(HOT_KEY_SETTING, "3")
-    monkeypatch.setattr(erasure, "BROADCAST_BYTES", 0)
+    setting(BROADCAST_SETTING, "0")
     assert_matches_definition(JOBS[job](spark, awkward_source), awkward_source, DEFINITIONS[job])
 
 

@@ -8,15 +8,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reachmart.functions.clock import DAY, WEEK
+from reachmart.functions.clock import DAY, HOUR, WEEK
 from reachmart.marts.users import COUNT_COLUMNS
 from reachmart.models.clicks import click_prediction
 from reachmart.models.fitting import CUTOFF
 from reachmart.models.forecast import campaign_reach_forecast
 from reachmart.models.propensity import purchase_propensity
-from reachmart.models.recommendations import LATEST_CAMPAIGNS, campaign_recommendations, click_histories, ranked_lists
+from reachmart.models.recommendations import campaign_recommendations, click_histories, ranked_lists
 from reachmart.models.segments import segment_users, user_segments
+from reachmart.models.send_hours import best_send_hour
 from reachmart.models.uplift import campaign_uplift, estimate_uplift
+from reachmart.operators.skew import HOT_KEY_SETTING
 from reachmart.sources.feeds import BEHAVIORS, CLICKS, IMPRESSIONS, PURCHASES, SENDS, read_feed
 from reachmart.specs import definition
 from tests.support import START, as_feeds, assert_same_rows, awkward_rows, deliver, frame, rows_of, run_sql
@@ -132,7 +134,7 @@ def test_recommendations_equal_scoring_every_campaign_for_every_user(spark, samp
         newest_first[user].append(campaign)
     expected = []
     for user, clicked in newest_first.items():
-        seeds, unseen = [None, *clicked[:LATEST_CAMPAIGNS]], {campaign for _, campaign in model} - set(clicked)
+        seeds, unseen = [None, *clicked], {campaign for _, campaign in model} - set(clicked)
         ranking = sorted((-max(model.get((seed, campaign), 0) for seed in seeds), campaign) for campaign in unseen)
         expected += [(user, place, campaign, -score) for place, (score, campaign) in enumerate(ranking[:5], 1)]
     assert_same_rows(campaign_recommendations(spark, sample_source), expected)
@@ -232,3 +234,56 @@ def test_uplift_reports_every_sent_campaign(spark, sources, data):
     estimates = sorted(campaign_uplift(spark, source).collect())
     assert [(row.campaign_id,) for row in estimates] == facts(source, sql)
     assert all(0 <= row.matched_recipients <= row.recipients for row in estimates)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("wait", "caused"), [(-DAY, 0), (-1, 0), (1, 100)])
+def test_uplift_counts_only_what_is_bought_after_the_send(spark, wait, caused):
+    monday, friday = START + DAY, START + 5 * DAY + 12 * HOUR
+    recipients, controls = ([{"user_id": f"{name}-{number}"} for number in range(100)] for name in ("sent", "control"))
+    purchases = [user | {"time": monday} for user in recipients + controls]
+    purchases += [user | {"time": friday + wait} for user in recipients]
+    purchases += [user | {"time": friday + DAY, "properties": '{"price": -5}'} for user in recipients]
+    sends = [user | {"time": friday, "campaign_id": "spring"} for user in recipients]
+    found = estimate_uplift(as_feeds(spark, {SENDS: sends, PURCHASES: purchases})).drop("standard_error")
+    assert rows_of(found) == [("spring", 100, 100, caused, 0.0, caused)]
+
+
+def test_dormant_and_new_recipients_are_compared_with_their_like(spark):
+    launch, rows = START + 8 * WEEK, defaultdict(list)
+    rows[BEHAVIORS] = [{"user_id": f"dormant-{number}", "time": START} for number in range(2)]
+    rows[PURCHASES] = [{"user_id": f"new-{number}", "time": launch + DAY} for number in range(2)]
+    rows[SENDS] = [{"user_id": f"{kind}-0", "time": launch, "campaign_id": kind} for kind in ("dormant", "new")]
+    found = estimate_uplift(as_feeds(spark, rows)).drop("standard_error")
+    assert rows_of(found) == [("dormant", 1, 1, 0, 0.0, 0.0), ("new", 1, 1, 1, 1.0, 0.0)]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", DATA)
+def test_send_hours_beat_any_fixed_hour_and_each_users_commonest(spark, sources, data):
+    active = "feed IN ('card_impressions', 'card_clicks', 'custom_events')"
+    sql = f"SELECT DISTINCT user_id, time // 3600, time >= {CUTOFF} FROM events WHERE {active}"
+    counts = defaultdict(lambda: np.zeros((2, 24), int))
+    for user, hour, is_later in facts(sources[data], sql):
+        counts[user][int(is_later), hour % 24] += 1
+    near = {user: new + np.roll(new, 1) + np.roll(new, -1) for user, (past, new) in counts.items() if past.any()}
+    chosen = rows_of(best_send_hour(spark, sources[data]))
+    assert [row[0] for row in chosen] == sorted(near)
+    assert all((later, hits) == (counts[user][1].sum(), near[user][hour]) for user, hour, later, hits in chosen)
+    if data == "large":
+        commonest = sum(hits[counts[user][0].argmax()] for user, hits in near.items())
+        assert sum(row[-1] for row in chosen) > 1.05 * max(commonest, sum(near.values()).max())
+
+
+def test_later_activity_changes_no_send_hour(spark, awkward_source, tmp_path):
+    cut_short = deliver(tmp_path, {feed: list(filter(is_early, rows)) for feed, rows in awkward_rows(seed=1).items()})
+    chosen = (best_send_hour(spark, source).select("user_id", "send_hour") for source in (cut_short, awkward_source))
+    assert_same_rows(*chosen)
+
+
+@pytest.mark.parametrize("job", [click_prediction, campaign_recommendations, campaign_uplift])
+def test_splitting_hot_keys_changes_no_result(spark, awkward_source, setting, job):
+    expected = rows_of(job(spark, awkward_source))
+    setting(HOT_KEY_SETTING, "3")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(job(spark, awkward_source), expected)
