@@ -69,20 +69,25 @@ class _Items:
         needed = np.clip(self.lengths, 1, window)[item_at]
         starts = np.flatnonzero(run_lengths(self.words) >= needed)
 
-        matched, met = np.zeros(offsets[-1], np.int64), [np.zeros(0, np.int64)]
+        # Beyond a window, matches only grow longer. That is noted at the ends of their ranges and summed later.
+        matched, growth = np.zeros(offsets[-1], np.int64), np.zeros(len(index.order) + 1, np.int64)
+        met = [np.zeros(0, np.int64)]
         for length, suffixes, low, high in index.search(self.words, starts):
-            # Ranges of one length are equal or disjoint, so each place is visited once however many items share it.
-            counted = needed[starts[suffixes]] <= length
-            lows, firsts, range_of = np.unique(low[counted], return_index=True, return_inverse=True)
-            highs, places = high[counted][firsts], starts[suffixes[counted]]
-            positions = index.positions(lows, highs)
-            matched[positions] = length
-            if (is_window := needed[places] == length).any():
+            # Ranges of one length are equal or disjoint, and each counts once however many suffixes share it.
+            if length > window:
+                growth[low] += 1
+                growth[high] -= 1
+            elif (is_window := needed[starts[suffixes]] == length).any():
+                lows, firsts, range_of = np.unique(low[is_window], return_index=True, return_inverse=True)
+                highs, owners = high[is_window][firsts], item_at[starts[suffixes[is_window]]]
+                positions = index.positions(lows, highs)
+                matched[positions] = length
                 holders = np.unique(owners_of(highs - lows) * len(texts) + document_at[positions])
                 held = np.bincount(holders // len(texts))
-                items, ranges = np.divmod(np.unique((item_at[places] * len(lows) + range_of)[is_window]), len(lows))
+                items, ranges = np.divmod(np.unique(owners * len(lows) + range_of), len(lows))
                 documents = holders[expand_ranges(offsets_of(held)[ranges], held[ranges])] % len(texts)
                 met.append(np.unique(documents * len(self.ids) + np.repeat(items, held[ranges])))
+        matched[index.order] += np.cumsum(growth)[:-1]
 
         documents, items = np.divmod(np.unique(np.concatenate(met)), max(len(self.ids), 1))
         item_ids = as_lists(self.ids.cast(pa.string()).take(items), np.bincount(documents, minlength=len(texts)))
