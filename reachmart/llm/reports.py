@@ -158,6 +158,20 @@ def document_tokens(spark: SparkSession, corpus: str, model_path: str | None = N
     return encode_texts(read_table(spark, corpus), model).select("doc_id", "n_tokens", "token_ids", "lossless")
 
 
+REPORTS = (
+    host_quality,
+    duplicate_classes,
+    archived_pages,
+    document_languages,
+    secret_findings,
+    benchmark_overlap,
+    quality_scores,
+    personal_data_findings,
+    license_findings,
+    document_tokens,
+)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 

@@ -7,25 +7,13 @@ import pytest
 
 import corpus_pipeline
 from reachmart.llm import reports
+from reachmart.llm.__main__ import main
 from reachmart.session import materialize_as_table
 from reachmart.specs import definition
 from tests.llm import brute_force
 from tests.llm.support import SCHEMAS, edited, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, rows_of
 
-REPORTS = [
-    reports.duplicate_classes,
-    reports.host_quality,
-    reports.archived_pages,
-    reports.document_languages,
-    reports.secret_findings,
-    reports.benchmark_overlap,
-    reports.quality_scores,
-    reports.personal_data_findings,
-    reports.license_findings,
-    reports.document_tokens,
-]
-
 
 def column(corpus: str, table: str, name: str) -> dict:
     rows = pq.read_table(f"{corpus}/{table}.parquet")
@@ -92,13 +80,13 @@ def test_held_out_accuracy(spark, sample_source, report, prediction, table, labe
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("report", [corpus_pipeline.run, *REPORTS])
+@pytest.mark.parametrize("report", [corpus_pipeline.run, *reports.REPORTS])
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path_factory, report):
     assert report(spark, write_corpus(tmp_path_factory.mktemp(report.__name__))).collect() == []
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", reports.REPORTS)
 def test_rows_of_nothing_but_nulls_get_a_result(spark, tmp_path_factory, report):
     tables = dict.fromkeys(SCHEMAS, [(1,), (2,), (2,), (None,)])
     corpus = write_corpus(tmp_path_factory.mktemp(report.__name__), **tables)
@@ -129,3 +117,8 @@ def test_each_stage_removes_or_changes_what_it_should_and_nothing_else(spark, tm
     expected = [(key, texts[key], len(texts[key])) for key in (*range(20), 26)]
     assert rows_of(docs.select("doc_id", "text", "n_chars")) == expected
     assert corpus_pipeline.encode_tokens(spark, docs, corpus).where("lossless AND size(token_ids) > 0").count() == 21
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    main(["document_tokens", write_corpus(tmp_path, documents=[(7, "the")]), str(tmp_path / "tokens")])
+    assert rows_of(pq.read_table(tmp_path / "tokens", columns=["doc_id", "n_tokens"])) == [(7, 1)]
