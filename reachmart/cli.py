@@ -8,10 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachmart.analytics.holdouts import HOLDOUTS
 from reachmart.jobs import JOBS
 from reachmart.plans.refresh import MART_FEEDS
 from reachmart.session import build_session
-from reachmart.sources.feeds import ALL_FEEDS, feed_location
+from reachmart.sources.feeds import ALL_FEEDS, table_location
 from reachmart.sources.warehouse import LOCAL, NAMESPACE_PREFIXES, Warehouse, open_environment, superseded
 from reachmart.streaming.runner import Pace
 
@@ -67,7 +68,8 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in ("source", *_OPTIONS)}
     if elsewhere := {feed.name: where for feed in ALL_FEEDS if (where := getattr(arguments, feed.name, None))}:
-        options["source"] = {feed.name: feed_location(arguments.source, feed) for feed in ALL_FEEDS} | elsewhere
+        names = (*(feed.name for feed in ALL_FEEDS), HOLDOUTS)
+        options["source"] = {name: table_location(arguments.source, name) for name in names} | elsewhere
     if "warehouse" in arguments:
         options["warehouse"] = Warehouse(arguments.warehouse, arguments.catalog)
     if "every" in arguments:

@@ -4,6 +4,7 @@ from reachmart.analytics.activity import cohort_retention, rolling_active_users,
 from reachmart.analytics.attribution import campaign_revenue, last_click_attribution, linear_attribution
 from reachmart.analytics.audiences import campaign_audience_overlap, retargeting_audience, send_cap_breaches
 from reachmart.analytics.baskets import basket_rules
+from reachmart.analytics.holdouts import holdout_lift
 from reachmart.analytics.identity import campaign_popularity_by_identity, identity_clusters
 from reachmart.analytics.journeys import checkout_abandonment, custom_event_transitions, user_sessions
 from reachmart.analytics.markov import markov_attribution
@@ -136,6 +137,7 @@ JOBS = {
         user_segments,
         campaign_reach_forecast,
         campaign_uplift,
+        holdout_lift,
         best_send_hour,
         basket_rules,
         custom_events_typed,

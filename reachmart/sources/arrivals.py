@@ -24,11 +24,11 @@ from reachmart.sources.feeds import (
     Feed,
     Feeds,
     Source,
-    feed_location,
     is_from,
     read_feeds,
     require_columns,
     stack,
+    table_location,
 )
 from reachmart.sources.files import escape_glob
 from reachmart.sources.tables import Table, Update, no_rows
@@ -62,7 +62,7 @@ class Arrivals:
 
 def register_arrivals(spark: SparkSession, source: Source, raw: Namespace) -> Arrivals:
     """Enter the feeds' new files in the ledger; only those are read later. Catalog tables go by load time."""
-    feeds, locations = read_feeds(spark, source), {feed: feed_location(source, feed) for feed in ALL_FEEDS}
+    feeds, locations = read_feeds(spark, source), {feed: table_location(source, feed.name) for feed in ALL_FEEDS}
     if any(location.startswith(CATALOG_PREFIX) for location in locations.values()):
         return register_load_times(feeds, raw)
 

@@ -80,22 +80,26 @@ Feeds = Mapping[Feed, DataFrame]
 Source = str | Mapping[str, str]
 
 
-def feed_location(source: Source, feed: Feed) -> str:
-    """Where one feed lies: a Parquet location, or ``catalog:<table>``."""
+def table_location(source: Source, name: str) -> str:
+    """Where a feed, or another table of the source, lies: a Parquet location, or ``catalog:<table>``."""
     if isinstance(source, str):
-        return f"{source}.{feed.name}" if source.startswith(CATALOG_PREFIX) else f"{source}/{feed.name}.parquet"
-    if feed.name not in source:
-        raise ValueError(f"The source names no table or location for {feed.name}")
-    return source[feed.name]
+        return f"{source}.{name}" if source.startswith(CATALOG_PREFIX) else f"{source}/{name}.parquet"
+    if name not in source:
+        raise ValueError(f"The source names no table or location for {name}")
+    return source[name]
 
 
-def read_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
-    """Read one feed with the schema it really has, so that a missing column is an error and not a null."""
-    if (location := feed_location(source, feed)).startswith(CATALOG_PREFIX):
+def read_source_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    if (location := table_location(source, name)).startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     return spark.read.parquet(escape_glob(location))
 
 
+def read_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+    """Read one feed with the schema it really has, so that a missing column is an error and not a null."""
+    return read_source_table(spark, source, feed.name)
+
+
 def read_feeds(spark: SparkSession, source: Source, feeds: Sequence[Feed] = ALL_FEEDS) -> Feeds:
     """Read several feeds, listing their files side by side."""
     return dict(zip(feeds, in_parallel(spark, lambda feed: read_feed(spark, source, feed), feeds)))
@@ -107,7 +111,7 @@ def stream_feed(spark: SparkSession, source: Source, feed: Feed, max_batch_bytes
     Columns that the files so far don't have are left out, so that using one is an error and not a null.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    if (location := feed_location(source, feed)).startswith(CATALOG_PREFIX):
+    if (location := table_location(source, feed.name)).startswith(CATALOG_PREFIX):
         rows = reader.table(location.removeprefix(CATALOG_PREFIX))
         return rows.to(_declared(feed, rows.columns))
     try:

@@ -128,11 +128,10 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame
 
 
 def run_sql(source: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB, with each feed of the source as a view."""
+    """Run SQL in DuckDB, with each table of the source as a view."""
     with duckdb.connect() as connection:
-        for feed in ALL_FEEDS:
-            path = Path(source) / f"{feed.name}.parquet"
-            connection.execute(f"CREATE VIEW {feed.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 

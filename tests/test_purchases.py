@@ -2,13 +2,14 @@
 
 from reachmart.analytics.attribution import revenue_by_last_click
 from reachmart.analytics.baskets import association_rules, baskets_of
+from reachmart.analytics.holdouts import measure_lift
 from reachmart.analytics.journeys import checkout_outcomes
 from reachmart.analytics.revenue import buyer_totals
 from reachmart.functions.clock import DAY, HOUR, WEEK
 from reachmart.plans.typed_events import MISFIT_EVENTS, custom_events_typed
 from reachmart.quality.profiles import profile_properties
 from reachmart.sources.feeds import BEHAVIORS, CLICKS, PURCHASES, pick
-from tests.support import START, as_feeds, assert_same_rows, deliver, moment, rows_of
+from tests.support import START, as_feeds, assert_same_rows, deliver, frame, moment, rows_of
 
 
 def purchase(user: str, time: int, price: int = 1, product: str = "tea") -> dict:
@@ -33,6 +34,19 @@ def test_a_refund_completes_no_checkout_and_an_open_one_is_pending(spark):
     assert day.asDict() == {"checkouts": 4, "completed": 1, "recovered": 1, "abandoned": 1, "pending": 1}
 
 
+def test_lift_compares_recipients_and_controls_from_their_own_first_card_on(spark):
+    def cards(*rows: tuple):
+        timed = [(*pair, START + time) for *pair, time in rows]
+        return frame(spark, timed, "campaign_id string, user_id string, time long")
+
+    sends = cards(("A", "ann", 10), ("A", "ann", DAY), ("A", "bob", 10), ("A", "leaked", 0), ("no controls", "ann", 0))
+    holdouts = cards(("A", "cat", 50), ("A", "cat", 50), ("A", "leaked", 50), ("A", None, 50))
+    times = {"ann": [9, 10, 20, WEEK + 10, WEEK + 11], "bob": [11], "cat": [49], "leaked": [20, 60]}
+    purchases = [purchase("bob", 12, -1), *(purchase(user, time) for user in times for time in times[user])]
+    found = measure_lift(sends, holdouts, as_feeds(spark, {PURCHASES: purchases})[PURCHASES])
+    assert_same_rows(found, [("A", 2, 4, 2, 1, 3.0, 2 * (2 / 2 + 0.5 / 2) ** 0.5)])
+
+
 def test_cents_are_rounded_once_from_exact_values(spark):
     cases = {
         '{"price": 0.01, "discount": 0.5}': 1,

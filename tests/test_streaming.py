@@ -18,8 +18,8 @@ from reachmart.sources.feeds import (
     PURCHASES,
     SENDS,
     FeedSchemaError,
-    feed_location,
     read_feed,
+    table_location,
 )
 from reachmart.streaming.landing import stream_deduplicate_purchases
 from reachmart.streaming.marts import SEND_PROFILE, stream_send_profile, stream_user_mart
@@ -158,6 +158,6 @@ def test_a_batch_writes_only_the_keys_that_it_changes(spark, tmp_path, name):
 @pytest.mark.parametrize(("job", "column"), [(stream_send_profile, "device_id"), (stream_user_mart, "user_id")])
 def test_a_missing_column_fails_a_stream(spark, awkward_source, tmp_path, job, column):
     read_feed(spark, awkward_source, SENDS).drop(column).write.parquet(narrowed := str(tmp_path / "sends"))
-    source = {feed.name: feed_location(awkward_source, feed) for feed in ALL_FEEDS} | {SENDS.name: narrowed}
+    source = {feed.name: table_location(awkward_source, feed.name) for feed in ALL_FEEDS} | {SENDS.name: narrowed}
     with pytest.raises((FeedSchemaError, AnalysisException), match=column):
         job(spark, source)
