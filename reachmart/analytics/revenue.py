@@ -76,9 +76,8 @@ def buyer_totals(purchases: DataFrame) -> DataFrame:
     # Short numbers multiply exactly within Spark's 38 digits. Only the rare others leave the JVM.
     cents = F.round(amount_paid() * 100).cast("decimal(28, 0)")
     short = with_price(usable.where(~is_long), "decimal(16, 8)").select("user_id", "time", cents.alias("cents"))
-    exact_cents = F.arrow_udf(_exact_cents, "decimal(28, 0)")
     return (
-        short.union(usable.where(is_long).select("user_id", "time", exact_cents(F.make_valid_utf8("properties"))))
+        short.union(usable.where(is_long).select("user_id", "time", _exact_cents()))
         .groupBy("user_id")
         .agg(
             F.max("time").alias("last_purchase"),
@@ -88,8 +87,8 @@ def buyer_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _exact_cents(properties: pa.Array) -> pa.Array:
-    """The rounded amounts of purchases whose numbers have any length; null if unpriced or beyond 28 digits."""
+def _exact_cents() -> Column:
+    """The rounded amount of a purchase whose numbers have any length; null if unpriced or beyond 28 digits."""
 
     def cents(text: str) -> Decimal | None:
         try:
@@ -104,9 +103,12 @@ def _exact_cents(properties: pa.Array) -> pa.Array:
         rounded = price.scaleb(2).quantize(1, ROUND_HALF_UP)
         return rounded if abs(rounded) < 10**28 else None
 
-    # This rounding never turns an inexact result into a tie, so the final one is as from the exact value.
-    with localcontext(Context(prec=40, rounding=ROUND_05UP, traps=[])):
-        return pa.array(list(map(cents, properties.to_pylist())), pa.decimal128(28, 0))
+    def all_cents(properties: pa.Array) -> pa.Array:
+        # This rounding never turns an inexact result into a tie, so the final one is as from the exact value.
+        with localcontext(Context(prec=40, rounding=ROUND_05UP, traps=[])):
+            return pa.array(list(map(cents, properties.to_pylist())), pa.decimal128(28, 0))
+
+    return F.arrow_udf(all_cents, "decimal(28, 0)")(F.make_valid_utf8("properties"))
 
 
 def grade_buyers(buyers: DataFrame, grades: int = GRADES) -> DataFrame:

@@ -152,7 +152,7 @@ class Table:
         """Add ``rows`` as new files, and merge the folders that have piled up.
 
         With ``fold`` the rows are changes. It is a query over ``{rows}`` that combines changes into fewer
-        of the same kind, such as by adding them up. Reads and merges apply it; ``rows`` must not need it.
+        of the same kind, such as by adding them up. Reads and merges apply it from then on.
         """
         self._publish(self._admit(rows), self.partitioning, self.folders(), progress, fold)
         while crowded := _crowded(self.folders()):
@@ -195,13 +195,8 @@ class Table:
             stored += [f"{write}/{part}" for part in parts] or [write]
         return [folder for folder in stored if folder not in live]
 
-    @property
-    def _pending_fold(self) -> str | None:
-        """The fold, unless all rows come from a single write and so need none."""
-        return self._version.fold if len(set(map(_write_of, self._version.folders))) > 1 else None
-
     def _folded(self, rows: DataFrame) -> DataFrame:
-        return self.spark.sql(fold, rows=rows) if (fold := self._pending_fold) else rows
+        return self.spark.sql(fold, rows=rows) if (fold := self._version.fold) else rows
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema
@@ -251,7 +246,7 @@ class Table:
         folders = [escape_glob(folder) for folder in self._version.folders]
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         files = f"parquet.`{escape_glob(self.data.absolute_location)}/{pattern}`"
-        template = self._pending_fold or "SELECT * FROM {rows}"
+        template = self._version.fold or "SELECT * FROM {rows}"
         query = template.format(rows=files) if folders else _no_rows_sql(self.schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.rpartition('.')[0]}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
@@ -273,6 +268,7 @@ class Update:
         self.table.replace(rows, self.progress)
 
     def append(self, rows: DataFrame, fold: str | None = None) -> None:
+        """As on a table. A first change is stored as it is, so ``rows`` themselves must need no folding."""
         if self.is_first:
             self.replace(rows)
         else:

@@ -111,3 +111,4 @@ def test_appended_changes_are_folded_for_every_reader_and_their_folders_stay_few
     assert (len(table.folders(["red"])), len(table.folders(["blue"])), table.progress) == (3, 2, {"step": step})
     totals = [("blue", 2), ("red", step + 1)]
     assert rows_of(Table(spark, location).read()) == rows_of(spark.table("paint.totals")) == totals
+    assert rows_of(table.rewrite(lambda rows: rows.where("colour = 'red'")).read()) == totals[1:]
