@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 from reachmart.llm.warc_records import RECORD_COLUMNS, parse_record
 from reachmart.llm.zip_directory import STORED, ArchiveError, data_offset, member_lines, read_directory
 from reachmart.session import materialize_as_table
+from reachmart.sources.files import Folder, escape_glob
 
+MANIFEST, MANIFEST_COLUMNS = "manifest", "package string, records long"
 TASK_BYTES = 32 * 2**20
 
 # Records that start within the same stretch of this size are fetched with one read.
@@ -41,8 +43,10 @@ def file_system_of(location: str) -> tuple[FileSystem, str]:
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``package`` location of every ``.wacz`` file in or below ``folder``."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.wacz", recursiveFileLookup=True).load(folder)
+    """The ``package`` locations that the folder's manifest lists or, without one, all ``.wacz`` files below it."""
+    if Folder(spark, folder).exists(MANIFEST):
+        return spark.read.schema(MANIFEST_COLUMNS).parquet(f"{escape_glob(folder)}/{MANIFEST}")
+    files = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
     return files.select(F.col("path").alias("package"))
 
 

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmart.llm.archive_reader import file_system_of
+from reachmart.llm.archive_reader import MANIFEST, MANIFEST_COLUMNS, file_system_of, list_packages
 from reachmart.llm.frames import text_chunks
 from reachmart.llm.warc_records import format_record, labelled_digest
 from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
-from reachmart.sources.files import Folder, escape_glob
+from reachmart.sources.files import Folder
 
 MIN_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 2**30
@@ -70,9 +70,8 @@ def write_packages(
             count = _write_package(package, chain([first], rows), moment.astimezone(UTC), package_bytes)
             yield pa.record_batch({"package": [package], "records": [count]})
 
-    manifest = records.mapInArrow(write, "package string, records long")
-    manifest.write.parquet(f"{folder}/manifest")
-    return pages.sparkSession.read.schema(manifest.schema).parquet(f"{escape_glob(folder)}/manifest")
+    records.mapInArrow(write, MANIFEST_COLUMNS).write.parquet(f"{folder}/{MANIFEST}")
+    return list_packages(pages.sparkSession, folder)
 
 
 def _write_package(location: str, pages: Iterator[dict], moment: datetime, package_bytes: int) -> int:

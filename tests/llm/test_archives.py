@@ -49,6 +49,7 @@ def test_packages_roll_over_and_are_plain_zip_and_gzip_files(spark, tmp_path):
             assert gzip.decompress(package.read("archive/data.warc.gz")).count(b"WARC/1.1\r\n") == records
             for resource in json.loads(package.read("datapackage.json"))["resources"]:
                 assert resource["hash"] == "sha256:" + hashlib.sha256(package.read(resource["path"])).hexdigest()
+    (tmp_path / "left-by-a-lost-task.wacz").write_bytes(b"PK")
     one = locate_records(list_packages(spark, str(tmp_path))).where("url LIKE '%/7'")
     assert rows_of(read_records(one).select("payload")) == [(prose(7).encode(),)]
     with pytest.raises(Exception, match="already exists"):
