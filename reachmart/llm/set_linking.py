@@ -23,7 +23,7 @@ from reachmart.session import materialize_as_table
 ToSets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_BYTES = 2**17
-_BLOCKS_PER_TILE_SIDE = 16
+_MAX_BLOCKS_PER_TILE_SIDE = 16
 _BYTES_AT_A_TIME = 2**20
 
 # A tile's rows are sorted by role. Pivots and probes meet every other row; targets don't meet each other.
@@ -51,7 +51,7 @@ def link_similar(
     strays = join_lookup(roots, large, ["group"]).where(F.col("root") != F.col("pivot"))
     strays = materialize_as_table(members.join(strays, ["group", "id"], "left_semi"))
     if not strays.isEmpty():
-        tiles = _tiles(strays, members, large, payloads, block_bytes * _BLOCKS_PER_TILE_SIDE)
+        tiles = _tiles(strays, members, large, payloads, block_bytes)
         roots = roots.unionByName(_find_roots(tiles, to_sets, threshold))
     return roots.where(F.col("id") != F.col("root")).select(F.col("root").alias("a"), F.col("id").alias("b"))
 
@@ -69,10 +69,15 @@ def _all_parts(parts: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
 
 
-def _tiles(strays: DataFrame, members: DataFrame, large: DataFrame, payloads: DataFrame, side_bytes: int) -> DataFrame:
-    """A grid per group, with the strays along its rows and all members along its columns."""
-    columns = large.select("group", F.ceil(F.col("blocks") / _BLOCKS_PER_TILE_SIDE).alias("columns"))
-    grids = materialize_as_table(strays.groupBy("group").agg(_parts(side_bytes).alias("rows")).join(columns, "group"))
+def _tiles(strays: DataFrame, members: DataFrame, large: DataFrame, payloads: DataFrame, block_bytes: int) -> DataFrame:
+    """A grid per group, with the strays along its rows and all members along its columns.
+
+    Tiles are about square, so a few strays meet their group in many small tasks.
+    """
+    side = F.least(_parts(block_bytes), F.lit(_MAX_BLOCKS_PER_TILE_SIDE)).alias("side")
+    extents = strays.groupBy("group").agg(_parts(block_bytes).alias("stray_blocks"), side).join(large, "group")
+    counts = (F.ceil(F.col(blocks) / F.col("side")) for blocks in ("stray_blocks", "blocks"))
+    grids = materialize_as_table(extents.select("group", *counts).toDF("group", "rows", "columns"))
     sides = strays.withColumn("role", F.lit(_PROBE)).unionByName(members.withColumn("role", F.lit(_TARGET)))
     along_row = F.transform(_all_parts("columns"), lambda column: _own_part("rows") * F.col("columns") + column)
     along_column = F.transform(_all_parts("rows"), lambda row: row * F.col("columns") + _own_part("columns"))
