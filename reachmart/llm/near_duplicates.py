@@ -75,9 +75,9 @@ def near_duplicate_classes(
     corpus = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.isnotnull("id"))
     described = F.unhex(F.sha1("text")).alias("digest"), F.octet_length("text").alias("bytes")
     signed = materialize_as_table(corpus.select("id", *described, signature("text", similarity).alias("signature")))
-    copies = _exact_copies(signed)
-    originals = signed.join(copies.select(F.col("b").alias("id"), "digest"), ["id", "digest"], "left_anti")
-    neighbours = _neighbourhoods(materialize_as_table(originals.where(F.isnotnull("signature"))), similarity)
+    distinct_texts = signed.where(F.isnotnull("digest")).groupBy("digest", "bytes", "signature")
+    originals = materialize_as_table(distinct_texts.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    neighbours = _neighbourhoods(originals.where(F.isnotnull("signature")), similarity)
 
     texts = join_lookup(corpus, neighbours.select("id"), ["id"], "left_semi")
     links = link_similar(
@@ -88,7 +88,9 @@ def near_duplicate_classes(
         similarity.block_bytes,
     )
 
-    components = connected_components(links.unionByName(copies.select("a", "b")))
+    copied = originals.where(F.col("copies") > 1).select("digest", F.col("id").alias("a"))
+    copies = join_lookup(signed.select("digest", F.col("id").alias("b")), copied, ["digest"]).drop("digest")
+    components = connected_components(links.unionByName(copies))
     names = components.groupBy("component").agg(F.min("vertex").alias("least"), F.count("*").alias("size"))
     classes = join_lookup(components.toDF("id", "component"), materialize_as_table(names), ["component"])
     everyone = signed.select("id").distinct().join(classes, "id", "left")
@@ -150,14 +152,6 @@ def _shingle_occurrences(texts: pa.Array, width: int) -> tuple[np.ndarray, np.nd
     return sum_each(counts, sizes), np.repeat(shingles, counts) + expand_ranges(0, counts).view(np.uint64)
 
 
-def _exact_copies(signed: DataFrame) -> DataFrame:
-    """Links from the first document ``a`` of a ``digest`` to each other one, ``b``."""
-    firsts = signed.groupBy("digest").agg(F.min("id").alias("a"), F.max("id").alias("last"))
-    firsts = materialize_as_table(firsts.where(F.isnotnull("digest") & (F.col("a") < F.col("last"))).drop("last"))
-    copies = join_lookup(signed.select("digest", F.col("id").alias("b")), firsts, ["digest"])
-    return materialize_as_table(copies.where(F.col("a") != F.col("b")).distinct())
-
-
 def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that may have a near duplicate, each with the ``group`` that holds all its possible ones."""
     coordinates, band_bytes = similarity.coordinates, similarity.band_coordinates * _COORDINATE.itemsize
@@ -165,15 +159,17 @@ def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", band * band_bytes + 1, band_bytes))
         for band in range(similarity.bands)
     )
-    signatures = originals.select("id", "signature").distinct()
+    signatures = originals.select("id", "signature")
     banded = signatures.select("id", F.explode(F.array(*bands)).alias("group"))
     buckets = materialize_as_table(banded.groupBy("group").count().where(F.col("count") > 1))
 
+    # Two texts that share m buckets still meet in the smallest of these if each stays out of its m - 1 largest.
     own_buckets = Window.partitionBy("id")
+    place = F.row_number().over(own_buckets.orderBy(F.desc("count"), "group"))
     members = materialize_as_table(
         join_lookup(banded, buckets, ["group"])
-        .withColumns({"bands": F.count("*").over(own_buckets), "centrality": F.sum("count").over(own_buckets)})
-        .where(F.col("bands") >= similarity.min_shared_bands)
+        .withColumns({"place": place, "centrality": F.sum("count").over(own_buckets)})
+        .where(F.col("place") >= similarity.min_shared_bands)
         .select("group", "id", F.lit(coordinates * _COORDINATE.itemsize).alias("bytes"), "centrality")
     )
 
