@@ -24,7 +24,7 @@ from reachmart.functions.names import quoted
 from reachmart.llm.arrays import GOLDEN_GAMMA, expand_ranges, mix, offsets_of, owners_of, starts_run, sum_each
 from reachmart.llm.dart_minhash import dart_minhash
 from reachmart.llm.frames import map_texts, readable
-from reachmart.llm.set_linking import BLOCK_BYTES, link_similar
+from reachmart.llm.set_linking import BLOCK_BYTES, SetLinker
 from reachmart.llm.words import bytes_of, split_words
 from reachmart.operators.components import connected_components
 from reachmart.operators.skew import join_lookup
@@ -80,13 +80,12 @@ def near_duplicate_classes(
     neighbours = _neighbourhoods(originals.where(F.isnotnull("signature")), similarity)
 
     texts = join_lookup(corpus, neighbours.select("id"), ["id"], "left_semi")
-    links = link_similar(
-        neighbours,
+    links = SetLinker(
         materialize_as_table(texts.select("id", readable("text").alias("payload")).distinct()),
         lambda payloads: _shingle_occurrences(payloads, similarity.shingle_words),
         similarity.threshold,
         similarity.block_bytes,
-    )
+    ).link_exactly(neighbours)
 
     copied = originals.where(F.col("copies") > 1).select("digest", F.col("id").alias("a"))
     copies = join_lookup(signed.select("digest", F.col("id").alias("b")), copied, ["digest"]).drop("digest")
@@ -179,7 +178,8 @@ def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
     # As sets of (coordinate, dart), two signatures that agree in m of k coordinates have Jaccard m / (2k - m).
     threshold = similarity.min_agreement / (2 * coordinates - similarity.min_agreement)
-    links = link_similar(members, signatures.toDF("id", "payload"), as_sets, threshold, similarity.block_bytes)
+    linker = SetLinker(signatures.toDF("id", "payload"), as_sets, threshold, similarity.block_bytes)
+    links = linker.link_generously(members)
     traits = members.drop("group", "bytes").unionByName(originals.select("id", "bytes"), allowMissingColumns=True)
     traits = traits.groupBy("id").agg(*(F.max(name).alias(name) for name in ("bytes", "centrality")))
     return materialize_as_table(connected_components(links).toDF("id", "group").join(traits, "id"))

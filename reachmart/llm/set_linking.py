@@ -4,18 +4,24 @@ A group is dealt into small blocks, each of which also gets the group's most cen
 One task connects the members of a block. That settles a small group, and a flood of near copies too, as
 all of it ends up connected to the pivot. The strays that don't are compared with the whole group, tile
 by tile. Tasks return one link per member at most, yet no two similar members stay unconnected.
+
+Tiles cost strays times members, so a group that is *crowded* with strays, as by one template filled in
+differently, can be handed back instead, to be split by its members' rarest elements.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.llm.arrays import expand_ranges, mix, offsets_of, owners_of, slices_by_weight, starts_run, sum_each
+from reachmart.llm.frames import text_chunks
+from reachmart.operators.components import connected_components
 from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
 
@@ -24,36 +30,78 @@ ToSets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_BYTES = 2**17
 _MAX_BLOCKS_PER_TILE_SIDE = 16
+_MAX_STRAY_BLOCKS = 4 * _MAX_BLOCKS_PER_TILE_SIDE
 _BYTES_AT_A_TIME = 2**20
 
 # A tile's rows are sorted by role. Pivots and probes meet every other row; targets don't meet each other.
 _PIVOT, _PROBE, _TARGET = range(3)
 
 
-def link_similar(
-    members: DataFrame, payloads: DataFrame, to_sets: ToSets, threshold: float, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Links ``a, b`` with the same components as all pairs of a group whose Jaccard similarity reaches ``threshold``.
+@dataclass(frozen=True)
+class SetLinker:
+    """Links the sets whose Jaccard similarity reaches ``threshold``. ``payloads`` holds each ``id``'s ``payload``.
 
-    ``members`` holds a long ``group``, an ``id``, its payload's ``bytes`` and its ``centrality``, and
-    ``payloads`` each ``id`` with its ``payload``. Both are read more than once.
+    Its methods take stored ``members``: a ``group``, an ``id``, its payload's ``bytes`` and its ``centrality``.
     """
-    pivot = F.max(F.struct("centrality", "id"))["id"].alias("pivot")
-    sizes = members.groupBy("group").agg(_parts(block_bytes).alias("blocks"), pivot)
-    large = materialize_as_table(sizes.where(F.col("blocks") > 1))
-
-    is_pivot = F.col("id") == F.col("pivot")
-    own_blocks = F.when(is_pivot, _all_parts("blocks")).otherwise(F.array(F.zeroifnull(_own_part("blocks"))))
-    dealt = join_lookup(members, large, ["group"], "left").join(payloads, "id")
-    blocks = dealt.withColumns({"tile": F.explode(own_blocks), "role": F.when(is_pivot, _PIVOT).otherwise(_PROBE)})
-    roots = materialize_as_table(_find_roots(blocks, to_sets, threshold))
 
-    strays = join_lookup(roots, large, ["group"]).where(F.col("root") != F.col("pivot"))
-    strays = materialize_as_table(members.join(strays, ["group", "id"], "left_semi"))
-    if not strays.isEmpty():
-        tiles = _tiles(strays, members, large, payloads, block_bytes)
-        roots = roots.unionByName(_find_roots(tiles, to_sets, threshold))
-    return roots.where(F.col("id") != F.col("root")).select(F.col("root").alias("a"), F.col("id").alias("b"))
+    payloads: DataFrame
+    to_sets: ToSets
+    threshold: float
+    block_bytes: int = BLOCK_BYTES
+
+    def link_exactly(self, members: DataFrame) -> DataFrame:
+        """Links ``a, b`` that connect all similar pairs of a group and nothing else. Groups must be disjoint."""
+        links, crowded = self._link(members, F.col("stray_blocks") > _MAX_STRAY_BLOCKS)
+        if crowded is None:
+            return links
+        return links.union(self._link(self._split_by_rare_elements(crowded.drop("pivot")), F.lit(False))[0])
+
+    def link_generously(self, members: DataFrame) -> DataFrame:
+        """Links ``a, b`` that connect all similar pairs of a group, and all members of a crowded one."""
+        links, crowded = self._link(members, F.col("stray_blocks") > _MAX_STRAY_BLOCKS)
+        return links if crowded is None else links.union(crowded.select("pivot", "id"))
+
+    def _link(self, members: DataFrame, is_crowded: Column) -> tuple[DataFrame, DataFrame | None]:
+        """The links, which are complete except in crowded groups, and the members of those if there are any."""
+        pivot = F.max(F.struct("centrality", "id"))["id"].alias("pivot")
+        sizes = members.groupBy("group").agg(_parts(self.block_bytes).alias("blocks"), pivot)
+        large = materialize_as_table(sizes.where(F.col("blocks") > 1))
+
+        is_pivot = F.col("id") == F.col("pivot")
+        own_blocks = F.when(is_pivot, _all_parts("blocks")).otherwise(F.array(F.zeroifnull(_own_part("blocks"))))
+        dealt = join_lookup(members, large, ["group"], "left").join(self.payloads, "id")
+        blocks = dealt.withColumns({"tile": F.explode(own_blocks), "role": F.when(is_pivot, _PIVOT).otherwise(_PROBE)})
+        roots = materialize_as_table(_find_roots(blocks, self.to_sets, self.threshold))
+
+        strays = join_lookup(roots, large, ["group"]).where(F.col("root") != F.col("pivot"))
+        strays = materialize_as_table(members.join(strays, ["group", "id"], "left_semi"))
+        unsettled = strays.groupBy("group").agg(_parts(self.block_bytes).alias("stray_blocks")).join(large, "group")
+        unsettled, crowded = materialize_as_table(unsettled), None
+        needs_tiles, has_crowds = unsettled.agg(F.bool_or(~is_crowded), F.bool_or(is_crowded)).first()
+        if needs_tiles:
+            tiles = _tiles(strays, members, unsettled.where(~is_crowded), self.payloads)
+            roots = roots.unionByName(_find_roots(tiles, self.to_sets, self.threshold))
+        if has_crowds:
+            crowded = join_lookup(members, unsettled.where(is_crowded).select("group", "pivot"), ["group"])
+        return roots.where(F.col("id") != F.col("root")).select("root", "id").toDF("a", "b"), crowded
+
+    def _split_by_rare_elements(self, members: DataFrame) -> DataFrame:
+        """Smaller groups that separate no similar pair, by prefix filtering (Xiao et al., 2008).
+
+        Similar sets have so much in common that their rarest common element is among the first few of each,
+        and among fewer still of the smaller one. Members that share no such element with any other drop out.
+        """
+        elements = _elements(members.select("id").join(self.payloads, "id"), self.to_sets)
+        counts = materialize_as_table(elements.groupBy("element").count().where(F.col("count") > 1))
+        # How many of a set's elements are at least as common as this one, and so could follow it into an overlap.
+        room = F.row_number().over(Window.partitionBy("id", "size").orderBy(F.desc("count"), "element"))
+        prefixes = join_lookup(elements, counts, ["element"]).withColumn("room", room)
+        prefixes = materialize_as_table(prefixes.where(F.col("room") / F.col("size") >= self.threshold))
+
+        could_be_smaller = F.col("room") / (2 * F.col("size") - F.least("room", "size")) >= self.threshold
+        hubs = materialize_as_table(prefixes.where(could_be_smaller).groupBy("element").agg(F.min("id").alias("a")))
+        groups = connected_components(join_lookup(prefixes, hubs, ["element"]).withColumnRenamed("id", "b"))
+        return materialize_as_table(members.drop("group").join(groups.toDF("id", "group"), "id"))
 
 
 def _parts(part_bytes: int) -> Column:
@@ -69,15 +117,14 @@ def _all_parts(parts: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
 
 
-def _tiles(strays: DataFrame, members: DataFrame, large: DataFrame, payloads: DataFrame, block_bytes: int) -> DataFrame:
-    """A grid per group, with the strays along its rows and all members along its columns.
+def _tiles(strays: DataFrame, members: DataFrame, groups: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A grid for each of the ``groups``, with the strays along its rows and all members along its columns.
 
     Tiles are about square, so a few strays meet their group in many small tasks.
     """
-    side = F.least(_parts(block_bytes), F.lit(_MAX_BLOCKS_PER_TILE_SIDE)).alias("side")
-    extents = strays.groupBy("group").agg(_parts(block_bytes).alias("stray_blocks"), side).join(large, "group")
-    counts = (F.ceil(F.col(blocks) / F.col("side")) for blocks in ("stray_blocks", "blocks"))
-    grids = materialize_as_table(extents.select("group", *counts).toDF("group", "rows", "columns"))
+    side = F.least("stray_blocks", F.lit(_MAX_BLOCKS_PER_TILE_SIDE))
+    counts = (F.ceil(F.col(blocks) / side) for blocks in ("stray_blocks", "blocks"))
+    grids = groups.select("group", *counts).toDF("group", "rows", "columns")
     sides = strays.withColumn("role", F.lit(_PROBE)).unionByName(members.withColumn("role", F.lit(_TARGET)))
     along_row = F.transform(_all_parts("columns"), lambda column: _own_part("rows") * F.col("columns") + column)
     along_column = F.transform(_all_parts("rows"), lambda row: row * F.col("columns") + _own_part("columns"))
@@ -85,6 +132,18 @@ def _tiles(strays: DataFrame, members: DataFrame, large: DataFrame, payloads: Da
     return join_lookup(sides, grids, ["group"]).join(payloads, "id").withColumn("tile", F.explode(own_tiles))
 
 
+def _elements(payloads: DataFrame, to_sets: ToSets) -> DataFrame:
+    """One row per ``element`` of each ``id``'s set, with that set's ``size``."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["payload"])):
+            sizes, elements = to_sets(rows["payload"])
+            columns = [rows["id"].take(owners_of(sizes)), np.repeat(sizes, sizes), elements.view(np.int64)]
+            yield pa.record_batch(columns, names=["id", "size", "element"])
+
+    return payloads.mapInArrow(explode, f"id {payloads.schema['id'].dataType.simpleString()}, size long, element long")
+
+
 def _find_roots(tiles: DataFrame, to_sets: ToSets, threshold: float) -> DataFrame:
     """For every row of every tile, the ``root``: the id of the tile's first row that it is connected to."""
 
@@ -96,8 +155,7 @@ def _find_roots(tiles: DataFrame, to_sets: ToSets, threshold: float) -> DataFram
 
     rows = tiles.select("group", "tile", "role", "id", "payload")
     ordered = rows.repartition("group", "tile").sortWithinPartitions("group", "tile", "role", "id")
-    id_type = tiles.schema["id"].dataType.simpleString()
-    return ordered.mapInArrow(resolve, f"group long, id {id_type}, root {id_type}")
+    return ordered.mapInArrow(resolve, rows.select("group", "id", F.col("id").alias("root")).schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -105,7 +163,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        starts = np.flatnonzero(starts_run(rows["group"].to_numpy()) | starts_run(rows["tile"].to_numpy()))
+        groups = rows["group"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(starts_run(groups) | starts_run(rows["tile"].to_numpy()))
         tile_bytes = np.diff(offsets_of(pc.binary_length(rows["payload"]).to_numpy())[starts])
         for some in slices_by_weight(tile_bytes, _BYTES_AT_A_TIME):
             yield rows[starts[some.start] : starts[some.stop]], np.diff(starts)[some]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from reachmart.llm.dart_minhash import dart_minhash
 from reachmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from reachmart.llm.set_linking import connect_sets, link_similar
+from reachmart.llm.set_linking import SetLinker, connect_sets
 from reachmart.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -47,22 +47,37 @@ def test_connecting_tiles_equals_comparing_all_their_pairs(rows):
     assert dict(enumerate(roots.tolist())) == brute_force.components(range(len(sets)), links)
 
 
-def test_a_group_of_many_tiles_loses_no_link_and_lists_no_pairs(spark):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("block_bytes", [80, 20], ids=["tiled", "crowded"])
+def test_a_large_group_loses_no_link_and_lists_no_pairs(spark, block_bytes):
     draw = random.Random(4)
-    sets = [set(draw.sample(range(24), 5)) for _ in range(300)] + [{100, 101, 102, 103}] * 300
-    members = frame(spark, [(7, key, 5, 0) for key in range(600)], "group long, id long, bytes long, centrality long")
-    payloads = frame(spark, enumerate(map(bytes, sets)), "id long, payload binary")
-
-    def to_sets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        listed = values.to_pylist()
-        return np.array(list(map(len, listed))), np.frombuffer(b"".join(listed), np.uint8).astype(np.uint64)
-
-    links = rows_of(link_similar(members, payloads, to_sets, 0.6, block_bytes=40))
+    sets = [set(draw.sample(range(24), draw.randint(4, 6))) for _ in range(300)] + [{100, 101, 102, 103}] * 300
+    links, _ = link_one_group(spark, sets, 0.6, block_bytes)
     pairs = [(a, b) for a, b in combinations(range(600), 2) if jaccard(sets[a], sets[b]) >= 0.6]
     assert brute_force.components(range(600), links) == brute_force.components(range(600), pairs)
     assert len(links) < len(pairs) / 20
 
 
+def test_a_crowd_just_below_the_threshold_takes_linear_work(spark):
+    sets = [{*range(14), 100 + 2 * number, 101 + 2 * number} for number in range(3000)]
+    links, sets_read = link_one_group(spark, [sets[5] | {99}, *sets], 0.8, 200)
+    assert set(links) == {(0, 6)} and sets_read < 6 * len(sets)
+
+
+def link_one_group(spark, sets: list[set[int]], threshold: float, block_bytes: int) -> tuple[list[tuple], int]:
+    """The links, and how many times a task read one of the sets."""
+    packed = [np.array(list(members), np.uint16).tobytes() for members in sets]
+    payloads = frame(spark, enumerate(packed), "id long, payload binary")
+    members = payloads.selectExpr("7 AS group", "id", "length(payload) AS bytes", "0 AS centrality")
+    read = spark.sparkContext.accumulator(0)
+
+    def to_sets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        read.add(len(listed := values.to_pylist()))
+        return np.array(list(map(len, listed))) // 2, np.frombuffer(b"".join(listed), np.uint16).astype(np.uint64)
+
+    return rows_of(SetLinker(payloads, to_sets, threshold, block_bytes).link_exactly(members)), read.value
+
+
 @pytest.mark.parametrize("at_scale", [False, True])
 def test_classes_equal_brute_force(spark, setting, at_scale):
     if at_scale:
@@ -74,20 +89,20 @@ def test_classes_equal_brute_force(spark, setting, at_scale):
         *[base] * 60,
         *(edited(base, *random.Random(seed).sample(range(150), seed % 6), mark=f"x{seed}") for seed in range(90)),
         *(edited(prose(4, 200), *range(0, 20 * step, 10)) for step in range(10)),
-        *(f"{passage} {prose(seed, seed % 40)}" for seed in range(100, 160)),
+        *(f"{passage} {prose(seed, seed % 40)}" for seed in range(100, 500)),
         *(short, edited(short, 20), edited(short, 10, 30, mark="y")),
         *("Hello, World!", "hello world", "la " * 50, "la " * 55, "la " * 200, edited(ODD_TEXTS[-1], 59_999)),
     ]
     expected = brute_force.duplicate_classes(dict(enumerate(texts)))
     assert expected[texts.index(edited(short, 20))] == texts.index(short), "this pair sits exactly on the threshold"
-    similarity = Similarity(block_bytes=2000) if at_scale else Similarity()
+    similarity = Similarity(block_bytes=500) if at_scale else Similarity()
     found = near_duplicate_classes(documents(spark, texts), similarity=similarity)
     assert rows_of(found) == [(key, least, list(expected.values()).count(least)) for key, least in expected.items()]
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    rows = [(5, prose(1))] * 2 + [(7, edited(prose(1), 9)), (None, prose(1)), (8, None), (9, None), (3, prose(2))]
-    given_rows = with_clashing_columns(frame(spark, rows, "doc_id long, text string"), "class_id", "signature")
-    kept = drop_near_duplicates(given_rows)
+    rows = [("e", prose(1))] * 2 + [("g", edited(prose(1), 9)), (None, prose(1)), ("h", None), ("i", None), ("c", "")]
+    given_rows = with_clashing_columns(frame(spark, rows, "name string, body string"), "class_id", "signature", "text")
+    kept = drop_near_duplicates(given_rows, key="name", text="body")
     assert kept.columns == given_rows.columns
-    assert rows_of(kept.select("doc_id", "class_id")) == [(key, "extra") for key in (None, 3, 5, 8, 9)]
+    assert rows_of(kept.select("name", "class_id")) == [(key, "extra") for key in (None, *"cehi")]
