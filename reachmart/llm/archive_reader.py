@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from reachmart.llm.warc_records import RECORD_COLUMNS, parse_record
 from reachmart.llm.zip_directory import STORED, ArchiveError, data_offset, member_lines, read_directory
+from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
 from reachmart.sources.files import Folder, escape_glob
 
@@ -93,6 +94,19 @@ def read_records(locations: DataFrame, task_bytes: int = TASK_BYTES) -> DataFram
     return ordered.mapInArrow(read, schema)
 
 
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add the struct ``response``: for a revisit, the ``columns`` of the record it refers to, such as its payload.
+
+    It is null for other records, and where that record isn't among ``records``. These are stored first, so
+    select only what is needed. A response that a third of all records revisit is no hot spot.
+    """
+    records = materialize_as_table(records.drop("response"))
+    wanted = materialize_as_table(records.select(F.col("refers_to").alias("record_id")).dropna().distinct())
+    revisited = join_lookup(records, wanted, ["record_id"], "left_semi").groupBy("record_id")
+    responses = materialize_as_table(revisited.agg(F.any_value(F.struct(*columns))).toDF("refers_to", "response"))
+    return join_lookup(records, responses, ["refers_to"], "left")
+
+
 def _open(package: str) -> pa.NativeFile:
     files, path = file_system_of(package)
     return files.open_input_file(path)

@@ -57,11 +57,11 @@ def write_packages(
     captures = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"), digest)
 
     payloads = captures.dropna(subset=["page_id", "digest"]).groupBy("digest")
-    originals = payloads.agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
-    repeated = materialize_as_table(originals.where(F.col("least") < F.col("original")).drop("least"))
-    original = F.when(F.col("page_id") != F.col("original"), F.col("original")).cast("string").alias("original")
-    records = join_lookup(captures, repeated, ["digest"], "left")
-    records = records.select(F.col("page_id").cast("string"), "url", "payload", original)
+    greatest = F.max(F.struct("page_id", "url")).alias("original")
+    originals = payloads.agg(greatest, F.min("page_id").alias("least")).where("least < original.page_id")
+    records = join_lookup(captures, materialize_as_table(originals.drop("least")), ["digest"], "left")
+    original = F.when(F.col("page_id") != F.col("original.page_id"), F.col("original")).alias("original")
+    records = records.select("page_id", "url", "payload", original)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for chunk in text_chunks(batch["payload"]) for row in batch[chunk].to_pylist())
@@ -113,18 +113,23 @@ def _page_record(page: dict, date: str) -> tuple[bytes, dict]:
         "WARC-Record-ID": _record_id(page["page_id"], digest),
         "WARC-Date": date,
         "WARC-Target-URI": url,
-        PAGE_ID_HEADER: page["page_id"] and _escape(page["page_id"]),
+        PAGE_ID_HEADER: None if page["page_id"] is None else _escape(str(page["page_id"])),
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
     if is_revisit:
-        headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+        headers |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": _record_id(original["page_id"], digest),
+            "WARC-Refers-To-Target-URI": _escape(original["url"] or _NO_URL),
+            "WARC-Refers-To-Date": date,
+        }
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     record = format_record(headers, http_head.encode() + (b"" if is_revisit else payload))
     return record, {"url": url, "mime": "warc/revisit" if is_revisit else "text/html", "status": 200, "digest": digest}
 
 
-def _record_id(page_id: str | None, digest: str) -> str:
+def _record_id(page_id: object, digest: str) -> str:
     """Derived and not drawn, so that a revisit can name a response that another task writes."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 

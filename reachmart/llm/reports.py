@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.llm.archive_reader import locate_records, read_records
+from reachmart.llm.archive_reader import locate_records, read_records, resolve_revisits
 from reachmart.llm.archive_writer import PAGE_ID_HEADER, write_packages
 from reachmart.llm.decontamination import find_contamination
 from reachmart.llm.language import LanguageModel, identify_language, train_language_model
@@ -24,8 +24,7 @@ from reachmart.llm.quality_classifier import score_quality, train_quality_model
 from reachmart.llm.quality_rules import judge_documents
 from reachmart.llm.secret_scan import find_secrets
 from reachmart.llm.tokenization import encode_texts
-from reachmart.operators.skew import join_lookup
-from reachmart.session import materialize_as_table, new_scratch_folder
+from reachmart.session import new_scratch_folder
 from reachmart.sources.files import escape_glob
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -71,20 +70,15 @@ def archived_pages(spark: SparkSession, corpus: str, folder: str | None = None)
     """
     packages = write_packages(read_table(spark, corpus, "pages"), folder or new_scratch_folder(spark))
     page_id = F.col("headers")[PAGE_ID_HEADER.lower()].cast("long")
-    records = materialize_as_table(
-        read_records(locate_records(packages)).select(
-            F.when(F.isnull("error"), page_id).otherwise(F.raise_error(F.col("error"))).alias("page_id"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha1("payload").alias("payload_digest"),
-            "record_type",
-            "record_id",
-            "refers_to",
-        )
+    records = read_records(locate_records(packages)).select(
+        F.when(F.isnull("error"), page_id).otherwise(F.raise_error(F.col("error"))).alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
     )
-    revisited = records.select(F.col("refers_to").alias("record_id")).distinct()
-    responses = records.groupBy("record_id").agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")))
-    responses = materialize_as_table(responses.join(revisited, "record_id").toDF("refers_to", "response"))
-    resolved = join_lookup(records, responses, ["refers_to"], "left")
+    resolved = resolve_revisits(records, "page_id", "payload_bytes", "payload_digest")
     payload = (F.coalesce(f"response.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest"))
     return resolved.select("page_id", *payload, "record_type", F.col("response.page_id").alias("refers_to"))
 
