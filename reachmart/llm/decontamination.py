@@ -140,7 +140,7 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing, on either side. Repeated rows change nothing,
     while different texts under one key get a row each. Other columns are ignored, and an empty benchmark
-    leaves every document clean.
+    leaves every document clean. Long texts are searched whole, and no documents give no rows.
     """
     corpus = documents.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
 

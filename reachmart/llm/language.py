@@ -129,7 +129,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
 
     The score, from 0 to 1, is the winner's posterior times the share of words that the model can say
     anything about. Ties go to the language with the most training words. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model was trained on nothing.
+    letter is ``und`` with score 0, as is every text if the model was trained on nothing. Long texts are
+    scored whole, repeated rows alike, and no rows give no rows.
     """
     return with_fields(documents, map_texts(text, model.predict, "lang_pred string, lang_score double"))
 

@@ -161,7 +161,7 @@ def find_licenses(
     Both list a ``label``, a range of words counted from 0 and a ``score``: the share of the template's
     weight that was found. Mentions are all places where a licence's name stands. Of notices that read the
     same passage, the one that explains the most words stays, and the first on a tie. Null and empty texts
-    have no words. Nothing is shuffled.
+    have no words, long ones are scanned whole, repeated rows stay repeated, and no rows give no rows.
     """
     fields = f"n_words long, license_mentions {_MATCHES}, license_notices {_MATCHES}"
     return with_fields(documents, map_texts(text, lambda texts: index.scan(texts, min_score), fields, _CHUNK_BYTES))

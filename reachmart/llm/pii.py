@@ -89,7 +89,8 @@ def find_pii(documents: DataFrame, model: PiiModel, text: str = "text") -> DataF
     """Add to every row the spans of its ``personal_data``, in place of a column of that name.
 
     Of overlapping candidates the likeliest stays; on a tie the longest, then the first. Strict spans
-    always stay. Null and empty texts have none. The work is linear in the text, and nothing is shuffled.
+    always stay. Null and empty texts have none, long ones are scanned whole in linear time, repeated rows
+    stay repeated, and no rows give no rows. Nothing is shuffled.
     """
     return with_fields(documents, map_texts(text, lambda texts: [model.spans(texts)], f"personal_data {SPANS_TYPE}"))
 

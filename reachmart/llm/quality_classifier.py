@@ -6,7 +6,7 @@ and punctuation, which say much about quality. Two more vectors stand for the en
 share of the mean falls with length, and for a word that repeats the one before it.
 
 Training is stochastic gradient descent in numpy. Tasks descend on their own shards of a bounded sample,
-and their models are averaged after every round.
+and their models are averaged after every cycle.
 """
 
 import math
@@ -33,14 +33,14 @@ _PARAMETERS_PER_BLOCK = 2**16
 class Training:
     """``max_examples`` bounds the sample of labelled documents that is learned from, each of them whole.
 
-    In a round, every shard of about ``shard_bytes`` is passed over until it has had ``min_steps`` updates.
+    In a cycle, every shard of about ``shard_bytes`` is passed over until it has had ``min_steps`` updates.
     """
 
     max_examples: int = 10_000
     buckets: int = 2**16
     dimensions: int = 8
     learning_rate: float = 0.5
-    rounds: int = 2
+    cycles: int = 2
     min_steps: int = 3_000
     shard_bytes: int = 4 * 2**20
 
@@ -132,8 +132,8 @@ def train_quality_model(
         return QualityModel(parameters)
 
     shards = examples.groupBy(F.pmod(F.xxhash64("id"), math.ceil(size / training.shard_bytes)))
-    for round_number in range(training.rounds):
-        descend = partial(_descend, parameters, training, round_number)
+    for cycle in range(training.cycles):
+        descend = partial(_descend, parameters, training, cycle)
         models = shards.applyInArrow(lambda shard: descend(shard), "block long, values binary")
         mean = models.groupBy("block").applyInArrow(_average, models.schema).toArrow().sort_by("block")
         parameters = np.frombuffer(b"".join(mean["values"].to_pylist()), np.float32).reshape(shape)
@@ -143,22 +143,23 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add to every row ``quality_score``, the probability of label 1, in place of a column of that name.
 
-    A null text scores as an empty one does: by the end-of-text vector alone.
+    A null text scores as an empty one does: by the end-of-text vector alone. Long texts are scored whole,
+    repeated rows alike, and no rows give no rows.
     """
     return with_fields(documents, map_texts(text, lambda texts: model.probabilities(texts)[1:], "quality_score double"))
 
 
-def _descend(start: np.ndarray, training: Training, round_number: int, shard: pa.Table) -> pa.Table:
-    """One round of stochastic gradient descent on the cross-entropy; the rate falls to 0 over all rounds."""
+def _descend(start: np.ndarray, training: Training, cycle: int, shard: pa.Table) -> pa.Table:
+    """One cycle of stochastic gradient descent on the cross-entropy; the rate falls to 0 over all cycles."""
     shard, parameters = shard.sort_by([(name, "ascending") for name in ("id", "label", "text")]), start.copy()
     output, embeddings = parameters[:_CLASSES], parameters[_CLASSES:]
     texts, labels = shard["text"].combine_chunks(), shard["label"].to_pylist()
     examples = [one for chunk in text_chunks(texts) for one in _Subwords.of(texts[chunk], len(embeddings)).sparse()]
 
-    random, passes = np.random.default_rng(round_number), math.ceil(training.min_steps / len(labels))
+    random, passes = np.random.default_rng(cycle), math.ceil(training.min_steps / len(labels))
     order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
     for step, example in enumerate(order):
-        rate = training.learning_rate * (1 - (round_number + step / len(order)) / training.rounds)
+        rate = training.learning_rate * (1 - (cycle + step / len(order)) / training.cycles)
         rows, shares = examples[example]
         vectors = embeddings.take(rows, axis=0)
         hidden = shares @ vectors

@@ -101,13 +101,25 @@ def judge_documents(
     blocked; one without a host is judged on its own. Repeated rows count each time, added columns replace
     those of the same name, and no rows give no rows. Texts are read once and never shuffled.
     """
-    name = F.struct(host_of(origin).alias("host"))
-    tested = materialize_as_table(with_rule_failures(with_fields(documents, name), text, limits).drop(text))
+    tested = with_rule_failures(documents.withColumn("host", host_of(origin)), text, limits)
+    tested = materialize_as_table(tested.drop(text))
     verdicts = host_verdicts(tested, limits)
     judged = join_lookup(tested.drop(*verdicts.drop("host").columns), verdicts, ["host"], "left")
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_blocked").eqNullSafe(True))
 
 
+def drop_low_quality(
+    documents: DataFrame, origin: str = "source", text: str = "text", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
+    """The rows that ``judge_documents`` keeps, unchanged. Texts are measured twice instead of being copied."""
+    packed = documents.select(F.struct("*").alias("row"), host_of(origin).alias("host"), F.col(text).alias("text"))
+    tested = with_rule_failures(packed, limits=limits)
+    blocked = host_verdicts(tested, limits).where("host_blocked").select("host")
+    # A plain filter would be pushed below the measurements, and repeat them for every rule.
+    passed = tested.select("host", F.explode(F.when(F.size("failed_rules") == 0, F.array("row"))).alias("row"))
+    return join_lookup(passed, blocked, ["host"], "left_anti").select("row.*")
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Spark would evaluate it again for every element of a loop that mentions it."""
     return F.transform(F.array(value), body)[0]

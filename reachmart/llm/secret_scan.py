@@ -120,7 +120,9 @@ class SecretScanner:
 def find_secrets(documents: DataFrame, text: str = "text", rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """Add to every row the spans of its ``secrets``, in place of a column of that name.
 
-    Spans of one kind never overlap; those of different kinds may. Null and empty texts have none.
+    Spans of one kind never overlap; those of different kinds may. Those with the same start are in the
+    order of the rules. Null and empty texts have none, long ones are scanned whole, repeated rows stay
+    repeated, and no rows give no rows.
     """
     scanner = SecretScanner(rules)
     spans = map_texts(text, lambda texts: [list(map(scanner.spans, texts.to_pylist()))], f"secrets {SPANS_TYPE}")

@@ -37,6 +37,7 @@ def encode_texts(documents: DataFrame, model: PieceModel, text: str = "text") ->
     The ids are the ones SentencePiece gives, without begin or end marks. Null and empty texts have none.
     ``lossless`` says that decoding them gives the text back; it doesn't if the text holds the space mark
     U+2581, or anything that the model trims or can't spell. Texts are encoded whole, without a shuffle.
+    Repeated rows stay repeated, and no rows give no rows.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

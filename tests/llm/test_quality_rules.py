@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reachmart.llm.quality_rules import fit_beta_prior, host_of, judge_documents, with_rule_failures
+from reachmart.llm.quality_rules import drop_low_quality, fit_beta_prior, host_of, judge_documents, with_rule_failures
 from reachmart.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -58,3 +58,5 @@ def test_a_bad_host_takes_its_good_pages_along_but_a_small_one_is_spared(spark,
     kept = dict(judged.where("kept").groupBy("source").count().collect())
     assert kept == {host: good for host, (good, _) in outcomes.items() if host != "farm"}
     assert judged.count() == len(rows)
+    filtered = drop_low_quality(pages)
+    assert (filtered.dtypes, dict(filtered.groupBy("source").count().collect())) == (pages.dtypes, kept)
