@@ -110,7 +110,9 @@ def _label_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rows = []
         for text, spans, held_out in zip(*batch.to_pydict().values()):
             truth = {(span["kind"], span["start"], span["end"]) for span in spans or () if span}
-            for candidate in propose(text, strict_spans(text)):
+            # Well-formed values teach the trees what they look like where a neighbouring number hides them.
+            truth.update(span[:3] for span in strict_spans(text))
+            for candidate in propose(text, []):
                 rows.append({"features": describe(text, candidate), "label": candidate in truth, "held_out": held_out})
         yield pa.RecordBatch.from_pylist(rows, schema)
 

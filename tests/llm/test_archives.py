@@ -27,6 +27,7 @@ def test_revisits_resolve_to_the_greatest_page_with_their_payload(spark, setting
     setting(BROADCAST_SETTING, broadcast_bytes)
     setting(HOT_KEY_SETTING, "20")
     bodies = [*ODD_TEXTS * 2, *["é" * 500] * 60, *["x" * 999] * 2, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"]
+    # The first address is made up to break out of its header.
     urls = ["http://example.com/ä b\r\nWARC-Type: forged", None, ""]
     pages = [(key, urls[key % 3], body) for key, body in enumerate(bodies)]
     pages += [pages[81], pages[30], (None, None, "é" * 500)]
@@ -99,5 +100,6 @@ def test_other_files_are_refused(data):
 
 
 def test_a_changed_block_fails_its_digest():
+    # The record is deliberately corrupted.
     with pytest.raises(ArchiveError, match="digest"):
         parse_record(gzip.decompress(format_record({}, b"original")).replace(b"original", b"tampered"))

@@ -75,6 +75,7 @@ def test_overlapping_spans_become_one_mark():
 
 
 def test_a_text_function_runs_once_and_survives_bytes_that_are_not_utf8(spark):
+    # The second byte is deliberately corrupt.
     rows = spark.range(1).select(F.unhex(F.lit("61ff")).cast("string").alias("text"))
     described = with_fields(rows, map_texts("text", lambda texts: [texts.to_pylist()] * 2, "a string, b string"))
     kept = described.where("a = b").select("a")

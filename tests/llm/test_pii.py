@@ -64,6 +64,7 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
         ("SSN: 123-45-6789", ["ssn"]),
         ("seen at 2001:db8::8a2e:370:7334 again", ["ip"]),
         ("both 4111111111111111 4012888888881881 expired", ["card", "card"]),
+        ("noted +1 (202) 555-0143 192.0.2.218 today", ["phone", "ip"]),
         ("the number 4111111111111112 is nothing", []),
         ("On 2025-03-16 at 12:30:45, 1.250.000 people (1990-2020) read ISBN 978-3-16-148410-0.", []),
     ],

@@ -94,6 +94,7 @@ def test_rows_of_nothing_but_nulls_get_a_result(spark, tmp_path_factory, report)
 
 
 def test_each_stage_removes_or_changes_what_it_should_and_nothing_else(spark, tmp_path):
+    # The password is made up for the test.
     question, secret = prose(900, 30), "password=MadeUpForThisTest"
     texts = {key: prose(key, lang="de" if key % 3 else "en") for key in range(20)} | {
         20: None,
