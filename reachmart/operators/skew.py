@@ -102,11 +102,14 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure whether ``lookup``, which should be a stored table, is small enough to send to every executor."""
+def fits_broadcast(lookup: DataFrame, shrinks_by: int = 1) -> bool:
+    """Measure whether ``lookup``, which should be a stored table, is small enough to send to every executor.
+
+    Say by how many times it ``shrinks_by`` if it is to be sent in a more compact form.
+    """
     texts = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) for name in lookup.columns)
     (size,) = lookup.agg(F.sum(sum(text + _BYTES_PER_VALUE for text in texts))).first()
-    return (size or 0) <= int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return (size or 0) / shrinks_by <= int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -18,9 +18,13 @@ from reachmart.session import materialize_as_table
 
 TOLERANCE = 1e-11
 
+_SAVED_BY_NUMBERING = 5
 _MOVES_PER_TASK = 10**8
 _ROWS_PER_BLOCK = 10**9
 
+# Subtracting a larger multiple of the lingering walk than this would cost precision.
+_MAX_LINGERING = 100
+
 
 def solve_walks(states: DataFrame, moves: DataFrame) -> DataFrame:
     """For a walk from each ``state``, its expected total ``value`` and ``own_visits``, the first included.
@@ -30,8 +34,8 @@ def solve_walks(states: DataFrame, moves: DataFrame) -> DataFrame:
     share out the starting states; otherwise the walks advance by joins, for one block of starts at a time.
     """
     states, moves = materialize_as_table(states), materialize_as_table(moves)
-    solve = _solve_in_tasks if fits_broadcast(moves) and fits_broadcast(states) else _solve_by_joins
-    return solve(states, moves)
+    is_small = fits_broadcast(moves, _SAVED_BY_NUMBERING) and fits_broadcast(states)
+    return _solve_in_tasks(states, moves) if is_small else _solve_by_joins(states, moves)
 
 
 def _solve_in_tasks(states: DataFrame, moves: DataFrame) -> DataFrame:
@@ -43,23 +47,37 @@ def _solve_in_tasks(states: DataFrame, moves: DataFrame) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, rewards, origins, targets, chances = graph.value
         size = len(rewards)
-        values, walking = rewards, np.ones(size)
+
+        def step(whereabouts: np.ndarray) -> np.ndarray:
+            return np.bincount(targets, chances * whereabouts[origins], size)
+
+        values, walking, lingering = rewards, np.ones(size), np.ones(size)
         while walking.max(initial=0) > TOLERANCE:
             values = rewards + np.bincount(origins, chances * values[targets], size)
-            walking = np.bincount(origins, chances * walking[targets], size)
+            walking, lingering = np.bincount(origins, chances * walking[targets], size), step(lingering)
+
+        # Long walks all come to look alike. That lingering walk is followed once, here, and taken out of
+        # every other, which leaves a remainder that fades several times sooner.
+        whereabouts = lingering = lingering / (lingering.sum() or 1)
+        lingering_visits, multiples = np.zeros(size), walking / (lingering @ walking or np.inf)
+        while whereabouts.sum() > TOLERANCE / _MAX_LINGERING:
+            lingering_visits, whereabouts = lingering_visits + whereabouts, step(whereabouts)
 
-        # A walk that comes back uses no move from a state that nothing enters, or to one that nothing leaves.
-        while not (useful := np.isin(origins, targets) & np.isin(targets, origins)).all():
-            origins, targets, chances = origins[useful], targets[useful], chances[useful]
+        # No walk comes back to a state that nothing enters or nothing leaves, nor through one.
+        cycles = np.stack([origins, targets])
+        while not (useful := np.isin(cycles[0], cycles[1]) & np.isin(cycles[1], cycles[0])).all():
+            cycles = cycles[:, useful]
+        may_return = np.bincount(cycles[0], minlength=size) > 0
 
         def own_visits(start: int) -> float:
-            """One over the chance of never coming back. A walk is followed only until it first does."""
-            whereabouts, returned = np.zeros(size), 0.0
-            whereabouts[start] = 1
-            while whereabouts.sum() > TOLERANCE * (1 - returned):
-                whereabouts = np.bincount(targets, chances * whereabouts[origins], size)
-                returned, whereabouts[start] = returned + whereabouts[start], 0
-            return 1 / (1 - returned)
+            if not may_return[start]:
+                return 1.0
+            multiple = multiples[start] if multiples[start] <= _MAX_LINGERING else 0.0
+            remainder, visits = -multiple * lingering, multiple * lingering_visits[start]
+            remainder[start] += 1
+            while np.abs(remainder).sum() > TOLERANCE:
+                visits, remainder = visits + remainder[start], step(remainder)
+            return visits
 
         for starts in (batch["id"].to_numpy() for batch in batches):
             columns = [names.take(starts), values[starts], list(map(own_visits, starts))]
