@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.clock import day_of, week_of
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.marts.users import COUNT_COLUMNS, build_user_mart
-from reachmart.sources.feeds import ACTIVITY_FEEDS, USER_MART_FEEDS, Feeds, read_feeds, stack
+from reachmart.sources.feeds import ACTIVITY_FEEDS, USER_MART_FEEDS, Feeds, Source, read_feeds, stack
 
 COVERAGE_FLAGS = ("was_sent", "has_viewed", "has_clicked", "has_purchased")
 ACTIVITY_SPANS = (1, 7, 28)
@@ -69,16 +69,16 @@ def retention(timeline: DataFrame) -> DataFrame:
     )
 
 
-def user_mart_coverage(spark: SparkSession, source: str) -> DataFrame:
+def user_mart_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Split the users by the feeds they appear in, such as sent but never shown, or buying without clicking."""
     return coverage(build_user_mart(read_feeds(spark, source, USER_MART_FEEDS)))
 
 
-def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Count daily, weekly and four-week active users for every day. Being sent a card isn't activity."""
     return rolling_actives(user_timeline(read_feeds(spark, source, ACTIVITY_FEEDS)))
 
 
-def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Group users by the week of their first activity, and show how many are active in each later week."""
     return retention(user_timeline(read_feeds(spark, source, ACTIVITY_FEEDS)))

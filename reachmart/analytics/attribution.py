@@ -9,7 +9,7 @@ from reachmart.functions.identifiers import known_and_timed
 from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.as_of import as_of_join
 from reachmart.session import materialize
-from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, Feeds, read_feeds, union_all
+from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, Feeds, Source, read_feeds, union_all
 
 
 def _split_matchable(purchases: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -118,18 +118,18 @@ def _moments(length: int) -> Column:
     return F.array(*(F.struct(second.alias("time"), F.lit(change).alias("change")) for second, change in changes))
 
 
-def last_click_attribution(spark: SparkSession, source: str) -> DataFrame:
+def last_click_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Credit each purchase to the campaign that its buyer clicked last in the week before."""
     feeds = read_feeds(spark, source, (PURCHASES, CLICKS))
     return credit_last_click(feeds[PURCHASES].select("event_id", "user_id", "time"), feeds[CLICKS])
 
 
-def campaign_revenue(spark: SparkSession, source: str) -> DataFrame:
+def campaign_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Put a money value on each campaign by last-click attribution; null takes the unclaimed purchases."""
     feeds = read_feeds(spark, source, (PURCHASES, CLICKS))
     return revenue_by_last_click(feeds[PURCHASES], feeds[CLICKS])
 
 
-def linear_attribution(spark: SparkSession, source: str) -> DataFrame:
+def linear_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Share each purchase among the campaigns its buyer met in the week before; null takes the unclaimed."""
     return share_credit(read_feeds(spark, source, (*REACH_FEEDS, PURCHASES)))

@@ -9,7 +9,7 @@ from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.overlap import sets_sharing_several, with_both_sides
 from reachmart.operators.scans import sliding_total
 from reachmart.operators.skew import find_hot_keys, salted_join
-from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, SENDS, Feeds, read_feed, read_feeds
+from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, SENDS, Feeds, Source, read_feed, read_feeds
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 
 RETARGETING_EXPORT = "retargeting_export"
@@ -75,13 +75,13 @@ def cap_breaches(sends: DataFrame, cap: int = WEEKLY_SEND_CAP, period: int = WEE
     )
 
 
-def campaign_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
+def campaign_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Find the campaigns that draw their clicks from the same users."""
     return audience_overlap(read_feed(spark, source, CLICKS))
 
 
 def retargeting_audience(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the export of users who saw a campaign repeatedly but neither clicked nor bought, and return it."""
     exports = open_environment(spark, environment, warehouse).exports
@@ -89,6 +89,6 @@ def retargeting_audience(
     return exports.read(RETARGETING_EXPORT)
 
 
-def send_cap_breaches(spark: SparkSession, source: str) -> DataFrame:
+def send_cap_breaches(spark: SparkSession, source: Source) -> DataFrame:
     """Show which campaigns send to users who have already had five cards in the past week."""
     return cap_breaches(read_feed(spark, source, SENDS))

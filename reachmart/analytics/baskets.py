@@ -12,7 +12,7 @@ from reachmart.analytics.revenue import sales
 from reachmart.functions.identifiers import known
 from reachmart.operators.skew import splittable_join
 from reachmart.session import materialize_as_table
-from reachmart.sources.feeds import PURCHASES, read_feed, union_all
+from reachmart.sources.feeds import PURCHASES, Source, read_feed, union_all
 
 MIN_BASKETS = 2
 
@@ -61,6 +61,6 @@ def association_rules(baskets: DataFrame, at_least: int = MIN_BASKETS) -> DataFr
     return rules.select("antecedent", "consequent", "baskets", confidence.alias("confidence"), lift.alias("lift"))
 
 
-def basket_rules(spark: SparkSession, source: str) -> DataFrame:
+def basket_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Find which products are bought together, for cross-selling. Refunds and redeliveries don't count."""
     return association_rules(baskets_of(read_feed(spark, source, PURCHASES)))

@@ -8,7 +8,7 @@ from reachmart.marts.campaigns import campaign_touches, reach, score
 from reachmart.operators.components import connected_components
 from reachmart.operators.skew import with_group_aggregates
 from reachmart.session import materialize
-from reachmart.sources.feeds import Feed, Feeds, read_feeds, union_all
+from reachmart.sources.feeds import Feed, Feeds, Source, read_feeds, union_all
 
 LINKING_COLUMNS = ("device_id", "ad_id")
 
@@ -56,11 +56,11 @@ def popularity_by_identity(feeds: Feeds) -> DataFrame:
     return score(reach(touches.withColumn("user_id", F.coalesce("identity", "user_id"))))
 
 
-def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the user ids that belong together because they share devices or advertising ids."""
     return clusters(read_feeds(spark, source))
 
 
-def campaign_popularity_by_identity(spark: SparkSession, source: str) -> DataFrame:
+def campaign_popularity_by_identity(spark: SparkSession, source: Source) -> DataFrame:
     """Score campaigns by linked identities, so that several accounts on shared devices count once."""
     return popularity_by_identity(read_feeds(spark, source))

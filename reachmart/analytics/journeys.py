@@ -12,7 +12,16 @@ from reachmart.operators.scans import distinct_with_previous
 from reachmart.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from reachmart.operators.skew import with_group_aggregates
 from reachmart.session import materialize
-from reachmart.sources.feeds import ACTIVITY_FEEDS, BEHAVIORS, PURCHASES, Feeds, read_feed, read_feeds, rows_per_feed
+from reachmart.sources.feeds import (
+    ACTIVITY_FEEDS,
+    BEHAVIORS,
+    PURCHASES,
+    Feeds,
+    Source,
+    read_feed,
+    read_feeds,
+    rows_per_feed,
+)
 
 CHECKOUT_EVENT = "checkout_started"
 
@@ -65,17 +74,17 @@ def checkout_outcomes(
     )
 
 
-def user_sessions(spark: SparkSession, source: str) -> DataFrame:
+def user_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each user's impressions, clicks, purchases and custom events into sessions."""
     return sessions(read_feeds(spark, source, ACTIVITY_FEEDS))
 
 
-def custom_event_transitions(spark: SparkSession, source: str) -> DataFrame:
+def custom_event_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Map the paths that users take through the app."""
     return transitions(read_feed(spark, source, BEHAVIORS))
 
 
-def checkout_abandonment(spark: SparkSession, source: str) -> DataFrame:
+def checkout_abandonment(spark: SparkSession, source: Source) -> DataFrame:
     """Count each day's checkouts that led to a purchase within an hour, within a week, not at all or not yet."""
     feeds = read_feeds(spark, source, (BEHAVIORS, PURCHASES))
     return checkout_outcomes(feeds[BEHAVIORS], feeds[PURCHASES])

@@ -17,7 +17,7 @@ from reachmart.operators.scans import distinct_with_previous
 from reachmart.operators.skew import splittable_join
 from reachmart.operators.walks import solve_walks
 from reachmart.session import materialize
-from reachmart.sources.feeds import CLICKS, PURCHASES, read_feeds, union_all
+from reachmart.sources.feeds import CLICKS, PURCHASES, Source, read_feeds, union_all
 
 
 def journey_steps(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _steps_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("steps")).otherwise(0))
 
 
-def markov_attribution(spark: SparkSession, source: str) -> DataFrame:
+def markov_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Value each campaign by the share of conversions that users' click journeys would lose without it."""
     feeds = read_feeds(spark, source, (CLICKS, PURCHASES))
     return removal_effects(journey_steps(feeds[CLICKS], feeds[PURCHASES]))

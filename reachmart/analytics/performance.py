@@ -13,6 +13,7 @@ from reachmart.sources.feeds import (
     IMPRESSIONS,
     REACH_FEEDS,
     Feeds,
+    Source,
     is_from,
     read_feeds,
     rows_per_feed,
@@ -72,11 +73,11 @@ def _tidied(column: str) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(column)), F.lit("")), F.lit("unknown")).alias(column)
 
 
-def campaign_daily_performance(spark: SparkSession, source: str) -> DataFrame:
+def campaign_daily_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Report each campaign's daily sends, impressions, clicks and click rate, and how its reach builds up."""
     return daily_performance(read_feeds(spark, source, CARD_FEEDS))
 
 
-def engagement_cube(spark: SparkSession, source: str) -> DataFrame:
+def engagement_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Give exact reach by campaign, platform and country, with all subtotals; null marks a subtotal."""
     return reach_cube(read_feeds(spark, source, REACH_FEEDS))

@@ -7,7 +7,7 @@ from reachmart.functions.clock import week_of
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.marts.campaigns import campaign_touches, reach, score, with_popularity
 from reachmart.session import materialize
-from reachmart.sources.feeds import REACH_FEEDS, Feeds, read_feeds
+from reachmart.sources.feeds import REACH_FEEDS, Feeds, Source, read_feeds
 
 CHART_LENGTH = 10
 
@@ -43,11 +43,11 @@ def weekly_chart(feeds: Feeds, length: int = CHART_LENGTH) -> DataFrame:
     return leaders.join(previous_places, keys, "left").select(*keys, "popularity", "place", "previous_place")
 
 
-def card_popularity(spark: SparkSession, source: str) -> DataFrame:
+def card_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """Show which content card carries each campaign."""
     return score_cards(read_feeds(spark, source, REACH_FEEDS))
 
 
-def weekly_top_campaigns(spark: SparkSession, source: str) -> DataFrame:
+def weekly_top_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """List each week's ten most popular campaigns with their place the week before."""
     return weekly_chart(read_feeds(spark, source, REACH_FEEDS))

@@ -18,6 +18,7 @@ from reachmart.sources.feeds import (
     SENDS,
     USER_MART_FEEDS,
     Feeds,
+    Source,
     read_feeds,
     union_all,
 )
@@ -101,22 +102,22 @@ def compare_cards(feeds: Feeds) -> DataFrame:
     return with_group_aggregates(cards, ["campaign_id"], totals).select(*cards.columns, z_score.alias("z_score"))
 
 
-def campaign_funnel(spark: SparkSession, source: str) -> DataFrame:
+def campaign_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each campaign's recipients in order from send to impression, click and purchase."""
     return funnel(read_feeds(spark, source, USER_MART_FEEDS))
 
 
-def campaign_click_latency(spark: SparkSession, source: str) -> DataFrame:
+def campaign_click_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per campaign how long after a send its clicks come."""
     feeds = read_feeds(spark, source, (SENDS, CLICKS))
     return click_latency(feeds[SENDS], feeds[CLICKS])
 
 
-def frequency_response(spark: SparkSession, source: str) -> DataFrame:
+def frequency_response(spark: SparkSession, source: Source) -> DataFrame:
     """Show per campaign how the share of users who click changes with how often they saw it."""
     return response_by_frequency(read_feeds(spark, source, REACH_FEEDS))
 
 
-def card_click_test(spark: SparkSession, source: str) -> DataFrame:
+def card_click_test(spark: SparkSession, source: Source) -> DataFrame:
     """Test whether each card is clicked more or less than the other cards of its campaign."""
     return compare_cards(read_feeds(spark, source, REACH_FEEDS))

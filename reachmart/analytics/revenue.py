@@ -16,7 +16,7 @@ from reachmart.functions.properties import json_members, json_number
 from reachmart.operators.quantiles import cumulative_histogram
 from reachmart.quality.redeliveries import first_deliveries
 from reachmart.session import materialize
-from reachmart.sources.feeds import PURCHASES, read_feed
+from reachmart.sources.feeds import PURCHASES, Source, read_feed
 
 GRADES = 5
 GRADED_MEASURES = {"last_purchase": "recency_score", "purchases": "frequency_score", "spend_cents": "spend_score"}
@@ -133,11 +133,11 @@ def grade_buyers(buyers: DataFrame, grades: int = GRADES) -> DataFrame:
     return buyers.withColumns(scores)
 
 
-def product_revenue(spark: SparkSession, source: str) -> DataFrame:
+def product_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Total revenue, refunds and buyers per product. Malformed properties only leave a row unpriced."""
     return revenue_by_product(read_feed(spark, source, PURCHASES))
 
 
-def buyer_value_scores(spark: SparkSession, source: str) -> DataFrame:
+def buyer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend."""
     return grade_buyers(buyer_totals(read_feed(spark, source, PURCHASES)))

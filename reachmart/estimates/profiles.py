@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.identifiers import known
 from reachmart.functions.sketches import distinct_sketch, fingerprint, merge_lane, merged_estimate
 from reachmart.marts.users import COUNT_COLUMNS, build_user_mart
-from reachmart.sources.feeds import CARD_FEEDS, USER_MART_FEEDS, Feeds, read_feeds, stack, union_all
+from reachmart.sources.feeds import CARD_FEEDS, USER_MART_FEEDS, Feeds, Source, read_feeds, stack, union_all
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -79,16 +79,16 @@ def heavy_keys(feeds: Feeds, share: float = HEAVY_SHARE) -> DataFrame:
     )
 
 
-def approx_feed_profile(spark: SparkSession, source: str) -> DataFrame:
+def approx_feed_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile all five feeds in one pass, with estimated distinct users and devices."""
     return estimate_distinct_ids(read_feeds(spark, source))
 
 
-def approx_engagement_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give percentiles of sends, impressions, clicks and purchases per user."""
     return engagement_percentiles(build_user_mart(read_feeds(spark, source, USER_MART_FEEDS)))
 
 
-def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Spot the users, devices and campaigns that hold 1% or more of a card feed."""
     return heavy_keys(read_feeds(spark, source, CARD_FEEDS))

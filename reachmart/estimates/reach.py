@@ -8,7 +8,7 @@ from reachmart.functions.identifiers import known_and_timed
 from reachmart.functions.sketches import distinct_sketch, fingerprint, merge_lane, merged_estimate
 from reachmart.marts.campaigns import campaign_touches, score
 from reachmart.session import materialize
-from reachmart.sources.feeds import IMPRESSIONS, REACH_FEEDS, Feeds, read_feed, read_feeds
+from reachmart.sources.feeds import IMPRESSIONS, REACH_FEEDS, Feeds, Source, read_feed, read_feeds
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 
 DAILY_REACH = "campaign_daily_reach"
@@ -52,14 +52,14 @@ def roll_up(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_campaign_popularity(spark: SparkSession, source: str) -> DataFrame:
+def approx_campaign_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """Preview the campaign mart from estimated reach, where exact distinct counts cost too much."""
     # Merge order can nudge an estimate, so the scores and their bounds must come from one computation.
     return score(materialize(estimate_reach(read_feeds(spark, source, REACH_FEEDS))))
 
 
 def approx_reach_rollup(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store daily reach summaries per campaign, and answer weekly, monthly and all-time reach from them."""
     summaries = open_environment(spark, environment, warehouse).processed.table(DAILY_REACH)

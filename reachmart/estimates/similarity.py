@@ -7,7 +7,7 @@ from reachmart.analytics.audiences import audience_members
 from reachmart.functions.sketches import fingerprint, merge_lane
 from reachmart.operators.minhash import similar_set_candidates
 from reachmart.operators.overlap import with_both_sides
-from reachmart.sources.feeds import SENDS, read_feed
+from reachmart.sources.feeds import SENDS, Source, read_feed
 
 SIMILAR_FROM = 0.5
 
@@ -38,6 +38,6 @@ def similar_audiences(sends: DataFrame, at_least: float = SIMILAR_FROM) -> DataF
     )
 
 
-def approx_similar_audiences(spark: SparkSession, source: str) -> DataFrame:
+def approx_similar_audiences(spark: SparkSession, source: Source) -> DataFrame:
     """Find campaigns that are sent to largely the same users, as candidates for merging."""
     return similar_audiences(read_feed(spark, source, SENDS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known
 from reachmart.operators.scaling import min_max_scale
-from reachmart.sources.feeds import CLICKS, REACH_FEEDS, Feeds, is_from, pick, read_feeds, stack
+from reachmart.sources.feeds import CLICKS, REACH_FEEDS, Feeds, Source, is_from, pick, read_feeds, stack
 
 CAMPAIGN_MART = "campaign_popularity"
 CAMPAIGN_AUDIENCE = "campaign_audience"
@@ -81,11 +81,11 @@ def score_bounds(counts: DataFrame) -> DataFrame:
     )
 
 
-def campaign_popularity(spark: SparkSession, source: str) -> DataFrame:
+def campaign_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the campaign mart straight from the source feeds, without storing anything."""
     return build_campaign_mart(read_feeds(spark, source, REACH_FEEDS))
 
 
-def campaign_score_bounds(spark: SparkSession, source: str) -> DataFrame:
+def campaign_score_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Check, before publishing, whether the campaign scores can be scaled and how many are missing."""
     return score_bounds(reach(campaign_touches(read_feeds(spark, source, REACH_FEEDS))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.sources.feeds import SENDS, read_feed, require_columns
+from reachmart.sources.feeds import SENDS, Source, read_feed, require_columns
 
 SEND_PROFILE_STEP = "send_profile"
 USER_MART_STEP = "engagement_stats"
@@ -37,6 +37,6 @@ def as_metrics(step: str, profile: DataFrame) -> DataFrame:
     return profile.withColumn("step", F.lit(step)).unpivot("step", profile.columns, "metric", "value")
 
 
-def send_profile(spark: SparkSession, source: str) -> DataFrame:
+def send_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile the source send feed: rows, distinct users and distinct devices."""
     return profile_sends(read_feed(spark, source, SENDS))

@@ -8,7 +8,7 @@ their own. It is computed as a union and a single grouping, which takes one shuf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.sources.feeds import USER_MART_FEEDS, Feeds, is_from, pick, read_feeds, stack
+from reachmart.sources.feeds import USER_MART_FEEDS, Feeds, Source, is_from, pick, read_feeds, stack
 
 USER_MART = "agg_user_events"
 COUNT_COLUMNS = [feed.count_column for feed in USER_MART_FEEDS]
@@ -43,6 +43,6 @@ def build_user_mart(feeds: Feeds) -> DataFrame:
     return add_up(unit_counts(feeds))
 
 
-def user_engagement(spark: SparkSession, source: str) -> DataFrame:
+def user_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the user mart straight from the source feeds, without storing anything."""
     return build_user_mart(read_feeds(spark, source, USER_MART_FEEDS))

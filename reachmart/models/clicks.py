@@ -13,7 +13,7 @@ from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.models.fitting import CUTOFF, fit_chance
 from reachmart.operators.skew import splittable_join
 from reachmart.session import materialize
-from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, read_feeds
+from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, Source, read_feeds
 
 CLICK_WITHIN = DAY
 TRAITS = ("user_id", "campaign_id", "content_card_id", "platform")
@@ -77,7 +77,7 @@ def _trait_features(trait: str, overall: float) -> dict[str, Column]:
     return {f"{trait}_odds": F.log(odds), f"{trait}_experience": F.log1p(views)}
 
 
-def click_prediction(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
+def click_prediction(spark: SparkSession, source: Source, cutoff: int = CUTOFF) -> DataFrame:
     """Learn how likely a user is to click a campaign within a day of first seeing it."""
     feeds = read_feeds(spark, source, CARD_FEEDS)
     return score_first_views(first_views(feeds), feeds[SENDS], cutoff)

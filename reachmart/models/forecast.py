@@ -12,7 +12,7 @@ from reachmart.functions.clock import DAY, WEEK
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.models.fitting import CUTOFF, fit_amount
 from reachmart.session import materialize
-from reachmart.sources.feeds import IMPRESSIONS, SENDS, Feeds, is_from, read_feeds, stack
+from reachmart.sources.feeds import IMPRESSIONS, SENDS, Feeds, Source, is_from, read_feeds, stack
 
 AUDIENCES = {"viewers": IMPRESSIONS, "recipients": SENDS}
 CLOSING_DAYS = (7, 3, 1)
@@ -60,6 +60,6 @@ def forecast_reach(feeds: Feeds, cutoff: int = CUTOFF) -> DataFrame:
     )
 
 
-def campaign_reach_forecast(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
+def campaign_reach_forecast(spark: SparkSession, source: Source, cutoff: int = CUTOFF) -> DataFrame:
     """Learn from earlier weeks of sends and impressions how many users each campaign will reach next week."""
     return forecast_reach(read_feeds(spark, source, list(AUDIENCES.values())), cutoff)

@@ -11,7 +11,7 @@ from reachmart.analytics.activity import user_timeline
 from reachmart.functions.clock import DAY
 from reachmart.models.fitting import CUTOFF, fit_chance
 from reachmart.session import materialize
-from reachmart.sources.feeds import PURCHASES, Feeds, is_from, read_feeds
+from reachmart.sources.feeds import PURCHASES, Feeds, Source, is_from, read_feeds
 
 HORIZON = 14 * DAY
 
@@ -47,6 +47,6 @@ def score_buyers(feeds: Feeds, cutoff: int = CUTOFF, horizon: int = HORIZON) ->
     return snapshots.where(F.col("as_of") == cutoff).select("user_id", "purchased", chance.alias("score"))
 
 
-def purchase_propensity(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
+def purchase_propensity(spark: SparkSession, source: Source, cutoff: int = CUTOFF) -> DataFrame:
     """Learn from engagement before the cutoff how likely each user is to buy in the next two weeks."""
     return score_buyers(read_feeds(spark, source), cutoff)

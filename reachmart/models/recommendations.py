@@ -19,7 +19,7 @@ from reachmart.models.fitting import CUTOFF
 from reachmart.operators.scans import with_row_number
 from reachmart.operators.skew import splittable_join
 from reachmart.session import materialize
-from reachmart.sources.feeds import CLICKS, read_feed, union_all
+from reachmart.sources.feeds import CLICKS, Source, read_feed, union_all
 
 OFFERS = 5
 TREND_HALF_LIFE = 5 * DAY
@@ -100,6 +100,6 @@ def recommend(clicks: DataFrame, cutoff: int = CUTOFF, offers: int = OFFERS) ->
     )
 
 
-def campaign_recommendations(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
+def campaign_recommendations(spark: SparkSession, source: Source, cutoff: int = CUTOFF) -> DataFrame:
     """Learn from who clicked what before the cutoff which five campaigns to offer each user next."""
     return recommend(read_feed(spark, source, CLICKS), cutoff)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.identifiers import known
 from reachmart.marts.users import build_user_mart
 from reachmart.session import in_parallel, materialize
-from reachmart.sources.feeds import USER_MART_FEEDS, read_feeds
+from reachmart.sources.feeds import USER_MART_FEEDS, Source, read_feeds
 
 SEGMENTS = 5
 TOLERANCE = 0.01
@@ -45,6 +45,6 @@ def _fit_centres(users: DataFrame, point: list[Column], segments: int) -> list[n
     return best.clusterCenters()
 
 
-def user_segments(spark: SparkSession, source: str) -> DataFrame:
+def user_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Learn five behavioural segments from the user mart's counts, and assign every user to one."""
     return segment_users(build_user_mart(read_feeds(spark, source, USER_MART_FEEDS)))

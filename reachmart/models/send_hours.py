@@ -16,7 +16,7 @@ from reachmart.functions.clock import HOUR, WEEK
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.models.fitting import CUTOFF
 from reachmart.session import materialize
-from reachmart.sources.feeds import BEHAVIORS, REACH_FEEDS, Feeds, read_feeds, stack
+from reachmart.sources.feeds import BEHAVIORS, REACH_FEEDS, Feeds, Source, read_feeds, stack
 
 VALIDATION_PERIOD = 2 * WEEK
 
@@ -89,6 +89,6 @@ def _peak(histogram: str, typical_day: np.ndarray, concentration: float, prior_h
     return F.arrow_udf(peak, "int")(histogram)
 
 
-def best_send_hour(spark: SparkSession, source: str, cutoff: int = CUTOFF) -> DataFrame:
+def best_send_hour(spark: SparkSession, source: Source, cutoff: int = CUTOFF) -> DataFrame:
     """Learn from when each user was active before the cutoff at which UTC hour to send them cards."""
     return choose_send_hours(read_feeds(spark, source, (*REACH_FEEDS, BEHAVIORS)), cutoff)

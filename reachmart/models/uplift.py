@@ -19,7 +19,17 @@ from reachmart.functions.clock import DAY, day_of, week_of
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.as_of import as_of_join
 from reachmart.session import materialize
-from reachmart.sources.feeds import PURCHASES, SENDS, Feeds, is_from, read_feeds, rows_per_feed, stack, union_all
+from reachmart.sources.feeds import (
+    PURCHASES,
+    SENDS,
+    Feeds,
+    Source,
+    is_from,
+    read_feeds,
+    rows_per_feed,
+    stack,
+    union_all,
+)
 
 HISTORY_WEEKS = 4
 OUTCOME_WEEKS = 2
@@ -155,6 +165,6 @@ def estimate_uplift(feeds: Feeds) -> DataFrame:
     )
 
 
-def campaign_uplift(spark: SparkSession, source: str) -> DataFrame:
+def campaign_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the purchases each campaign caused, against similar users who didn't get it."""
     return estimate_uplift(read_feeds(spark, source))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.identifiers import known
 from reachmart.marts.users import COUNT_COLUMNS, USER_MART, build_user_mart
 from reachmart.plans.landing import read_landed
-from reachmart.sources.feeds import USER_MART_FEEDS, Feed, Feeds, read_feeds
+from reachmart.sources.feeds import USER_MART_FEEDS, Feed, Feeds, Source, read_feeds
 from reachmart.sources.warehouse import LOCAL, PRODUCTION, Environment, Warehouse, open_environment
 
 
@@ -66,7 +66,7 @@ def reconcile(feeds: Feeds, environment: Environment) -> DataFrame:
     return users.agg(F.array(*map(totals, USER_MART_FEEDS)).alias("feeds")).select(F.inline("feeds"))
 
 
-def audit_environment(spark: SparkSession, source: str, warehouse: Warehouse, environment: str = LOCAL) -> DataFrame:
+def audit_environment(spark: SparkSession, source: Source, warehouse: Warehouse, environment: str = LOCAL) -> DataFrame:
     """Reconcile an environment's published raw layer and user mart with the feeds."""
     return reconcile(read_feeds(spark, source, USER_MART_FEEDS), open_environment(spark, environment, warehouse))
 

@@ -17,7 +17,7 @@ from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART, count_re
 from reachmart.operators.skew import fits_broadcast
 from reachmart.plans.refresh import count_rows, publish_campaign_mart, rebuild_tables, refreshed_tables
 from reachmart.session import in_parallel, materialize
-from reachmart.sources.feeds import BEHAVIORS, read_feed, read_feeds
+from reachmart.sources.feeds import BEHAVIORS, Source, read_feed, read_feeds
 from reachmart.sources.tables import Table, no_rows
 from reachmart.sources.warehouse import LOCAL, Environment, Warehouse, is_personal, open_environment, purge
 
@@ -59,7 +59,7 @@ def erase_users(users: DataFrame, environment: Environment) -> list[str]:
 
 
 def erase_deleted_accounts(
-    spark: SparkSession, source: str, warehouse: Warehouse, environment: str = LOCAL
+    spark: SparkSession, source: Source, warehouse: Warehouse, environment: str = LOCAL
 ) -> DataFrame:
     """Erase the deleted accounts from an environment for good, and report what its raw tables and marts lost."""
     target = open_environment(spark, environment, warehouse)
@@ -75,7 +75,7 @@ def erase_deleted_accounts(
 
 
 def user_erasure(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the seven tables, erase the deleted accounts from them, and report what each table lost."""
     warehouse = warehouse or Warehouse.scratch(spark)

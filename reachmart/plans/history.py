@@ -23,6 +23,7 @@ from reachmart.sources.feeds import (
     SENDS,
     USER_MART_FEEDS,
     Feeds,
+    Source,
     is_from,
     pick,
     read_feeds,
@@ -131,7 +132,7 @@ def record_metrics(metrics: DataFrame, run_ids: Sequence[str], processed: Namesp
 
 def run_metrics_history(
     spark: SparkSession,
-    source: str,
+    source: Source,
     environment: str = LOCAL,
     warehouse: Warehouse | None = None,
     runs: Sequence[str] = (),
@@ -145,7 +146,7 @@ def run_metrics_history(
 
 def campaign_mart_backfill(
     spark: SparkSession,
-    source: str,
+    source: Source,
     environment: str = LOCAL,
     warehouse: Warehouse | None = None,
     runs: Sequence[str] = (),
@@ -159,7 +160,7 @@ def campaign_mart_backfill(
 
 
 def user_mart_versions(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store every user's counts as dated versions, which replacing the mart would lose, and return them."""
     processed = open_environment(spark, environment, warehouse).processed

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import BEHAVIORS, CARD_FEEDS, PURCHASES, Feed, Feeds, narrow, read_feeds, union_all
+from reachmart.sources.feeds import BEHAVIORS, CARD_FEEDS, PURCHASES, Feed, Feeds, Source, narrow, read_feeds, union_all
 from reachmart.sources.warehouse import LOCAL, Namespace, Warehouse, open_environment
 
 
@@ -31,7 +31,7 @@ def raw_rows(landed: Feeds) -> DataFrame:
 
 
 def land_card_feeds(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land sends, impressions and clicks in their common shape, and return the three stored tables."""
     raw = open_environment(spark, environment, warehouse).raw
@@ -39,7 +39,7 @@ def land_card_feeds(
 
 
 def land_purchases(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land the purchases with their JSON text unparsed, and return the stored table."""
     raw = open_environment(spark, environment, warehouse).raw
@@ -47,7 +47,7 @@ def land_purchases(
 
 
 def land_custom_events(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land the custom events with their JSON text unparsed, and return the stored table."""
     raw = open_environment(spark, environment, warehouse).raw

@@ -111,7 +111,7 @@ def refresh(feeds: Feeds, environment: Environment, run_id: str) -> DataFrame:
 
 def weekly_refresh(
     spark: SparkSession,
-    source: str,
+    source: Source,
     environment: str = LOCAL,
     warehouse: Warehouse | None = None,
     run_id: str | None = None,
@@ -126,7 +126,7 @@ def weekly_refresh(
 
 def user_mart_publish(
     spark: SparkSession,
-    source: str,
+    source: Source,
     environment: str = LOCAL,
     warehouse: Warehouse | None = None,
     raw: str | None = None,
@@ -140,7 +140,7 @@ def user_mart_publish(
 
 def campaign_mart_publish(
     spark: SparkSession,
-    source: str,
+    source: Source,
     environment: str = LOCAL,
     warehouse: Warehouse | None = None,
     raw: str | None = None,
@@ -180,7 +180,7 @@ def refresh_and_export(
 
 
 def user_mart_statistics(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Profile an environment's published user mart, which is only read and must exist.
 

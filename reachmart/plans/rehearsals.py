@@ -18,13 +18,22 @@ from reachmart.plans.landing import land
 from reachmart.plans.refresh import count_rows, publish_user_mart, read_tables, rebuild_tables
 from reachmart.session import in_parallel
 from reachmart.sources.arrivals import register_load_times
-from reachmart.sources.feeds import REACH_FEEDS, USER_MART_FEEDS, Feeds, loaded_before, read_feeds, stack, union_all
+from reachmart.sources.feeds import (
+    REACH_FEEDS,
+    USER_MART_FEEDS,
+    Feeds,
+    Source,
+    loaded_before,
+    read_feeds,
+    stack,
+    union_all,
+)
 from reachmart.sources.warehouse import LOCAL, PRODUCTION, Warehouse, open_environment
 
 LAST_REFRESH = datetime(2025, 3, 23)
 
 
-def refresh_two_environments(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
+def refresh_two_environments(spark: SparkSession, source: Source, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Refresh production as of ``last_refresh`` and then local as of now, and count both ones' tables."""
     warehouse, feeds = Warehouse.scratch(spark), read_feeds(spark, source)
     production, local = (open_environment(spark, name, warehouse) for name in (PRODUCTION, LOCAL))
@@ -36,7 +45,7 @@ def refresh_two_environments(spark: SparkSession, source: str, last_refresh: dat
     )
 
 
-def raw_layer_incremental_load(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
+def raw_layer_incremental_load(spark: SparkSession, source: Source, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Add the rows loaded since ``last_refresh`` to the raw layer, and count each event day before and after."""
     raw, feeds = open_environment(spark).raw, read_feeds(spark, source)
     day = event_day().alias("event_date")
@@ -52,7 +61,7 @@ def raw_layer_incremental_load(spark: SparkSession, source: str, last_refresh: d
     )
 
 
-def user_mart_upsert(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
+def user_mart_upsert(spark: SparkSession, source: Source, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Merge the rows loaded since ``last_refresh`` into the user mart, and mark what changed."""
     target, feeds = open_environment(spark), read_feeds(spark, source, USER_MART_FEEDS)
     before = merge_user_mart(register_load_times(loaded_before(feeds, last_refresh), target.raw), target.processed)
@@ -60,7 +69,7 @@ def user_mart_upsert(spark: SparkSession, source: str, last_refresh: datetime =
     return with_change(before, after, F.struct("user_id", anonymous_key()), COUNT_COLUMNS)
 
 
-def campaign_mart_upsert(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
+def campaign_mart_upsert(spark: SparkSession, source: Source, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Merge the rows loaded since ``last_refresh`` into the campaign mart, and mark whose reach changed."""
     target, feeds = open_environment(spark), read_feeds(spark, source, REACH_FEEDS)
     before = merge_campaign_mart(register_load_times(loaded_before(feeds, last_refresh), target.raw), target.processed)
@@ -68,7 +77,7 @@ def campaign_mart_upsert(spark: SparkSession, source: str, last_refresh: datetim
     return with_change(before, after, F.col("campaign_id"), REACH_COLUMNS)
 
 
-def mart_reconciliation(spark: SparkSession, source: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
+def mart_reconciliation(spark: SparkSession, source: Source, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Publish the raw layer and user mart as of ``last_refresh``, and measure how far they lag the feeds."""
     environment, feeds = open_environment(spark), read_feeds(spark, source, USER_MART_FEEDS)
     land(loaded_before(feeds, last_refresh), environment.raw)
@@ -76,7 +85,7 @@ def mart_reconciliation(spark: SparkSession, source: str, last_refresh: datetime
     return reconcile(feeds, environment)
 
 
-def mart_environment_diff(spark: SparkSession, source: str) -> DataFrame:
+def mart_environment_diff(spark: SparkSession, source: Source) -> DataFrame:
     """List the user mart values that would change if redeliveries were no longer counted."""
     warehouse, feeds = Warehouse.scratch(spark), read_feeds(spark, source, USER_MART_FEEDS)
     inputs = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmart.functions.identifiers import known
 from reachmart.plans.landing import land
-from reachmart.sources.feeds import Feeds, read_feeds, rows_per_feed, stack
+from reachmart.sources.feeds import Feeds, Source, read_feeds, rows_per_feed, stack
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 
 DEVELOPMENT_SHARE = 0.1
@@ -23,7 +23,7 @@ def sample_users(feeds: Feeds, share: float = DEVELOPMENT_SHARE) -> Feeds:
 
 
 def dev_user_sample(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None, share: float = DEVELOPMENT_SHARE
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, share: float = DEVELOPMENT_SHARE
 ) -> DataFrame:
     """Fill the local raw layer with a tenth of the users, and count each one's stored rows per feed."""
     landed = land(sample_users(read_feeds(spark, source), share), open_environment(spark, LOCAL, warehouse).raw)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmart.functions.properties import marked_members, member_name, member_type
 from reachmart.session import in_parallel, materialize_as_table
-from reachmart.sources.feeds import BEHAVIORS, read_feed
+from reachmart.sources.feeds import BEHAVIORS, Source, read_feed
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 
 TYPED_EVENTS = "custom_events_typed"
@@ -55,7 +55,7 @@ def _as_type(marked: Column, json_type: str) -> Column:
 
 
 def custom_events_typed(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the typed table of custom events and the table of their faulty rows, and return the former."""
     processed = open_environment(spark, environment, warehouse).processed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.clock import load_day, load_second, week_of
 from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.operators.quantiles import cumulative_histogram, nearest_rank
-from reachmart.sources.feeds import Feeds, read_feeds, stack
+from reachmart.sources.feeds import Feeds, Source, read_feeds, stack
 
 BASELINE_DAYS = 7
 ALERT_FACTOR = 2
@@ -49,11 +49,11 @@ def volume_alerts(feeds: Feeds, baseline_days: int = BASELINE_DAYS, factor: int
     )
 
 
-def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how late events reach each feed, and how many miss the refresh that should count them."""
     return lateness(read_feeds(spark, source))
 
 
-def feed_volume_alerts(spark: SparkSession, source: str) -> DataFrame:
+def feed_volume_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Flag outages and floods in each feed's daily loads, against the week before."""
     return volume_alerts(read_feeds(spark, source))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.properties import marked_members, member_name, member_type
-from reachmart.sources.feeds import BEHAVIORS, PURCHASES, Feed, Feeds, read_feeds, stack, union_all
+from reachmart.sources.feeds import BEHAVIORS, PURCHASES, Feed, Feeds, Source, read_feeds, stack, union_all
 
 
 def profile_text_columns(feeds: Feeds) -> DataFrame:
@@ -51,11 +51,11 @@ def _one_entry_per_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(names), F.array_compact(last)).otherwise(entries)
 
 
-def feed_column_profile(spark: SparkSession, source: str) -> DataFrame:
+def feed_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every text column of all five feeds."""
     return profile_text_columns(read_feeds(spark, source))
 
 
-def property_key_profile(spark: SparkSession, source: str) -> DataFrame:
+def property_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Discover which members the properties of purchases and custom events hold, and in which types."""
     return profile_properties(read_feeds(spark, source, (PURCHASES, BEHAVIORS)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import CARD_FEEDS, Feed, read_feeds, stack
+from reachmart.sources.feeds import CARD_FEEDS, Feed, Source, read_feeds, stack
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 
 
@@ -27,7 +27,7 @@ def first_deliveries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def card_events_deduplicate(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each card feed with one row per event, as ``<feed>_deduplicated``, and return the three tables."""
     processed = open_environment(spark, environment, warehouse).processed

@@ -7,7 +7,7 @@ from reachmart.functions.clock import MINUTE
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.scans import sliding_total
 from reachmart.operators.skew import splittable_join
-from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, read_feed, read_feeds, stack
+from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, Source, read_feed, read_feeds, stack
 
 BURST_CLICKS = 10
 
@@ -44,11 +44,11 @@ def find_bursts(clicks: DataFrame, at_least: int = BURST_CLICKS, seconds: int =
     )
 
 
-def orphan_card_events(spark: SparkSession, source: str) -> DataFrame:
+def orphan_card_events(spark: SparkSession, source: Source) -> DataFrame:
     """Find broken tracking per campaign: impressions never sent, and clicks never shown."""
     return count_orphans(read_feeds(spark, source, CARD_FEEDS))
 
 
-def click_bursts(spark: SparkSession, source: str) -> DataFrame:
+def click_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """Find the users with ten or more clicks in a minute, who distort the user mart's click counts."""
     return find_bursts(read_feed(spark, source, CLICKS))

@@ -11,7 +11,7 @@ from reachmart.functions.clock import has_valid_time
 from reachmart.functions.identifiers import is_blank
 from reachmart.functions.properties import is_json_object
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import Feed, Feeds, read_feeds, require_schema, stack
+from reachmart.sources.feeds import Feed, Feeds, Source, read_feeds, require_schema, stack
 from reachmart.sources.tables import Partitioning, Table
 from reachmart.sources.warehouse import LOCAL, Namespace, Warehouse, open_environment
 
@@ -59,7 +59,7 @@ def read_quarantined(feed: Feed, namespace: Namespace) -> DataFrame:
 
 
 def feed_validation(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, environment: str = LOCAL, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Validate all five feeds and return the quarantined events with their reasons."""
     raw, feeds = open_environment(spark, environment, warehouse).raw, read_feeds(spark, source)

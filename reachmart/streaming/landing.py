@@ -9,7 +9,7 @@ from reachmart.functions.clock import load_day, week_start
 from reachmart.plans.landing import raw_rows, read_landed
 from reachmart.quality.redeliveries import delivery_order, first_deliveries
 from reachmart.session import materialize
-from reachmart.sources.feeds import ALL_FEEDS, PURCHASES, narrow
+from reachmart.sources.feeds import ALL_FEEDS, PURCHASES, Source, narrow
 from reachmart.sources.tables import Partitioning
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, run_streams, stream_feeds
@@ -50,7 +50,11 @@ def merge_purchases(batch: MicroBatch) -> None:
 
 
 def stream_land_feeds(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Land all five feeds as their files arrive, each row exactly once, and return the raw tables."""
     raw = open_environment(spark, environment, warehouse).raw
@@ -63,7 +67,11 @@ def stream_land_feeds(
 
 
 def stream_deduplicate_purchases(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a purchase table with one row per event from a feed that redelivers, and return it."""
     processed = open_environment(spark, environment, warehouse).processed

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART, add_reach, campaign_touches, count_reach, score
 from reachmart.marts.users import ADD_UP_SQL, USER_MART, add_up, unit_counts
 from reachmart.session import materialize
-from reachmart.sources.feeds import REACH_FEEDS, SENDS, USER_MART_FEEDS, require_columns
+from reachmart.sources.feeds import REACH_FEEDS, SENDS, USER_MART_FEEDS, Source, require_columns
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, run_streams, stream_feeds
 
@@ -65,7 +65,11 @@ def add_to_send_profile(batch: MicroBatch) -> None:
 
 
 def stream_user_mart(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the user mart current from arriving events, and return it."""
     processed = open_environment(spark, environment, warehouse).processed
@@ -75,7 +79,11 @@ def stream_user_mart(
 
 
 def stream_campaign_mart(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the campaign mart current with exact reach, and return it. Unscalable scores stay null."""
     processed = open_environment(spark, environment, warehouse).processed
@@ -85,7 +93,11 @@ def stream_campaign_mart(
 
 
 def stream_send_profile(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the send feed's rows, distinct users and distinct devices current, and return them."""
     processed = open_environment(spark, environment, warehouse).processed

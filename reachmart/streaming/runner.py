@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reachmart.session import in_parallel
-from reachmart.sources.feeds import Feed, Feeds, stream_feed
+from reachmart.sources.feeds import Feed, Feeds, Source, stream_feed
 from reachmart.sources.tables import Partitioning, Update, no_rows
 from reachmart.sources.warehouse import Namespace
 
@@ -77,7 +77,7 @@ class StreamJob:
         return writer.start(checkpointLocation=checkpoint)
 
 
-def stream_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed], pace: Pace) -> Feeds:
+def stream_feeds(spark: SparkSession, source: Source, feeds: Sequence[Feed], pace: Pace) -> Feeds:
     """Open several feeds as streams."""
     streams = in_parallel(spark, lambda feed: stream_feed(spark, source, feed, pace.max_batch_bytes), feeds)
     return dict(zip(feeds, streams))

@@ -14,7 +14,17 @@ from reachmart.operators.as_of import as_of_join
 from reachmart.operators.sessions import activity_spans, merge_spans, merge_spans_sql
 from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize
-from reachmart.sources.feeds import BEHAVIORS, CARD_FEEDS, CLICKS, IMPRESSIONS, REACH_FEEDS, is_from, stack, union_all
+from reachmart.sources.feeds import (
+    BEHAVIORS,
+    CARD_FEEDS,
+    CLICKS,
+    IMPRESSIONS,
+    REACH_FEEDS,
+    Source,
+    is_from,
+    stack,
+    union_all,
+)
 from reachmart.sources.tables import Partitioning, Table
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, run_streams, stream_feeds
@@ -99,7 +109,11 @@ def extend_sessions(batch: MicroBatch) -> None:
 
 
 def stream_campaign_hourly(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep hourly counts of sends, impressions and clicks per campaign, and return them."""
     processed = open_environment(spark, environment, warehouse).processed
@@ -109,7 +123,11 @@ def stream_campaign_hourly(
 
 
 def stream_impression_outcomes(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep for each impression the time of the click that followed within an hour, if any, and return them."""
     processed = open_environment(spark, environment, warehouse).processed
@@ -120,7 +138,11 @@ def stream_impression_outcomes(
 
 
 def stream_user_sessions(
-    spark: SparkSession, source: str, environment: str = LOCAL, warehouse: Warehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    environment: str = LOCAL,
+    warehouse: Warehouse | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep users' app sessions current from the custom events, open ones included, and return them."""
     processed = open_environment(spark, environment, warehouse).processed
