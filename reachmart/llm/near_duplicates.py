@@ -70,7 +70,7 @@ def near_duplicate_classes(
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A text with fewer
     words than a shingle is one shingle. Texts without words join only their exact copies, and a null
     text joins nothing. Rows that share a key are one document, rows without one are left out, other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Long texts are compared whole.
     """
     corpus = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.isnotnull("id"))
     described = F.unhex(F.sha1("text")).alias("digest"), F.octet_length("text").alias("bytes")

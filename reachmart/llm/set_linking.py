@@ -6,7 +6,7 @@ all of it ends up connected to the pivot. The strays that don't are compared wit
 by tile. Tasks return one link per member at most, yet no two similar members stay unconnected.
 
 Tiles cost strays times members, so a group that is *crowded* with strays, as by one template filled in
-differently, can be handed back instead, to be split by its members' rarest elements.
+differently, is first split by its members' rarest elements or, where a later step decides, linked as a whole.
 """
 
 from collections.abc import Callable, Iterator
