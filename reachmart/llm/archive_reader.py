@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reachmart.llm.frames import map_batches
 from reachmart.llm.warc_records import RECORD_COLUMNS, parse_record
 from reachmart.llm.zip_directory import STORED, ArchiveError, data_offset, member_lines, read_directory
 from reachmart.operators.skew import join_lookup
@@ -68,7 +69,7 @@ def locate_records(packages: DataFrame) -> DataFrame:
                 raise ArchiveError(f"{package}: {error}") from error
 
     names = packages.select("package").dropna().distinct()
-    return names.repartition(packages.sparkSession.sparkContext.defaultParallelism).mapInArrow(locate, schema)
+    return map_batches(names.repartition(packages.sparkSession.sparkContext.defaultParallelism), locate, schema)
 
 
 def read_records(locations: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
@@ -91,7 +92,7 @@ def read_records(locations: DataFrame, task_bytes: int = TASK_BYTES) -> DataFram
     (total,) = ranges.agg(F.zeroifnull(F.sum("length"))).first()
     tasks = max(math.ceil(total / task_bytes), locations.sparkSession.sparkContext.defaultParallelism)
     ordered = ranges.repartition(tasks, "package", "stretch").sortWithinPartitions("package", "offset")
-    return ordered.mapInArrow(read, schema)
+    return map_batches(ordered, read, schema)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:

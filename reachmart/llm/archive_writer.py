@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.llm.archive_reader import MANIFEST, MANIFEST_COLUMNS, file_system_of, list_packages
-from reachmart.llm.frames import text_chunks
+from reachmart.llm.frames import map_batches, text_chunks
 from reachmart.llm.warc_records import format_record, labelled_digest
 from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
@@ -70,7 +70,7 @@ def write_packages(
             count = _write_package(package, chain([first], rows), moment.astimezone(UTC), package_bytes)
             yield pa.record_batch({"package": [package], "records": [count]})
 
-    records.mapInArrow(write, MANIFEST_COLUMNS).write.parquet(f"{folder}/{MANIFEST}")
+    map_batches(records, write, MANIFEST_COLUMNS).write.parquet(f"{folder}/{MANIFEST}")
     return list_packages(pages.sparkSession, folder)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reachmart.functions.names import unused_name
 from reachmart.llm.arrays import as_lists, expand_ranges, offsets_of, owners_of, starts_run
-from reachmart.llm.frames import map_texts, readable, text_chunks, with_fields
+from reachmart.llm.frames import map_batches, map_texts, readable, text_chunks, with_fields
 from reachmart.llm.suffix_array import SuffixArray, run_lengths, separated
 from reachmart.llm.words import split_words
 from reachmart.session import materialize_as_table
@@ -209,7 +209,7 @@ def longest_matches(
                     yield items.longest_matches(batch[shard])
 
         schema = f"item_id {item_type}, match_words long, id {key_type}, doc_word long, item_word long"
-        return corpus.mapInArrow(search, schema)
+        return map_batches(corpus, search, schema)
 
     best = F.min(F.struct(-F.col("match_words"), "id", "doc_word", "item_word", "match_words")).alias("best")
     per_item = _scan_blocks(benchmark, block_bytes, scan).groupBy("item_id").agg(best)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,13 @@ from reachmart.llm.arrays import slices_by_weight
 CHUNK_BYTES = 2**20
 _ROW_BYTES = 64
 
+# A task holds several copies of an Arrow batch outside the JVM's heap, so Spark's default of 64 MB is too much
+# for small executors. This size is set on sessions that haven't chosen one.
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)
@@ -47,11 +54,24 @@ def map_texts(
         for texts in batches:
             for chunk in text_chunks(texts, chunk_bytes):
                 yield describe_chunk(texts[chunk])
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(SparkSession.active())
     # The function is deterministic; saying otherwise stops the optimizer from copying it into filters.
     return F.arrow_udf(describe_texts, spark_type).asNondeterministic()(readable(text))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` on small batches, in workers that give Arrow's memory back before they wait for another task."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(work_and_release, schema)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have the same names."""
     name = unused_name(rows, "fields")
@@ -64,3 +84,8 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     lot = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) / 2**53
     # Thinning first keeps every task from sending ``size`` rows of its own to the final selection.
     return rows.where(lot < 1.25 * size / max(rows.count(), 1)).orderBy(lot).limit(size)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.llm.arrays import expand_ranges, offsets_of, sum_each
-from reachmart.llm.frames import map_texts, readable, text_chunks, with_fields
+from reachmart.llm.frames import BATCH_BYTES, map_batches, map_texts, readable, text_chunks, with_fields
 from reachmart.llm.words import LOWER_ALPHANUMERIC, Words, character_ngrams, hash_strings, split_words
 from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
@@ -28,7 +28,6 @@ MIN_SCORE = 0.5
 _WORD_ORDER = 0
 _NGRAM_ORDERS = range(1, 6)
 _LETTERS = LOWER_ALPHANUMERIC.translate(bytes.maketrans(b"0123456789", b" " * 10))
-_COUNTING_CHUNK_BYTES = 8 * 2**20
 
 # A feature that a language lacks counts as this much of the model's rarest one.
 _UNSEEN_SHARE = 0.1
@@ -99,12 +98,9 @@ def train_language_model(
     highest frequency within their language and order. Rarer words are left to their n-grams.
     """
     labelled = documents.select(F.col(label).cast("string").alias("language"), readable(text).alias("text")).dropna()
-    words = labelled.mapInArrow(_count_words, "language string, word string, count long")
-    features = (
-        words.groupBy("language", "word")
-        .agg(F.sum("count").alias("count"))
-        .mapInArrow(_count_features, "language string, order long, feature long, count long")
-    )
+    words = map_batches(labelled, _count_words, "language string, word string, count long")
+    words = words.groupBy("language", "word").agg(F.sum("count").alias("count"))
+    features = map_batches(words, _count_features, "language string, order long, feature long, count long")
     counts = materialize_as_table(features.groupBy("language", "order", "feature").agg(F.sum("count").alias("count")))
     totals = materialize_as_table(counts.groupBy("language", "order").agg(F.sum("count").alias("total")))
     by_size = totals.where(F.col("order") == _WORD_ORDER).orderBy(F.desc("total"), "language")
@@ -155,7 +151,7 @@ def _per_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _per_language(batches):
-        for chunk in text_chunks(rows["text"], _COUNTING_CHUNK_BYTES):
+        for chunk in text_chunks(rows["text"], BATCH_BYTES):
             words, counts = _split_letters(rows["text"][chunk]).strings().value_counts().flatten()
             yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": words, "count": counts})
 

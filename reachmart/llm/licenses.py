@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.llm.arrays import as_lists, expand_ranges, offsets_of, owners_of
-from reachmart.llm.frames import map_texts, readable, text_chunks, with_fields
+from reachmart.llm.frames import map_batches, map_texts, readable, text_chunks, with_fields
 from reachmart.llm.license_templates import MENTIONS, TEMPLATES
 from reachmart.llm.words import split_words
 
@@ -138,7 +138,7 @@ def build_license_index(
             counts[0] += len(texts)
         yield pa.record_batch({"word": np.arange(size), "documents": counts})
 
-    counted = documents.select(readable(text).alias("text")).mapInArrow(count_documents, "word long, documents long")
+    counted = map_batches(documents.select(readable(text).alias("text")), count_documents, "word long, documents long")
     frequencies = np.zeros(size)
     for word, count in counted.groupBy("word").agg(F.sum("documents")).collect():
         frequencies[word] = count

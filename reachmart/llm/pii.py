@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.llm.boosting import BoostedTrees, fit_calibration, fit_trees, sigmoid
-from reachmart.llm.frames import map_texts, readable, with_fields
+from reachmart.llm.frames import map_batches, map_texts, readable, with_fields
 from reachmart.llm.pii_candidates import FEATURE_COUNT, KINDS, TRIGGER, describe, propose, strict_spans
 from reachmart.llm.spans import SPANS_TYPE, Span, redact
 
@@ -67,9 +67,8 @@ def train_pii_model(examples: DataFrame, max_patterns: int = MAX_PATTERNS) -> Pi
     them and to choose the thresholds of best F1. With no examples, only strict spans are ever found.
     """
     held_out = (F.pmod(F.xxhash64("text"), _HELD_OUT_EVERY) == 0).alias("held_out")
-    candidates = examples.select(readable("text").alias("text"), "spans", held_out).mapInArrow(
-        _label_candidates, "features binary, label boolean, held_out boolean"
-    )
+    annotated = examples.select(readable("text").alias("text"), "spans", held_out)
+    candidates = map_batches(annotated, _label_candidates, "features binary, label boolean, held_out boolean")
     counted = candidates.groupBy(*candidates.columns).count()
     patterns = counted.orderBy(F.xxhash64(*candidates.columns)).limit(max_patterns).toArrow()
     features = _as_matrix(patterns["features"].to_pylist())

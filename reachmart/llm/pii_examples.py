@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachmart.llm.checksums import iban_remainder, passes_luhn
-from reachmart.llm.frames import bounded_sample, readable
+from reachmart.llm.frames import bounded_sample, map_batches, readable
 from reachmart.llm.pii_candidates import CUES, OTHER_CUES
 from reachmart.session import materialize_as_table
 
@@ -97,7 +97,7 @@ def synthesize_examples(
             planted = [_example(draw, context) for draw, context in drawn for _ in range(per_context)]
             yield pa.RecordBatch.from_pylist(planted, arrow_schema)
 
-    return contexts.mapInArrow(plant, schema)
+    return map_batches(contexts, plant, schema)
 
 
 def _example(draw: random.Random, context: str) -> dict:

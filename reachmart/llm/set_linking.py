@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.llm.arrays import expand_ranges, mix, offsets_of, owners_of, slices_by_weight, starts_run, sum_each
-from reachmart.llm.frames import text_chunks
+from reachmart.llm.frames import map_batches, text_chunks
 from reachmart.operators.components import connected_components
 from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
@@ -141,7 +141,8 @@ def _elements(payloads: DataFrame, to_sets: ToSets) -> DataFrame:
             columns = [rows["id"].take(owners_of(sizes)), np.repeat(sizes, sizes), elements.view(np.int64)]
             yield pa.record_batch(columns, names=["id", "size", "element"])
 
-    return payloads.mapInArrow(explode, f"id {payloads.schema['id'].dataType.simpleString()}, size long, element long")
+    id_type = payloads.schema["id"].dataType.simpleString()
+    return map_batches(payloads, explode, f"id {id_type}, size long, element long")
 
 
 def _find_roots(tiles: DataFrame, to_sets: ToSets, threshold: float) -> DataFrame:
@@ -155,7 +156,7 @@ def _find_roots(tiles: DataFrame, to_sets: ToSets, threshold: float) -> DataFram
 
     rows = tiles.select("group", "tile", "role", "id", "payload")
     ordered = rows.repartition("group", "tile").sortWithinPartitions("group", "tile", "role", "id")
-    return ordered.mapInArrow(resolve, rows.select("group", "id", F.col("id").alias("root")).schema)
+    return map_batches(ordered, resolve, rows.select("group", "id", F.col("id").alias("root")).schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.llm.arrays import as_lists, expand_ranges, offsets_of, slices_by_weight, starts_run, sum_each
-from reachmart.llm.frames import map_texts, with_fields
+from reachmart.llm.frames import BATCH_BYTES, map_texts, with_fields
 from reachmart.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from reachmart.llm.suffix_array import SEPARATOR, SuffixArray, separated
 from reachmart.llm.words import SPACE, bytes_of, code_points, cut_bytes, surround
 
-# The larger a batch, the more of its words repeat; its different words are indexed a part at a time.
-_BATCH_BYTES = 8 * 2**20
-_INDEXED_BYTES = 2**19
+# A batch's different words are indexed this much at a time.
+_INDEXED_BYTES = 2**18
 _EDGES_AT_A_TIME = 2**16
 _DECODED_IDS = 2**20
 
@@ -45,7 +44,7 @@ def encode_texts(documents: DataFrame, model: PieceModel, text: str = "text") ->
         return [ids, ids.value_lengths(), pc.equal(decode_batch(ids, model), texts)]
 
     fields = "token_ids array<int>, n_tokens long, lossless boolean"
-    return with_fields(documents, map_texts(text, encode, fields, _BATCH_BYTES))
+    return with_fields(documents, map_texts(text, encode, fields, BATCH_BYTES))
 
 
 def decode_ids(token_ids: str | Column, model: PieceModel) -> Column:
