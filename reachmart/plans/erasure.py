@@ -48,7 +48,7 @@ def erase_users(users: DataFrame, environment: Environment) -> list[str]:
     exports.replace({name: rows for name in exports.names() if is_personal((rows := exports.read(name)).columns)})
 
     mart, audience = processed.table(CAMPAIGN_MART), processed.table(CAMPAIGN_AUDIENCE)
-    if mart.progress:
+    if mart.progress and audience.exists:
         mart.replace(score(count_reach(audience.read())), audience.progress)
     elif mart.exists:
         publish_campaign_mart(raw, processed, must_scale=False)

@@ -16,15 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.operators.skew import join_lookup
-from reachmart.session import in_parallel, materialize
+from reachmart.operators.skew import fits_broadcast
+from reachmart.session import materialize
 from reachmart.sources.feeds import (
     ALL_FEEDS,
     CATALOG_PREFIX,
     Feed,
     Feeds,
     Source,
-    is_from,
     read_feeds,
     require_columns,
     stack,
@@ -41,11 +40,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Some feeds, their up-to-date ledger, and the way to read a feed's rows for some of its entries."""
+    """Some feeds, their up-to-date ledger, and the way to read the rows behind some of its entries."""
 
     feeds: Feeds
     ledger: Table
-    read: Callable[[Feed, DataFrame], DataFrame]
+    read: Callable[[DataFrame, Sequence[Feed]], Feeds]
 
     def update(self, table: Table) -> Update | None:
         """Begin bringing a table up to date; None if it is."""
@@ -56,8 +55,7 @@ class Arrivals:
     def lacking(self, update: Update, feeds: Sequence[Feed]) -> Feeds:
         """The rows that an update must add. What has arrived since the ledger was written is left for later."""
         entries = self.ledger.read().where(F.col("run") > (0 if update.is_first else update.table.progress["run"]))
-        rows = in_parallel(self.ledger.spark, lambda feed: self.read(feed, entries.where(is_from(feed))), feeds)
-        return dict(zip(feeds, rows))
+        return self.read(entries.where(F.col("feed").isin([feed.name for feed in feeds])), feeds)
 
 
 def register_arrivals(spark: SparkSession, source: Source, raw: Namespace) -> Arrivals:
@@ -66,11 +64,15 @@ def register_arrivals(spark: SparkSession, source: Source, raw: Namespace) -> Ar
     if any(location.startswith(CATALOG_PREFIX) for location in locations.values()):
         return register_load_times(feeds, raw)
 
-    def read(feed: Feed, entries: DataFrame) -> DataFrame:
-        # These are some of the paths that Spark holds here anyway to plan a scan of the feed.
-        paths = [escape_glob(path) for (path,) in entries.select("delivery").collect()]
-        schema = feeds[feed].schema
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    def read(entries: DataFrame, wanted: Sequence[Feed]) -> Feeds:
+        # These are some of the paths that Spark holds here anyway to plan a scan of the feeds.
+        files = entries.select("feed", "delivery").collect()
+
+        def scan(feed: Feed) -> DataFrame:
+            paths, schema = [escape_glob(path) for name, path in files if name == feed.name], feeds[feed].schema
+            return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+        return {feed: scan(feed) for feed in wanted}
 
     listings = {feed: spark.read.load(escape_glob(location), "binaryFile") for feed, location in locations.items()}
     if any(set(map(str.lower, listings[feed].columns)) & set(feed.raw_columns) for feed in feeds):
@@ -86,17 +88,21 @@ def register_load_times(feeds: Feeds, raw: Namespace) -> Arrivals:
     for feed, rows in feeds.items():
         require_columns(feed, rows, ["loaded_at"])
     delivery = F.coalesce(F.col("loaded_at").cast("string"), F.lit("")).alias("delivery")
+    counts = stack(feeds, "loaded_at").groupBy("feed", "loaded_at").agg(F.count("*").alias("size"))
+    time_type = counts.schema[1].dataType
 
-    def read(feed: Feed, entries: DataFrame) -> DataFrame:
-        rows, kind = feeds[feed], feeds[feed].select("loaded_at").dtypes[0][1]
-        moment = F.col("delivery").try_cast(kind)
+    def read(entries: DataFrame, wanted: Sequence[Feed]) -> Feeds:
+        moment = F.col("delivery").try_cast(time_type)
         earliest, has_null = entries.agg(F.min(moment).cast("string"), F.bool_or(moment.isNull())).first()
-        # This bound only lets the scan skip old files; the join decides.
-        recent = (F.col("loaded_at") >= F.lit(earliest).cast(kind)) | (F.isnull("loaded_at") & bool(has_null))
-        marked = rows.where(recent).withColumn("delivery", delivery)
-        return join_lookup(marked, entries.select("delivery"), ["delivery"], "left_semi").drop("delivery")
+        loads = entries.select(F.struct("feed", moment).alias("load"))
+        loads = F.broadcast(loads) if fits_broadcast(loads) else loads
+        # This bound only lets the scans skip old files; the join decides.
+        recent = (F.col("loaded_at") >= F.lit(earliest).cast(time_type)) | (F.isnull("loaded_at") & bool(has_null))
+        return {
+            feed: feeds[feed].where(recent).join(loads, F.struct(F.lit(feed.name), "loaded_at") == loads.load, "semi")
+            for feed in wanted
+        }
 
-    counts = stack(feeds, "loaded_at").groupBy("feed", "loaded_at").agg(F.count("*").alias("size"))
     ledger = _enter(counts.select("feed", delivery, "size"), raw.table(LEDGER), "load time", may_expire=True)
     return Arrivals(feeds, ledger, read)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART, add_reach, campaign_touches, count_reach, score
 from reachmart.marts.users import ADD_UP_SQL, USER_MART, add_up, unit_counts
-from reachmart.session import materialize
+from reachmart.session import in_parallel, materialize
 from reachmart.sources.feeds import REACH_FEEDS, SENDS, USER_MART_FEEDS, Source, require_columns
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment
 from reachmart.streaming.runner import MicroBatch, Pace, StreamJob, run_streams, stream_feeds
@@ -43,10 +43,12 @@ def add_campaign_reach(batch: MicroBatch) -> None:
     """
     # Spark saves a batch's state only when the batch is computed, so a replayed one is computed too.
     newcomers = materialize(batch.namespace.without_erased(batch.rows))
-    if update := batch.update(CAMPAIGN_AUDIENCE):
-        update.append(newcomers)
-    if update := batch.update(CAMPAIGN_MART):
-        update.replace(score(add_reach(update.with_stored(count_reach(newcomers)))))
+    changes = {
+        CAMPAIGN_AUDIENCE: lambda update: update.append(newcomers),
+        CAMPAIGN_MART: lambda update: update.replace(score(add_reach(update.with_stored(count_reach(newcomers))))),
+    }
+    updates = {name: update for name in changes if (update := batch.update(name))}
+    in_parallel(batch.namespace.spark, lambda name: changes[name](updates[name]), updates)
 
 
 def profile_increments(sends: DataFrame) -> DataFrame:
