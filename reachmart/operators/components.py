@@ -6,6 +6,7 @@ expected to vanish per pass, so even a long chain takes only a logarithmic numbe
 cheaper than the last. No component is ever gathered in one place.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmart.operators.skew import salted_join
+from reachmart.operators.skew import join_lookup
 from reachmart.session import materialize_as_table
 
 # A million edges at Spark's default Arrow batch size.
@@ -27,14 +28,18 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     A component is named after one of its vertices; which one is arbitrary. Loops are ignored.
     """
     remaining = materialize_as_table(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    chunk_edges = batches_per_chunk * int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     passes = []
-    while not passes or not remaining.isEmpty():
-        passes.append(materialize_as_table(_pick_representatives(remaining, len(passes), batches_per_chunk)))
-        remaining = materialize_as_table(_contract(remaining, passes[-1]))
+    while (count := remaining.count()) or not passes:
+        # A task contracts the more, the more edges it sees, so the tasks get fewer as the edges do.
+        tasks = max(1, math.ceil(count / max(chunk_edges, 1)))
+        representatives = _pick_representatives(remaining.coalesce(tasks), len(passes), batches_per_chunk)
+        passes.append(materialize_as_table(representatives.coalesce(tasks)))
+        remaining = materialize_as_table(_contract(remaining, passes[-1]).coalesce(tasks))
     components = passes.pop()
     for earlier in reversed(passes):
         final = components.toDF("component", "final")
-        followed = salted_join(earlier, final, ["component"], "left")
+        followed = join_lookup(earlier, final, ["component"], "left")
         component = F.coalesce("final", "component").alias("component")
         components = materialize_as_table(followed.select("vertex", component))
     return components
@@ -76,7 +81,7 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     """Rewrite both ends of every edge and drop the loops and repeats that this produces."""
     ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("vertex"))
     rewritten = (
-        salted_join(ends, representatives, ["vertex"])
+        join_lookup(ends, representatives, ["vertex"])
         .groupBy(F.struct("a", "b").alias("edge"))
         .agg(F.min("component").alias("a"), F.max("component").alias("b"))
     )
