@@ -52,17 +52,21 @@ def daily_performance(feeds: Feeds) -> DataFrame:
 def reach_cube(feeds: Feeds) -> DataFrame:
     """Exact viewers and clickers for every subset of campaign, platform and country.
 
-    Events are reduced to one row per user and finest cell before they are copied into the subtotals.
+    Events are reduced to one row per user and finest cell, so even the busiest user has fewer rows than the
+    result. Those rows are brought together by user, and only then copied into the eight subtotals. The copies
+    are made distinct and counted where they are, and never shuffled.
     """
     touches = campaign_touches(feeds, _tidied("platform"), _tidied("country")).withColumn("viewed", ~F.col("clicked"))
     flags = [F.bool_or(flag).alias(flag) for flag in ("viewed", "clicked")]
     per_user = (*CUBE_DIMENSIONS, "user_id")
-    subsets = [
-        (*subset, "user_id")
+    cells = touches.groupBy(*per_user).agg(*flags).repartition("user_id")
+    subtotals = (
+        F.struct(*(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS))
         for size in range(len(CUBE_DIMENSIONS) + 1)
         for subset in combinations(CUBE_DIMENSIONS, size)
-    ]
-    users = touches.groupBy(*per_user).agg(*flags).groupingSets(subsets, *per_user).agg(*flags)
+    )
+    # Unlike grouping sets, a generator keeps the partitioning by user.
+    users = cells.select("user_id", "viewed", "clicked", F.inline(F.array(*subtotals))).groupBy(*per_user).agg(*flags)
     return users.groupBy(*CUBE_DIMENSIONS).agg(
         F.count_if(known("user_id") & F.col("viewed")).alias("viewers"),
         F.count_if(known("user_id") & F.col("clicked")).alias("clickers"),

@@ -53,6 +53,12 @@ def test_the_campaign_mart_reads_two_columns_and_pushes_its_filter_down(spark, s
     assert "Join" not in plan
 
 
+def test_the_cube_shuffles_only_counts_once_rows_are_copied_into_subtotals(spark, sample_source, many_partitions):
+    after_copying, _ = final_plan(JOBS["engagement_cube"](spark, sample_source)).split("Generate inline")
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", after_copying)
+    assert "user_id" not in keys
+
+
 def test_an_increment_pushes_its_load_time_down(spark, sample_source, environment):
     feeds = read_feeds(spark, sample_source, USER_MART_FEEDS)
     merge_user_mart(register_load_times(loaded_before(feeds, LAST_REFRESH), environment.raw), environment.processed)
