@@ -100,7 +100,11 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """Keep of each class one row with the least key, all its columns unchanged. Rows without a key stay."""
+    """Keep of each class one row with the least key, all its columns unchanged. Rows without a key stay.
+
+    Of different rows under that key the one whose text sorts last stays, so a null text only if all are null.
+    Their other columns, as JSON, break a tie; neither the order of the rows nor a retried task changes the choice.
+    """
     keyed = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     classes = near_duplicate_classes(keyed, "id", "text", similarity)
     losers = materialize_as_table(classes.where(F.col("id") != F.col("class_id")).select(F.col("id").alias(key)))
@@ -110,7 +114,9 @@ def drop_near_duplicates(
     repeated = materialize_as_table(keyed.groupBy("id").count().where("count > 1").dropna().select("id").toDF(key))
     if not repeated.isEmpty():
         once, again = (join_lookup(kept, repeated, [key], how) for how in ("left_anti", "left_semi"))
-        kept = once.unionByName(again.dropDuplicates([key]))
+        row = F.struct(*map(quoted, documents.columns))
+        chosen = F.max_by(row, F.struct(text, F.to_json(row))).alias("row")
+        kept = once.unionByName(again.groupBy(F.col(key).alias("id")).agg(chosen).select("row.*"))
     return kept.select(*map(quoted, documents.columns))
 
 

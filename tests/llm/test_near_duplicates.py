@@ -106,3 +106,11 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(given_rows, key="name", text="body")
     assert kept.columns == given_rows.columns
     assert rows_of(kept.select("name", "class_id")) == [(key, "extra") for key in (None, *"cehi")]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_the_same_row_of_a_repeated_key_stays_in_any_order(spark, step):
+    rows = [(1, None, "z"), (1, "late", "a"), (1, "late", "b"), (1, "early", "z"), (2, None, "a"), (2, None, "b")]
+    kept = drop_near_duplicates(frame(spark, rows[::step], "doc_id long, text string, row string"))
+    assert rows_of(kept) == [(1, "late", "b"), (2, None, "b")]
