@@ -114,14 +114,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the texts whose ``key`` has a ``label`` of 0 or 1 in ``labels``; other labels are ignored.
 
-    Repeated rows count once. The model doesn't depend on how the inputs are partitioned, and without any
-    example it gives every text 0.5.
+    Repeated rows count once, and of different texts under one key the one that sorts last, so a key that
+    floods the corpus can't outgrow the sample. The model doesn't depend on how the inputs are partitioned,
+    and without any example it gives every text 0.5.
     """
     usable = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).dropna()
     chosen = bounded_sample(usable.where(F.col("label").isin(0, 1)).distinct(), "id", training.max_examples)
     corpus = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    examples = corpus.join(F.broadcast(chosen), "id").withColumn("text", readable("text"))
-    examples = materialize_as_table(examples.distinct())
+    labelled = corpus.join(F.broadcast(chosen), "id").groupBy("id", "label")
+    examples = materialize_as_table(labelled.agg(F.max(readable("text")).alias("text")))
     (size,) = examples.agg(F.sum(F.octet_length("text") + 1)).first()
 
     shape = _CLASSES + _FIRST_BUCKET + training.buckets, training.dimensions

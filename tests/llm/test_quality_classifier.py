@@ -43,6 +43,12 @@ def test_partitioning_and_repeated_rows_do_not_change_the_model(model, corpus, l
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_a_key_with_many_texts_gives_one_example(spark, model, corpus, labels):
+    flood = frame(spark, [(4, f"{number} {prose(number)}") for number in range(200)], "doc_id long, text string")
+    again = train_quality_model(corpus.union(flood), labels, training=SMALL)
+    assert np.array_equal(again.parameters, model.parameters)
+
+
 def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):
     texts = [*ODD_TEXTS, "one", f"{prose(1, 2000)} {prose(2, 40_000).upper()}"]
     scored = score_quality(with_clashing_columns(documents(spark, texts).coalesce(1), "quality_score"), model)
