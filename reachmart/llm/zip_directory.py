@@ -28,7 +28,7 @@ class _Structure(NamedTuple):
 _END = _Structure(b"PK\x05\x06", "<4s8xLLH")
 _ZIP64_LOCATOR = _Structure(b"PK\x06\x07", "<4s4xQ4x")
 _ZIP64_END = _Structure(b"PK\x06\x06", "<4s36xQQ")
-_DIRECTORY_ENTRY = _Structure(b"PK\x01\x02", "<4s4xHH8xLLHHH8xL")
+_DIRECTORY_ENTRY = _Structure(b"PK\x01\x02", "<4s4xHH4xLLLHHH8xL")
 _LOCAL_HEADER = _Structure(b"PK\x03\x04", "<4s22xHH")
 
 _ZIP64_EXTRA, _IN_ZIP64_EXTRA = 1, 0xFFFFFFFF
@@ -46,39 +46,45 @@ class Member(NamedTuple):
     method: int
     stored_bytes: int
     header_offset: int
+    crc32: int
 
 
 def read_directory(file: pa.NativeFile) -> list[Member]:
     """The members that the central directory lists."""
-    directory, members, position = file.read_at(*_find_directory(file)), [], 0
+    directory, members, position = _read(file, *_find_directory(file)), [], 0
     while position < len(directory):
         entry = _DIRECTORY_ENTRY.unpack(directory, position)
-        flags, method, stored, size, name_bytes, extra_bytes, comment_bytes, offset = entry
+        flags, method, crc32, stored, size, name_bytes, extra_bytes, comment_bytes, offset = entry
         extra_start = position + _DIRECTORY_ENTRY.size + name_bytes
-        name = directory[extra_start - name_bytes : extra_start].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
+        encoding = "utf-8" if flags & _UTF8_FLAG else "cp437"
+        name = directory[extra_start - name_bytes : extra_start].decode(encoding, "replace")
         if flags & _ENCRYPTED_FLAG:
             raise ArchiveError(f"{name} is encrypted")
         _, stored, offset = _widen([size, stored, offset], directory[extra_start : extra_start + extra_bytes])
-        members.append(Member(name, method, stored, offset))
+        members.append(Member(name, method, stored, offset, crc32))
         position = extra_start + extra_bytes + comment_bytes
     return members
 
 
 def data_offset(file: pa.NativeFile, member: Member) -> int:
     """Where a member's bytes begin. Only its local header tells, as that has extra fields of its own."""
-    header = file.read_at(_LOCAL_HEADER.size, member.header_offset)
+    header = _read(file, _LOCAL_HEADER.size, member.header_offset)
     return member.header_offset + len(header) + sum(_LOCAL_HEADER.unpack(header))
 
 
 def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """Stream the lines of a stored or deflated member, which may itself be a gzip file."""
+    """Stream the lines of a stored or deflated member, which may itself be a gzip file.
+
+    A member that is damaged or cut off raises ``ArchiveError`` by its last line, so no line is lost unnoticed.
+    """
     if member.method not in (STORED, DEFLATED):
         raise ArchiveError(f"{member.name} uses compression method {member.method}")
     start = data_offset(file, member)
     end = start + member.stored_bytes
-    blocks = (file.read_at(min(_READ_BYTES, end - offset), offset) for offset in range(start, end, _READ_BYTES))
+    blocks = (_read(file, min(_READ_BYTES, end - offset), offset) for offset in range(start, end, _READ_BYTES))
     if member.method == DEFLATED:
         blocks = _inflate(blocks, -zlib.MAX_WBITS)
+    blocks = _verified(blocks, member)
     if member.name.endswith(".gz"):
         blocks = _inflate(blocks, 16 + zlib.MAX_WBITS)
     unfinished = b""
@@ -88,14 +94,38 @@ def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     yield unfinished
 
 
-def _inflate(blocks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
-    inflater = zlib.decompressobj(window_bits)
+def _read(file: pa.NativeFile, size: int, offset: int) -> bytes:
+    """A range that the file itself names, and which a damaged file may therefore lack."""
+    if offset + size > file.size():
+        raise ArchiveError(f"bytes {offset} to {offset + size} lie beyond the end of the file")
+    return file.read_at(size, offset)
+
+
+def _verified(blocks: Iterator[bytes], member: Member) -> Iterator[bytes]:
+    crc32 = 0
     for block in blocks:
-        while block:
-            yield inflater.decompress(block)
-            block = inflater.unused_data
-            if inflater.eof:
-                inflater = zlib.decompressobj(window_bits)
+        crc32 = zlib.crc32(block, crc32)
+        yield block
+    if crc32 != member.crc32:
+        raise ArchiveError(f"{member.name} doesn't match its checksum")
+
+
+def _inflate(blocks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
+    """Inflate streams that follow each other, in pieces of bounded size however well they were compressed."""
+    inflater = None
+    try:
+        for block in blocks:
+            while block:
+                if inflater is None or inflater.eof:
+                    inflater = zlib.decompressobj(window_bits)
+                yield inflater.decompress(block, _READ_BYTES)
+                block = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+        if inflater and not inflater.eof:
+            yield inflater.flush()
+    except zlib.error as error:
+        raise ArchiveError(f"damaged compressed data: {error}") from error
+    if inflater and not inflater.eof:
+        raise ArchiveError("compressed data is cut off")
 
 
 def _find_directory(file: pa.NativeFile) -> tuple[int, int]:
@@ -110,7 +140,7 @@ def _find_directory(file: pa.NativeFile) -> tuple[int, int]:
         if position + _END.size + comment_bytes == len(tail):
             if position >= locator_bytes and tail.startswith(_ZIP64_LOCATOR.signature, position - locator_bytes):
                 (record_offset,) = _ZIP64_LOCATOR.unpack(tail, position - locator_bytes)
-                size, offset = _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, record_offset))
+                size, offset = _ZIP64_END.unpack(_read(file, _ZIP64_END.size, record_offset))
             return size, offset
     raise ArchiveError("no ZIP end record")
 
@@ -120,7 +150,10 @@ def _widen(values: list[int], extra: bytes) -> list[int]:
     while len(extra) >= 4:
         tag, size = struct.unpack_from("<HH", extra)
         if tag == _ZIP64_EXTRA:
-            wide = iter(struct.unpack_from(f"<{values.count(_IN_ZIP64_EXTRA)}Q", extra, 4))
+            layout, field = struct.Struct(f"<{values.count(_IN_ZIP64_EXTRA)}Q"), extra[4 : 4 + size]
+            if len(field) < layout.size:
+                raise ArchiveError("a ZIP64 extra field is cut off")
+            wide = iter(layout.unpack_from(field))
             return [next(wide) if value == _IN_ZIP64_EXTRA else value for value in values]
         extra = extra[4 + size :]
     return values

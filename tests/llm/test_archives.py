@@ -4,7 +4,10 @@ import gzip
 import hashlib
 import io
 import json
+import tracemalloc
 import zipfile
+from collections.abc import Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -99,6 +102,49 @@ def test_other_files_are_refused(data):
         read_directory(pa.BufferReader(data))
 
 
+def zipped(name: str, content: bytes, method: int = zipfile.ZIP_STORED) -> bytes:
+    with zipfile.ZipFile(data := io.BytesIO(), "w") as package:
+        package.writestr(name, content, method)
+    return data.getvalue()
+
+
+def lines_of(package: bytes) -> Iterator[bytes]:
+    file = pa.BufferReader(package)
+    (member,) = read_directory(file)
+    return member_lines(file, member)
+
+
+@pytest.mark.parametrize("zip64_limit", [2**31, 0], ids=["zip", "zip64"])
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED], ids=["stored", "deflated"])
+def test_a_damaged_byte_is_either_harmless_or_reported(monkeypatch, zip64_limit, method):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_limit)
+    lines = [prose(key, 5).encode() for key in range(9)]
+    package = zipped("größe", b"\n".join(lines), method)
+    for place, byte in enumerate(package):
+        # Each byte in turn is deliberately corrupted.
+        with suppress(ArchiveError):
+            assert list(lines_of(package[:place] + bytes([byte ^ 0xFF]) + package[place + 1 :])) == lines
+
+
+def test_an_index_that_was_cut_off_before_it_was_packed_is_reported():
+    first, second = gzip.compress(b"first\n"), gzip.compress(b"second\n")
+    assert list(lines_of(zipped("index.cdx.gz", first + second))) == [b"first", b"second", b""]
+    # The second half is deliberately cut off.
+    with pytest.raises(ArchiveError, match="cut off"):
+        list(lines_of(zipped("index.cdx.gz", first + second[:10])))
+
+
+def test_a_highly_compressed_index_is_read_in_bounded_memory():
+    line, count = b"x" * 1023, 2**16
+    package = zipped("index.cdxj", b"\n".join([line] * count), zipfile.ZIP_DEFLATED)
+    tracemalloc.start()
+    try:
+        assert sum(found == line for found in lines_of(package)) == count
+        assert tracemalloc.get_traced_memory()[1] < len(line) * count / 8
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_changed_block_fails_its_digest():
     # The record is deliberately corrupted.
     with pytest.raises(ArchiveError, match="digest"):
