@@ -6,8 +6,8 @@ positions. The edges are sorted by position and relaxed, for all words at once,
 is its encoding. See ``piece_model`` for why that holds for BPE as well as for unigram models.
 """
 
-from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ from reachmart.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from reachmart.llm.suffix_array import SEPARATOR, SuffixArray, separated
 from reachmart.llm.words import SPACE, bytes_of, code_points, cut_bytes, surround
 
-# A batch's different words are indexed this much at a time.
-_INDEXED_BYTES = 2**18
+# A batch's different words are indexed this many characters at a time, and a longer word window by window.
+WINDOW_CHARACTERS = 2**18
 _EDGES_AT_A_TIME = 2**16
 _DECODED_IDS = 2**20
 
 # Stretches up to this long are relaxed side by side, and the rare longer ones edge by edge.
 _LONGEST_IN_STEP = 254
+_EMPTY_PATH = -1
 
 
 def encode_texts(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -75,7 +76,7 @@ def encode_batch(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     bounds = np.flatnonzero(is_bound)
     words = cut_bytes(data, bounds).dictionary_encode()
 
-    parts = slices_by_weight(pc.binary_length(words.dictionary).to_numpy(), _INDEXED_BYTES)
+    parts = slices_by_weight(pc.binary_length(words.dictionary).to_numpy() + 1, WINDOW_CHARACTERS)
     encoded = [pa.array([], pa.list_(pa.int32())), *(_encode_words(words.dictionary[part], model) for part in parts)]
     per_word = pa.concat_arrays(encoded).take(words.indices)
     return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(bounds, offsets)), per_word.values)
@@ -126,65 +127,95 @@ def _encode_words(words: pa.StringArray, model: PieceModel) -> pa.ListArray:
     return as_lists(ids, sum_each(counts, np.diff(offsets)))
 
 
+class _Edges(NamedTuple):
+    """Occurrences of ``pieces``, from position ``starts`` through position ``lasts``."""
+
+    starts: np.ndarray
+    lasts: np.ndarray
+    pieces: np.ndarray
+
+    def pick(self, chosen: np.ndarray) -> Self:
+        return self._make(column[chosen] for column in self)
+
+
 class _Lattice:
-    """All occurrences of pieces as edges, from position ``starts`` through position ``lasts``.
+    """The best paths along the edges of a text.
 
     Positions that no edge leads across cut the text into stretches, whose paths don't depend on each other.
+    A run of one character has a dozen edges per position, so only those of one window are held at a time.
     """
 
     def __init__(self, symbols: np.ndarray, model: PieceModel) -> None:
-        self.model, size = model, len(symbols)
-        index, longest_from = SuffixArray(symbols, int(model.lengths.max())), np.zeros(size, np.int32)
+        self.symbols, self.model, size = symbols, model, len(symbols)
+        self.is_covered = np.zeros(size, bool)
+
+        # The best path through each position, and its last piece. One slot more is the empty path.
+        self.best, self.last_piece = np.append(np.full(size, -np.inf), 0), np.full(size + 1, NO_PIECE, np.int32)
+        # The path that an edge from each position continues.
+        self.before = np.arange(_EMPTY_PATH, size, dtype=np.int32)
+
+    def relax(self) -> None:
+        for first in range(0, len(self.symbols), WINDOW_CHARACTERS):
+            window = slice(first, min(first + WINDOW_CHARACTERS, len(self.symbols)))
+            self._relax_in_steps(window, self._match(window))
+
+    def best_pieces(self) -> np.ndarray:
+        """For each position, the piece of the best path that ends there, or ``NO_PIECE``."""
+        chosen = np.full(len(self.symbols), NO_PIECE, np.int32)
+        lasts = np.flatnonzero((self.before[1:] == _EMPTY_PATH) & self.is_covered)
+        while len(lasts):
+            chosen[lasts] = pieces = self.last_piece[lasts]
+            lasts = self.before[lasts + 1 - self.model.lengths[pieces]]
+            lasts = lasts[lasts != _EMPTY_PATH]
+        return chosen
+
+    def _match(self, window: slice) -> _Edges:
+        """Mark a window's stretches and return the edges that end in it, the shorter pieces first.
+
+        The index reaches a whole piece beyond both ends, so it holds every edge that touches the window.
+        """
+        model, longest = self.model, int(self.model.lengths.max())
+        offset = max(0, window.start - longest)
+        text = np.pad(self.symbols[offset : window.stop + longest], (0, 1), constant_values=SEPARATOR)
+        index, longest_from = SuffixArray(text, longest), np.zeros(len(text), np.int32)
         starts, pieces = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for length, found, low, high in index.search(model.spellings, model.spelling_offsets[:-1]):
             whole = model.lengths[found] == length
             starts.append(index.positions(low[whole], high[whole]).astype(np.int32))
             pieces.append(np.repeat(found[whole].astype(np.int32), (high - low)[whole]))
             longest_from[starts[-1]] = length
-        self.starts, self.pieces = np.concatenate(starts), np.concatenate(pieces)
-        self.lasts = self.starts + (model.lengths - 1).astype(np.int32)[self.pieces]
 
-        positions, self.is_covered = np.arange(size), longest_from > 0
+        positions, own = np.arange(len(text)), slice(window.start - offset, window.stop - offset)
         ends_stretch = np.maximum.accumulate(positions + longest_from) <= positions + 1
-        self.stretch_lasts = np.flatnonzero(ends_stretch & self.is_covered)
-        self.depths = expand_ranges(0, np.diff(np.flatnonzero(ends_stretch), prepend=-1))
+        self.before[1:][window][ends_stretch[own]] = _EMPTY_PATH
+        self.is_covered[window] = longest_from[own] > 0
 
-        # The best path through each position, and its last piece. One slot more is the empty path.
-        self.before = np.where(self.depths == 0, size, positions - 1)
-        self.best, self.last_piece = np.append(np.full(size, -np.inf), 0), np.full(size + 1, NO_PIECE, np.int32)
+        starts, pieces = np.concatenate(starts) + offset, np.concatenate(pieces)
+        lasts = starts + (model.lengths - 1).astype(np.int32)[pieces]
+        return _Edges(starts, lasts, pieces).pick((window.start <= lasts) & (lasts < window.stop))
 
-    def relax(self) -> None:
+    def _relax_in_steps(self, window: slice, edges: _Edges) -> None:
         """Visit the edges in the order of their ends within their stretches. On a tie the longest piece wins."""
-        steps = np.minimum(self.depths, _LONGEST_IN_STEP + 1).astype(np.uint8)[self.lasts]
+        positions = np.arange(window.stop - window.start)
+        depths = positions - np.maximum.accumulate(positions * (self.before[window] == _EMPTY_PATH))
+        steps = np.minimum(depths, _LONGEST_IN_STEP + 1).astype(np.uint8)[edges.lasts - window.start]
         ordered = np.argsort(steps, kind="stable")
-        for step, edges in enumerate(np.split(ordered, np.cumsum(np.bincount(steps))[:-1])):
+        for step, chosen in enumerate(np.split(ordered, np.cumsum(np.bincount(steps))[:-1])):
             if step > _LONGEST_IN_STEP:
-                self._relax_one_by_one(edges[np.argsort(self.lasts[edges], kind="stable")])
+                self._relax_one_by_one(edges, chosen[np.argsort(edges.lasts[chosen], kind="stable")])
                 continue
-            before, lasts, pieces = self.before[self.starts[edges]], self.lasts[edges], self.pieces[edges]
+            starts, lasts, pieces = edges.pick(chosen)
+            before = self.before[starts]
             totals = self.best[before] + self.model.gains(self.last_piece[before], pieces)
             np.maximum.at(self.best, lasts, totals)
             winners = totals == self.best[lasts]
             self.last_piece[lasts[winners]] = pieces[winners]
 
-    def best_pieces(self) -> np.ndarray:
-        """For each position, the piece of the best path that ends there, or ``NO_PIECE``."""
-        chosen, lasts = np.full(len(self.depths), NO_PIECE, np.int32), self.stretch_lasts
-        while len(lasts):
-            chosen[lasts] = pieces = self.last_piece[lasts]
-            lasts = self.before[lasts + 1 - self.model.lengths[pieces]]
-            lasts = lasts[lasts < len(chosen)]
-        return chosen
-
-    def _relax_one_by_one(self, edges: np.ndarray) -> None:
+    def _relax_one_by_one(self, edges: _Edges, order: np.ndarray) -> None:
         gain = cache(lambda previous, piece: float(self.model.gains(np.array([previous]), np.array([piece]))[0]))
         best, last_piece = memoryview(self.best), memoryview(self.last_piece)
-        for before, last, piece in self._listed(edges):
-            if (total := best[before] + gain(last_piece[before], piece)) >= best[last]:
-                best[last], last_piece[last] = total, piece
-
-    def _listed(self, edges: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        for first in range(0, len(edges), _EDGES_AT_A_TIME):
-            some = edges[first : first + _EDGES_AT_A_TIME]
-            columns = self.before[self.starts[some]], self.lasts[some], self.pieces[some]
-            yield from zip(*(column.tolist() for column in columns))
+        for first in range(0, len(order), _EDGES_AT_A_TIME):
+            starts, lasts, pieces = edges.pick(order[first : first + _EDGES_AT_A_TIME])
+            for before, last, piece in zip(self.before[starts].tolist(), lasts.tolist(), pieces.tolist()):
+                if (total := best[before] + gain(last_piece[before], piece)) >= best[last]:
+                    best[last], last_piece[last] = total, piece

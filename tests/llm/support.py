@@ -1,6 +1,9 @@
 """Made-up prose, and a made-up corpus of awkward documents."""
 
 import random
+import tracemalloc
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,6 +61,18 @@ def with_clashing_columns(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in names} | {"tags": F.create_map(F.lit("a"), F.lit(1))})
 
 
+@contextmanager
+def allocating_under(limit_bytes: int) -> Iterator[None]:
+    """A context that fails if Python and numpy ever hold this much more memory in it than before."""
+    tracemalloc.start()
+    try:
+        yield
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < limit_bytes, f"{peak:,} bytes at the peak"
+
+
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
     """Write the four tables of a corpus; those not given are empty."""
     for name, columns in SCHEMAS.items():

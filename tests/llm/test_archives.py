@@ -4,7 +4,6 @@ import gzip
 import hashlib
 import io
 import json
-import tracemalloc
 import zipfile
 from collections.abc import Iterator
 from contextlib import suppress
@@ -19,7 +18,7 @@ from reachmart.llm.reports import archived_pages
 from reachmart.llm.warc_records import format_record, parse_record
 from reachmart.llm.zip_directory import ArchiveError, data_offset, member_lines, read_directory
 from reachmart.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_corpus
+from tests.llm.support import ODD_TEXTS, allocating_under, prose, with_clashing_columns, write_corpus
 from tests.support import frame, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -137,12 +136,8 @@ def test_an_index_that_was_cut_off_before_it_was_packed_is_reported():
 def test_a_highly_compressed_index_is_read_in_bounded_memory():
     line, count = b"x" * 1023, 2**16
     package = zipped("index.cdxj", b"\n".join([line] * count), zipfile.ZIP_DEFLATED)
-    tracemalloc.start()
-    try:
+    with allocating_under(len(line) * count // 8):
         assert sum(found == line for found in lines_of(package)) == count
-        assert tracemalloc.get_traced_memory()[1] < len(line) * count / 8
-    finally:
-        tracemalloc.stop()
 
 
 def test_a_changed_block_fails_its_digest():

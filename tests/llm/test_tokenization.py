@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from reachmart.llm import tokenization
 from reachmart.llm.piece_model import load_piece_model
 from reachmart.llm.reports import default_piece_model_path
 from reachmart.llm.tokenization import decode_batch, decode_ids, encode_batch, encode_texts
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, allocating_under, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 FRAGMENTS = st.sampled_from([" ", "  ", "▁", "\n", "a", "the", "ing", "=", "*", "-", "<s>", "<0x41>", "é", "1"])
@@ -35,6 +36,16 @@ def proto() -> ModelProto:
     return ModelProto.FromString(Path(default_piece_model_path()).read_bytes())
 
 
+@pytest.fixture
+def unigram_path(proto, tmp_path) -> str:
+    draw, kept = random.Random(2), [piece for piece in proto.pieces if piece.type != piece.BYTE]
+    unigram = ModelProto(pieces=kept, trainer_spec=TrainerSpec(model_type=TrainerSpec.UNIGRAM))
+    for piece in unigram.pieces:
+        piece.score = -draw.randrange(2**12, 2**14) / 2**10
+    (path := tmp_path / "unigram.model").write_bytes(unigram.SerializeToString())
+    return str(path)
+
+
 @settings(max_examples=60, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=8))
 def test_random_texts(model, library, texts):
@@ -50,15 +61,28 @@ def test_every_piece_alone_glued_to_others_and_in_long_runs(model, library):
     assert encode_batch(pa.array(texts), model).to_pylist() == library.encode(texts)
 
 
-def test_the_same_vocabulary_read_as_a_unigram_model_without_byte_fallback(proto, tmp_path):
-    draw, kept = random.Random(2), [piece for piece in proto.pieces if piece.type != piece.BYTE]
-    unigram = ModelProto(pieces=kept, trainer_spec=TrainerSpec(model_type=TrainerSpec.UNIGRAM))
-    for piece in unigram.pieces:
-        piece.score = -draw.randrange(2**12, 2**14) / 2**10
-    (path := tmp_path / "unigram.model").write_bytes(unigram.SerializeToString())
+def test_the_same_vocabulary_read_as_a_unigram_model_without_byte_fallback(unigram_path):
     texts = ["  spaced   out ", "", " ", "un\U000e0041\U000e0042known \n\n", "Maximum likelihood picks the pieces."]
-    found = encode_batch(pa.array(texts), load_piece_model(path))
-    assert found.to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    found = encode_batch(pa.array(texts), load_piece_model(unigram_path))
+    assert found.to_pylist() == SentencePieceProcessor(model_file=unigram_path).encode(texts)
+
+
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_words_longer_than_a_window_get_the_same_ids(monkeypatch, unigram_path, kind):
+    path = unigram_path if kind == "unigram" else default_piece_model_path()
+    model, library = load_piece_model(path), SentencePieceProcessor(model_file=path)
+    texts = ["-" * 331, prose(3, 20).replace(" ", ""), "internationalization" * 3, "un" + "\U000e0041" * 9 + "known"]
+    for window in (3, 16, 17, 300):
+        monkeypatch.setattr(tokenization, "WINDOW_CHARACTERS", window)
+        assert encode_batch(pa.array(texts), model).to_pylist() == library.encode(texts)
+
+
+def test_a_long_run_holds_the_edges_of_one_window_only(monkeypatch, model, library):
+    monkeypatch.setattr(tokenization, "WINDOW_CHARACTERS", 1000)
+    text = "-" * 20_000
+    with allocating_under(250 * len(text)):
+        ids = encode_batch(pa.array([text]), model)
+    assert ids.to_pylist() == [library.encode(text)]
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(proto, tmp_path):
