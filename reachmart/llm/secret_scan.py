@@ -7,12 +7,14 @@ keyword, which are nearly all, cost just the one pass. Nothing is shuffled.
 
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +104,8 @@ class SecretScanner:
 
     def _matches(self, text: str) -> Iterator[tuple[SecretRule, re.Match, int]]:
         """Per rule, its leftmost non-overlapping matches that pass the check, with the group of the secret."""
-        anchors = defaultdict(list)
+        # In a hexadecimal dump every character is an anchor, so they are kept as machine integers.
+        anchors = defaultdict(lambda: array("I"))
         for last, keywords in self._automaton.iter(_fold(text)):
             for number, length in keywords:
                 anchors[number].append(last + 1 - length)
@@ -110,7 +113,7 @@ class SecretScanner:
             rule, covered = self.rules[number], 0
             pattern = re.compile(rule.pattern, re.ASCII)
             value = pattern.groupindex.get("value", 0)
-            for start in sorted(starts):
+            for start in memoryview(np.sort(starts)):
                 if start >= covered and (match := pattern.match(text, start)):
                     covered = match.end()
                     if rule.check(match[value]):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from reachmart.llm.checksums import BASE62, is_base58check, is_bech32
 from reachmart.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, allocating_under, documents, with_clashing_columns
 from tests.support import rows_of
 
 SCANNER = SecretScanner()
@@ -59,6 +59,12 @@ def test_floods_of_keywords_take_linear_time(unit):
     assert len(SCANNER.spans(unit * 100_000)) <= 1
 
 
+def test_a_hexadecimal_dump_takes_little_more_memory_than_its_text():
+    text = "0123abcd" * 25_000
+    with allocating_under(12 * len(text)):
+        assert kinds(text) == ["hex"]
+
+
 def test_redaction_leaves_nothing_to_find_and_other_texts_as_they_are(spark):
     clean = [text for text in ODD_TEXTS if not brute_force.strict_secrets(text)]
     leak = f'{clean[-1]} Token = "{"ab12" * 10}" and AKIA{"X" * 16}'
