@@ -16,11 +16,13 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 TRIGGER = r"[0-9@]|::|[\[(]at[\])]"
 
 _TRIGGER = re.compile(TRIGGER)
+
+# Repeated groups are possessive, or the matcher would keep a way back for every repeat of a long run.
 _MAILBOX_CHARACTER = "[A-Za-z0-9._%+-]"
-_EMAIL = re.compile(rf"{_MAILBOX_CHARACTER}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
+_EMAIL = re.compile(rf"{_MAILBOX_CHARACTER}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _FRESH_EMAIL = re.compile(f"(?<!{_MAILBOX_CHARACTER}){_EMAIL.pattern}")
 _IPV4 = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]++)++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Looser patterns, each with text without which it can't match.

@@ -11,7 +11,7 @@ from reachmart.llm.pii import find_pii, redact_pii, train_pii_model
 from reachmart.llm.pii_candidates import propose, strict_spans
 from reachmart.llm.pii_examples import synthesize_examples
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, allocating_under, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 FRAGMENTS = "a a@b .c . . 1. 255. 256 0007 4111 1111 4111111111111111 + +1 ( ) - _ @ é ٣"
@@ -34,6 +34,13 @@ def test_floods_take_linear_time(unit):
     assert strict_spans(text) == [] and len(list(propose(text, []))) <= 1
 
 
+@pytest.mark.parametrize(("unit", "kinds"), [("1", []), ("1 ", []), (".c", ["email"])])
+def test_a_long_run_takes_little_more_memory_than_its_text(unit, kinds):
+    text = "a@b" + unit * 200_000
+    with allocating_under(12 * len(text)):
+        assert [span.kind for span in strict_spans(text)] == kinds
+
+
 def test_trees_learn_an_interaction_and_calibration_undoes_overconfidence():
     draw = np.random.default_rng(0)
     features, ones = draw.integers(0, 10, (20_000, 3)).astype(np.uint8), np.ones(20_000)
