@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.names import quoted, unused_name
@@ -102,14 +102,23 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
+def total_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate that measures what the columns would take in a broadcast."""
+    texts = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) for name in columns)
+    return F.zeroifnull(F.sum(sum(text + _BYTES_PER_VALUE for text in texts)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def fits_broadcast(lookup: DataFrame, shrinks_by: int = 1) -> bool:
     """Measure whether ``lookup``, which should be a stored table, is small enough to send to every executor.
 
     Say by how many times it ``shrinks_by`` if it is to be sent in a more compact form.
     """
-    texts = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) for name in lookup.columns)
-    (size,) = lookup.agg(F.sum(sum(text + _BYTES_PER_VALUE for text in texts))).first()
-    return (size or 0) / shrinks_by <= int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    (size,) = lookup.agg(total_bytes(lookup.columns)).first()
+    return size / shrinks_by <= broadcast_limit(lookup.sparkSession)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.operators.skew import fits_broadcast
+from reachmart.operators.skew import broadcast_limit, total_bytes
 from reachmart.session import materialize
 from reachmart.sources.feeds import (
     ALL_FEEDS,
@@ -93,9 +93,10 @@ def register_load_times(feeds: Feeds, raw: Namespace) -> Arrivals:
 
     def read(entries: DataFrame, wanted: Sequence[Feed]) -> Feeds:
         moment = F.col("delivery").try_cast(time_type)
-        earliest, has_null = entries.agg(F.min(moment).cast("string"), F.bool_or(moment.isNull())).first()
+        summary = F.min(moment).cast("string"), F.bool_or(moment.isNull()), total_bytes(["feed", "delivery"])
+        earliest, has_null, size = entries.agg(*summary).first()
         loads = entries.select(F.struct("feed", moment).alias("load"))
-        loads = F.broadcast(loads) if fits_broadcast(loads) else loads
+        loads = F.broadcast(loads) if size <= broadcast_limit(raw.spark) else loads
         # This bound only lets the scans skip old files; the join decides.
         recent = (F.col("loaded_at") >= F.lit(earliest).cast(time_type)) | (F.isnull("loaded_at") & bool(has_null))
         return {
