@@ -8,7 +8,7 @@ from reachmart.functions.clock import WEEK
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.marts.campaigns import campaign_touches
 from reachmart.operators.as_of import as_of_join
-from reachmart.session import materialize
+from reachmart.session import materialize, materialize_as_table
 from reachmart.sources.feeds import CLICKS, PURCHASES, REACH_FEEDS, Feeds, Source, read_feeds, union_all
 
 
@@ -39,7 +39,8 @@ def revenue_by_last_click(purchases: DataFrame, clicks: DataFrame, lookback: int
     refunds, untraceable = _split_matchable(events.where("is_refund"), "product_id")
     traced = as_of_join(refunds, bought.where(known_and_timed(*product)).select(*product, "time"), product)
     # With the time of its purchase, a refund finds the same click.
-    backdated = materialize(traced.withColumn("time", F.col("match.time")).drop("match"))
+    # Not a checkpoint: that would keep constraints on the columns of ``events``, which break a union with them.
+    backdated = materialize_as_table(traced.withColumn("time", F.col("match.time")).drop("match"))
     return (
         credit_last_click(union_all([bought, backdated, untraceable.drop("time")]), clicks, lookback)
         .groupBy("campaign_id")

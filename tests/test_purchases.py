@@ -6,6 +6,7 @@ from reachmart.analytics.holdouts import measure_lift
 from reachmart.analytics.journeys import checkout_outcomes
 from reachmart.analytics.revenue import buyer_totals
 from reachmart.functions.clock import DAY, HOUR, WEEK
+from reachmart.operators.skew import HOT_KEY_SETTING
 from reachmart.plans.typed_events import MISFIT_EVENTS, custom_events_typed
 from reachmart.quality.profiles import profile_properties
 from reachmart.sources.feeds import BEHAVIORS, CLICKS, PURCHASES, pick
@@ -24,6 +25,16 @@ def test_a_refund_goes_back_to_the_campaign_of_its_purchase(spark):
     assert rows_of(revenue_by_last_click(feeds[PURCHASES], feeds[CLICKS])) == [(None, 0, 0, -7.0), ("A", 1, 1, 0.0)]
 
 
+def test_refunds_are_traced_when_a_buyer_is_hot_but_none_of_their_products_is(spark, setting):
+    setting(HOT_KEY_SETTING, "3")
+    clicks = [{"user_id": "ann", "time": START + time, "campaign_id": name} for time, name in ((0, "A"), (20, "B"))]
+    purchases = [purchase("ann", 10, 100), purchase("ann", 25, 5, "jam"), purchase("ann", 30, -60)]
+    purchases += [purchase("ann", 40, -7, "never bought"), purchase("ann", 50, -2, None)]
+    feeds = as_feeds(spark, {CLICKS: clicks, PURCHASES: purchases})
+    found = revenue_by_last_click(feeds[PURCHASES], feeds[CLICKS])
+    assert rows_of(found) == [(None, 0, 0, -9.0), ("A", 1, 1, 40.0), ("B", 1, 1, 5.0)]
+
+
 def test_a_refund_completes_no_checkout_and_an_open_one_is_pending(spark):
     started = {"quick": 0, "slow": 0, "refunded": 0, "undecided": 1}
     checkouts = [{"user_id": who, "time": START + at, "event_name": "checkout_started"} for who, at in started.items()]
