@@ -11,6 +11,8 @@ The estimate is observational. It removes targeting on past activity, not on any
 and campaigns that run together may each be credited with the same purchases.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from reachmart.analytics.revenue import sales
 from reachmart.functions.clock import DAY, day_of, week_of
 from reachmart.functions.identifiers import known_and_timed
 from reachmart.operators.as_of import as_of_join
-from reachmart.session import materialize
+from reachmart.operators.skew import fits_broadcast
+from reachmart.session import materialize_as_table
 from reachmart.sources.feeds import (
     PURCHASES,
     SENDS,
@@ -34,86 +37,112 @@ from reachmart.sources.feeds import (
 HISTORY_WEEKS = 4
 OUTCOME_WEEKS = 2
 
-_PAIR = ["campaign_id", "user_id"]
+_PAIR = ["user_id", "campaign_id"]
 _CELL = ["week", "weekday", "stratum", "has_bought"]
 _WEEKDAYS = range(7)
 
+# A count can't double this often, so a stratum's levels fit side by side as the digits of one number.
+_LEVELS = 64
+
 
 def _weekday() -> Column:
     return F.dayofweek(day_of(F.col("time"))) - 1
 
 
-def _to_nearby_weeks(rows: DataFrame) -> DataFrame:
-    """Copy weekly rows to every week for which they are history (``age`` above 0) or outcome."""
-    ages = F.explode(F.sequence(F.lit(1 - OUTCOME_WEEKS), F.lit(HISTORY_WEEKS)))
-    return rows.withColumn("age", ages).withColumn("week", F.date_add("week", F.col("age") * 7))
-
-
-def user_panel(feeds: Feeds, weeks: list[str]) -> DataFrame:
-    """For every user and each of the ``weeks``: their ``stratum``, ``outcome`` and ``daily`` purchases that week."""
-    on_weekdays = (F.count_if(is_from(PURCHASES) & (_weekday() == day)).alias(f"day_{day}") for day in _WEEKDAYS)
-    weekly = materialize(
+def user_histories(feeds: Feeds) -> DataFrame:
+    """One row per user: their ``first_week``, and their ``activity`` as a map from each active week to its counts."""
+    daily = F.array(*(F.count_if(is_from(PURCHASES) & (_weekday() == day)) for day in _WEEKDAYS))
+    counts = F.struct(
+        "sends",
+        "purchases",
+        (F.col("impressions") + F.col("clicks") + F.col("behaviors")).alias("engagement"),
+        F.when(F.col("purchases") > 0, F.col("daily")).alias("daily"),
+    )
+    activity = F.map_from_entries(F.collect_list(F.struct("week", counts)))
+    return (
         stack(feeds, "user_id", "time")
         .where(known_and_timed("user_id"))
         .groupBy("user_id", week_of(F.col("time")).alias("week"))
-        .agg(*rows_per_feed(feeds), *on_weekdays)
-    )
-    every_week = F.explode(F.lit(weeks).cast("array<date>"))
-    everyone = weekly.groupBy("user_id").agg(F.min("week").alias("first_week")).withColumn("week", every_week)
-    is_history = F.col("age") > 0
-    engagement = F.col("impressions") + F.col("clicks") + F.col("behaviors")
-
-    def level(count: Column, doublings_per_level: int) -> Column:
-        return F.ceil(F.log2(1 + F.sum(F.when(is_history, count))) / doublings_per_level)
-
-    stratum = F.struct(
-        level(F.col("purchases"), 1).alias("buying"),
-        level(engagement, 2).alias("engagement"),
-        level(F.col("sends"), 2).alias("contact"),
-        (F.count_if((F.col("age") == 1) & (engagement > 0)) > 0).alias("was_just_active"),
-        (F.min("first_week") >= F.col("week")).alias("is_new"),
-    )
-    outcome = F.zeroifnull(F.sum(F.when(~is_history, F.col("purchases"))))
-    daily = F.array(*(F.zeroifnull(F.sum(F.when(F.col("age") == 0, F.col(f"day_{day}")))) for day in _WEEKDAYS))
-    return (
-        union_all([_to_nearby_weeks(weekly), everyone])
-        .groupBy("user_id", "week")
-        .agg(stratum.alias("stratum"), outcome.alias("outcome"), daily.alias("daily"))
-        .where(F.isnotnull("stratum.is_new"))
+        .agg(*rows_per_feed(feeds), daily.alias("daily"))
+        .groupBy("user_id")
+        .agg(F.min("week").alias("first_week"), activity.alias("activity"))
     )
 
 
-def exposures(sends: DataFrame) -> DataFrame:
-    """The weeks in which a user can't be a campaign's control; that of the first send has its ``time``.
+def user_panel(user_weeks: DataFrame) -> DataFrame:
+    """Replace each row's history by the user's ``stratum``, ``outcome`` and ``daily`` purchases in its ``week``.
 
-    A user who gets the campaign again after more than the history's length starts anew.
+    ``daily`` is null in a week without purchases.
     """
-    weekly = sends.where(known_and_timed(*_PAIR)).groupBy(*_PAIR, week_of(F.col("time")).alias("week"))
-    # The rows are brought together by pair first, so that their copies can be grouped without a shuffle.
-    nearby = _to_nearby_weeks(weekly.agg(F.min("time").alias("time")).repartition(*_PAIR))
-    return nearby.groupBy(*_PAIR, "week").agg(F.when(F.max("age") == 0, F.min("time")).alias("time"))
-
-
-def _days() -> Column:
-    """A panel row as seen from each weekday: whether the user ``has_bought``, and purchases ``today`` and ``later``."""
-    days, earlier = [], F.lit(0)
-    for day in _WEEKDAYS:
-        today = F.col("daily")[day]
-        later = F.col("outcome") - earlier - today
-        fields = {"weekday": F.lit(day), "has_bought": earlier > 0, "today": today, "later": later}
-        days.append(F.struct(*(value.alias(name) for name, value in fields.items())))
-        earlier += today
-    return F.array(*days)
-
-
-def _daily_totals(panel: DataFrame, name: str, *keys: str) -> DataFrame:
-    totals = F.struct(
-        F.count("*").alias("users"),
-        F.sum("today").alias("today"),
-        F.sum("later").alias("later"),
-        F.var_samp(F.col("today") + F.col("later")).alias("variance"),
+    history = range(1, HISTORY_WEEKS + 1)
+
+    def weeks_ago(age: int) -> Column:
+        return F.col("activity")[F.date_sub("week", 7 * age)]
+
+    def total(count: str, ages: range) -> Column:
+        return sum(F.zeroifnull(weeks_ago(age)[count]) for age in ages)
+
+    def level(count: str, doublings_per_level: int) -> Column:
+        return F.ceil(F.log2(1 + total(count, history)) / doublings_per_level)
+
+    was_just_active = F.zeroifnull(weeks_ago(1)["engagement"]) > 0
+    is_new = F.col("first_week") >= F.col("week")
+    traits = [level("purchases", 1), level("engagement", 2), level("sends", 2), was_just_active, is_new]
+    state = {
+        "stratum": reduce(lambda number, digit: number * _LEVELS + digit.cast("long"), traits),
+        "outcome": total("purchases", range(1 - OUTCOME_WEEKS, 1)),
+        "daily": weeks_ago(0)["daily"],
+    }
+    return user_weeks.withColumns(state).drop("first_week", "activity")
+
+
+def exposures(sent: DataFrame, histories: DataFrame) -> DataFrame:
+    """The weeks in which a user can't be a campaign's control, each with the user's history.
+
+    The week of the first send has its ``time``. A user who gets the campaign again after more than the
+    history's length starts anew.
+    """
+    weekly = sent.groupBy(*_PAIR, "week").agg(F.min("time").alias("time")).repartition("user_id")
+    previous = F.lag("week").over(Window.partitionBy(*_PAIR).orderBy("week"))
+    # A send stands for the weeks of which it is outcome or history, less those that the previous one covers.
+    ages = F.sequence(F.greatest(F.lit(1 - OUTCOME_WEEKS), HISTORY_WEEKS + 1 - F.col("gap")), F.lit(HISTORY_WEEKS))
+    return (
+        weekly.withColumn("gap", (F.datediff("week", previous) / 7).cast("int"))
+        # Histories take far more memory than their stored size suggests, so they are never broadcast.
+        .join(histories.hint("merge"), "user_id")
+        .withColumn("age", F.explode(ages))
+        .withColumns({"week": F.date_add("week", F.col("age") * 7), "time": F.when(F.col("age") == 0, F.col("time"))})
+        .drop("gap", "age")
     )
-    return panel.select(*keys, "week", "stratum", F.inline(_days())).groupBy(*keys, *_CELL).agg(totals.alias(name))
+
+
+def _day() -> dict[str, Column]:
+    """A panel row seen from a ``weekday``: whether the user ``has_bought``, and purchases ``today`` and ``later``."""
+    daily, weekday = F.col("daily"), F.col("weekday")
+    earlier = sum(F.zeroifnull(F.when(weekday > day, daily[day])) for day in _WEEKDAYS)
+    today = F.zeroifnull(daily[weekday])
+    return {"has_bought": earlier > 0, "today": today, "later": F.col("outcome") - earlier - today}
+
+
+def _count_alike(panel: DataFrame, *keys: str) -> DataFrame:
+    """The distinct panel rows, each with its number of ``users``."""
+    return panel.groupBy(*keys, "week", "stratum", "outcome", "daily").agg(F.count("*").alias("users"))
+
+
+def _totals() -> list[Column]:
+    """Aggregates over the days of counted panel rows: their ``users``, and purchases ``today`` and ``later``."""
+    purchases = (F.sum(F.col("users") * F.col(name)).alias(name) for name in ("today", "later"))
+    return [F.sum("users").alias("users"), *purchases]
+
+
+def _cell_totals(panel: DataFrame) -> DataFrame:
+    """Per cell: the totals of ``everyone`` in it, with the sample variance of their purchases."""
+    # Decimal sums subtract exactly, where doubles would lose a small variance of large counts.
+    purchases, users = (F.col("today") + F.col("later")).cast("decimal(20, 0)"), F.col("users")
+    count, total, squares = F.sum(users), F.sum(users * purchases), F.sum(users * purchases * purchases)
+    variance = F.try_divide((count * squares - total * total).cast("double") / count, count - 1)
+    days = _count_alike(panel).withColumn("weekday", F.explode(F.lit(list(_WEEKDAYS)))).withColumns(_day())
+    return days.groupBy(*_CELL).agg(F.struct(*_totals(), variance.alias("variance")).alias("everyone"))
 
 
 def _treated_cells(exposed: DataFrame, bought: DataFrame) -> DataFrame:
@@ -122,33 +151,49 @@ def _treated_cells(exposed: DataFrame, bought: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("user_id", "day").orderBy(F.desc("time"))
     seconds = bought.groupBy("user_id", day, "time").count()
     remaining = seconds.select("user_id", "day", "time", F.sum("count").over(backwards).alias("purchases"))
-    starts = exposed.where(F.isnotnull("time")).select("*", day, _days()[_weekday()].alias("start"))
+    starts = exposed.where(F.isnotnull("time")).select("*", day, _weekday().alias("weekday")).withColumns(_day())
+    buys_that_day = F.col("today") > 0
+    buyers = as_of_join(starts.where(buys_that_day), remaining, ["user_id", "day"], forward=True)
     return (
-        as_of_join(starts, remaining, ["user_id", "day"], forward=True)
-        .select("*", "start.*")
+        union_all([buyers, starts.where(~buys_that_day)])
         .groupBy("campaign_id", *_CELL)
         .agg(
             F.count("*").alias("treated"),
             F.sum(F.zeroifnull("match.purchases") + F.col("later")).alias("observed"),
-            F.sum(1 - F.col("time") % DAY / DAY).alias("days_left"),
+            (F.sum(DAY - F.col("time") % DAY) / DAY).alias("days_left"),
         )
     )
 
 
+def _with_exposed_totals(cells: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Add to each campaign's cells the totals of its ``exposed`` users, who travel by stratum and not by day."""
+    day = _day()
+    return (
+        cells.join(_count_alike(exposed, "campaign_id"), ["campaign_id", "week", "stratum"])
+        .where(F.col("has_bought") == day["has_bought"])
+        .withColumns({name: day[name] for name in ("today", "later")})
+        .groupBy(*cells.columns)
+        .agg(F.struct(*_totals()).alias("exposed"))
+    )
+
+
 def estimate_uplift(feeds: Feeds) -> DataFrame:
     """Per campaign: its matched recipients' purchases, what their controls suggest, and the difference.
 
     Recipients are unmatched only if their stratum has no control left. Refunds and redeliveries don't count.
     """
-    bought, sent = sales(feeds[PURCHASES]), feeds[SENDS].where(known_and_timed(*_PAIR))
-    weeks = [week for (week,) in sent.select(week_of(F.col("time")).cast("string")).distinct().collect()]
-    panel = materialize(user_panel({**feeds, PURCHASES: bought}, weeks))
-    exposed = materialize(exposures(sent).join(panel, ["user_id", "week"]))
-    cells = (
-        _treated_cells(exposed, bought)
-        .join(_daily_totals(exposed, "exposed", "campaign_id"), ["campaign_id", *_CELL])
-        .join(_daily_totals(panel, "everyone"), _CELL)
-    )
+    bought = sales(feeds[PURCHASES])
+    sent = feeds[SENDS].where(known_and_timed(*_PAIR)).select(*_PAIR, "time", week_of(F.col("time")).alias("week"))
+    calendar = materialize_as_table(sent.select("campaign_id", "week").distinct())
+    weeks = [week for (week,) in calendar.select(F.col("week").cast("string")).distinct().collect()]
+    histories = materialize_as_table(user_histories({**feeds, PURCHASES: bought}))
+    panel = user_panel(histories.withColumn("week", F.explode(F.lit(weeks).cast("array<date>"))))
+    exposed = exposures(sent, histories)
+    # A campaign has cells only in the weeks it is sent. Its other weeks go early if that takes no shuffle.
+    if fits_broadcast(calendar):
+        exposed = exposed.join(F.broadcast(calendar), calendar.columns, "left_semi")
+    exposed = materialize_as_table(user_panel(exposed))
+    cells = _with_exposed_totals(_treated_cells(exposed, bought), exposed).join(_cell_totals(panel), _CELL)
     controls, today, later = (
         F.col(f"everyone.{name}") - F.col(f"exposed.{name}") for name in ("users", "today", "later")
     )

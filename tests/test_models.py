@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from reachmart.models.recommendations import campaign_recommendations, click_his
 from reachmart.models.segments import segment_users, user_segments
 from reachmart.models.send_hours import best_send_hour
 from reachmart.models.uplift import campaign_uplift, estimate_uplift
-from reachmart.operators.skew import HOT_KEY_SETTING
+from reachmart.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from reachmart.sources.feeds import BEHAVIORS, CLICKS, IMPRESSIONS, PURCHASES, SENDS, read_feed
 from reachmart.specs import definition
 from tests.support import START, as_feeds, assert_same_rows, awkward_rows, deliver, frame, rows_of, run_sql
@@ -258,6 +259,63 @@ def test_dormant_and_new_recipients_are_compared_with_their_like(spark):
     assert rows_of(found) == [("dormant", 1, 1, 0, 0.0, 0.0), ("new", 1, 1, 1, 1.0, 0.0)]
 
 
+def uplift_by_listing_controls(rows: dict) -> list[tuple]:
+    times, cards = defaultdict(list), defaultdict(list)
+    for feed, events in rows.items():
+        for event in events:
+            times[event["user_id"], feed].append(event["time"] - START)
+    for event in rows[SENDS]:
+        cards[event["campaign_id"], event["user_id"]].append(event["time"] - START)
+    users, engaging = {user for user, _ in times}, (IMPRESSIONS, CLICKS, BEHAVIORS)
+
+    def count(user: str, start: int, end: int, feeds=(PURCHASES,)) -> int:
+        return sum(start <= time < end for feed in feeds for time in times[user, feed])
+
+    def traits(user: str, day: int) -> tuple:
+        week = day - day % WEEK
+        scales = (([PURCHASES], 1), (engaging, 2), ([SENDS], 2))
+        levels = (math.ceil(math.log2(1 + count(user, week - 4 * WEEK, week, feeds)) / by) for feeds, by in scales)
+        flags = count(user, week - WEEK, week, engaging), count(user, 0, week, rows), count(user, week, day)
+        return *levels, *map(bool, flags)
+
+    cells, totals = defaultdict(list), defaultdict(lambda: np.zeros(5))
+    for (campaign, user), sent in cards.items():
+        for time in set(sent):
+            if not any(time - time % WEEK - 4 * WEEK <= other < time for other in sent):
+                day = time - time % DAY
+                cells[campaign, day, traits(user, day)].append((user, time))
+    for (campaign, day, cell), treated in cells.items():
+        size, end = len(treated), day - day % WEEK + 2 * WEEK
+        alike = [user for user in users if traits(user, day) == cell]
+        controls = [user for user in alike if not any(end - 6 * WEEK <= time < end for time in cards[campaign, user])]
+        totals[campaign][0] += size
+        if controls:
+            observed = sum(count(user, time, end) for user, time in treated)
+            days_left = sum(day + DAY - time for _, time in treated) / DAY
+            like = [days_left * count(user, day, day + DAY) + size * count(user, day + DAY, end) for user in controls]
+            variance = size * (1 + size / len(controls)) * statistics.variance(count(user, day, end) for user in alike)
+            totals[campaign][1:] += size, observed, statistics.mean(like), variance
+    return [
+        (campaign, recipients, matched, observed, expected, observed - expected, math.sqrt(variance))
+        for campaign, (recipients, matched, observed, expected, variance) in totals.items()
+    ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_uplift_equals_listing_each_recipients_controls(spark, setting, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    draw, weeks = random.Random(4), {"always-on": range(12), "once": [5], "recurring": [0, 4, 9, 10]}
+
+    def event(campaign: str) -> dict:
+        time = START + draw.choice(weeks[campaign]) * WEEK + draw.randrange(0, WEEK, 8 * HOUR)
+        return {"user_id": f"user-{int(200 * draw.random() ** 2)}", "time": time, "campaign_id": campaign}
+
+    sizes = {IMPRESSIONS: 200, CLICKS: 50, BEHAVIORS: 50, PURCHASES: 900}
+    rows = {feed: [event("always-on") for _ in range(size)] for feed, size in sizes.items()}
+    rows[SENDS] = [event(campaign) for campaign in weeks for _ in range(200)]
+    assert_same_rows(estimate_uplift(as_feeds(spark, rows)), uplift_by_listing_controls(rows))
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("data", DATA)
 def test_send_hours_beat_any_fixed_hour_and_each_users_commonest(spark, sources, data):

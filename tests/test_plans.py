@@ -6,15 +6,17 @@ import pytest
 
 from reachmart.analytics.attribution import credit_last_click
 from reachmart.analytics.response import funnel
+from reachmart.functions.clock import DAY
 from reachmart.jobs import JOBS
 from reachmart.models.clicks import first_views
+from reachmart.models.uplift import estimate_uplift
 from reachmart.operators.skew import HOT_KEY_SETTING
 from reachmart.plans.incremental import merge_user_mart
 from reachmart.plans.rehearsals import LAST_REFRESH
 from reachmart.quality.tracking import count_orphans
 from reachmart.sources.arrivals import register_load_times
-from reachmart.sources.feeds import CLICKS, PURCHASES, USER_MART_FEEDS, loaded_before, read_feeds
-from tests.support import final_plan
+from reachmart.sources.feeds import CLICKS, PURCHASES, SENDS, USER_MART_FEEDS, loaded_before, read_feeds
+from tests.support import START, as_feeds, final_plan
 
 # Per job: scans of a feed, and shuffles by key.
 BUDGETS = {
@@ -59,6 +61,28 @@ def test_the_cube_shuffles_only_counts_once_rows_are_copied_into_subtotals(spark
     assert "user_id" not in keys
 
 
+def shuffled_rows(node) -> list[int]:
+    """The rows written by each shuffle of a physical plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [rows for index in range(children.size()) for rows in shuffled_rows(children.apply(index))]
+
+
+def test_uplift_totals_shuffle_no_copy_of_a_send_per_week_or_weekday(spark, many_partitions):
+    sends = [
+        {"user_id": f"user-{day}", "campaign_id": f"campaign-{day}-{number}", "time": START + day * DAY}
+        for day in range(42)
+        for number in range(10)
+    ]
+    estimates = estimate_uplift(as_feeds(spark, {SENDS: sends}))
+    assert len(estimates.collect()) == len(sends)
+    assert max(shuffled_rows(estimates._jdf.queryExecution().executedPlan())) <= len(sends)
+
+
 def test_an_increment_pushes_its_load_time_down(spark, sample_source, environment):
     feeds = read_feeds(spark, sample_source, USER_MART_FEEDS)
     merge_user_mart(register_load_times(loaded_before(feeds, LAST_REFRESH), environment.raw), environment.processed)
