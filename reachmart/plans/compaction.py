@@ -5,12 +5,15 @@ loads go on where they were.
 """
 
 import logging
+import math
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.clock import event_day
-from reachmart.session import in_parallel, materialize
+from reachmart.session import in_parallel
 from reachmart.sources.feeds import ALL_FEEDS, Feed, union_all
 from reachmart.sources.tables import Table
 from reachmart.sources.warehouse import LOCAL, Warehouse, open_environment, purge
@@ -21,20 +24,36 @@ MIN_FILE_BYTES = 32 * 2**20
 # Merged files are planned this many times larger, as rows take less room once they are together.
 _PLANNED_SIZES = 4
 
+_FILE_MEASURES = ("files_before", "files_after", "bytes_after")
+
 logger = logging.getLogger(__name__)
 
 
-def partition_sizes(table: Table) -> DataFrame:
-    """The ``files`` and ``bytes`` of each ``partition``, which is null for a table that has none."""
-    return table.files().groupBy("partition").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+def partition_sizes(table: Table, partitions: Collection[str | None] | None = None) -> DataFrame:
+    """The ``files`` and ``bytes`` of each ``partition``, or of some. It is null for a table that has none."""
+    return table.files(partitions).groupBy("partition").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+
 
+def compact(table: Table, min_file_bytes: int = MIN_FILE_BYTES) -> tuple[list[Row], list[Row]]:
+    """Rewrite the partitions that aren't compact, a large one in as many tasks as it gets files.
 
-def compact(table: Table, min_file_bytes: int = MIN_FILE_BYTES) -> None:
-    """Rewrite the partitions that aren't compact, a large one in as many tasks as it gets files."""
-    is_scattered = F.col("files") > 1 + F.floor(F.col("bytes") / min_file_bytes)
-    planned = F.ceil(F.col("bytes") / (_PLANNED_SIZES * min_file_bytes))
-    while wanted := dict(partition_sizes(table).where(is_scattered).select("partition", planned).collect()):
+    Returns the ``partition_sizes`` before and after. A listing takes a task per folder, so a partition is
+    measured again only if it was rewritten.
+    """
+    before = sizes = partition_sizes(table).collect()
+    while wanted := _planned_files(sizes, min_file_bytes):
         table.rewrite(lambda rows: _in_files(rows, wanted), wanted)
+        sizes = [size for size in sizes if size.partition not in wanted] + partition_sizes(table, wanted).collect()
+    return before, sizes
+
+
+def _planned_files(sizes: list[Row], min_file_bytes: int) -> dict[str | None, int]:
+    """The number of files to give each partition that isn't compact."""
+    return {
+        partition: math.ceil(size / (_PLANNED_SIZES * min_file_bytes))
+        for partition, files, size in sizes
+        if files > 1 + size // min_file_bytes
+    }
 
 
 def _in_files(rows: DataFrame, wanted: dict[str | None, int]) -> DataFrame:
@@ -47,6 +66,15 @@ def _in_files(rows: DataFrame, wanted: dict[str | None, int]) -> DataFrame:
     return rows.repartition(sum(wanted.values()), partition, file)
 
 
+def _file_measures(spark: SparkSession, before: list[Row], after: list[Row]) -> DataFrame:
+    """The sizes that ``compact`` returned, as rows to be added up by ``event_date``."""
+    sizes = [{"partition": partition, "files_before": files} for partition, files, _ in before]
+    sizes += [{"partition": partition, "files_after": files, "bytes_after": size} for partition, files, size in after]
+    schema = pa.schema({"partition": pa.string()} | dict.fromkeys(_FILE_MEASURES, pa.int64()))
+    measures = spark.createDataFrame(pa.Table.from_pylist(sizes, schema))
+    return measures.select(F.col("partition").try_cast("date").alias("event_date"), *_FILE_MEASURES)
+
+
 def compact_raw_layer(spark: SparkSession, warehouse: Warehouse, environment: str = LOCAL) -> DataFrame:
     """Compact an environment's raw tables, and report each day's rows, users and files.
 
@@ -57,16 +85,14 @@ def compact_raw_layer(spark: SparkSession, warehouse: Warehouse, environment: st
 
     def compact_feed(feed: Feed) -> DataFrame:
         table = raw.table(feed.raw_table)
-        before = materialize(partition_sizes(table).select("partition", F.col("files").alias("files_before")))
-        compact(table)
+        before, after = compact(table)
         if left := purge([table]):
             logger.warning("%d superseded folders of earlier runs remain in %s", len(left), table.location)
-        files = union_all([before, partition_sizes(table).toDF("partition", "files_after", "bytes_after")])
         day = F.when(F.lit(bool(table.partitions)), event_day()).alias("event_date")
         counts = F.count("*").alias("row_count"), F.count_distinct("user_id").alias("unique_user_count")
-        parts = table.read().groupBy(day).agg(*counts), files.withColumn("event_date", files.partition.try_cast("date"))
+        parts = table.read().groupBy(day).agg(*counts), _file_measures(spark, before, after)
         return union_all(parts).withColumn("feed", F.lit(feed.name))
 
-    measures = "row_count", "unique_user_count", "files_before", "files_after", "bytes_after"
+    measures = "row_count", "unique_user_count", *_FILE_MEASURES
     days = union_all(in_parallel(spark, compact_feed, ALL_FEEDS)).groupBy("feed", "event_date")
     return days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))

@@ -135,11 +135,11 @@ class Table:
         """The rows as they are stored, with the changes of several appends still side by side."""
         return self._scan(self.folders(partitions))
 
-    def files(self) -> DataFrame:
-        """The ``partition`` and ``bytes`` of every data file, from the listing alone."""
-        if not self._version.folders:
+    def files(self, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The ``partition`` and ``bytes`` of all data files, or those of some partitions, from the listing alone."""
+        if not (folders := self.folders(partitions)):
             return no_rows(self.spark, StructType.fromDDL("partition string, bytes long"))
-        listing = self.spark.read.load(self._paths(self.folders()), "binaryFile", recursiveFileLookup=True)
+        listing = self.spark.read.load(self._paths(folders), "binaryFile", recursiveFileLookup=True)
         label = F.regexp_extract("path", r"/_data/write=[^/]*/[^/=]*=([^/]*)/[^/]*$", 1)
         partition = F.url_decode(F.replace(F.nullif(label, F.lit("")), F.lit("+"), F.lit("%2B")))
         return listing.select(partition.alias("partition"), F.col("length").alias("bytes"))

@@ -1,20 +1,22 @@
 """Incremental loads and merges: several steps, retries and stops must add up to a full rebuild."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reachmart.functions.clock import DAY
 from reachmart.marts.campaigns import CAMPAIGN_AUDIENCE, CAMPAIGN_MART
 from reachmart.marts.users import USER_MART
 from reachmart.plans.compaction import compact, compact_raw_layer, partition_sizes
 from reachmart.plans.incremental import incremental_refresh, load_new_rows, merge_campaign_mart, merge_user_mart
-from reachmart.plans.landing import raw_rows
+from reachmart.plans.landing import land, raw_rows
 from reachmart.plans.refresh import rebuild_tables
 from reachmart.sources.arrivals import register_arrivals, register_load_times
 from reachmart.sources.feeds import ALL_FEEDS, CLICKS, loaded_before, pick, read_feeds
-from reachmart.sources.tables import Partitioning
+from reachmart.sources.tables import Partitioning, Table
 from reachmart.sources.warehouse import open_environment, superseded
 from tests.support import (
     START,
@@ -22,6 +24,7 @@ from tests.support import (
     assert_rebuilt_from,
     awkward_rows,
     deliver,
+    final_plan,
     new_warehouse,
     rows_of,
 )
@@ -177,6 +180,55 @@ def test_compaction_survives_a_stop_and_lets_loads_go_on(spark, tmp_path, wareho
     assert_rebuilt_from(environment, source)
 
 
+def load_clicks_twice(spark, folder, environment) -> str:
+    """Two loads with repeats, nulls and look-alike ids. One day is only in the first, and four feeds stay empty."""
+    clicks = [{"user_id": user, "time": time} for user in ("ann", "ann", "Ann", "", None) for time in (START, None, 0)]
+    for rows in ([*clicks, {"time": START + DAY}], clicks):
+        source = deliver(folder, {CLICKS: rows})
+        load_new_rows(register_arrivals(spark, source, environment.raw), environment.raw)
+    return source
+
+
+def stored_bytes(table: Table, partition: str | None) -> int:
+    (folder,) = table.folders([partition])
+    return sum(file.stat().st_size for file in Path(table.data.location, folder).glob("*.parquet"))
+
+
+def test_compaction_measures_no_folder_twice(spark, tmp_path, warehouse, environment, monkeypatch):
+    load_clicks_twice(spark, tmp_path / "feeds", environment)
+    files, listings = Table.files, []
+
+    def recorded(table, *partitions):
+        listings.append(listing := files(table, *partitions))
+        return listing
+
+    monkeypatch.setattr(Table, "files", recorded)
+    plan = final_plan(compact_raw_layer(spark, warehouse))
+    assert set(Counter(file for listing in listings for file in listing.inputFiles()).values()) == {1}
+    assert "binaryFile" not in plan
+
+
+def test_compaction_reports_repeats_null_users_and_invalid_times(spark, tmp_path, warehouse, environment):
+    load_clicks_twice(spark, tmp_path / "feeds", environment)
+    days = rows_of(compact_raw_layer(spark, warehouse))
+    clicks = environment.raw.table(CLICKS.raw_table)
+    assert days == [
+        (CLICKS.name, None, 20, 3, 2, 1, stored_bytes(clicks, "unknown")),
+        (CLICKS.name, date(2025, 3, 2), 10, 3, 2, 1, stored_bytes(clicks, "2025-03-02")),
+        (CLICKS.name, date(2025, 3, 3), 1, 0, 1, 1, stored_bytes(clicks, "2025-03-03")),
+    ]
+
+
+def test_compaction_reports_a_table_without_days_as_one_even_if_it_is_empty(spark, tmp_path, warehouse, environment):
+    for time in (START, START + DAY):
+        source = deliver(tmp_path / "feeds", {CLICKS: [{"user_id": "ann", "time": time}, {}]})
+    land(read_feeds(spark, source), environment.raw)
+    days = {feed: tuple(day) for feed, *day in compact_raw_layer(spark, warehouse).collect()}
+    for feed in ALL_FEEDS:
+        counts = (4, 1, 2) if feed is CLICKS else (0, 0, 1)
+        assert days[feed.name] == (None, *counts, 1, stored_bytes(environment.raw.table(feed.raw_table), None))
+
+
 def test_a_large_day_is_compacted_into_several_files(spark, environment):
     table = environment.raw.table("large", Partitioning("day", F.lit("one"), rebalance=False))
     table.replace(spark.range(100_000, numPartitions=60).select(F.xxhash64("id").alias("noise")))
