Shuffle one lookup row per shown card in orphan_card_events

Symptom: The query shuffled about three times the size of the three card feeds.
Evidence: On 0.08 GB it wrote and read 242 MB: 107 MB of events, 72 MB to find the first causes, and 61 MB for a lookup of 1,245,302 rows, one per feed, user and card, even for cards that were never shown.
Fix: Join on card and user alone, to one row with both the first send and the first impression, kept only where there is an impression. Events carry a flag in place of the feed's name. Nothing is broadcast, and hot keys can still be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 398 -> 367 s, shuffle 2.44 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 311 MB; at 6 GB of input CPU 1657 -> 1258 s, shuffle 14.93 -> 11.98 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 374 MB; with hot keys, at 1 GB of input CPU 432 -> 364 s, shuffle 2.42 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 353 -> 311 MB.

@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.clock import MINUTE
-from reachmart.functions.identifiers import known_and_timed
+from reachmart.functions.clock import MINUTE, first_time
+from reachmart.functions.identifiers import known, known_and_timed
 from reachmart.operators.scans import sliding_total
 from reachmart.operators.skew import splittable_join
-from reachmart.sources.feeds import CARD_FEEDS, CLICKS, IMPRESSIONS, SENDS, Feeds, Source, read_feed, read_feeds, stack
+from reachmart.sources.feeds import (
+    CARD_FEEDS,
+    CLICKS,
+    IMPRESSIONS,
+    SENDS,
+    Feeds,
+    Source,
+    is_from,
+    read_feed,
+    read_feeds,
+    stack,
+)
 
 BURST_CLICKS = 10
 
@@ -15,17 +26,29 @@ BURST_CLICKS = 10
 def count_orphans(feeds: Feeds) -> DataFrame:
     """Per campaign, the impressions with no send and the clicks with no impression at or before them.
 
-    An event is an orphan exactly if the first cause for its user and card is missing or later.
+    An event is an orphan exactly if the first cause for its user and card is missing or later. One lookup row
+    holds both causes. A card that a user was never shown needs none, as their clicks on it are all orphans.
     """
-    keys = ["user_id", "content_card_id"]
-    effects = stack({IMPRESSIONS: feeds[IMPRESSIONS], CLICKS: feeds[CLICKS]}, *keys, "time", "campaign_id")
-    # Causes are filed under the feed of their effects.
-    causes = stack({IMPRESSIONS: feeds[SENDS], CLICKS: feeds[IMPRESSIONS]}, *keys, "time")
-    firsts = causes.where(known_and_timed(*keys)).groupBy("feed", *keys).agg(F.min("time").alias("cause"))
-    is_orphan = F.isnull("cause") | (F.col("cause") > F.col("time"))
+    # With the card first, it lies beside its campaign in a shuffled row, and the two compress together.
+    keys = ["content_card_id", "user_id"]
+    causes = stack({SENDS: feeds[SENDS], IMPRESSIONS: feeds[IMPRESSIONS]}, *keys, "time")
+    firsts = (
+        causes.where(known_and_timed(*keys))
+        .groupBy(*keys)
+        .agg(first_time(is_from(SENDS)).alias("sent"), first_time(is_from(IMPRESSIONS)).alias("shown"))
+        .where(known("shown"))
+    )
+    effects = (
+        stack({IMPRESSIONS: feeds[IMPRESSIONS], CLICKS: feeds[CLICKS]}, *keys, "time", "campaign_id")
+        .where(known_and_timed(*keys))
+        .select(*keys, "time", is_from(CLICKS).alias("clicked"), "campaign_id")
+    )
+    feed = F.when(F.col("clicked"), CLICKS.name).otherwise(IMPRESSIONS.name)
+    cause = F.when(F.col("clicked"), F.col("shown")).otherwise(F.col("sent"))
+    is_orphan = cause.isNull() | (cause > F.col("time"))
     return (
-        splittable_join(effects.where(known_and_timed(*keys)), firsts, ["feed", *keys], "left")
-        .groupBy("feed", "campaign_id")
+        splittable_join(effects, firsts, keys, "left")
+        .groupBy(feed.alias("feed"), "campaign_id")
         .agg(F.count("*").alias("row_count"), F.count_if(is_orphan).alias("orphan_rows"))
     )
 

@@ -15,8 +15,8 @@ from reachmart.plans.incremental import merge_user_mart
 from reachmart.plans.rehearsals import LAST_REFRESH
 from reachmart.quality.tracking import count_orphans
 from reachmart.sources.arrivals import register_load_times
-from reachmart.sources.feeds import CLICKS, PURCHASES, SENDS, USER_MART_FEEDS, loaded_before, read_feeds
-from tests.support import START, as_feeds, final_plan
+from reachmart.sources.feeds import CLICKS, IMPRESSIONS, PURCHASES, SENDS, USER_MART_FEEDS, loaded_before, read_feeds
+from tests.support import START, as_feeds, final_plan, rows_of
 
 # Per job: scans of a feed, and shuffles by key.
 BUDGETS = {
@@ -83,6 +83,32 @@ def test_uplift_totals_shuffle_no_copy_of_a_send_per_week_or_weekday(spark, many
     assert max(shuffled_rows(estimates._jdf.queryExecution().executedPlan())) <= len(sends)
 
 
+def test_orphans_are_looked_up_in_one_row_per_card_that_a_user_was_shown(spark, many_partitions):
+    cards = [{"user_id": f"user-{number}", "content_card_id": "a", "time": START} for number in range(40)]
+    orphans = count_orphans(as_feeds(spark, {SENDS: cards, IMPRESSIONS: cards[:10], CLICKS: cards[:3]}))
+    assert rows_of(orphans) == [(CLICKS.name, None, 3, 0), (IMPRESSIONS.name, None, 10, 0)]
+    _, effects, lookup, causes = shuffled_rows(orphans._jdf.queryExecution().executedPlan())
+    assert (effects, lookup, causes) == (13, 10, 50)
+
+
+def test_orphans_among_repeats_ties_nulls_and_cards_that_a_feed_lacks(spark):
+    def events(*rows: tuple) -> list[dict]:
+        return [dict(zip(("user_id", "content_card_id", "time", "campaign_id"), row)) for row in rows]
+
+    unusable = (None, "a", 5, "x"), ("ann", None, 5, "x"), ("ann", "a", 0, "x"), ("ann", "a", None, "x")
+    feeds = {
+        SENDS: events(("ann", "a", 10, "other"), ("never shown", "a", 1, "x"), *unusable),
+        IMPRESSIONS: events(*[("ann", "a", 9, "x")] * 2, ("ann", "a", 10, "x"), ("", "", 5, None), *unusable),
+        CLICKS: events(("ann", "a", 8, "x"), ("ann", "a", 9, "x"), ("never shown", "a", 7, "x"), ("", "", 5, "")),
+    }
+    assert rows_of(count_orphans(as_feeds(spark, feeds))) == [
+        (CLICKS.name, "", 1, 0),
+        (CLICKS.name, "x", 3, 2),
+        (IMPRESSIONS.name, None, 1, 1),
+        (IMPRESSIONS.name, "x", 3, 2),
+    ]
+
+
 def test_an_increment_pushes_its_load_time_down(spark, sample_source, environment):
     feeds = read_feeds(spark, sample_source, USER_MART_FEEDS)
     merge_user_mart(register_load_times(loaded_before(feeds, LAST_REFRESH), environment.raw), environment.processed)
