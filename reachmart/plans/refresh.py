@@ -9,15 +9,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachmart.marts.campaigns import CAMPAIGN_MART, campaign_touches, reach, score, score_bounds
 from reachmart.marts.profiles import SEND_PROFILE_STEP, USER_MART_STEP, as_metrics, profile_sends, profile_user_mart
 from reachmart.marts.users import USER_MART, build_user_mart
 from reachmart.plans.history import RUN_METRICS, RUN_TABLE_SIZES, record_metrics
 from reachmart.plans.landing import land, read_landed
-from reachmart.session import in_parallel, materialize
+from reachmart.session import footer_session, in_parallel, materialize
+from reachmart.sources.exports import Exports
 from reachmart.sources.feeds import ALL_FEEDS, REACH_FEEDS, SENDS, USER_MART_FEEDS, Feeds, Source, read_feeds, union_all
-from reachmart.sources.tables import MissingTableError, Table
+from reachmart.sources.tables import MissingTableError, Table, no_rows
 from reachmart.sources.warehouse import LOCAL, Environment, Namespace, Warehouse, open_environment
 
 TABLE_ROWS_STEP = "table_rows"
@@ -84,8 +86,15 @@ def read_tables(environment: Environment) -> dict[str, DataFrame]:
     return dict(zip(tables, in_parallel(environment.spark, Table.read, tables.values())))
 
 
-def count_rows(tables: Mapping[str, DataFrame], count_name: str = "row_count") -> DataFrame:
-    """One row per ``table_name`` with its size, which Parquet answers without reading any column."""
+def count_rows(tables: Mapping[str, DataFrame], count_name: str = "row_count", separately: bool = False) -> DataFrame:
+    """One row per ``table_name`` with its size, which Parquet answers without reading any column.
+
+    The tables share one pass. Count them ``separately`` if they come from a ``footer_session``, which needs none.
+    """
+    if separately:
+        # The footers of an empty table add up to null. Spark assumes that no count is, and drops a bare zeroifnull.
+        size = F.zeroifnull(F.nullifzero(F.count("*"))).alias(count_name)
+        return union_all(rows.agg(F.lit(name).alias("table_name"), size) for name, rows in tables.items())
     tagged = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
     sizes = tagged.agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
     return sizes.unpivot([], list(tables), "table_name", count_name)
@@ -176,7 +185,11 @@ def refresh_and_export(
     target = open_environment(spark, environment, warehouse)
     rebuild_tables(read_feeds(spark, source), target)
     target.exports.replace(tables := read_tables(target))
-    return materialize(count_rows(dict(zip(tables, in_parallel(spark, target.exports.read, tables)))))
+    outside = Exports(footer_session(spark), target.exports.location)
+    exported = in_parallel(spark, lambda name: outside.read(name, StructType()), tables)
+    sizes = materialize(count_rows(dict(zip(tables, exported)), separately=True))
+    # A union belongs to the session of its first part, so the caller gets a frame of their own session.
+    return no_rows(spark, sizes.schema).union(sizes)
 
 
 def user_mart_statistics(

@@ -33,6 +33,17 @@ def build_session(name: str = "reachmart", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that answers a plain count of Parquet files from their footers, not row by row.
+
+    Only Spark's newer Parquet reader can do that, and it is chosen for a whole session.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

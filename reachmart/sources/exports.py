@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reachmart.session import in_parallel
 from reachmart.sources.files import Folder, escape_glob
@@ -31,9 +32,9 @@ class Exports:
     def names(self) -> list[str]:
         return self._folder.names("[^_.]*")
 
-    def read(self, name: str) -> DataFrame:
-        """Read an export as anyone else would."""
-        return self.spark.read.parquet(escape_glob(f"{self.location}/{name}"))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read an export as anyone else would. Giving the wanted ``schema`` spares the job that looks it up."""
+        return self.spark.read.load(escape_glob(f"{self.location}/{name}"), "parquet", schema)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Write all the tables, and only then put each in place of its earlier version."""

@@ -13,6 +13,7 @@ from reachmart.plans.landing import land
 from reachmart.plans.refresh import (
     UnscalableScoresError,
     campaign_mart_publish,
+    count_rows,
     read_tables,
     rebuild_marts,
     refresh,
@@ -34,7 +35,15 @@ from reachmart.sources.feeds import (
 )
 from reachmart.sources.tables import MissingTableError
 from reachmart.sources.warehouse import LOCAL, PRODUCTION, Warehouse, open_environment
-from tests.support import as_feeds, assert_matches_definition, assert_same_rows, awkward_rows, deliver, rows_of
+from tests.support import (
+    as_feeds,
+    assert_matches_definition,
+    assert_same_rows,
+    awkward_rows,
+    deliver,
+    final_plan,
+    rows_of,
+)
 
 
 def contents(environment) -> dict[str, list[tuple]]:
@@ -172,6 +181,35 @@ def test_outside_readers_find_the_last_successful_run_and_nothing_else(
     assert {name: rows_of(pq.read_table(f"{warehouse.location}/dev_exports/{name}")) for name in published} == published
 
 
+def test_exports_are_counted_from_their_footers_without_changing_the_session(
+    spark, awkward_source, warehouse, monkeypatch
+):
+    plans, settings = [], spark.conf.getAll
+
+    def recorded(*arguments, **options):
+        plans.append(final_plan(sizes := count_rows(*arguments, **options)))
+        return sizes
+
+    monkeypatch.setattr("reachmart.plans.refresh.count_rows", recorded)
+    sizes = refresh_and_export(spark, awkward_source, warehouse=warehouse)
+    assert [plan.count("PushedAggregation: [COUNT(*)]") for plan in plans] == [7]
+    assert sizes.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_export_counts_cover_repeats_null_rows_and_empty_feeds_and_outlast_the_next_run(
+    spark, awkward_source, tmp_path, setting
+):
+    views = [{"user_id": user, "campaign_id": campaign} for user, campaign in [("ann", "a"), ("", "a"), ("ann", "")]]
+    for _ in range(2):
+        source = deliver(tmp_path / "feeds", {IMPRESSIONS: [*views, {}], CLICKS: views, PURCHASES: [{}]})
+    warehouse = Warehouse(str(tmp_path / "a warehouse [1]"))
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    sizes = refresh_and_export(spark, source, warehouse=warehouse)
+    refresh_and_export(spark, awkward_source, warehouse=warehouse)
+    landed = {"user_sends": 0, "user_impressions": 8, "user_clicks": 6, "user_purchases": 2, "user_behaviors": 0}
+    assert dict(sizes.collect()) == landed | {USER_MART: 4, CAMPAIGN_MART: 2}
+
+
 def test_a_second_audience_export_replaces_the_first(spark, sample_source, warehouse):
     for _ in range(2):
         retargeting_audience(spark, sample_source, warehouse=warehouse)
